@@ -63,12 +63,15 @@ def rank_unusual(values: DataFrame) -> DataFrame:
 
     surprises = (F.expr(f"avg(if(trait = {number}, bits, NULL)) AS {name}") for number, name in enumerate(TRAITS))
     signals = ", ".join(f"if({name} >= {_SIGNAL_BITS}, '{name}', NULL)" for name in TRAITS)
+    # Traits go together: a less common format is off in shape and length alike. In a root of squares, such mild
+    # surprises do not add up to one striking one. Cutting the decimals keeps the order of summation out of the ranks.
+    score = f"sqrt({' + '.join(f'{name} * {name}' for name in TRAITS)})"
     scored = values.join(forms.join(model, "form").groupBy("value_id").agg(*surprises), "value_id").selectExpr(
         "field",
         "value",
         "records",
         "policies",
-        f"double(CAST({' + '.join(TRAITS)} AS decimal(10, 6))) AS score",
+        f"double(CAST({score} AS decimal(10, 6))) AS score",
         f"array_compact(array({signals})) AS signals",
     )
     scored = materialize(scored, "scored_values").withColumn("usualness", -F.col("score"))

@@ -110,4 +110,4 @@ class OrderedGroups:
         scanned = self._windowed(sliced, slice_key, measures).join(F.broadcast(carried), slice_key)
         return scanned.withColumns(
             {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-        ).drop("_carried")
+        ).drop("_slice", "_carried")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rolebook.schemas import SCHEMAS
-from rolebook.session import overridden
+from rolebook.session import defaults
 from rolebook.targets.batches import BatchTable
 
 # No job here may drop a late event, so none has a watermark and their state only grows. It belongs on disk.
@@ -39,8 +39,7 @@ class StreamRun:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-        with overridden(spark, unset):
+        with defaults(spark, _STATE_ON_DISK):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -19,7 +19,6 @@ def answer_requests(requests: DataFrame, counts: DataFrame, table: StreamTable,
 
     def answer(batch: DataFrame, epoch: int) -> None:
         if all(partition["epoch"] != str(epoch) for partition in answers.partitions()):
-            found = lookups.count_matches(batch, counts).selectExpr("*", f"{epoch}L AS epoch")
-            answers.publish(answers.write(found).partitions)
+            answers.publish(answers.write(lookups.count_matches(batch, counts), epoch=epoch).partitions)
 
     return run.start(requests.sparkSession, requests.writeStream.foreachBatch(answer))

@@ -74,11 +74,17 @@ class BatchTable:
     def partitions(self) -> list[Partition]:
         return self._partitions_of(self._live_store(self._describe()[0]))
 
-    def write(self, rows: DataFrame) -> Batch:
-        """Write a new batch. Readers of the table do not see it until it is published."""
-        data, batch = f"{self.properties()['folder']}/data", f"batch={new_id()}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{data}/{batch}")
-        folders = storage.matching(self.spark, data, "/".join([batch, *(f"{name}=*" for name in self._partition_by)]))
+    def write(self, rows: DataFrame, **constant: object) -> Batch:
+        """Write a new batch. Readers of the table do not see it until it is published.
+
+        Leading partition columns that have one value throughout are best given as ``constant``. Spark would sort by
+        them otherwise, and undo the order of the rows.
+        """
+        data = f"{self.properties()['folder']}/data"
+        batch = "/".join(f"{name}={value}" for name, value in {"batch": new_id(), **constant}.items())
+        varying = self._partition_by[len(constant) :]
+        rows.write.partitionBy(*varying).parquet(f"{data}/{batch}")
+        folders = storage.matching(self.spark, data, "/".join([batch, *(f"{name}=*" for name in varying)]))
         return Batch([_parse(path) for path in folders], self.spark.read.schema(rows.schema).parquet(f"{data}/{batch}"))
 
     def publish(self, added: Sequence[Partition], retire: Callable[[Partition], bool] | None = None) -> None:

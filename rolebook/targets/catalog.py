@@ -190,8 +190,7 @@ class ContactTable(Target):
         )
         # With the position as the last range key, even the copies of one row are spread over many tasks.
         ranged = entries.repartitionByRange("role_type", "shard", column, "position").drop("position")
-        labelled = ranged.withColumn("part", F.lit(_index_part(column)))
-        return self._table.write(labelled.sortWithinPartitions(*_PARTITION_BY, column))
+        return self._table.write(ranged.sortWithinPartitions("role_type", "shard", column), part=_index_part(column))
 
 
 def _index_part(column: str) -> str:
