@@ -18,6 +18,7 @@ from rolebook.jobs.load import Load, load_table, rebuild
 from rolebook.jobs.recovery import RecoverableLoad
 from rolebook.operators import lookups
 from rolebook.plans.index import all_plans
+from rolebook.plans.scratch import drop_scratch_tables
 from rolebook.schemas import BYTE_LIMITS, LOG_TABLES, ROLE_NAMES, SchemaError, indexed_column, party_table
 from rolebook.sources.base import Source
 from rolebook.sources.database import DatabaseSource
@@ -222,6 +223,18 @@ def _purge(run: Invocation) -> DataFrame:
     return upkeep.purge_lapsed(run.source.table("t_contract_master"), run.catalog_target)
 
 
+@_command("compact")
+def _compact(run: Invocation) -> None:
+    """rewrite the table into files of full size"""
+    run.catalog_target.compact()
+
+
+@_command("unused-folders")
+def _unused_folders(run: Invocation) -> None:
+    """list the data folders that the table no longer uses"""
+    print(*run.catalog_target.unused_folders(), sep="\n")
+
+
 @_command("find", {"column": dict(type=_checked_by(indexed_column)), "value": {}, "--to": dict(metavar="LAST_VALUE")})
 def _find(run: Invocation) -> DataFrame:
     """search the table by one value, or a range of values, of a searchable column"""
@@ -232,8 +245,10 @@ def _find(run: Invocation) -> DataFrame:
 
 @_command("run", {"plan": dict(choices=sorted(all_plans()), metavar="PLAN", help="one of %(choices)s")})
 def _run(run: Invocation) -> DataFrame:
-    """run a report, a model or a rehearsal on a folder of Parquet extracts"""
-    return all_plans()[run.args.plan](run.spark, run.setting("source"))
+    """run a report, a model or a rehearsal; a --target is read in the place of stored_contacts and is not changed"""
+    if run.args.target:
+        run.source.substitute("stored_contacts", run.target.read())
+    return all_plans()[run.args.plan](run.spark, run.source)
 
 
 _FEED_TABLES = {
@@ -340,10 +355,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    # Tables must outlast the process, so they are registered in the metastore. Rehearsals leave nothing there.
-    builder = session.builder() if args.command == "run" else session.builder().enableHiveSupport()
-    with builder.getOrCreate() as spark:
+    # Tables must outlast the process, so they are registered in the metastore.
+    with session.builder().enableHiveSupport().getOrCreate() as spark:
         try:
             return execute(spark, args)
         finally:
+            drop_scratch_tables(spark)
             discard_scratch(spark)

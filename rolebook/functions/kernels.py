@@ -24,6 +24,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], rows_per_block: int) -> Iterator[
         yield pa.Table.from_batches(waiting)
 
 
+def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def _least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ..., the least node that the edges connect it to."""
     least = np.arange(nodes)

@@ -130,7 +130,7 @@ def rebuild(
     """Empty the target, run all six loads, try to add the primary key and build the indexes. Reports per role."""
     # A missing or malformed source table must stop the run before the target is emptied.
     source.tables(*SOURCE_TABLES)
-    rows_before = dict(target.read().groupBy("role_type").count().collect())
+    rows_before = dict(target.read().where(F.col("role_type").isin(*ROLE_NAMES)).groupBy("role_type").count().collect())
 
     target.truncate()
     target.drop_primary_key()

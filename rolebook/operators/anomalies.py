@@ -15,30 +15,31 @@ from rolebook.operators.ordered import OrderedGroups, total_before
 from rolebook.operators.skew import split_join
 from rolebook.workspace import materialize
 
-PARTY_FIELDS = ("name", "mobile_tel", "email")
+FIELDS = ("name", "mobile_tel", "email", "address_1")
 
-# Traits with one form per value, as SQL over its ``outline`` (see ``field_values``), ``value`` and ``policies``.
+# Traits with one form per value. Its outline is the value in lower case, with one sign for all digits and one for all
+# letters that have no case.
 _TRAITS = {
     "shape": r"regexp_replace(regexp_replace(outline, r'\p{Ll}+', 'a'), r'(.)\1+', '$1')",
     "length": "floor(3 * log2(length(value)))",
     "variety": "floor(2 * log2(size(array_distinct(split(lower(value), '')))))",
     "sharing": "floor(log2(greatest(policies, 1)))",
 }
-# The last trait has one form per pair of neighbouring characters, and counts with their mean surprise.
+# The last trait has one form per pair of neighbouring bytes of the outline, and counts with their mean surprise.
 TRAITS = (*_TRAITS, "spelling")
 
 # A trait is named as a signal if fewer than about one value in 250 shows that form of it.
 _SIGNAL_BITS = 8
+# Forms are hashed into this many counters per field and trait, which bounds the model's size.
+_FORMS_PER_TRAIT = 1 << 18
+_VALUE_ID = ["file_no", "row_no"]
 
 
 def field_values(parties: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Every distinct trimmed value per field, with the ``records`` and ``policies`` that carry it.
-
-    Its ``outline`` is the value in lower case, with one sign for all digits and one for all letters without case.
-    """
+    """Every distinct trimmed value per field, with the ``records`` and ``policies`` that carry it."""
     texts = addresses.select("address_id", trim_to_null("address_1").alias("value")).distinct()
     used = split_join(parties.selectExpr("address_id", "policy_id", "1 AS records"), texts, ["address_id"])
-    given = parties.unpivot("policy_id", PARTY_FIELDS, "field", "value")
+    given = parties.unpivot("policy_id", FIELDS[:-1], "field", "value")
     uses = union_all(
         [
             given.withColumns({"value": trim_to_null("value"), "records": F.lit(1)}),
@@ -49,41 +50,48 @@ def field_values(parties: DataFrame, addresses: DataFrame) -> DataFrame:
         uses.where("value IS NOT NULL")
         .groupBy("field", "value")
         .agg(F.count("records").alias("records"), F.count_distinct("policy_id").alias("policies"))
-        .withColumn("outline", F.regexp_replace(F.regexp_replace(F.lower("value"), r"\p{Nd}", "0"), r"\p{Lo}", "L"))
     )
 
 
 def rank_unusual(values: DataFrame) -> DataFrame:
     """Score the rows of :func:`field_values` against each other, and rank them per field from the most unusual."""
-    values = materialize(values, "field_values").withColumn("value_id", file_position())
-    forms = _trait_forms(values)
-    field_sizes = values.groupBy("field").agg(F.count("*").alias("field_size"))
-    counts = forms.groupBy("field", "form").count().join(field_sizes, "field")
-    model = materialize(counts.selectExpr("form", "greatest(log2(field_size / count), 0) AS bits"), "trait_model")
+    values = materialize(_described(values), "field_values").withColumn("place", file_position()).select("*", "place.*")
+    forms = _forms(values)
+    # Every value has exactly one form of the first trait, so those forms add up to the values of the field.
+    field_size = F.expr("sum(if(trait = 0, count, 0)) OVER (PARTITION BY field_no)")
+    counts = forms.groupBy("field_no", "trait", "form").count()
+    model = materialize(counts.select("form", F.log2(field_size / F.col("count")).alias("bits")), "trait_model")
 
-    surprises = (F.expr(f"avg(if(trait = {number}, bits, NULL)) AS {name}") for number, name in enumerate(TRAITS))
+    surprises = (f"greatest(avg(if(trait = {number}, bits, NULL)), 0) AS {name}" for number, name in enumerate(TRAITS))
+    per_value = forms.join(model, "form").groupBy(*_VALUE_ID).agg(*map(F.expr, surprises))
     signals = ", ".join(f"if({name} >= {_SIGNAL_BITS}, '{name}', NULL)" for name in TRAITS)
     # Traits go together: a less common format is off in shape and length alike. In a root of squares, such mild
     # surprises do not add up to one striking one. Cutting the decimals keeps the order of summation out of the ranks.
-    score = f"sqrt({' + '.join(f'{name} * {name}' for name in TRAITS)})"
-    scored = values.join(forms.join(model, "form").groupBy("value_id").agg(*surprises), "value_id").selectExpr(
-        "field",
-        "value",
-        "records",
-        "policies",
-        f"double(CAST({score} AS decimal(10, 6))) AS score",
-        f"array_compact(array({signals})) AS signals",
+    score = f"double(CAST(sqrt({' + '.join(f'{name} * {name}' for name in TRAITS)}) AS decimal(10, 6)))"
+    scored = values.join(per_value, _VALUE_ID).selectExpr(
+        "field", "value", "records", "policies", f"-{score} AS usualness", f"array_compact(array({signals})) AS signals"
+    )
+    fields = OrderedGroups(values, ["field"], ["usualness", "value"], identity=["value"])
+    return fields.scan(scored, ahead=total_before(F.lit(1))).selectExpr(
+        "field", "ahead + 1 AS rank", "value", "-usualness AS score", "signals", "records", "policies"
+    )
+
+
+def _described(values: DataFrame) -> DataFrame:
+    outline = F.regexp_replace(F.regexp_replace(F.lower("value"), r"\p{Nd}", "0"), r"\p{Lo}", "L")
+    return values.withColumn("outline", outline).selectExpr(
+        *values.columns,
+        f"array_position(array{FIELDS}, field) AS field_no",
+        f"array({', '.join(f'hash({form})' for form in _TRAITS.values())}) AS hashes",
+        "binary('^' || outline || '$') AS spelled",
     )
-    scored = materialize(scored, "scored_values").withColumn("usualness", -F.col("score"))
-    ranked = OrderedGroups(scored, ["field"], ["usualness", "value"]).scan(scored, ahead=total_before(F.lit(1)))
-    return ranked.selectExpr("field", "ahead + 1 AS rank", "value", "score", "signals", "records", "policies")
 
 
-def _trait_forms(values: DataFrame) -> DataFrame:
-    """One row per value, trait (by its place in ``TRAITS``) and hashed form of that trait."""
-    single = ", ".join(f"xxhash64(field, '{name}', {form})" for name, form in _TRAITS.items())
-    padded = values.withColumn("padded", F.expr("'^' || outline || '$'"))
-    pairs = padded.selectExpr("*", "explode(sequence(1, length(padded) - 1)) AS place").selectExpr(
-        "value_id", "field", f"{len(_TRAITS)} AS trait", "xxhash64(field, substring(padded, place, 2)) AS form"
+def _forms(values: DataFrame) -> DataFrame:
+    """One row per value, trait (by its place in ``TRAITS``) and number of a form that the value shows."""
+    single = values.selectExpr(*_VALUE_ID, "field_no", "posexplode(hashes) AS (trait, hash)")
+    pairs = values.selectExpr("*", "explode(sequence(1, length(spelled) - 1)) AS start").selectExpr(
+        *_VALUE_ID, "field_no", f"{len(_TRAITS)} AS trait", "hash(substring(spelled, start, 2)) AS hash"
     )
-    return values.selectExpr("value_id", "field", f"posexplode(array({single})) AS (trait, form)").unionByName(pairs)
+    form = f"(field_no * {len(TRAITS)} + trait) * {_FORMS_PER_TRAIT} + pmod(hash, {_FORMS_PER_TRAIT})"
+    return single.unionByName(pairs).withColumn("form", F.expr(form))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.functions.text import trim_to_null
-from rolebook.schemas import BYTE_LIMITS, CURRENT_TABLES
+from rolebook.schemas import BYTE_LIMITS, CURRENT_TABLES, RECORD_KEY
 
 INSERT, UPDATE, DELETE = OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 ADDRESS_TABLE = "t_address"
@@ -52,3 +52,23 @@ def last_events(events: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """Per key, the commit order and ``columns`` of the event that took effect last. Works on streams too."""
     payload = [name for name in columns if name not in (*keys, *COMMIT_ORDER)]
     return events.groupBy(*keys).agg(F.max(F.struct(*COMMIT_ORDER, *payload)).alias("last")).select(*keys, "last.*")
+
+
+def missed_events(events: DataFrame, current: DataFrame) -> DataFrame:
+    """The records that the feed leaves in an older state than the source has them in, so that an event is missing.
+
+    A record's ``problem`` is "missed_delete" if its last event keeps it but the source has no row for it, and
+    "missed_change" if its newest source row is later than that event and says something else. Being later is not
+    enough, because the source also renumbers rows that did not change.
+    """
+    contents = F.struct("policy_id", "name", "certi_code", "mobile_tel", "email", "address_id").alias("contents")
+    last = last_events(usable(party_events(events)).select("*", contents), RECORD_KEY, ["op_type", "contents"])
+    present = current.groupBy(*RECORD_KEY).agg(F.max(F.struct("scn", "row_id", contents)).alias("source"))
+    problem = f"""CASE WHEN source IS NULL AND op_type != '{DELETE}' THEN 'missed_delete'
+                       WHEN source.scn > scn AND (op_type = '{DELETE}' OR source.contents != contents)
+                       THEN 'missed_change' END AS problem"""
+    return (
+        last.join(present, list(RECORD_KEY), "left")
+        .selectExpr(*RECORD_KEY, problem, "event_id AS last_event_id", "scn AS feed_scn", "source.scn AS source_scn")
+        .where("problem IS NOT NULL")
+    )

@@ -8,7 +8,7 @@ from rolebook.functions.text import is_filled, lower_trimmed, trim_to_null
 from rolebook.operators import graph
 from rolebook.operators.people import contact_details
 from rolebook.operators.skew import drop_matching, in_small_groups, keep_matching, split_join
-from rolebook.schemas import CHANNELS, HOLDER
+from rolebook.schemas import HOLDER
 from rolebook.workspace import materialize
 
 # A detail that more people or policies share than this is a placeholder or an office, and links nobody.
@@ -26,7 +26,7 @@ def screen_holders(holders: DataFrame, addresses: DataFrame, stored: DataFrame)
     given = materialize(contact_details(cleaned, "row_id", "list_id", "policy_id", "certi_code").distinct(), "details")
 
     # Other people's use of a value is all use of it less the holder's own, so no holder meets single contact rows.
-    in_use = stored.where("certi_code IS NOT NULL").unpivot("certi_code", CHANNELS, *_DETAIL).dropna()
+    in_use = contact_details(stored.where("certi_code IS NOT NULL"), "certi_code")
     own = keep_matching(in_use, given, _DETAIL).groupBy(*_DETAIL, "certi_code").agg(F.count("*").alias("own_rows"))
     total = own.groupBy(*_DETAIL).agg(F.count("*").alias("persons"), F.sum("own_rows").alias("all_rows"))
     compared = split_join(split_join(given, total, _DETAIL), own, [*_DETAIL, "certi_code"], "left")

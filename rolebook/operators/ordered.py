@@ -65,9 +65,10 @@ class OrderedGroups:
     once, so that several scans over the same rows, or some of them, share that work.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] = ()):
+        """If ``rows`` lack the order columns as yet, ``identity`` names others in which a group's rows differ."""
         self._keys, self._order = list(keys), list(order)
-        self._large = self._large_groups(rows)
+        self._large = self._large_groups(rows, identity or order)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column for each measure."""
@@ -78,11 +79,11 @@ class OrderedGroups:
         large = rows.join(F.broadcast(self._large), self._keys, "left_semi")
         return self._windowed(small, self._keys, measures).unionByName(self._sliced(large, measures))
 
-    def _large_groups(self, rows: DataFrame) -> DataFrame | None:
+    def _large_groups(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame | None:
         """The keys of groups too large for one task, judged by rows marked at a fixed rate. Affects speed only."""
         limit = max_group_rows(rows.sparkSession)
         rows_per_mark = max(1, limit // _MARKS_PER_LARGE_GROUP)
-        marked = rows.where(F.xxhash64(*self._keys, *self._order) >= 2**63 - 2**64 // rows_per_mark)
+        marked = rows.where(F.xxhash64(*self._keys, *identity) >= 2**63 - 2**64 // rows_per_mark)
         sizes = marked.groupBy(*self._keys).count().where(F.col("count") * rows_per_mark > limit)
         largest = sizes.orderBy(F.desc("count")).limit(_MAX_SLICED_GROUPS).select(*self._keys)
         keys = largest.collect()
@@ -94,7 +95,8 @@ class OrderedGroups:
 
     def _sliced(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         slice_key = [*self._keys, "_slice"]
-        ranged = rows.repartitionByRange(*self._keys, *self._order)
+        slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.repartitionByRange(slice_count, *self._keys, *self._order)
         # Range bounds differ from one evaluation to the next, so the slice numbers are written down before use.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "sliced_rows")
 
@@ -106,8 +108,9 @@ class OrderedGroups:
         from_other_slices = (measure.over(F.col(name), slices).alias(name) for name, measure in measures.items())
         carried = summaries.select(*slice_key, F.struct(*from_other_slices).alias("_carried"))
 
-        # There is at most one summary per shuffle partition, plus one per large group.
-        scanned = self._windowed(sliced, slice_key, measures).join(F.broadcast(carried), slice_key)
+        within_slices = self._windowed(sliced.repartitionById(slice_count, "_slice"), slice_key, measures)
+        # There is at most one summary per slice, plus one per large group.
+        scanned = within_slices.join(F.broadcast(carried), slice_key)
         return scanned.withColumns(
             {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         ).drop("_slice", "_carried")

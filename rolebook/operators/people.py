@@ -11,7 +11,9 @@ from rolebook.schemas import BENEFICIARY, CHANNELS, HOLDER, INSURED, RECORD_KEY
 
 def contact_details(stored: DataFrame, *keep: str) -> DataFrame:
     """One row per non-blank mobile number, e-mail or address of a contact row, as ``kind`` and ``value``."""
-    return stored.unpivot(keep, CHANNELS, "kind", "value").where(is_filled("value"))
+    details = stored.unpivot(keep, CHANNELS, "kind", "value")
+    # A later join would add these null checks to only some uses of the rows, which then could not share a shuffle.
+    return details.where("kind IS NOT NULL AND value IS NOT NULL").where(is_filled("value"))
 
 
 def _roles() -> Column:

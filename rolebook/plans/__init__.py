@@ -1,6 +1,7 @@
-"""Whole runs over a folder of extracts: each takes ``(spark, source_dir)`` and returns its result.
+"""Whole runs: each takes ``(spark, extracts)`` and returns its result.
 
-A run that changes the contact table works on a new table in the shared scratch folder, so it can be tried on
-any extract without touching a production table. Each ``*_sql`` module states the results of the module beside it in
-DuckDB SQL; the tests compare the two.
+``extracts`` is a folder of Parquet tables, or any :class:`~rolebook.sources.base.Source`. A run that changes the
+contact table works on a new table in the shared scratch folder unless it is given another, so it can be tried on any
+extract without touching production. Each ``*_sql`` module states the results of the module beside it in DuckDB SQL;
+the tests compare the two.
 """

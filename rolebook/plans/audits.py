@@ -2,75 +2,81 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolebook.operators import chunks, contacts, keys, quality
+from rolebook.operators import chunks, contacts, feed, keys, quality
 from rolebook.operators.chunks import CHUNK_SIZE
 from rolebook.plans.scratch import LOAD_TIME
-from rolebook.schemas import LOG_TABLES, LOOKUP_TABLES, PARTY_TABLES
-from rolebook.sources.files import FolderSource
+from rolebook.schemas import CURRENT_TABLES, LOG_TABLES, LOOKUP_TABLES, PARTY_TABLES
+from rolebook.sources.files import Extracts, open_source
 from rolebook.workspace import save, scratch_path
 
 
-def key_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def key_bounds(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The least and greatest range key of each party table."""
-    return chunks.key_bounds(FolderSource(spark, source_dir).parties(), PARTY_TABLES)
+    return chunks.key_bounds(open_source(spark, extracts).parties(), PARTY_TABLES)
 
 
-def chunk_plan(spark: SparkSession, source_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def chunk_plan(spark: SparkSession, extracts: Extracts, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The key ranges in which each party table is loaded, with the raw rows in each."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return chunks.rows_per_chunk(source.parties(), source.plan_chunks(size=chunk_size))
 
 
 def chunk_load_report(
-    spark: SparkSession, source_dir: str, report_dir: str | None = None, chunk_size: int = CHUNK_SIZE
+    spark: SparkSession, extracts: Extracts, report_dir: str | None = None, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Store and return, for every key range of the six loads, the rows that it writes and quarantines."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     plans = source.plan_chunks(size=chunk_size)
     outcomes = chunks.chunk_outcomes(contacts.checked_rows(source.loadable(), LOAD_TIME), plans, include_empty=True)
     return save(outcomes, report_dir or scratch_path(spark, "chunk_report"))
 
 
-def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def length_violations(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The source values that are too long for the contact table."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return quality.too_long_values(source.parties(), source.table("t_address"))
 
 
-def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def null_key_rows(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The source rows that a load skips, or fills with 0, for want of a key or change number."""
-    return quality.null_keys(FolderSource(spark, source_dir).parties())
+    return quality.null_keys(open_source(spark, extracts).parties())
 
 
-def load_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_key_conflicts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The primary keys that a fresh build would repeat, and why."""
-    return keys.explain_repeated_keys(contacts.checked_rows(FolderSource(spark, source_dir).loadable(), LOAD_TIME))
+    return keys.explain_repeated_keys(contacts.checked_rows(open_source(spark, extracts).loadable(), LOAD_TIME))
 
 
-def load_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_funnel(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """What becomes of every source row in the six loads."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return quality.funnel(source.parties(), *source.tables("t_contract_master", "t_policy_change", "t_address"))
 
 
-def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
+def broken_references(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The policy, change and address ids that are missing from their look-up table, or repeated in it."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return quality.unresolved_ids(source.parties(), dict(zip(LOOKUP_TABLES, source.tables(*LOOKUP_TABLES.values()))))
 
 
-def cleansing_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+def cleansing_impact(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """How many e-mails and addresses each cleaning rule changes."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return quality.cleaning_effects(source.parties(), source.table("t_address"))
 
 
-def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """How full, how varied and how wide each raw text column is."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return quality.text_profile(source.parties(), source.table("t_address"))
 
 
-def commit_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def commit_flag_audit(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The policy changes whose last-committed flag would mislead a log load."""
-    return quality.commit_flag_problems(FolderSource(spark, source_dir).parties(LOG_TABLES))
+    return quality.commit_flag_problems(open_source(spark, extracts).parties(LOG_TABLES))
+
+
+def missed_feed_events(spark: SparkSession, extracts: Extracts) -> DataFrame:
+    """The records whose last change or deletion never reached the change feed, and which a feed alone leaves stale."""
+    source = open_source(spark, extracts)
+    return feed.missed_events(source.table("change_feed"), source.parties(CURRENT_TABLES))

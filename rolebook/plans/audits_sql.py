@@ -1,7 +1,7 @@
 """The results of :mod:`rolebook.plans.audits` in DuckDB SQL."""
 
 from rolebook.plans import shared_sql
-from rolebook.plans.shared_sql import CHUNK_COUNTS, CHUNKS, EMAIL, IN_CHUNK, LOADED, PARTIES, filled, trimmed
+from rolebook.plans.shared_sql import CHUNK_COUNTS, CHUNKS, EMAIL, IN_CHUNK, LOADED, PARTIES, REASON, filled, trimmed
 
 KEY_BOUNDS = shared_sql.KEY_BOUNDS
 
@@ -12,10 +12,7 @@ SELECT c.*, count(range_key) AS source_rows FROM chunks c LEFT JOIN parties r ON
 CHUNK_LOAD_REPORT = f"""
 WITH {CHUNK_COUNTS}
 SELECT c.*, if(rows_rejected > 0, 'FAILED', 'OK') AS status, if(rows_rejected > 0, -999, NULL) AS return_code,
-       min('too_long: ' || nullif(concat_ws(', ',
-           if(strlen(name) > 300, 'name', NULL), if(strlen(certi_code) > 50, 'certi_code', NULL),
-           if(strlen(mobile_tel) > 40, 'mobile_tel', NULL), if(strlen(email) > 100, 'email', NULL),
-           if(strlen(address_1) > 600, 'address_1', NULL), if(strlen(row_id) > 18, 'row_id', NULL)), '')) AS reason
+       min({REASON}) AS reason
 FROM chunk_counts c LEFT JOIN cleaned r ON {IN_CHUNK}
 GROUP BY ALL"""
 
@@ -131,3 +128,18 @@ SELECT role_type, policy_chg_id, list_id,
        log_rows, flagged_rows, last_log_id
 FROM counted
 WHERE flagged_rows <> 1 OR flagged_id < last_log_id"""
+
+_CONTENTS = "(policy_id, name, certi_code, mobile_tel, email, address_id) AS contents"
+MISSED_FEED_EVENTS = f"""
+WITH {PARTIES}, {shared_sql.PARTY_EVENTS},
+last_events AS (
+    SELECT *, {_CONTENTS} FROM party_events
+    QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY {shared_sql.LAST_COMMITTED_FIRST}) = 1),
+present AS (
+    SELECT *, {_CONTENTS} FROM current_rows
+    QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY {shared_sql.descending("scn, row_id")}) = 1)
+SELECT role_type, list_id, if(c.row_id IS NULL, 'missed_delete', 'missed_change') AS problem,
+       event_id AS last_event_id, e.scn AS feed_scn, c.scn AS source_scn
+FROM last_events e LEFT JOIN present c USING (role_type, list_id)
+WHERE c.row_id IS NULL AND op_type <> 'DELETE'
+   OR c.scn > e.scn AND (op_type = 'DELETE' OR c.contents IS DISTINCT FROM e.contents)"""

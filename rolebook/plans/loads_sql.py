@@ -1,6 +1,6 @@
 """The results of :mod:`rolebook.plans.loads` in DuckDB SQL."""
 
-from rolebook.plans.shared_sql import CHUNK_COUNTS, CHUNKS, CONTACT, IN_CHUNK, LOADED, ROLES, fits, loaded_rows
+from rolebook.plans.shared_sql import CHUNK_COUNTS, CHUNKS, CONTACT, IN_CHUNK, LOADED, REASON, ROLES, fits, loaded_rows
 
 BUILD_CONTACT_MASTER = loaded_rows("true")
 LOAD_POLICY_HOLDER = loaded_rows("table_name = 't_policy_holder'")
@@ -11,6 +11,13 @@ LOAD_INSURED_LIST_LOG = loaded_rows("table_name = 't_insured_list_log'")
 LOAD_CONTRACT_BENE_LOG = loaded_rows("table_name = 't_contract_bene_log'")
 LOAD_BETWEEN_DATABASES = LOAD_POLICY_HOLDER
 
+QUARANTINED_CONTACTS = f"""
+WITH {LOADED}
+SELECT table_name, row_id, list_id, policy_id, address_id, {REASON} AS reason, count(*) AS contact_rows
+FROM cleaned
+WHERE NOT ({fits()})
+GROUP BY ALL"""
+
 LOAD_TABLE_BY_NAME = f"""
 WITH {CHUNK_COUNTS}
 SELECT table_name, role_type, count(*) AS chunks, count(*) FILTER (rows_rejected > 0) AS failed_chunks,

@@ -8,58 +8,58 @@ from rolebook.jobs import upkeep
 from rolebook.operators import contacts, merging
 from rolebook.plans.scratch import LOAD_TIME, standing_target
 from rolebook.schemas import BENEFICIARY, CURRENT_TABLES
-from rolebook.sources.files import FolderSource
+from rolebook.sources.files import Extracts, open_source
 
 
-def incremental_load(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def incremental_load(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Append what changed at the source since the table was loaded, and return those rows."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return upkeep.load_increment(source, standing_target(source), load_time)
 
 
-def dedupe_stored_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+def dedupe_stored_contacts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Reduce the table to the newest row per record, and return those rows with how many each displaced."""
-    return upkeep.deduplicate(standing_target(FolderSource(spark, source_dir)))
+    return upkeep.deduplicate(standing_target(open_source(spark, extracts)))
 
 
-def upsert_log_changes(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def upsert_log_changes(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Merge the three logs into the table by record, and return its rows with what happened to each."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return upkeep.merge_logs(source, standing_target(source), load_time)
 
 
-def apply_change_feed(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def apply_change_feed(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Apply the captured inserts, updates and deletes to the table, and return it."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     target = standing_target(source)
     upkeep.apply_feed(*source.tables("change_feed", "t_address"), target, load_time)
     return target.read()
 
 
-def refresh_addresses(spark: SparkSession, source_dir: str, run_time: datetime = LOAD_TIME) -> DataFrame:
+def refresh_addresses(spark: SparkSession, extracts: Extracts, run_time: datetime = LOAD_TIME) -> DataFrame:
     """Bring the table's address texts up to date, and return the changed rows with their old and new text."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return upkeep.refresh_addresses(source.table("t_address"), standing_target(source), run_time)
 
 
-def purge_lapsed_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+def purge_lapsed_contacts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Take the contacts of policies that are not in force out of the table, and return counts per role and outcome."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return upkeep.purge_lapsed(source.table("t_contract_master"), standing_target(source))
 
 
 def reload_one_role(
-    spark: SparkSession, source_dir: str, role_type: int = BENEFICIARY, load_time: datetime = LOAD_TIME
+    spark: SparkSession, extracts: Extracts, role_type: int = BENEFICIARY, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Replace one role's rows with a fresh load, and return the whole table."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     target = standing_target(source)
     upkeep.reload_role(source, target, role_type, load_time)
     return target.read()
 
 
-def reconcile_stored_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_stored_contacts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Per record, how the standing table differs from what the current party tables would load."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     fresh = contacts.accepted(contacts.checked_rows(source.loadable(CURRENT_TABLES), LOAD_TIME))
     return merging.reconcile(fresh, source.table("stored_contacts"))

@@ -5,66 +5,66 @@ from pyspark.sql import DataFrame, SparkSession
 from rolebook.operators import addresses, identity, links, lookups, people
 from rolebook.operators.links import MAX_SHARERS
 from rolebook.schemas import CURRENT_TABLES
-from rolebook.sources.files import FolderSource
+from rolebook.sources.files import Extracts, open_source
 
 
-def _stored(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FolderSource(spark, source_dir).table("stored_contacts")
+def _stored(spark: SparkSession, extracts: Extracts) -> DataFrame:
+    return open_source(spark, extracts).table("stored_contacts")
 
 
-def person_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def person_profiles(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """One profile per identity code, with the newest known value of each field."""
-    return people.profiles(_stored(spark, source_dir))
+    return people.profiles(_stored(spark, extracts))
 
 
-def shared_contact_values(spark: SparkSession, source_dir: str, min_persons: int = 3) -> DataFrame:
+def shared_contact_values(spark: SparkSession, extracts: Extracts, min_persons: int = 3) -> DataFrame:
     """The mobile numbers, e-mails and addresses that several people give as their own."""
-    return people.shared_details(_stored(spark, source_dir), min_persons)
+    return people.shared_details(_stored(spark, extracts), min_persons)
 
 
-def contact_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+def contact_completeness(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """How complete the contact details are, by role and year of last edit."""
-    return people.completeness(_stored(spark, source_dir))
+    return people.completeness(_stored(spark, extracts))
 
 
-def policy_contact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def policy_contact_summary(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The parties of each policy in force, and the channels by which its holder can be reached."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return people.policy_summaries(source.parties(CURRENT_TABLES), *source.tables("t_contract_master", "t_address"))
 
 
-def identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def identity_conflicts(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The identity codes that the party tables carry under more than one name."""
-    return identity.conflicting_names(FolderSource(spark, source_dir).parties(CURRENT_TABLES))
+    return identity.conflicting_names(open_source(spark, extracts).parties(CURRENT_TABLES))
 
 
-def mistyped_certi_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+def mistyped_certi_codes(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Pairs of identity codes that have the same name and are at most one keystroke apart."""
-    return identity.codes_one_edit_apart(FolderSource(spark, source_dir).parties(CURRENT_TABLES))
+    return identity.codes_one_edit_apart(open_source(spark, extracts).parties(CURRENT_TABLES))
 
 
-def duplicate_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_addresses(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The address records that spell the same place, with the id to keep for each place."""
-    return addresses.same_place(FolderSource(spark, source_dir).table("t_address"))
+    return addresses.same_place(open_source(spark, extracts).table("t_address"))
 
 
-def screen_new_holders(spark: SparkSession, source_dir: str) -> DataFrame:
+def screen_new_holders(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The details of new policy holders that other people already use."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return links.screen_holders(*source.tables("t_policy_holder", "t_address", "stored_contacts"))
 
 
-def linked_policy_pairs(spark: SparkSession, source_dir: str, max_policies: int = MAX_SHARERS) -> DataFrame:
+def linked_policy_pairs(spark: SparkSession, extracts: Extracts, max_policies: int = MAX_SHARERS) -> DataFrame:
     """Pairs of policies whose different holders give the same private mobile number, e-mail or address."""
-    return links.linked_policies(_stored(spark, source_dir), max_policies)
+    return links.linked_policies(_stored(spark, extracts), max_policies)
 
 
-def contact_clusters(spark: SparkSession, source_dir: str, max_persons: int = MAX_SHARERS) -> DataFrame:
+def contact_clusters(spark: SparkSession, extracts: Extracts, max_persons: int = MAX_SHARERS) -> DataFrame:
     """The households and rings that chains of shared contact details form."""
-    return links.clusters(_stored(spark, source_dir), max_persons)
+    return links.clusters(_stored(spark, extracts), max_persons)
 
 
-def link_distance(spark: SparkSession, source_dir: str, max_persons: int = MAX_SHARERS) -> DataFrame:
+def link_distance(spark: SparkSession, extracts: Extracts, max_persons: int = MAX_SHARERS) -> DataFrame:
     """How many shared details away each person is from the nearest person who was searched for."""
-    stored, requests = FolderSource(spark, source_dir).tables("stored_contacts", "lookup_requests")
+    stored, requests = open_source(spark, extracts).tables("stored_contacts", "lookup_requests")
     return links.distances_from(stored, lookups.searched_values(requests, "certi_code"), max_persons)

@@ -6,17 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolebook.sources.base import Source
 from rolebook.streaming.runtime import StreamTable
+from rolebook.targets.batches import BatchTable
 from rolebook.targets.catalog import ContactTable
 from rolebook.workspace import scratch_path
 
 # A fixed load time makes two runs on the same extract comparable row by row.
 LOAD_TIME = datetime(2025, 1, 1)
 
+_names_drawn: list[str] = []
+
 
 def unused_table(spark: SparkSession, purpose: str) -> StreamTable:
     """A catalog name and a folder that nothing uses yet."""
     location = scratch_path(spark, purpose)
-    return StreamTable(location.rsplit("/", 1)[1], location)
+    name = location.rsplit("/", 1)[1]
+    _names_drawn.append(name)
+    return StreamTable(name, location)
+
+
+def drop_scratch_tables(spark: SparkSession) -> None:
+    """Take the scratch tables that this process made out of the catalog."""
+    while _names_drawn:
+        table = BatchTable(spark, _names_drawn.pop())
+        if table.exists():
+            table.drop()
 
 
 def empty_target(spark: SparkSession, name: str | None = None, location: str | None = None) -> ContactTable:

@@ -6,6 +6,8 @@ LOOKUP_EMAIL = f"""
 SELECT request_id, email, role_type, list_id, s.policy_id, name, certi_code
 FROM {requests_for("email")} JOIN stored_contacts s ON email = {trimmed("lower(search_text)")}"""
 
+LOOKUP_EMAIL_BY_INDEX = LOOKUP_EMAIL
+
 LOOKUP_MOBILE_TEL = f"""
 SELECT request_id, search_text AS mobile_tel, count(list_id) AS contact_rows, count(DISTINCT certi_code) AS persons,
        count(DISTINCT s.policy_id) AS policies

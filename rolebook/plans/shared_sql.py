@@ -5,6 +5,7 @@ jobs. They expect each extract as a view under its table name.
 """
 
 ROLES = {"t_policy_holder": 1, "t_insured_list": 2, "t_contract_bene": 3}
+LIMITS = {"name": 300, "certi_code": 50, "mobile_tel": 40, "email": 100, "address_1": 600, "row_id": 18}
 LOAD_TIME = "TIMESTAMP '2025-01-01 00:00:00'"
 CONTACT = (
     "role_type, list_id, policy_id, name, certi_code, mobile_tel, email, update_time, address_id, address_1, "
@@ -21,14 +22,15 @@ def filled(text: str) -> str:
 
 
 def fits(factor: int = 1) -> str:
-    limits = {"name": 300, "certi_code": 50, "mobile_tel": 40, "email": 100, "address_1": 600, "row_id": 18}
-    return " AND ".join(f"coalesce(strlen({name}), 0) <= {factor * limit}" for name, limit in limits.items())
+    return " AND ".join(f"coalesce(strlen({name}), 0) <= {factor * limit}" for name, limit in LIMITS.items())
 
 
 def descending(columns: str) -> str:
     return ", ".join(f"{name} DESC NULLS LAST" for name in columns.split(", "))
 
 
+_OFFENDERS = ", ".join(f"if(strlen({name}) > {limit}, '{name}', NULL)" for name, limit in LIMITS.items())
+REASON = f"'too_long: ' || nullif(concat_ws(', ', {_OFFENDERS}), '')"
 EMAIL = f"CASE WHEN role_type <> 3 THEN {trimmed('lower(email)')} END"
 
 CURRENT_ROWS = " UNION ALL ".join(

@@ -8,19 +8,19 @@ from rolebook.operators import lookups
 from rolebook.operators.skew import split_join
 from rolebook.plans.scratch import LOAD_TIME, empty_target, standing_target, unused_table
 from rolebook.schemas import LOG_TABLES, RECORD_KEY
-from rolebook.sources.files import FolderSource
+from rolebook.sources.files import Extracts, open_source
 from rolebook.streaming import feed, logs, monitors, searches
 from rolebook.streaming.replay import Replay
 from rolebook.workspace import materialize, scratch_path
 
 
-def _feed(spark: SparkSession, source_dir: str, arrival_order: str | None = None) -> Replay:
-    return Replay(FolderSource(spark, source_dir), ["change_feed"], arrival_order)
+def _feed(spark: SparkSession, extracts: Extracts, arrival_order: str | None = None) -> Replay:
+    return Replay(open_source(spark, extracts), ["change_feed"], arrival_order)
 
 
-def stream_log_load(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def stream_log_load(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The contact table that the three logs fill as they arrive."""
-    source, target = FolderSource(spark, source_dir), empty_target(spark)
+    source, target = open_source(spark, extracts), empty_target(spark)
     changes, addresses = source.tables("t_policy_change", "t_address")
     replay = Replay(source, [table.name for table in LOG_TABLES])
     arriving = dict(zip(LOG_TABLES, replay.streams))
@@ -28,32 +28,32 @@ def stream_log_load(spark: SparkSession, source_dir: str, load_time: datetime =
     return target.read()
 
 
-def stream_log_with_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_log_with_changes(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The holder log rows that are released when logs and policy changes arrive as separate streams."""
-    replay = Replay(FolderSource(spark, source_dir), ["t_policy_holder_log", "t_policy_change"])
+    replay = Replay(open_source(spark, extracts), ["t_policy_holder_log", "t_policy_change"])
     folder = scratch_path(spark, "released_rows")
     replay.through(lambda run: logs.release_when_effective(*replay.streams, folder, run))
     return logs.read_released(spark, folder)
 
 
-def stream_land_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_land_feed(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Every distinct event of the change feed as it was archived, with its status."""
-    replay, folder = _feed(spark, source_dir, arrival_order="event_id"), scratch_path(spark, "feed_archive")
+    replay, folder = _feed(spark, extracts, arrival_order="event_id"), scratch_path(spark, "feed_archive")
     replay.through(lambda run: feed.archive_events(*replay.streams, folder, run))
     archived = feed.read_archive(spark, folder)
     return archived.select("event_id", "table_name", "op_type", "record_id", "commit_date", "status")
 
 
-def stream_latest_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_records(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The latest state of every party record that the feed has not deleted."""
-    replay, table = _feed(spark, source_dir), unused_table(spark, "latest_records")
+    replay, table = _feed(spark, extracts), unused_table(spark, "latest_records")
     replay.through(lambda run: feed.keep_latest_records(*replay.streams, table, run))
     return spark.table(table.name)
 
 
-def stream_address_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_address_updates(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The standing contact rows whose address the feed has spoken about, with the text they hold afterwards."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     replay, target, decided = Replay(source, ["change_feed"]), standing_target(source), unused_table(spark, "addresses")
     replay.through(lambda run: feed.push_addresses(*replay.streams, target, decided, run))
     updated = split_join(target.read(), spark.table(decided.name).select("address_id", "event_id"), ["address_id"])
@@ -61,33 +61,33 @@ def stream_address_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_change_counts(
-    spark: SparkSession, source_dir: str, late_after: timedelta = monitors.LATE_AFTER
+    spark: SparkSession, extracts: Extracts, late_after: timedelta = monitors.LATE_AFTER
 ) -> DataFrame:
     """The volume and lateness of captured changes per day, source table and operation."""
-    replay, table = _feed(spark, source_dir), unused_table(spark, "change_counts")
+    replay, table = _feed(spark, extracts), unused_table(spark, "change_counts")
     replay.through(lambda run: monitors.count_changes(*replay.streams, table, run, late_after))
     return spark.table(table.name)
 
 
 def stream_edit_bursts(
-    spark: SparkSession, source_dir: str, max_gap: timedelta = monitors.BURST_GAP, min_edits: int = 3
+    spark: SparkSession, extracts: Extracts, max_gap: timedelta = monitors.BURST_GAP, min_edits: int = 3
 ) -> DataFrame:
     """The party records that were edited several times in quick succession."""
-    replay, table = _feed(spark, source_dir), unused_table(spark, "edit_bursts")
+    replay, table = _feed(spark, extracts), unused_table(spark, "edit_bursts")
     replay.through(lambda run: monitors.find_edit_bursts(*replay.streams, table, run, max_gap, min_edits))
     return spark.table(table.name)
 
 
-def stream_shared_mobile_alerts(spark: SparkSession, source_dir: str, min_persons: int = 3) -> DataFrame:
+def stream_shared_mobile_alerts(spark: SparkSession, extracts: Extracts, min_persons: int = 3) -> DataFrame:
     """The mobile numbers that were entered for several people within four weeks."""
-    replay, table = _feed(spark, source_dir), unused_table(spark, "mobile_alerts")
+    replay, table = _feed(spark, extracts), unused_table(spark, "mobile_alerts")
     replay.through(lambda run: monitors.alert_on_shared_mobiles(*replay.streams, table, run, min_persons))
     return spark.table(table.name)
 
 
-def stream_lookup_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_lookup_requests(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The answer to every search request: how many contact rows match, or that its column cannot be searched."""
-    source, table = FolderSource(spark, source_dir), unused_table(spark, "answers")
+    source, table = open_source(spark, extracts), unused_table(spark, "answers")
     counts = materialize(lookups.value_counts(source.table("stored_contacts")), "value_counts")
     replay = Replay(source, ["lookup_requests"])
     replay.through(lambda run: searches.answer_requests(*replay.streams, counts, table, run))

@@ -11,26 +11,28 @@ from rolebook.operators import contacts, keys
 from rolebook.operators.skew import keep_matching
 from rolebook.plans.scratch import LOAD_TIME, standing_target, target_holding, unused_table
 from rolebook.schemas import INDEXED_COLUMNS, INSURED_LIST_LOG, POLICY_HOLDER_LOG, RECORD_KEY
-from rolebook.sources.files import FolderSource
+from rolebook.sources.files import Extracts, open_source
 from rolebook.targets.base import TableError
 from rolebook.targets.catalog import ContactTable
 
 _LIFE_CYCLE = ("create", "append", "create", "append", "truncate", "append", "drop", "drop")
 
 
-def rebuild_target(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def rebuild_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Empty the standing table, load it afresh, try the primary key and build the indexes. Reports per role."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return rebuild(source, standing_target(source), load_time)
 
 
-def target_lifecycle(spark: SparkSession, source_dir: str, target_name: str | None = None) -> DataFrame:
+def target_lifecycle(spark: SparkSession, extracts: Extracts, target_name: str | None = None) -> DataFrame:
     """Take a table through its life, with a second create and a second drop that must fail and change nothing.
 
     A quick proof that a catalog and its storage behave as the jobs expect. Returns the table's size after each step.
     """
-    stored, unused = FolderSource(spark, source_dir).table("stored_contacts"), unused_table(spark, "contacts")
+    stored, unused = open_source(spark, extracts).table("stored_contacts"), unused_table(spark, "contacts")
     target = ContactTable(spark, target_name or unused.name, unused.location)
+    if target.exists():
+        raise TableError(f"table {target.name} exists, and this run would empty and drop it")
     actions = {
         "create": target.create,
         "append": lambda: target.append(stored),
@@ -49,14 +51,14 @@ def target_lifecycle(spark: SparkSession, source_dir: str, target_name: str | No
     return literal_rows(spark, steps, "step int, action string, succeeded boolean, row_count bigint, column_count int")
 
 
-def add_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+def add_primary_key(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Try to put the primary key on the standing table, and return the repeated keys that prevent it."""
-    return standing_target(FolderSource(spark, source_dir)).add_primary_key().repeated_keys
+    return standing_target(open_source(spark, extracts)).add_primary_key().repeated_keys
 
 
-def create_indexes(spark: SparkSession, source_dir: str) -> DataFrame:
+def create_indexes(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Build all seven indexes on the standing table, and return how many rows and values each holds."""
-    target = standing_target(FolderSource(spark, source_dir))
+    target = standing_target(open_source(spark, extracts))
     target.create_indexes()
     sizes = (target.index(name).groupBy(name).count().selectExpr(f"'{name}'", "count") for name in INDEXED_COLUMNS)
     listed = literal_rows(spark, [(name, 0) for name in INDEXED_COLUMNS], "column_name string, count bigint")
@@ -71,12 +73,12 @@ def create_indexes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_into_indexed_target(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def load_into_indexed_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load the insured's log into a table with an index on e-mail.
 
     Returns, for each e-mail that the load brought, how many rows the index finds before and after it.
     """
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     target = standing_target(source)
     target.create_index("email")
     before = target.save_report("indexed_emails", target.index("email").groupBy("email").count())
@@ -87,9 +89,9 @@ def load_into_indexed_target(spark: SparkSession, source_dir: str, load_time: da
     return after.join(before, "email", "left").selectExpr("email", "coalesce(count, 0) AS rows_before", "rows_after")
 
 
-def load_into_keyed_target(spark: SparkSession, source_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def load_into_keyed_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load the holders' log into a table whose primary key is in force. Returns what became of each key's rows."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     target = target_holding(source.table("stored_contacts").dropDuplicates(list(RECORD_KEY)))
     target.add_primary_key()
     written = Load.plan(source, target, [POLICY_HOLDER_LOG]).run(load_time)

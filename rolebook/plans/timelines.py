@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolebook.operators import history
 from rolebook.schemas import CONTRACT_BENE_LOG, CURRENT_TABLES, LOG_TABLES, POLICY_HOLDER_LOG, PartyTable
 from rolebook.sources.base import Source
-from rolebook.sources.files import FolderSource
+from rolebook.sources.files import Extracts, open_source
 from rolebook.workspace import save, scratch_path
 
 AUDIT_DAYS = tuple(date(year, 12, 31) for year in range(2021, 2025))
@@ -18,29 +18,29 @@ def _versions(source: Source, logs: Sequence[PartyTable] = LOG_TABLES) -> DataFr
     return history.versions(source.parties(logs), source.table("t_policy_change"))
 
 
-def contact_history(spark: SparkSession, source_dir: str, history_dir: str | None = None) -> DataFrame:
+def contact_history(spark: SparkSession, extracts: Extracts, history_dir: str | None = None) -> DataFrame:
     """Store and return each record's contact details as periods of validity."""
-    periods = history.validity_periods(_versions(FolderSource(spark, source_dir)))
+    periods = history.validity_periods(_versions(open_source(spark, extracts)))
     return save(periods, history_dir or scratch_path(spark, "contact_history"))
 
 
-def contacts_as_of(spark: SparkSession, source_dir: str, days: Sequence[date] = AUDIT_DAYS) -> DataFrame:
+def contacts_as_of(spark: SparkSession, extracts: Extracts, days: Sequence[date] = AUDIT_DAYS) -> DataFrame:
     """Each record's logged details as they stood at the end of each of ``days``."""
-    return history.states_as_of(_versions(FolderSource(spark, source_dir)), days)
+    return history.states_as_of(_versions(open_source(spark, extracts)), days)
 
 
-def contact_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def contact_field_changes(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Which contact field each policy change altered, with the old and the new value."""
-    return history.field_changes(_versions(FolderSource(spark, source_dir)))
+    return history.field_changes(_versions(open_source(spark, extracts)))
 
 
-def log_current_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def log_current_drift(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The records that were edited or deleted without a trace in their log."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, extracts)
     return history.drift(_versions(source), source.parties(CURRENT_TABLES))
 
 
-def holder_edit_before_bene_change(spark: SparkSession, source_dir: str, within_days: int = 30) -> DataFrame:
+def holder_edit_before_bene_change(spark: SparkSession, extracts: Extracts, within_days: int = 30) -> DataFrame:
     """Each beneficiary change with the holder edit shortly before it, which can be a sign of a policy takeover."""
-    versions = _versions(FolderSource(spark, source_dir), [POLICY_HOLDER_LOG, CONTRACT_BENE_LOG])
+    versions = _versions(open_source(spark, extracts), [POLICY_HOLDER_LOG, CONTRACT_BENE_LOG])
     return history.holder_edits_before_beneficiary_changes(versions, within_days)

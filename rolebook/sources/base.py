@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rolebook.functions.frames import union_all
 from rolebook.operators import chunks, contacts
 from rolebook.operators.chunks import CHUNK_SIZE, ChunkPlan
-from rolebook.schemas import PARTY_TABLES, PartyTable
+from rolebook.schemas import PARTY_TABLES, SCHEMAS, PartyTable, check_schema
+from rolebook.session import concurrently
 
 
 class Source(ABC):
@@ -16,14 +17,26 @@ class Source(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._opened: dict[str, DataFrame] = {}
 
     @abstractmethod
+    def _open(self, name: str) -> DataFrame: ...
+
     def table(self, name: str) -> DataFrame:
-        """A whole table."""
+        """A whole table. It is opened once, so all steps of a job see the same files."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
+        concurrently(self.spark, self.table, set(names) - set(self._opened))
         return [self.table(name) for name in names]
 
+    def substitute(self, name: str, rows: DataFrame) -> None:
+        """Serve ``rows`` as one of the tables, such as a live contact table as ``stored_contacts``."""
+        check_schema(name, rows.schema)
+        self._opened[name] = rows.selectExpr(*SCHEMAS[name].names)
+
     def parties(self, tables: Sequence[PartyTable] = PARTY_TABLES) -> DataFrame:
         """The raw rows of party tables, tagged with their table, role and range key."""
         return contacts.stack_parties(dict(zip(tables, self.tables(*(table.name for table in tables)))))
@@ -38,6 +51,7 @@ class Source(ABC):
 
         The tables are stacked before they are joined, so each look-up table is read and shuffled once.
         """
+        self.tables(*(name for table in tables for name in table.needs))
         selected = []
         if current := [table for table in tables if not table.is_log]:
             selected.append(contacts.of_policies_in_force(self.parties(current), self.table("t_contract_master")))

@@ -3,30 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rolebook.schemas import SCHEMAS, check_schema
-from rolebook.session import concurrently
 from rolebook.sources.base import Source
 
 FORMATS = ("parquet", "orc")
 
+Extracts = str | Source
 
-class FolderSource(Source):
-    """Each table's files are listed once, so all steps of a job see the same ones."""
 
+class FolderSource(Source):
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         if file_format not in FORMATS:
             raise ValueError(f"cannot read {file_format!r} extracts; choose from {', '.join(FORMATS)}")
         super().__init__(spark)
         self._folder, self._format = folder, file_format
-        self._opened: dict[str, DataFrame] = {}
-
-    def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            path = f"{self._folder}/{name}.{self._format}"
-            # Under a declared schema alone, Spark would fill a missing column with nulls.
-            check_schema(name, self.spark.read.load(path, self._format).schema)
-            self._opened[name] = self.spark.read.load(path, self._format, SCHEMAS[name])
-        return self._opened[name]
-
-    def tables(self, *names: str) -> list[DataFrame]:
-        concurrently(self.spark, self.table, set(names) - set(self._opened))
-        return super().tables(*names)
+
+    def _open(self, name: str) -> DataFrame:
+        path = f"{self._folder}/{name}.{self._format}"
+        # Under a declared schema alone, Spark would fill a missing column with nulls.
+        check_schema(name, self.spark.read.load(path, self._format).schema)
+        return self.spark.read.load(path, self._format, SCHEMAS[name])
+
+
+def open_source(spark: SparkSession, extracts: Extracts) -> Source:
+    """A source as it is, or the source for a folder of Parquet extracts."""
+    return extracts if isinstance(extracts, Source) else FolderSource(spark, extracts)

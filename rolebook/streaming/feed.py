@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rolebook.operators import contacts, feed, merging
 from rolebook.schemas import BYTE_LIMITS, RECORD_KEY, SCHEMAS
-from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts
+from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts, first_arrivals
 from rolebook.targets.catalog import ContactTable
 
 _EVENTS_PER_FILE = 1_000_000
@@ -23,7 +23,7 @@ def archive_events(events: DataFrame, folder: str, run: StreamRun) -> StreamingQ
     one folder, so that no text from the feed becomes part of a path.
     """
     folders = ("status", "source", "commit_date")
-    archived = feed.with_status(events.dropDuplicates(["event_id"])).selectExpr(
+    archived = feed.with_status(first_arrivals(events, ["event_id"])).selectExpr(
         "*", "if(status = 'unknown_table', 'unknown', table_name) AS source", "date(commit_time) AS commit_date"
     )
     # One task per folder keeps files few; a busy day is divided among tasks by stretches of event ids.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rolebook import storage
+from rolebook.functions.frames import file_position
 from rolebook.operators import contacts
 from rolebook.schemas import BYTE_LIMITS, LOST_ID, PartyTable
 from rolebook.streaming.runtime import StreamRun
@@ -48,8 +49,8 @@ def release_when_effective(
 ) -> StreamingQuery:
     """Append each committed log row to ``folder`` once its policy change is effective, whichever arrives first.
 
-    Adaptive execution cannot split a stateful join. So the rows of a change are spread over ``salts`` keys, and
-    the change is offered to each, which keeps a mass change from waiting in a single state partition.
+    Adaptive execution cannot split a stateful join. So the rows of a change are spread over ``salts`` keys by their
+    place in the arriving files, and the change is offered to each. A mass change then fills no single partition.
     """
     waiting = contacts.committed(log).selectExpr(
         "log_id",
@@ -59,7 +60,7 @@ def release_when_effective(
         "coalesce(scn, 0) AS scn",
         "row_id",
     )
-    salted = waiting.withColumn("salt", F.pmod(F.hash("row_id"), salts))
+    salted = waiting.withColumn("salt", F.pmod(F.hash(file_position()), salts))
     releases = contacts.effective(changes).withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     released = salted.join(releases, ["policy_chg_id", "salt"]).select(*waiting.columns)
     return run.start(log.sparkSession, released.writeStream.format("parquet").option("path", folder))

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rolebook.functions.text import is_filled
 from rolebook.operators import feed
-from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts
+from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts, first_arrivals
 
 LATE_AFTER = timedelta(minutes=10)
 BURST_GAP = timedelta(minutes=30)
 
 
 def _first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
-    return events.select("event_id", *columns).dropDuplicates(["event_id"])
+    return first_arrivals(events.select("event_id", *columns), ["event_id"])
 
 
 def _duration(length: timedelta) -> str:
@@ -89,7 +89,7 @@ def alert_on_shared_mobiles(
         *keys, "stack(2, event_id, NULL, NULL, certi_code) AS (event_id, person)"
     )
     alerts = (
-        sightings.dropDuplicates()
+        first_arrivals(sightings)
         .groupBy(*keys)
         .agg(F.count("person").alias("persons"), F.count("event_id").alias("events"))
         .where(F.col("persons") >= min_persons)

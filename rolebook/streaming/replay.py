@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rolebook import storage
 from rolebook.session import concurrently
-from rolebook.sources.files import FolderSource
+from rolebook.sources.base import Source
 from rolebook.streaming.runtime import StreamRun, read_arrivals
 from rolebook.workspace import scratch_path
 
@@ -16,13 +16,13 @@ DELIVERIES = 3
 
 
 class Replay:
-    """Whole Parquet extracts, cut into a few deliveries that arrive one after the other on ``streams``.
+    """Whole tables, cut into a few deliveries that arrive one after the other on ``streams``.
 
     The deliveries follow the numeric column ``arrival_order`` if one is named. Otherwise the rows are dealt out in
     turn, so that most arrive out of order and repeats arrive apart.
     """
 
-    def __init__(self, source: FolderSource, tables: Sequence[str], arrival_order: str | None = None):
+    def __init__(self, source: Source, tables: Sequence[str], arrival_order: str | None = None):
         self._spark = source.spark
         self._folder = scratch_path(self._spark, "replay")
 
@@ -45,6 +45,6 @@ class Replay:
 
 def _delivery(rows: DataFrame, arrival_order: str | None) -> Column:
     if arrival_order is None:
-        return F.expr(f"pmod(_metadata.row_index, {DELIVERIES})")
+        return F.pmod(F.monotonically_increasing_id(), DELIVERIES)
     cuts = rows.approxQuantile(arrival_order, [part / DELIVERIES for part in range(1, DELIVERIES)], 0.01)
     return sum((F.when(F.col(arrival_order) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

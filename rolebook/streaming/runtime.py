@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rolebook.functions import kernels
 from rolebook.schemas import SCHEMAS
 from rolebook.session import defaults
 from rolebook.targets.batches import BatchTable
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,6 +29,15 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes:
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """A stream without its repeats, however far apart they come. Rows that are equal in ``keys`` must be identical.
+
+    Streaming de-duplication does nothing before its shuffle, so all copies of a row would meet in one task. They
+    are thinned out in the task that reads them first.
+    """
+    return rows.mapInArrow(kernels.distinct_rows, rows.schema.toNullable()).dropDuplicates(keys)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs. Started again with the same ``checkpoint`` folder, it goes on where it stopped.

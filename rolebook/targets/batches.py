@@ -2,7 +2,8 @@
 
 Readers query a view. Behind it stands an external table with one group of partitions per written batch. A batch
 becomes visible when its partitions are added. To take partitions away, a second external table is set up with the
-wanted ones and the view is pointed at it (a blue-green switch). Files are never changed or deleted.
+wanted ones and the view is pointed at it (a blue-green switch). Files are never changed or deleted, so a query
+that is running is not disturbed. A DataFrame, though, should be taken anew after the table has changed.
 """
 
 import json
@@ -49,6 +50,7 @@ class BatchTable:
         if self.exists():
             raise TableError(f"table {self.name} already exists")
         store, folder = self._stores[0], storage.qualified(self.spark, location)
+        storage.make_folder(self.spark, f"{folder}/data")
         self._reset_store(store, schema, folder)
         assignments = _assignments({"folder": folder, **properties})
         self.spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({assignments}) AS {view_query.format(store=store)}")
@@ -101,6 +103,13 @@ class BatchTable:
             self._add(idle, [*kept, *added])
             self.spark.sql(f"ALTER VIEW {self.name} AS {view_query.replace(live, idle)}")
 
+    def unused_folders(self) -> list[str]:
+        """The folders of partitions that were retired, or written and never published."""
+        data = f"{self.properties()['folder']}/data"
+        published = {frozenset(partition.items()) for partition in self.partitions()}
+        folders = storage.matching(self.spark, data, "/".join(f"{name}=*" for name in ("batch", *self._partition_by)))
+        return [f"{data}/{path}" for path in folders if frozenset(_parse(path).items()) not in published]
+
     def _describe(self) -> tuple[str, dict[str, str]]:
         """The view's query and properties."""
         if not self.exists():

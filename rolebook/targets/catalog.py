@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rolebook.functions.frames import file_position, union_all
 from rolebook.operators import contacts, keys
-from rolebook.operators.skew import drop_matching
+from rolebook.operators.skew import drop_matching, keep_matching
 from rolebook.schemas import CONTACT_COLUMNS, INDEXED_COLUMNS, TRACED_SCHEMA, indexed_column
 from rolebook.session import concurrently
 from rolebook.targets.base import TableError, Target
@@ -25,6 +25,7 @@ from rolebook.workspace import new_id
 _ROWS, _QUARANTINE = "rows", "quarantine"
 _PARTITION_BY = ("part", "role_type", "shard")
 _TASKS_PER_SHARD = 64
+_MAX_LISTED_VALUES = 500
 _STAMPS = ("load_id", "insert_timestamp", "update_timestamp")
 
 
@@ -118,8 +119,20 @@ class ContactTable(Target):
                 additions = keys.refuse_taken_keys(additions, contacts.accepted(outcome.where("NOT deleted")))
             written.append(additions)
         rows = union_all(written).drop("segment", "position", "deleted")
+        if not segments and additions is None:
+            return rows
         return self._store(rows, lambda partition: _belongs_to(partition, segments), not with_quarantine)
 
+    def compact(self) -> None:
+        """Rewrite the table and its quarantine into files of full size, as is due after many small appends."""
+        rows = self.traced(with_quarantine=True).drop("segment", "position")
+        # Gathering by address keeps the rows that an address change touches in one segment per role.
+        self._store(rows.hint("rebalance", "address_id"), retire=lambda partition: True)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the table no longer uses. They can be deleted while no job is writing or reading it."""
+        return self._table.unused_folders()
+
     def has_primary_key(self) -> bool:
         return self._table.properties().get("primary_key") == "enforced"
 
@@ -159,6 +172,17 @@ class ContactTable(Target):
         rows = self.index(column) if column in self.indexed_columns() else self.read()
         return rows.where(F.col(column).between(_value(first), _value(first if last is None else last)))
 
+    def find_any(self, column: str, searches: DataFrame) -> DataFrame:
+        """The rows whose indexed ``column`` has any of the values in that column of ``searches``.
+
+        A short list of values goes into the scan, which then skips most of the index. A long one is joined.
+        """
+        column = indexed_column(column)
+        listed = searches.select(column).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
+        if len(listed) > _MAX_LISTED_VALUES:
+            return keep_matching(self.index(column), searches, [column]).selectExpr(*CONTACT_COLUMNS)
+        return self.index(column).where(F.col(column).isin([_value(value) for (value,) in listed]))
+
     def _store(
         self, rows: DataFrame, retire: Callable[[Partition], bool] | None = None, quarantine_once: bool = False
     ) -> DataFrame:

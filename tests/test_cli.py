@@ -49,9 +49,14 @@ def test_limits_load_time_and_output_are_settings(spark, rolebook, table, tmp_pa
     assert sum(values(spark.read.parquet(f"{tmp_path}/report"), "rows_written")) == 3
 
 
-def test_a_plan_runs_by_name(rolebook, capsys):
+def test_a_plan_runs_by_name_on_the_source_and_the_live_table(spark, rolebook, table, capsys, tmp_path):
+    rolebook("build")
+    capsys.readouterr()
     assert rolebook("run length_violations") == 0
     assert "301" in capsys.readouterr().out
+    assert rolebook(f"--output {tmp_path}/kept run dedupe_stored_contacts") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/kept"), "list_id", "rows_dropped") == [(1, 1)]
+    assert spark.table(table.name).count() == 2
 
 
 @pytest.mark.parametrize("line", ["load t_address", "create-index name", "--limit scn=5 rebuild", "run anything"])
