@@ -170,7 +170,8 @@ def _resume(run: Invocation) -> DataFrame:
 @_command("retry", {"load_id": {}})
 def _retry(run: Invocation) -> DataFrame:
     """load a load's failed chunks again, usually with wider limits"""
-    return RecoverableLoad(run.source, run.catalog_target, run.args.load_id).retry_failed(run.load_time, run.byte_limits)
+    load = RecoverableLoad(run.source, run.catalog_target, run.args.load_id)
+    return load.retry_failed(run.load_time, run.byte_limits)
 
 
 @_command("stage", {"folder": {}})
@@ -182,7 +183,8 @@ def _stage(run: Invocation) -> DataFrame:
 @_command("top-up")
 def _top_up(run: Invocation) -> DataFrame:
     """append the source rows that changed since the table was loaded"""
-    return upkeep.load_increment(run.source, run.catalog_target, run.load_time, run.byte_limits).groupBy("role_type").count()
+    appended = upkeep.load_increment(run.source, run.catalog_target, run.load_time, run.byte_limits)
+    return appended.groupBy("role_type").count()
 
 
 @_command("reload-role", {"role": dict(type=int, choices=list(ROLE_NAMES))})
@@ -194,7 +196,8 @@ def _reload_role(run: Invocation) -> None:
 @_command("dedupe")
 def _dedupe(run: Invocation) -> DataFrame:
     """keep only the newest row of each record"""
-    return upkeep.deduplicate(run.catalog_target).selectExpr("count(*) AS rows_kept", "sum(rows_dropped) AS rows_dropped")
+    kept = upkeep.deduplicate(run.catalog_target)
+    return kept.selectExpr("count(*) AS rows_kept", "sum(rows_dropped) AS rows_dropped")
 
 
 @_command("merge-logs")
@@ -213,7 +216,8 @@ def _apply_feed(run: Invocation) -> None:
 @_command("refresh-addresses")
 def _refresh_addresses(run: Invocation) -> DataFrame:
     """copy the source's present address texts into the table"""
-    changed = upkeep.refresh_addresses(run.source.table("t_address"), run.catalog_target, run.load_time, run.byte_limits)
+    addresses = run.source.table("t_address")
+    changed = upkeep.refresh_addresses(addresses, run.catalog_target, run.load_time, run.byte_limits)
     return changed.groupBy("role_type").count()
 
 
@@ -312,7 +316,9 @@ def _limit(text: str) -> tuple[str, int]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rolebook", description=__doc__, fromfile_prefix_chars="@", allow_abbrev=False)
+    parser = argparse.ArgumentParser(
+        prog="rolebook", description=__doc__, fromfile_prefix_chars="@", allow_abbrev=False
+    )
     repeated = dict(action="append", default=[])
     parser.add_argument("--source", help="folder of extracts or of snapshots, or a JDBC URL")
     parser.add_argument("--source-format", choices=[*FORMATS, "snapshot"], default="parquet")

@@ -56,7 +56,7 @@ def local_roots(batches: Iterable[pa.RecordBatch], rows_per_block: int) -> Itera
 
 
 def local_distances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search on batches of whole components, each a row of its ``groups`` of nodes and its ``origins``."""
+    """Breadth-first search on batches of whole components, each a row with ``groups`` of nodes and ``origins``."""
     for batch in batches:
         groups, origins = batch["groups"].flatten(), batch["origins"].flatten()
         members = groups.flatten()

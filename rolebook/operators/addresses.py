@@ -44,7 +44,8 @@ def similar_forms(addresses: DataFrame, threshold: float) -> DataFrame:
 
     members = _split_crowded_buckets(signed, threshold)
     # Sets this similar differ in few trigrams, and their parity words differ in no more bits than that.
-    may_be_similar = f"bit_count(a.parity ^ b.parity) <= (a.size + b.size) * {(1 - threshold) / (1 + threshold)}D + 1E-9"
+    differing_share = (1 - threshold) / (1 + threshold)
+    may_be_similar = f"bit_count(a.parity ^ b.parity) <= (a.size + b.size) * {differing_share}D + 1E-9"
     meeting = members.alias("a").join(members.alias("b"), "bucket").where(f"a.id < b.id AND {may_be_similar}")
     candidates = meeting.selectExpr("a.id", "b.id AS other_id").distinct()
 

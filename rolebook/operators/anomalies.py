@@ -30,8 +30,8 @@ TRAITS = (*_TRAITS, "spelling")
 
 # A trait is named as a signal if fewer than about one value in 250 shows that form of it.
 _SIGNAL_BITS = 8
-# Forms are hashed into this many counters per field and trait, which bounds the model's size.
-_FORMS_PER_TRAIT = 1 << 18
+# Forms are hashed into this many counters per field and trait, so the model is always small enough to broadcast.
+_FORMS_PER_TRAIT = 1 << 16
 _VALUE_ID = ["file_no", "row_no"]
 
 
@@ -63,7 +63,7 @@ def rank_unusual(values: DataFrame) -> DataFrame:
     model = materialize(counts.select("form", F.log2(field_size / F.col("count")).alias("bits")), "trait_model")
 
     surprises = (f"greatest(avg(if(trait = {number}, bits, NULL)), 0) AS {name}" for number, name in enumerate(TRAITS))
-    per_value = forms.join(model, "form").groupBy(*_VALUE_ID).agg(*map(F.expr, surprises))
+    per_value = forms.join(F.broadcast(model), "form").groupBy(*_VALUE_ID).agg(*map(F.expr, surprises))
     signals = ", ".join(f"if({name} >= {_SIGNAL_BITS}, '{name}', NULL)" for name in TRAITS)
     # Traits go together: a less common format is off in shape and length alike. In a root of squares, such mild
     # surprises do not add up to one striking one. Cutting the decimals keeps the order of summation out of the ranks.

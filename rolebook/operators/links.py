@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolebook.functions.frames import union_all
 from rolebook.functions.text import is_filled, lower_trimmed, trim_to_null
 from rolebook.operators import graph
 from rolebook.operators.people import contact_details

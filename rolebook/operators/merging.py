@@ -54,7 +54,9 @@ def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     ``action`` tells what happened to the record. An updated record keeps the time when it was first inserted.
     """
-    candidates = union_all([stored.withColumn("is_stored", F.lit(True)), incoming.withColumn("is_stored", F.lit(False))])
+    candidates = union_all(
+        [stored.withColumn("is_stored", F.lit(True)), incoming.withColumn("is_stored", F.lit(False))]
+    )
     merged = candidates.groupBy(*RECORD_KEY).agg(
         F.max(F.struct(*_ranking("scn", "is_stored"), "load_id", *contacts.ORIGIN)).alias("winner"),
         F.bool_or("is_stored").alias("was_stored"),

@@ -147,9 +147,14 @@ def text_profile(parties: DataFrame, addresses: DataFrame) -> DataFrame:
     columns.append(("t_address", "address_1", 0))
     listed = literal_rows(parties.sparkSession, columns, "table_name string, column_name string, count bigint")
 
-    values = union_all([parties.unpivot("table_name", _PARTY_TEXTS, "column_name", "value"), _address_values(addresses)])
+    party_values = parties.unpivot("table_name", _PARTY_TEXTS, "column_name", "value")
+    values = union_all([party_values, _address_values(addresses)])
     counted = values.groupBy("table_name", "column_name", "value").count()
-    kinds = {"null_rows": F.isnull("value"), "blank_rows": strip("value") == "", "non_ascii_rows": has_non_ascii("value")}
+    kinds = {
+        "null_rows": F.isnull("value"),
+        "blank_rows": strip("value") == "",
+        "non_ascii_rows": has_non_ascii("value"),
+    }
     return (
         union_all([counted, listed])
         .groupBy("table_name", "column_name")

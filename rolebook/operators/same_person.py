@@ -1,7 +1,7 @@
 """Learning whether a policy's holder and one of its insured are the same person.
 
 Where both have an identity code, the codes are the label. The model sees only how name, mobile, e-mail and address
-agree, so it can judge the pairs in which a code is missing. Spark pairs and compares the records and counts the
+agree, so it can score the pairs in which a code is missing. Spark pairs and compares the records and counts the
 patterns of agreement; the fit needs only those counts, a few hundred rows whatever the size of the tables.
 """
 
@@ -36,8 +36,8 @@ def compare_pairs(holders: DataFrame, insured: DataFrame) -> DataFrame:
     """
 
     def prepared(records: DataFrame) -> DataFrame:
-        distinct = records.where("policy_id IS NOT NULL").select("policy_id", "row_id", "certi_code", *FEATURES).distinct()
-        return distinct.withColumns(
+        of_policies = records.where("policy_id IS NOT NULL").select("policy_id", "row_id", "certi_code", *FEATURES)
+        return of_policies.distinct().withColumns(
             {
                 "certi_code": upper_trimmed("certi_code"),
                 "name": matching.name_words("name"),

@@ -132,7 +132,8 @@ SELECT start AS certi_code, min(reach.certi_code) AS cluster_code, count(*) AS c
 LINK_DISTANCE = f"""
 WITH RECURSIVE {_LINKS},
 reach(certi_code, hops, nearest_origin) USING KEY (certi_code) AS (
-    SELECT certi_code, 0, certi_code FROM persons WHERE certi_code IN (SELECT search_text FROM {requests_for("certi_code")})
+    SELECT certi_code, 0, certi_code FROM persons
+    WHERE certi_code IN (SELECT search_text FROM {requests_for("certi_code")})
     UNION ALL
     SELECT other, min(hops) + 1, min(nearest_origin) FROM reach JOIN links USING (certi_code)
     WHERE other NOT IN (SELECT certi_code FROM recurring.reach)

@@ -1,6 +1,14 @@
 """The results of :mod:`rolebook.plans.streams` in DuckDB SQL."""
 
-from rolebook.plans.shared_sql import EMAIL, LAST_COMMITTED_FIRST, PARTY_EVENTS, filled, loaded_rows, requests_for, trimmed
+from rolebook.plans.shared_sql import (
+    EMAIL,
+    LAST_COMMITTED_FIRST,
+    PARTY_EVENTS,
+    filled,
+    loaded_rows,
+    requests_for,
+    trimmed,
+)
 
 _EVENTS = "(SELECT DISTINCT * FROM change_feed)"
 

@@ -13,7 +13,17 @@ from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts, first_ar
 from rolebook.targets.catalog import ContactTable
 
 _EVENTS_PER_FILE = 1_000_000
-_RECORD_COLUMNS = ("policy_id", "name", "certi_code", "mobile_tel", "email", "address_id", "scn", "commit_scn", "row_id")
+_RECORD_COLUMNS = (
+    "policy_id",
+    "name",
+    "certi_code",
+    "mobile_tel",
+    "email",
+    "address_id",
+    "scn",
+    "commit_scn",
+    "row_id",
+)
 
 
 def archive_events(events: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:

@@ -36,7 +36,7 @@ class Replay:
         self.streams = concurrently(self._spark, prepare, tables)
 
     def through(self, start: Callable[[StreamRun], StreamingQuery]) -> None:
-        """Make each delivery, start the job from its checkpoint, and wait until it has taken the delivery and stopped."""
+        """Make each delivery, start the job from its checkpoint, and wait until it has caught up and stopped."""
         for number in range(DELIVERIES):
             for part in storage.matching(self._spark, f"{self._folder}/waiting", f"*/delivery={number}"):
                 storage.rename(self._spark, f"{self._folder}/waiting/{part}", f"{self._folder}/arrived/{part}")

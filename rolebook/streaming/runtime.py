@@ -24,7 +24,7 @@ _STATE_ON_DISK = {
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files of ``table`` as they arrive anywhere under ``folder``. A backlog is taken in bounded batches."""
+    """The Parquet files of ``table`` as they arrive anywhere under ``folder``. A backlog goes in bounded batches."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
 
@@ -80,7 +80,8 @@ class Upserts:
     ):
         """``view_query`` is what readers of the table see, in terms of the newest row per key, ``latest``."""
         self._table, self._keys, self._fold_every = BatchTable(spark, table.name), keys, fold_every
-        self._newest = f"max_by(struct({', '.join(name for name in schema.names if name not in keys)}), epoch) AS newest"
+        values = ", ".join(name for name in schema.names if name not in keys)
+        self._newest = f"max_by(struct({values}), epoch) AS newest"
         if not self._table.exists():
             key_list = ", ".join(keys)
             latest = f"SELECT {key_list}, newest.* FROM (SELECT {key_list}, {self._newest} FROM {{store}} GROUP BY ALL)"
@@ -92,10 +93,13 @@ class Upserts:
         batch = self._table.write(rows.withColumn("epoch", F.lit(epoch).cast("long")))
         self._table.publish(batch.partitions)
         if (epoch + 1) % self._fold_every == 0:
-            latest = self._table.published().groupBy(*self._keys).agg(F.expr(self._newest), F.max("epoch").alias("epoch"))
-            folded = self._table.write(latest.select(*self._keys, "newest.*", "epoch"))
-            self._table.publish(folded.partitions, retire=lambda partition: True)
+            self._fold()
         return batch.rows.drop("epoch")
 
     def writer(self, changed: DataFrame) -> DataStreamWriter:
         return changed.writeStream.outputMode("update").foreachBatch(self.write)
+
+    def _fold(self) -> None:
+        latest = self._table.published().groupBy(*self._keys).agg(F.expr(self._newest), F.max("epoch").alias("epoch"))
+        folded = self._table.write(latest.select(*self._keys, "newest.*", "epoch"))
+        self._table.publish(folded.partitions, retire=lambda partition: True)

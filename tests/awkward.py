@@ -5,14 +5,39 @@ from datetime import datetime, timedelta
 
 from rolebook.schemas import CURRENT_TABLES, INDEXED_COLUMNS, LOG_TABLES
 
-NAMES = ["Ana Vel", "ANA VEL", "Vel, Ana", " ana　vel\t", "Bo Kim", "林小明", "", " ,", "x" * 300, "林" * 101, "y" * 700]
+NAMES = [
+    "Ana Vel",
+    "ANA VEL",
+    "Vel, Ana",
+    " ana\u3000vel\t",
+    "Bo Kim",
+    "林小明",
+    "",
+    " ,",
+    "x" * 300,
+    "林" * 101,
+    "y" * 700,
+]
 CODES = ["AB12", "ab12", "AB13", "AB1", "AB123", "BA12", "AB12 ", "A林12", "𝔸B12", "￥B12", "", " ", "Z" * 51]
-MOBILES = ["0911", "0911 ", "09-11", "0922", "0933", "", "\t", "　", "9" * 40, "9" * 41]
-EMAILS = ["a@x.example", " A@X.example\r\n", "É@x.example\x00", " b@x.example", "b@x.example\u0085", " ", "e" * 101]
-ADDRESSES = ["1 Elm Rd", " 1 Elm Rd\t", "１ ELM RD.", "2 Oak St　", "𠀀路3號", "￥路", " ", "路" * 200, "路" * 201]
+MOBILES = ["0911", "0911 ", "09-11", "0922", "0933", "", "\t", "\u3000", "9" * 40, "9" * 41]
+EMAILS = [
+    "a@x.example",
+    " A@X.example\r\n",
+    "É@x.example\x00",
+    "\u00a0b@x.example",
+    "b@x.example\u0085",
+    " ",
+    "e" * 101,
+]
+ADDRESSES = ["1 Elm Rd", " 1 Elm Rd\t", "１ ELM RD.", "2 Oak St\u3000", "𠀀路3號", "￥路", " ", "路" * 200, "路" * 201]
 
 # Moments around the night on which New York's clocks skip an hour, around a year's end, and before 1970.
-_ANCHORS = [datetime(2024, 3, 10, 1, 30), datetime(2024, 2, 9, 2, 30), datetime(2022, 12, 31, 23), datetime(1969, 12, 31, 23)]
+_ANCHORS = [
+    datetime(2024, 3, 10, 1, 30),
+    datetime(2024, 2, 9, 2, 30),
+    datetime(2022, 12, 31, 23),
+    datetime(1969, 12, 31, 23),
+]
 _OFFSETS = [timedelta(minutes=30 * step) for step in range(5)] + [timedelta(minutes=60, microseconds=1)]
 MOMENTS = [anchor + offset for anchor in _ANCHORS for offset in _OFFSETS]
 LAGS = [timedelta(minutes=10), timedelta(minutes=10, microseconds=1), timedelta(microseconds=-1500), timedelta(days=3)]
@@ -73,7 +98,9 @@ def awkward_tables(seed, first_key=-100_000):
         return record(number) | {
             "event_id": number,
             "list_id": pick(keys[::2], 0.08),
-            "table_name": draw.choice([*(table.name for table in CURRENT_TABLES), "t_address"] * 5 + ["T_ADDRESS", "a/b=", ""]),
+            "table_name": draw.choice(
+                [*(table.name for table in CURRENT_TABLES), "t_address"] * 5 + ["T_ADDRESS", "a/b=", ""]
+            ),
             "op_type": draw.choice(["UPDATE"] * 7 + ["INSERT", "DELETE", "DELETE", "update"]),
             "scn": draw.randrange(9),
             "commit_scn": draw.randrange(4),
@@ -98,8 +125,12 @@ def awkward_tables(seed, first_key=-100_000):
     return {
         **{table.name: with_copies([record(number) for number in range(60)]) for table in CURRENT_TABLES},
         **{table.name: with_copies([log_row(number) for number in range(120)]) for table in LOG_TABLES},
-        "t_contract_master": with_copies([{"policy_id": pick(ids), "liability_state": pick([0, 0, 0, 1])} for _ in ids]),
-        "t_policy_change": with_copies([{"policy_chg_id": pick(ids), "policy_chg_status": pick([2, 2, 2, 3])} for _ in ids * 2]),
+        "t_contract_master": with_copies(
+            [{"policy_id": pick(ids), "liability_state": pick([0, 0, 0, 1])} for _ in ids]
+        ),
+        "t_policy_change": with_copies(
+            [{"policy_chg_id": pick(ids), "policy_chg_status": pick([2, 2, 2, 3])} for _ in ids * 2]
+        ),
         "t_address": with_copies([{"address_id": pick(ids), "address_1": pick(ADDRESSES)} for _ in range(18)]),
         "stored_contacts": with_copies([stored_row(number) for number in range(120)]),
         "change_feed": with_copies([feed_event(number) for number in range(400)]),

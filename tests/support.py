@@ -1,6 +1,7 @@
 """Building small inputs and comparing results. All people and details in the tests are made up."""
 
 import itertools
+import unicodedata
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rolebook.schemas import SCHEMAS
 
 NOON = datetime(2024, 6, 1, 12)
+PADDING = "".join(map(chr, range(33)))
 
 _serial = itertools.count(1)
 
@@ -44,6 +46,11 @@ IN_FORCE = {"t_contract_master": [{"policy_id": 1, "liability_state": 0}]}
 EFFECTIVE = {"t_policy_change": [{"policy_chg_id": 1, "policy_chg_status": 2}]}
 
 
+def address_form(address):
+    folded = unicodedata.normalize("NFKC", address).lower()
+    return "".join(char for char in folded if char.isalpha() or char.isdecimal())
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 

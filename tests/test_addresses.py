@@ -8,8 +8,7 @@ import pytest
 from rolebook.plans import models, parties
 from rolebook.session import MAX_GROUP_ROWS
 from tests.awkward import ADDRESSES
-from tests.support import read_extract
-from tests.test_text import address_form
+from tests.support import address_form, read_extract
 
 
 def true_pairs(texts):
@@ -30,7 +29,17 @@ def tower_block():
     draw = random.Random(3)
     flats = [f"{draw.randrange(10**5)} Harbour View Tower, Quayside" for _ in range(300)]
     note = "".join(draw.choices("abcdefghij路𠀀 ", k=3000))
-    return [*flats, *(flat[:9] + flat[10:] for flat in flats[:60]), note, note + "x", "aaa", "aaaa", "ab", None, *ADDRESSES]
+    return [
+        *flats,
+        *(flat[:9] + flat[10:] for flat in flats[:60]),
+        note,
+        note + "x",
+        "aaa",
+        "aaaa",
+        "ab",
+        None,
+        *ADDRESSES,
+    ]
 
 
 def test_duplicates_agree_with_plain_grouping(spark, extracts, data_dir):

@@ -18,7 +18,9 @@ def search(groups, origins):
             neighbours[node].update(group)
     found = frontier = {origin: (0, origin) for origin in origins}
     while frontier:
-        offers = [(other, (hops + 1, origin)) for node, (hops, origin) in frontier.items() for other in neighbours[node]]
+        offers = [
+            (other, (hops + 1, origin)) for node, (hops, origin) in frontier.items() for other in neighbours[node]
+        ]
         frontier = {node: offer for node, offer in sorted(offers, reverse=True) if node not in found}
         found = found | frontier
     return found
@@ -65,4 +67,7 @@ def test_a_detail_with_too_many_sharers_links_nobody(spark, extracts):
     rows += [contact(9, policy_id=2, certi_code="P0"), contact(3, policy_id=3, certi_code="P3", address_1="home")]
     folder = extracts(stored_contacts=rows)
     assert values(parties.contact_clusters(spark, folder, max_persons=3), "cluster_code") == ["P0", "P0", "P0", "P3"]
-    assert values(parties.linked_policy_pairs(spark, folder, max_policies=3), "policy_a", "policy_b") == [(0, 1), (1, 2)]
+    assert values(parties.linked_policy_pairs(spark, folder, max_policies=3), "policy_a", "policy_b") == [
+        (0, 1),
+        (1, 2),
+    ]

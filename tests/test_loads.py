@@ -15,13 +15,31 @@ from tests.support import EFFECTIVE, IN_FORCE, NOON, bag, contact, final_plan, f
 
 def test_a_holder_is_cleaned_stamped_and_given_its_address(spark, extracts):
     holder = party(7, name=" Ana ", email="\tAna@X.Example\r\n", update_time=NOON, address_id=3, row_id="a", scn=None)
-    folder = extracts(t_policy_holder=[holder], t_address=[{"address_id": 3, "address_1": " Elm　\x00"}], **IN_FORCE)
+    folder = extracts(
+        t_policy_holder=[holder], t_address=[{"address_id": 3, "address_1": " Elm\u3000\x00"}], **IN_FORCE
+    )
     # This time does not exist in the session's zone.
     load_time = datetime(2025, 3, 9, 2, 30)
     built = loads.build_contact_master(spark, folder, load_time=load_time)
     assert built.schema == CONTACT_SCHEMA
     assert built.collect() == [
-        (1, 7, 1, " Ana ", None, None, "ana@x.example", date(2024, 6, 1), 3, "Elm　", load_time, load_time, 0, 0, "a")
+        (
+            1,
+            7,
+            1,
+            " Ana ",
+            None,
+            None,
+            "ana@x.example",
+            date(2024, 6, 1),
+            3,
+            "Elm\u3000",
+            load_time,
+            load_time,
+            0,
+            0,
+            "a",
+        )
     ]
 
 
@@ -39,7 +57,9 @@ def test_which_rows_are_selected_and_how_often(spark, extracts):
             logged(2, last_cmt_flg="Y "),
             logged(3, policy_chg_id=2),
         ],
-        t_contract_master=[{"policy_id": policy, "liability_state": state} for policy, state in [(1, 0), (1, 0), (2, 1), (None, 0)]],
+        t_contract_master=[
+            {"policy_id": policy, "liability_state": state} for policy, state in [(1, 0), (1, 0), (2, 1), (None, 0)]
+        ],
         t_address=[{"address_id": 1, "address_1": "A"}, {"address_id": 1, "address_1": " "}],
         **EFFECTIVE,
     )

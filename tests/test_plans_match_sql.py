@@ -14,7 +14,7 @@ from tests.support import bag, run_sql, settings, write_extracts
 
 def statement_of(plan):
     module = f"{plan.__module__}_sql"
-    return getattr(importlib.import_module(module), plan.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), plan.__name__.upper(), None)
 
 
 PLANS = {name: plan for name, plan in all_plans().items() if statement_of(plan)}
@@ -38,8 +38,9 @@ def runs(request, spark, data_dir, tmp_path_factory):
         return result.columns, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [each["name"] for each in selected if each["runs"] == request.param]
     with settings(spark, changes), ThreadPoolExecutor(6) as pool:
-        yield folder, {each["name"]: pool.submit(run, each["name"]) for each in selected if each["runs"] == request.param}
+        yield folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", PLANS)

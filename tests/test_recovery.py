@@ -10,7 +10,14 @@ BOTH = [POLICY_HOLDER, POLICY_HOLDER_LOG]
 
 def test_a_resumed_load_neither_loses_nor_doubles_rows(spark, source, target):
     tables = source(
-        t_policy_holder=[party(0), party(1, name="n" * 301), party(10), party(10), party(11, name="n" * 301), party(35)],
+        t_policy_holder=[
+            party(0),
+            party(1, name="n" * 301),
+            party(10),
+            party(10),
+            party(11, name="n" * 301),
+            party(35),
+        ],
         t_policy_holder_log=[logged(100, list_id=50), logged(112, list_id=51)],
         **IN_FORCE,
         **EFFECTIVE,
@@ -39,7 +46,13 @@ def test_a_resumed_load_neither_loses_nor_doubles_rows(spark, source, target):
 
 def test_a_retry_replaces_the_failed_chunks_and_nothing_else(spark, source, target):
     tables = source(
-        t_policy_holder=[party(0), party(1, name="n" * 400), party(10), party(20, name="n" * 400), party(21, name="n" * 700)],
+        t_policy_holder=[
+            party(0),
+            party(1, name="n" * 400),
+            party(10),
+            party(20, name="n" * 400),
+            party(21, name="n" * 700),
+        ],
         t_policy_holder_log=[logged(100, list_id=1), logged(110, list_id=10, name="n" * 400)],
         **IN_FORCE,
         **EFFECTIVE,

@@ -52,17 +52,25 @@ def test_small_groups_are_those_from_two_to_the_limit(spark):
 def test_ordered_scans_agree_with_a_plain_loop(spark, configure, max_group_rows):
     configure({MAX_GROUP_ROWS: max_group_rows, "spark.sql.adaptive.coalescePartitions.enabled": False})
     draw = random.Random(0)
-    groups = {key: [draw.choice([None, draw.randrange(-9, 9)]) for _ in range(draw.randrange(1, 9))] for key in range(30)}
+    groups = {
+        key: [draw.choice([None, draw.randrange(-9, 9)]) for _ in range(draw.randrange(1, 9))] for key in range(30)
+    }
     # The stretch of nulls is longer than a slice, so values have to be carried across whole slices.
     groups[30] = [5, *[None] * 300, *range(200), None]
 
     expected = []
     for key, group in groups.items():
         for place, value in enumerate(group):
-            before, after = ([each for each in side if each is not None] for side in (group[:place], group[place + 1 :]))
-            expected.append((key, place, value, before[-1] if before else None, after[0] if after else None, sum(before)))
+            before, after = (
+                [each for each in side if each is not None] for side in (group[:place], group[place + 1 :])
+            )
+            expected.append(
+                (key, place, value, before[-1] if before else None, after[0] if after else None, sum(before))
+            )
 
-    rows = literal_rows(spark, draw.sample([row[:3] for row in expected], len(expected)), "key int, place int, value int")
+    rows = literal_rows(
+        spark, draw.sample([row[:3] for row in expected], len(expected)), "key int, place int, value int"
+    )
     value = F.col("value")
     scanned = OrderedGroups(rows, ["key"], ["place"]).scan(
         rows, before=previous(value), after=following(value), total=total_before(value)

@@ -81,14 +81,19 @@ def test_log_rows_wait_for_their_change_across_restarts(spark, bench, tmp_path):
     ]
     for rows, changes, expected in steps:
         bench.deliver("t_policy_holder_log", rows)
-        bench.deliver("t_policy_change", [{"policy_chg_id": key, "policy_chg_status": status} for key, status in changes])
+        bench.deliver(
+            "t_policy_change", [{"policy_chg_id": key, "policy_chg_status": status} for key, status in changes]
+        )
         bench.catch_up(lambda: logs.release_when_effective(*streams, folder, bench.run))
         assert values(logs.read_released(spark, folder), "log_id") == expected
 
 
 def test_the_archive_holds_each_event_once_and_whole(spark, bench, tmp_path):
     first, folder = event(1, name=" Ana "), tmp_path / "archive"
-    for events in ([first, first, event(2, table_name="../elsewhere")], [first, event(3, minutes=-(10**7), op_type="x")]):
+    for events in (
+        [first, first, event(2, table_name="../elsewhere")],
+        [first, event(3, minutes=-(10**7), op_type="x")],
+    ):
         bench.deliver("change_feed", events)
         bench.catch_up(lambda: feed.archive_events(bench.stream("change_feed"), str(folder), bench.run))
     assert values(feed.read_archive(spark, str(folder)), "event_id", "status", "name") == [
@@ -107,7 +112,9 @@ def test_a_late_event_neither_overwrites_nor_revives_a_record(after_delivering):
 
 
 def test_address_changes_reach_the_rows_that_use_them(spark, bench):
-    target = target_holding(frame(spark, "stored_contacts", [contact(key, address_id=key, address_1="old") for key in (1, 1, 2, 3)]))
+    target = target_holding(
+        frame(spark, "stored_contacts", [contact(key, address_id=key, address_1="old") for key in (1, 1, 2, 3)])
+    )
     decided = unused_table(spark, "addresses")
 
     def change(event_id, address_id, text, **more):
@@ -115,7 +122,10 @@ def test_address_changes_reach_the_rows_that_use_them(spark, bench):
 
     steps = [
         ([change(5, 1, " new ")], ["new", "new", "old", "old"]),
-        ([change(4, 1, "stale"), change(6, 1, "路" * 201), change(7, 2, "x", op_type="DELETE")], ["new", "new", None, "old"]),
+        (
+            [change(4, 1, "stale"), change(6, 1, "路" * 201), change(7, 2, "x", op_type="DELETE")],
+            ["new", "new", None, "old"],
+        ),
     ]
     for events, expected in steps:
         bench.deliver("change_feed", events)
@@ -125,9 +135,15 @@ def test_address_changes_reach_the_rows_that_use_them(spark, bench):
 
 def test_counts_take_late_events_but_not_redeliveries(after_delivering):
     first, next_year = event(1, captured_at=NOON + timedelta(minutes=10)), event(9, minutes=365 * 24 * 60)
-    assert values(after_delivering(monitors.count_changes, first, next_year), "events", "late_events") == [(1, 0), (1, 0)]
+    assert values(after_delivering(monitors.count_changes, first, next_year), "events", "late_events") == [
+        (1, 0),
+        (1, 0),
+    ]
     counts = after_delivering(monitors.count_changes, first, event(2, captured_at=NOON + timedelta(days=400)))
-    assert values(counts, "commit_date", "events", "late_events") == [(date(2024, 6, 1), 2, 1), (date(2025, 6, 1), 1, 0)]
+    assert values(counts, "commit_date", "events", "late_events") == [
+        (date(2024, 6, 1), 2, 1),
+        (date(2025, 6, 1), 1, 0),
+    ]
 
 
 def test_a_late_edit_joins_two_bursts(after_delivering):
@@ -149,19 +165,31 @@ def test_each_request_is_answered_once(spark, bench):
     deliveries = [
         [{"request_id": 1, "column_name": "EMAIL", "search_text": " A@x"}, {"request_id": 2, "column_name": "name"}],
         [
-            {"request_id": 3, "column_name": "update_time", "range_start": NOON, "range_end": NOON - timedelta(hours=1)},
+            {
+                "request_id": 3,
+                "column_name": "update_time",
+                "range_start": NOON,
+                "range_end": NOON - timedelta(hours=1),
+            },
             {"request_id": 4, "column_name": "policy_id"},
         ],
     ]
     for requests in deliveries:
         bench.deliver("lookup_requests", requests)
         bench.catch_up(lambda: searches.answer_requests(bench.stream("lookup_requests"), counts, table, bench.run))
-    assert sorted(spark.table(table.name).collect()) == [(1, "found", 2), (2, "invalid_column", None), (3, "found", 2), (4, "not_found", 0)]
+    assert sorted(spark.table(table.name).collect()) == [
+        (1, "found", 2),
+        (2, "invalid_column", None),
+        (3, "found", 2),
+        (4, "not_found", 0),
+    ]
 
 
 def test_folding_batches_keeps_the_latest_rows(spark):
     table = unused_table(spark, "folded")
-    batches = [literal_rows(spark, rows, "key int, value int") for rows in ([(1, 1), (2, 1)], [(1, None), (3, 2)], [(3, 3)])]
+    batches = [
+        literal_rows(spark, rows, "key int, value int") for rows in ([(1, 1), (2, 1)], [(1, None), (3, 2)], [(3, 3)])
+    ]
     sink = Upserts(spark, table, batches[0].schema, ["key"], fold_every=2)
     for epoch in (0, 1, 1, 2):
         sink.write(batches[epoch], epoch)

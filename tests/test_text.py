@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rolebook.functions import matching, text
 from rolebook.functions.frames import literal_rows
+from tests.support import PADDING, address_form
 
 # Made-up text with every kind of padding and some letters whose case is tricky.
-SAMPLES = [None, "", " ", "\t\r\n\x00", " a b ", "\x1fa\x00", " a　", "a  ", "a\u0085", "!", "ΟΔΟΣ", "İß"]
-SAMPLES += ["１２ Ｅlm Rd.", "é", "㎡Ⅳ½", "ｶﾞ", "𠀀 路٣"]
-PADDING = "".join(map(chr, range(33)))
+SAMPLES = [None, "", " ", "\t\r\n\x00", " a b ", "\x1fa\x00", "\u00a0a\u3000", "a \u2028", "a\u0085", "!", "ΟΔΟΣ", "İß"]
+SAMPLES += ["１２ Ｅlm Rd.", "e\u0301", "㎡Ⅳ½", "ｶﾞ", "𠀀 路٣"]
 
 
 def applied(spark, function, samples):
@@ -17,10 +17,6 @@ def applied(spark, function, samples):
     return [row[0] for row in rows.orderBy("place").select(function("text")).collect()]
 
 
-def address_form(address):
-    return "".join(char for char in unicodedata.normalize("NFKC", address).lower() if char.isalpha() or char.isdecimal())
-
-
 @pytest.mark.parametrize(
     ("function", "in_python"),
     [
@@ -36,24 +32,24 @@ def test_cleaning_agrees_with_python(spark, function, in_python):
 
 
 def test_only_padding_counts_as_blank(spark):
-    assert applied(spark, text.is_filled, [None, "", " \x00", "　", "a"]) == [False, False, False, True, True]
+    assert applied(spark, text.is_filled, [None, "", " \x00", "\u3000", "a"]) == [False, False, False, True, True]
 
 
 def test_name_form_drops_commas_and_white_space(spark):
-    assert applied(spark, text.name_form, ["Vel,　 ANA\t", " , ", "a b"]) == ["velana", None, "a b"]
+    assert applied(spark, text.name_form, ["Vel,\u3000 ANA\t", " , ", "a\u00a0b"]) == ["velana", None, "a\u00a0b"]
 
 
 def test_details_are_recognised_in_any_spelling(spark):
     mobiles = ["0968-1905-0693", "+999 96819050693", "096819050693 call after six"]
     assert len(set(applied(spark, matching.subscriber_number, mobiles))) == 1
-    assert applied(spark, matching.mailbox, [" A at X.example\x00", " "]) == ["a@x.example", None]
+    assert applied(spark, matching.mailbox, ["\u00a0A at X.example\x00", " "]) == ["a@x.example", None]
     assert applied(spark, matching.document_number, ["ab-12345 seen", "ask again"]) == ["AB12345", None]
 
 
 def test_kinds_of_name_agreement(spark):
     cases = [
         ("Mirela Vostok", "VOSTOK,  Mirela ", "same"),
-        ("林小明", "林　小明", "same"),
+        ("林小明", "林\u3000小明", "same"),
         ("Mirela Vostok", "Vostok Mirela", "typo"),
         ("Mirela Vostok", "Mriela Vostok", "typo"),
         ("Mirela Vostok", "Mirela Vostk", "typo"),

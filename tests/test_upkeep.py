@@ -14,7 +14,9 @@ JOBS = {
     "reload a role": lambda source, target, now: upkeep.reload_role(source, target, 2, NOON),
     "deduplicate": lambda source, target, now: upkeep.deduplicate(target),
     "merge logs": lambda source, target, now: upkeep.merge_logs(source, target, now),
-    "apply feed": lambda source, target, now: upkeep.apply_feed(*source.tables("change_feed", "t_address"), target, now),
+    "apply feed": lambda source, target, now: upkeep.apply_feed(
+        *source.tables("change_feed", "t_address"), target, now
+    ),
     "refresh": lambda source, target, now: upkeep.refresh_addresses(source.table("t_address"), target, now),
     "purge": lambda source, target, now: upkeep.purge_lapsed(source.table("t_contract_master"), target),
 }
@@ -51,16 +53,24 @@ def test_marks_are_per_role_and_advance_with_the_rows(source):
 
 def test_deduplication_accounts_for_every_row(source):
     newest = contact(1, scn=9, name="new")
-    target = standing_target(source(stored_contacts=[newest, newest, contact(1, scn=None, name="old"), contact(0), contact(2)]))
+    target = standing_target(
+        source(stored_contacts=[newest, newest, contact(1, scn=None, name="old"), contact(0), contact(2)])
+    )
     assert values(upkeep.deduplicate(target), "list_id", "name", "rows_dropped") == [(1, "new", 2), (2, None, 0)]
-    assert values(target.quarantine(), "name", "reason") == [(None, "lost_record_id"), ("new", "superseded"), ("old", "superseded")]
+    assert values(target.quarantine(), "name", "reason") == [
+        (None, "lost_record_id"),
+        ("new", "superseded"),
+        ("old", "superseded"),
+    ]
     assert target.add_primary_key().added
 
 
 def test_a_merge_prefers_the_stored_row_on_a_tie_and_keeps_the_first_insert_time(source):
     tables = source(
         stored_contacts=[contact(key, scn=5, name="stored", insert_timestamp=EARLIER) for key in (0, 1, 2)],
-        t_policy_holder_log=[logged(1, list_id=key, scn=scn, name="logged") for key, scn in [(1, 5), (2, 6), (3, 1), (None, 9)]],
+        t_policy_holder_log=[
+            logged(1, list_id=key, scn=scn, name="logged") for key, scn in [(1, 5), (2, 6), (3, 1), (None, 9)]
+        ],
         **EFFECTIVE,
     )
     target = standing_target(tables)
@@ -87,13 +97,19 @@ def test_the_feed_applies_only_usable_and_newer_events(source):
     target = standing_target(tables)
     upkeep.apply_feed(*tables.tables("change_feed", "t_address"), target, NOON)
     assert values(target.read(), "list_id", "name") == [(1, "stored"), (1, "stored"), (2, "fits")]
-    assert values(target.quarantine(), "range_key", "reason") == [(12, "too_long: name"), (14, "no_key"), (15, "unknown_op")]
+    assert values(target.quarantine(), "range_key", "reason") == [
+        (12, "too_long: name"),
+        (14, "no_key"),
+        (15, "unknown_op"),
+    ]
 
 
 def test_a_refresh_touches_only_changed_addresses_and_lists_those_too_long(spark, source):
     texts = {1: " old ", 2: "new", 3: "路" * 201}
     tables = source(
-        stored_contacts=[contact(key or 9, address_id=key, address_1="old", update_timestamp=EARLIER) for key in (1, 2, 3, 4, None)],
+        stored_contacts=[
+            contact(key or 9, address_id=key, address_1="old", update_timestamp=EARLIER) for key in (1, 2, 3, 4, None)
+        ],
         t_address=[{"address_id": key, "address_1": text} for key, text in texts.items()],
     )
     target = standing_target(tables)
@@ -109,12 +125,21 @@ def test_a_refresh_touches_only_changed_addresses_and_lists_those_too_long(spark
 
 
 def test_a_purge_leaves_the_rows_of_policies_in_force_once(source):
-    policies = [{"policy_id": policy, "liability_state": state} for policy, state in [(1, 0), (1, 0), (1, 3), (2, None)]]
-    tables = source(stored_contacts=[contact(policy or 9, policy_id=policy) for policy in (1, 2, 3, None)], t_contract_master=policies)
+    policies = [
+        {"policy_id": policy, "liability_state": state} for policy, state in [(1, 0), (1, 0), (1, 3), (2, None)]
+    ]
+    tables = source(
+        stored_contacts=[contact(policy or 9, policy_id=policy) for policy in (1, 2, 3, None)],
+        t_contract_master=policies,
+    )
     target = standing_target(tables)
     upkeep.purge_lapsed(tables.table("t_contract_master"), target)
     assert values(target.read(), "list_id") == [1]
-    assert values(target.quarantine(), "list_id", "reason") == [(2, "not_in_force"), (3, "policy_missing"), (9, "no_policy_id")]
+    assert values(target.quarantine(), "list_id", "reason") == [
+        (2, "not_in_force"),
+        (3, "policy_missing"),
+        (9, "no_policy_id"),
+    ]
 
 
 def test_a_role_without_source_rows_ends_empty(source):
