@@ -9,19 +9,29 @@ from rolebook.plans.scratch import empty_target
 from rolebook.sources.files import FolderSource
 from tests.support import settings, write_extracts
 
+# The tests run thousands of tiny jobs, whose time would go to compiling and to checksum files.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
-    builder = session.builder("rolebook-tests").master("local[*]")
-    builder.config("spark.sql.shuffle.partitions", "8")
-    builder.config("spark.sql.session.timeZone", "America/New_York")
-    builder.config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-    builder.config("spark.ui.showConsoleProgress", "false")
-    builder.config("spark.sql.ui.retainedExecutions", "10")
-    builder.config("spark.driver.memory", "4g")
-    with builder.getOrCreate() as running:
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+    }
+    with session.builder().master("local[*]").config(map=local | FOR_TINY_JOBS).getOrCreate() as running:
         running.sparkContext.setLogLevel("ERROR")
         if not running.conf.get("spark.checkpoint.dir", None):
             running.sparkContext.setCheckpointDir(str(folder / "shared"))

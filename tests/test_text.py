@@ -1,5 +1,3 @@
-import unicodedata
-
 import pytest
 from pyspark.sql import functions as F
 
