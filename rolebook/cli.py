@@ -16,7 +16,7 @@ from rolebook.database import Database
 from rolebook.jobs import upkeep
 from rolebook.jobs.load import Load, load_table, rebuild
 from rolebook.jobs.recovery import RecoverableLoad
-from rolebook.operators import lookups
+from rolebook.operators.lookups import MatchCounts
 from rolebook.plans.index import all_plans
 from rolebook.plans.scratch import drop_scratch_tables
 from rolebook.schemas import BYTE_LIMITS, LOG_TABLES, ROLE_NAMES, SchemaError, indexed_column, party_table
@@ -29,7 +29,7 @@ from rolebook.streaming.runtime import StreamRun, StreamTable, read_arrivals
 from rolebook.targets.base import TableError, Target
 from rolebook.targets.catalog import ContactTable
 from rolebook.targets.database import DatabaseContactTable
-from rolebook.workspace import discard_scratch, materialize
+from rolebook.workspace import discard_scratch
 
 log = logging.getLogger("rolebook")
 
@@ -294,7 +294,7 @@ def _stream(run: Invocation) -> None:
     elif job == "push-addresses":
         query = feed.push_addresses(arriving("change_feed"), run.catalog_target, own_table(), how, run.byte_limits)
     elif job == "answer":
-        counts = materialize(lookups.value_counts(run.target.read()), "value_counts")
+        counts = MatchCounts.of(run.target.read())
         query = searches.answer_requests(arriving("lookup_requests"), counts, own_table(), how)
     else:
         query = _FEED_TABLES[job](arriving("change_feed"), own_table(), how)

@@ -55,28 +55,41 @@ def local_roots(batches: Iterable[pa.RecordBatch], rows_per_block: int) -> Itera
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
+def _search(left: np.ndarray, right: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> tuple[
+    np.ndarray,
+    np.ndarray,
+]:
+    """Breadth-first search: each vertex's steps from the nearest start, and the least label among such starts."""
+    tails, heads = np.r_[left, right], np.r_[right, left]
+    heads, degrees = heads[np.argsort(tails)], np.bincount(tails)
+    ends = np.cumsum(degrees)
+    steps, nearest = np.full(len(degrees), -1, np.int32), np.full(len(degrees), len(labels))
+    np.minimum.at(nearest, starts, labels)
+    frontier, step = np.unique(starts), 0
+    while len(frontier):
+        steps[frontier] = step
+        fan_out = degrees[frontier]
+        met = heads[np.arange(fan_out.sum()) + np.repeat(ends[frontier] - np.cumsum(fan_out), fan_out)]
+        is_new = steps[met] < 0
+        np.minimum.at(nearest, met[is_new], np.repeat(nearest[frontier], fan_out)[is_new])
+        frontier, step = np.unique(met[is_new]), step + 1
+    return steps, nearest
+
+
 def local_distances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search on batches of whole components, each a row with ``groups`` of nodes and ``origins``."""
+    """Distances within whole components, each a row with ``groups`` of nodes and ``starts`` (node, origin)."""
     for batch in batches:
-        groups, origins = batch["groups"].flatten(), batch["origins"].flatten()
-        members = groups.flatten()
-        nodes = members.unique().sort()
-        node_of = pc.index_in(members, nodes).to_numpy()
-        group_of = np.repeat(np.arange(len(groups)), groups.value_lengths())
-
-        unreached = len(nodes)
-        hops, nearest = np.zeros(len(nodes), np.int32), np.full(len(nodes), unreached)
-        starts = pc.index_in(origins, nodes).to_numpy()
-        nearest[starts] = starts
-        while len(node_of):
-            offers = np.full(len(groups), unreached)
-            np.minimum.at(offers, group_of, nearest[node_of])
-            waiting = nearest == unreached
-            hops += waiting
-            np.minimum.at(nearest, node_of[waiting[node_of]], offers[group_of[waiting[node_of]]])
-            unused = offers[group_of] == unreached
-            node_of, group_of = node_of[unused], group_of[unused]
-        yield pa.record_batch({"node": nodes, "hops": hops, "origin": nodes.take(nearest)})
+        groups, starts = batch["groups"].flatten(), batch["starts"].flatten()
+        nodes, origins = groups.flatten().unique(), starts.field("origin").unique().sort()
+        # Each group is a vertex of its own between its members, so a hop is two steps.
+        steps, nearest = _search(
+            pc.index_in(groups.flatten(), nodes).to_numpy(),
+            len(nodes) + np.repeat(np.arange(len(groups)), groups.value_lengths()),
+            pc.index_in(starts.field("node"), nodes).to_numpy(),
+            pc.index_in(starts.field("origin"), origins).to_numpy(),
+        )
+        of_nodes = slice(len(nodes))
+        yield pa.record_batch({"node": nodes, "hops": steps[of_nodes] // 2, "origin": origins.take(nearest[of_nodes])})
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

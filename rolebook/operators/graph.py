@@ -12,6 +12,8 @@ from rolebook.operators.skew import split_join
 from rolebook.session import max_group_rows
 from rolebook.workspace import materialize
 
+_FIRST_HOPS_BY_JOINS = 8
+
 
 def star_edges(groups: DataFrame) -> DataFrame:
     """Edges (a, b) that connect each group's ``members`` through its first: one per member, not one per pair."""
@@ -56,37 +58,65 @@ def distances(groups: DataFrame, origins: DataFrame) -> DataFrame:
 
     The ``members`` of a group, of bounded number, are one hop apart. A search by joins needs a pass over the graph
     for every hop. So the graph is first split into components: those without an origin are left out, small ones
-    are searched inside tasks, and only the large ones are searched by joins.
+    are searched inside tasks, and only large ones by joins. After some hops, what remains of those is split again.
     """
-    starts = origins.select("node").distinct().selectExpr("array(node) AS members", "node AS origin")
-    rows = union_all([groups.select("members"), starts]).withColumn("node", F.expr("members[0]"))
-    labelled = rows.join(connected_components(star_edges(groups)), "node", "left")
+    found, hops = [], 0
+    frontier = origins.selectExpr("node", "node AS origin").distinct()
+    while True:
+        near, large = _search_small_components(groups, frontier)
+        found.append(near.withColumn("hops", F.col("hops") + hops))
+        if large is None:
+            return union_all(found)
+        *passed, frontier = _search_by_joins(large, max(hops, _FIRST_HOPS_BY_JOINS))
+        found += [level.withColumn("hops", F.lit(hops + step)) for step, level in enumerate(passed)]
+        if frontier.isEmpty():
+            return union_all(found)
+        groups, hops = _groups_without(large, union_all(passed)), hops + len(passed)
+
+
+def _search_small_components(groups: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The distances within small components, and the rows of the large ones if there are any.
+
+    Such a row is a group, or a node of the frontier as a group of one that has an ``origin``.
+    """
+    rows = union_all([groups.select("members"), frontier.selectExpr("array(node) AS members", "origin")])
+    components = connected_components(star_edges(groups))
+    labelled = rows.withColumn("node", F.expr("members[0]")).join(components, "node", "left")
     rows = materialize(labelled.selectExpr("coalesce(component, node) AS component", "members", "origin"), "groups")
 
     reached = (
         rows.groupBy("component")
-        .agg(F.sum(F.size("members")).alias("size"), F.count("origin").alias("origins"))
-        .where("origins > 0")
+        .agg(F.sum(F.size("members")).alias("size"), F.count("origin").alias("starts"))
+        .where("starts > 0")
     )
     is_small = F.col("size") <= max_group_rows(rows.sparkSession)
-    found = (
+    start = F.expr("nvl2(origin, struct(members[0] AS node, origin), NULL)")
+    near = (
         split_join(rows, reached.where(is_small), ["component"], "left_semi")
         .groupBy("component")
-        .agg(F.collect_list("members").alias("groups"), F.collect_list("origin").alias("origins"))
+        .agg(F.collect_list("members").alias("groups"), F.collect_list(start).alias("starts"))
         .mapInArrow(kernels.local_distances, "node string, hops int, origin string")
     )
     if reached.where(~is_small).isEmpty():
-        return found
-    large = materialize(split_join(rows, reached.where(~is_small), ["component"], "left_semi"), "large_components")
-    return found.unionByName(_search_by_joins(large))
+        return near, None
+    return near, materialize(split_join(rows, reached.where(~is_small), ["component"], "left_semi"), "large_components")
 
 
-def _search_by_joins(rows: DataFrame) -> DataFrame:
+def _search_by_joins(rows: DataFrame, max_hops: int) -> list[DataFrame]:
+    """The nodes at 0, 1, ... hops from the frontier with their origins, until a level is empty or the hops run out."""
     neighbours = rows.where("origin IS NULL").selectExpr("explode(members) AS node", "members")
-    levels = [rows.where("origin IS NOT NULL").selectExpr("origin AS node", "0 AS hops", "origin")]
-    while not levels[-1].isEmpty():
+    levels = [rows.where("origin IS NOT NULL").selectExpr("members[0] AS node", "origin")]
+    while len(levels) <= max_hops and not levels[-1].isEmpty():
         offers = neighbours.join(levels[-1], "node").selectExpr("explode(members) AS node", "origin")
-        nearest = offers.groupBy("node").agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
+        nearest = offers.groupBy("node").agg(F.min("origin").alias("origin"))
         # Links run both ways, so a neighbour of the last level that was reached before lies in one of the last two.
         levels.append(materialize(nearest.join(union_all(levels[-2:]), "node", "left_anti"), "search_level"))
-    return union_all(levels)
+    return levels
+
+
+def _groups_without(rows: DataFrame, passed: DataFrame) -> DataFrame:
+    """The groups none of whose members the search has passed."""
+    memberships = rows.selectExpr("explode(members) AS node", "members")
+    marked = memberships.join(passed.selectExpr("node", "true AS is_passed"), "node", "left")
+    unused = marked.groupBy("members").agg(F.count("is_passed").alias("passed")).where("passed = 0")
+    return materialize(unused.select("members"), "remaining_groups")

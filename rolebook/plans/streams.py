@@ -4,14 +4,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolebook.operators import lookups
+from rolebook.operators.lookups import MatchCounts
 from rolebook.operators.skew import split_join
 from rolebook.plans.scratch import LOAD_TIME, empty_target, standing_target, unused_table
 from rolebook.schemas import LOG_TABLES, RECORD_KEY
 from rolebook.sources.files import Extracts, open_source
 from rolebook.streaming import feed, logs, monitors, searches
 from rolebook.streaming.replay import Replay
-from rolebook.workspace import materialize, scratch_path
+from rolebook.workspace import scratch_path
 
 
 def _feed(spark: SparkSession, extracts: Extracts, arrival_order: str | None = None) -> Replay:
@@ -88,7 +88,7 @@ def stream_shared_mobile_alerts(spark: SparkSession, extracts: Extracts, min_per
 def stream_lookup_requests(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The answer to every search request: how many contact rows match, or that its column cannot be searched."""
     source, table = open_source(spark, extracts), unused_table(spark, "answers")
-    counts = materialize(lookups.value_counts(source.table("stored_contacts")), "value_counts")
+    counts = MatchCounts.of(source.table("stored_contacts"))
     replay = Replay(source, ["lookup_requests"])
     replay.through(lambda run: searches.answer_requests(*replay.streams, counts, table, run))
     return spark.table(table.name)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rolebook import storage
 from rolebook.functions.frames import file_position
 from rolebook.operators import contacts
+from rolebook.operators.skew import keep_matching
 from rolebook.schemas import BYTE_LIMITS, LOST_ID, PartyTable
 from rolebook.streaming.runtime import StreamRun
 from rolebook.targets.catalog import ContactTable
@@ -36,7 +37,9 @@ def load_logs(
         load_id = F.lit(f"{stream_id}_{epoch}")
         # Only the first batch after a start can be one that was published just before a failure.
         if not just_started or target.traced(with_quarantine=True).where(F.col("load_id") == load_id).isEmpty():
-            selected = contacts.with_address(contacts.of_effective_changes(batch, changes), addresses)
+            # A left join cannot broadcast its left side, so it would shuffle all addresses for every small batch.
+            needed = keep_matching(addresses, batch, ["address_id"])
+            selected = contacts.with_address(contacts.of_effective_changes(batch, changes), needed)
             checked = contacts.checked_rows(selected, load_time or datetime.now(), byte_limits)
             target.append(checked.withColumn("load_id", load_id))
         just_started = False

@@ -1,5 +1,6 @@
 """What every kind of contact table offers to the jobs."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from rolebook.operators import contacts, keys
 from rolebook.schemas import INDEXED_COLUMNS, check_schema
 from rolebook.workspace import new_id, save
 
+log = logging.getLogger(__name__)
+
 NULL_KEY = "null_key"
 
 
@@ -94,6 +97,7 @@ class Target(ABC):
         added = repeated.isEmpty()
         if added and not self.has_primary_key():
             self._enforce_primary_key()
+        log.info("primary key of %s %s", self.name, "added" if added else "not added, as some keys are repeated")
         return KeyCheck(added, repeated)
 
     def create_indexes(self) -> None:

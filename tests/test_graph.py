@@ -52,6 +52,9 @@ def test_distances_agree_with_a_plain_search(spark, configure, max_group_rows):
     draw = random.Random(2)
     names, groups = random_groups(draw, 300, 130)
     groups += [[f"chain{number}", f"chain{number + 1}"] for number in range(60)]
+    # A long tail on a large component, which joins begin and a task finishes.
+    groups += [[names[0], name] for name in names[1:40]] + [[names[0], "tail0"]]
+    groups += [[f"tail{number}", f"tail{number + 1}"] for number in range(60)]
     origins = [*draw.sample(names, 15), "chain0", "chain60", "chain0", "alone"]
 
     found = graph.distances(

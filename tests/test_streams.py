@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rolebook.functions.frames import literal_rows
-from rolebook.operators import lookups
+from rolebook.operators.lookups import MatchCounts
 from rolebook.plans.scratch import target_holding, unused_table
 from rolebook.schemas import POLICY_HOLDER_LOG
 from rolebook.streaming import feed, logs, monitors, searches
@@ -160,7 +160,7 @@ def test_an_alert_appears_with_the_third_person(after_delivering):
 
 
 def test_each_request_is_answered_once(spark, bench):
-    counts = lookups.value_counts(frame(spark, "stored_contacts", [contact(email="a@x", update_time=NOON.date())] * 2))
+    counts = MatchCounts.of(frame(spark, "stored_contacts", [contact(email="a@x", update_time=NOON.date())] * 2))
     table = unused_table(spark, "answers")
     deliveries = [
         [{"request_id": 1, "column_name": "EMAIL", "search_text": " A@x"}, {"request_id": 2, "column_name": "name"}],
