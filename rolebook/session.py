@@ -1,6 +1,5 @@
 """Session settings, and running independent Spark actions side by side."""
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,8 +13,6 @@ Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.rolebook.maxGroupRows"
 
-_settings_lock = threading.Lock()
-
 
 def builder(app_name: str = "rolebook") -> SparkSession.Builder:
     """A session builder with the settings that the jobs are designed for."""
@@ -36,17 +33,19 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a short ``with`` block, apply those of the SQL ``settings`` that the session leaves open."""
-    with _settings_lock:
-        left_open = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in left_open:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in left_open:
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -27,6 +27,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = locate(spark, path)
     file_system.mkdirs(hadoop_path)

@@ -14,6 +14,9 @@ from rolebook.workspace import scratch_path
 
 DELIVERIES = 3
 
+# Bytes of input per state partition: below the least, a store costs more than its work.
+_LEAST_BYTES, _MOST_BYTES = 256 << 10, 256 << 20
+
 
 class Replay:
     """Whole tables, cut into a few deliveries that arrive one after the other on ``streams``.
@@ -37,10 +40,16 @@ class Replay:
 
     def through(self, start: Callable[[StreamRun], StreamingQuery]) -> None:
         """Make each delivery, start the job from its checkpoint, and wait until it has caught up and stopped."""
+        run = StreamRun(f"{self._folder}/checkpoint", state_partitions=self._state_partitions())
         for number in range(DELIVERIES):
             for part in storage.matching(self._spark, f"{self._folder}/waiting", f"*/delivery={number}"):
                 storage.rename(self._spark, f"{self._folder}/waiting/{part}", f"{self._folder}/arrived/{part}")
-            start(StreamRun(f"{self._folder}/checkpoint")).awaitTermination()
+            start(run).awaitTermination()
+
+    def _state_partitions(self) -> int:
+        """One per core, unless the input is too small or too large for that."""
+        size = storage.size_in_bytes(self._spark, f"{self._folder}/waiting")
+        return max(min(self._spark.sparkContext.defaultParallelism, size // _LEAST_BYTES + 2), size // _MOST_BYTES)
 
 
 def _delivery(rows: DataFrame, arrival_order: str | None) -> Column:

@@ -1,5 +1,6 @@
 """Reading, starting and storing streams."""
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rolebook.functions import kernels
 from rolebook.schemas import SCHEMAS
-from rolebook.session import defaults
+from rolebook.session import overridden
 from rolebook.targets.batches import BatchTable
 
 # No job here may drop a late event, so none has a watermark and their state only grows. It belongs on disk.
@@ -22,6 +23,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings when it starts, so streams with settings of their own start one at a time.
+_start_lock = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files of ``table`` as they arrive anywhere under ``folder``. A backlog goes in bounded batches."""
@@ -43,15 +47,22 @@ class StreamRun:
     """How a stream runs. Started again with the same ``checkpoint`` folder, it goes on where it stopped.
 
     With an ``interval`` such as "5 minutes" it keeps running; without, it ends when it has taken all that has arrived.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start. Each has a store
+    that every batch must open and commit, and adaptive execution does not merge them, so they should not be too many.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with defaults(spark, _STATE_ON_DISK):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with _start_lock:
+            settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+            if self.state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            with overridden(spark, settings):
+                return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)

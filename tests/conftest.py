@@ -7,7 +7,7 @@ import pytest
 from rolebook import session
 from rolebook.plans.scratch import empty_target
 from rolebook.sources.files import FolderSource
-from tests.support import settings, write_extracts
+from tests.support import write_extracts
 
 # The tests run thousands of tiny jobs, whose time would go to compiling and to checksum files.
 FOR_TINY_JOBS = {
@@ -63,4 +63,4 @@ def target(spark):
 def configure(spark):
     """Changes session settings until the test ends."""
     with ExitStack() as stack:
-        yield lambda changes: stack.enter_context(settings(spark, changes))
+        yield lambda changes: stack.enter_context(session.overridden(spark, changes))

@@ -3,7 +3,6 @@
 import itertools
 import unicodedata
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -93,15 +92,3 @@ def final_plan(rows):
     """The physical plan with which ``rows`` were in fact computed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -7,9 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rolebook.plans.index import all_plans
-from rolebook.session import MAX_GROUP_ROWS
+from rolebook.session import MAX_GROUP_ROWS, overridden
 from tests.awkward import awkward_tables
-from tests.support import bag, run_sql, settings, write_extracts
+from tests.support import bag, run_sql, write_extracts
 
 
 def statement_of(plan):
@@ -39,7 +39,7 @@ def runs(request, spark, data_dir, tmp_path_factory):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [each["name"] for each in selected if each["runs"] == request.param]
-    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
+    with overridden(spark, changes), ThreadPoolExecutor(6) as pool:
         yield folder, {name: pool.submit(run, name) for name in names}
 
 

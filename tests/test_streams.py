@@ -20,7 +20,7 @@ class Bench:
 
     def __init__(self, spark, folder):
         self._spark, self._folder = spark, folder
-        self.run = StreamRun(str(folder / "checkpoint"))
+        self.run = StreamRun(str(folder / "checkpoint"), state_partitions=2)
 
     def stream(self, table):
         (self._folder / table).mkdir(exist_ok=True)
@@ -44,8 +44,7 @@ class Bench:
 
 
 @pytest.fixture
-def bench(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+def bench(spark, tmp_path):
     return Bench(spark, tmp_path)
 
 
