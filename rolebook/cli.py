@@ -270,12 +270,13 @@ _FEED_TABLES = {
         "--folder": dict(required=True, help="where the job keeps its checkpoint and its output"),
         "--table": dict(help="catalog name of the job's output, for jobs that keep a table of their own"),
         "--interval": dict(help='such as "5 minutes"; without it the job ends when it has caught up'),
+        "--state-partitions": dict(type=int, help="fixed at the first start; by default the shuffle partitions"),
     },
 )
 def _stream(run: Invocation) -> None:
     """run a streaming job on the files that arrive in <source>/<table>.parquet/"""
     job, output = run.args.job, f"{run.args.folder}/output"
-    how = StreamRun(f"{run.args.folder}/checkpoint", run.args.interval)
+    how = StreamRun(f"{run.args.folder}/checkpoint", run.args.interval, run.args.state_partitions)
 
     def arriving(table: str) -> DataFrame:
         return read_arrivals(run.spark, f"{run.setting('source')}/{table}.parquet", table)

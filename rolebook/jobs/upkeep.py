@@ -103,12 +103,15 @@ def apply_feed(
     reason = F.when(F.col("status") != feed.ACCEPTED, F.col("status")).when(
         F.col("op_type") != feed.DELETE, F.col("reason")
     )
-    judged = materialize(checked.withColumn("reason", reason).drop("status"), "party_events")
+    judged = checked.withColumn("reason", reason).drop("status")
 
-    last = feed.last_events(contacts.accepted(judged), RECORD_KEY, judged.columns)
-    applied = materialize(merging.newer_than_stored(last, target.read()), "applied_events")
+    # Each unusable event is a group of its own, so one aggregation yields these and the records' last events.
+    apart = judged.withColumn("unusable_event", F.expr("nvl2(reason, event_id, NULL)"))
+    last = feed.last_events(apart, (*RECORD_KEY, "unusable_event"), judged.columns).drop("unusable_event")
+    last = materialize(last, "last_events")
+    applied = materialize(merging.newer_than_stored(contacts.accepted(last), target.read()), "applied_events")
     replaced = applied.selectExpr(*RECORD_KEY, "true AS deleted")
-    additions = union_all([applied.where(F.col("op_type") != feed.DELETE), contacts.refused(judged)])
+    additions = union_all([applied.where(F.col("op_type") != feed.DELETE), contacts.refused(last)])
     target.update(lambda stored: stored.join(replaced, list(RECORD_KEY), "left"), additions.drop("event_id", "op_type"))
 
 

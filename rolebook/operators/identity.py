@@ -31,8 +31,7 @@ def codes_one_edit_apart(parties: DataFrame) -> DataFrame:
     """
     named = parties.select(name_form("name").alias("form"), F.col("certi_code").alias("code"))
     codes = named.where("form IS NOT NULL AND code != ''").distinct()
-    ambiguous = codes.groupBy("form").count().where("count > 1")
-    entries = materialize(split_join(codes, ambiguous, ["form"], "left_semi"), "ambiguous_codes").select(
+    entries = materialize(_sharing_a_half(codes), "similar_codes").select(
         file_position().alias("entry"), "form", "code", F.upper("code").alias("text")
     )
 
@@ -57,3 +56,19 @@ def codes_one_edit_apart(parties: DataFrame) -> DataFrame:
         .groupBy("code_a", "code_b", "edits")
         .agg(F.min("form").alias("name_form"))
     )
+
+
+def _sharing_a_half(codes: DataFrame) -> DataFrame:
+    """The codes that have their first or their last half in common with another code of the same name.
+
+    One edit spoils only one half, so this loses no pair, and it leaves few codes to be filed character by character.
+    Halves are measured by the shorter code, which may be the other one.
+    """
+    ends = (f"xxhash64(form, '{side}', {side}(text, width))" for side in ("left", "right"))
+    halves = (
+        codes.withColumn("text", F.upper("code"))
+        .selectExpr("*", "explode(sequence((length(text) - 1) DIV 2, length(text) DIV 2)) AS width")
+        .selectExpr("form", "code", f"explode(array({', '.join(ends)})) AS half")
+    )
+    shared = halves.groupBy("half").count().where("count > 1")
+    return split_join(halves, shared, ["half"], "left_semi").drop("half").distinct()

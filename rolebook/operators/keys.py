@@ -45,15 +45,14 @@ def explain_repeated_keys(checked: DataFrame) -> DataFrame:
     )
 
 
-def refuse_taken_keys(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def refuse_taken_keys(offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Refuse the checked rows whose key is in ``stored``, and all but one of those that share a new key."""
     rows = materialize(offered, "offered_rows").withColumn("_position", file_position())
     claims = contacts.accepted(rows).select(*RECORD_KEY, "_position")
-    taken = keep_matching(stored.select(*RECORD_KEY), claims, RECORD_KEY)
-    verdicts = (
-        union_all([claims, taken])
-        .groupBy(*RECORD_KEY)
-        .agg(F.expr("bool_or(_position IS NULL) AS _taken"), F.min("_position").alias("_first"))
+    if stored is not None:
+        claims = union_all([claims, keep_matching(stored.select(*RECORD_KEY), claims, RECORD_KEY)])
+    verdicts = claims.groupBy(*RECORD_KEY).agg(
+        F.expr("bool_or(_position IS NULL) AS _taken"), F.min("_position").alias("_first")
     )
     judged = split_join(rows, verdicts, RECORD_KEY, "left")
     judged = contacts.refuse(judged, F.col("_taken"), KEY_STORED)

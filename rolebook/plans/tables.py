@@ -81,12 +81,13 @@ def load_into_indexed_target(spark: SparkSession, extracts: Extracts, load_time:
     source = open_source(spark, extracts)
     target = standing_target(source)
     target.create_index("email")
-    before = target.save_report("indexed_emails", target.index("email").groupBy("email").count())
+    before = target.index("email").withColumn("is_before", F.lit(True))
     appended = contacts.accepted(Load.plan(source, target, [INSURED_LIST_LOG]).run(load_time))
 
-    found = keep_matching(target.index("email"), appended, ["email"])
-    after = found.groupBy("email").agg(F.count("*").alias("rows_after"))
-    return after.join(before, "email", "left").selectExpr("email", "coalesce(count, 0) AS rows_before", "rows_after")
+    found = keep_matching(union_all([before, target.index("email")]), appended, ["email"])
+    return found.groupBy("email").agg(
+        F.count("is_before").alias("rows_before"), F.count_if(F.isnull("is_before")).alias("rows_after")
+    )
 
 
 def load_into_keyed_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:

@@ -21,6 +21,7 @@ def builder(app_name: str = "rolebook") -> SparkSession.Builder:
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

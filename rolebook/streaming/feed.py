@@ -58,7 +58,7 @@ def keep_latest_records(events: DataFrame, table: StreamTable, run: StreamRun) -
     usable = feed.usable(feed.party_events(events)).withColumn("email", contacts.contact_email())
     latest = feed.last_events(usable, RECORD_KEY, ("op_type", *_RECORD_COLUMNS))
     living = f"SELECT {', '.join((*RECORD_KEY, *_RECORD_COLUMNS))} FROM latest WHERE op_type != '{feed.DELETE}'"
-    return run.start(spark, Upserts(spark, table, latest.schema, RECORD_KEY, living).writer(latest))
+    return run.start(spark, Upserts(spark, table, run, latest.schema, RECORD_KEY, living).writer(latest))
 
 
 def push_addresses(
@@ -73,7 +73,7 @@ def push_addresses(
     A batch rewrites only the segments of the table in which a text differs, so repeating it changes nothing.
     """
     latest = feed.last_events(feed.address_events(events, byte_limits), ["address_id"], ["address_1"])
-    sink = Upserts(target.spark, decided, latest.schema, ["address_id"])
+    sink = Upserts(target.spark, decided, run, latest.schema, ["address_id"])
 
     def push(changed: DataFrame, epoch: int) -> None:
         texts = sink.write(changed, epoch)

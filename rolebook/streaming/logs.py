@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rolebook import storage
 from rolebook.functions.frames import file_position
 from rolebook.operators import contacts
 from rolebook.operators.skew import keep_matching
@@ -33,8 +32,7 @@ def load_logs(
 
     def append(batch: DataFrame, epoch: int) -> None:
         nonlocal just_started
-        stream_id = storage.read_json(target.spark, f"{run.checkpoint}/metadata")["id"]
-        load_id = F.lit(f"{stream_id}_{epoch}")
+        load_id = F.lit(f"{run.stream_id(target.spark)}_{epoch}")
         # Only the first batch after a start can be one that was published just before a failure.
         if not just_started or target.traced(with_quarantine=True).where(F.col("load_id") == load_id).isEmpty():
             # A left join cannot broadcast its left side, so it would shuffle all addresses for every small batch.

@@ -36,7 +36,7 @@ def count_changes(
             F.max("commit_scn").alias("max_commit_scn"),
         )
     )
-    sink = Upserts(spark, table, counts.schema, ["commit_date", "table_name", "op_type"])
+    sink = Upserts(spark, table, run, counts.schema, ["commit_date", "table_name", "op_type"])
     return run.start(spark, sink.writer(counts))
 
 
@@ -63,7 +63,7 @@ def find_edit_bursts(
               FROM (SELECT *, first > lag(last) {in_order} + INTERVAL {gap} AS after_gap FROM latest))
         GROUP BY table_name, list_id, burst
         HAVING sum(edits) >= {min_edits}"""
-    sink = Upserts(spark, table, cells.schema, ["table_name", "list_id", "cell"], bursts)
+    sink = Upserts(spark, table, run, cells.schema, ["table_name", "list_id", "cell"], bursts)
     return run.start(spark, sink.writer(cells))
 
 
@@ -94,4 +94,4 @@ def alert_on_shared_mobiles(
         .agg(F.count("person").alias("persons"), F.count("event_id").alias("events"))
         .where(F.col("persons") >= min_persons)
     )
-    return run.start(spark, Upserts(spark, table, alerts.schema, keys).writer(alerts))
+    return run.start(spark, Upserts(spark, table, run, alerts.schema, keys).writer(alerts))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rolebook import storage
 from rolebook.functions import kernels
 from rolebook.schemas import SCHEMAS
 from rolebook.session import overridden
+from rolebook.targets.base import TableError
 from rolebook.targets.batches import BatchTable
 
 # No job here may drop a late event, so none has a watermark and their state only grows. It belongs on disk.
@@ -55,6 +57,11 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
+    def stream_id(self, spark: SparkSession) -> str | None:
+        """What identifies the stream across restarts, or None before its first start."""
+        started = storage.matching(spark, self.checkpoint, "metadata")
+        return storage.read_json(spark, f"{self.checkpoint}/metadata")["id"] if started else None
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _start_lock:
@@ -72,6 +79,19 @@ class StreamTable:
     name: str
     location: str
 
+    def open(
+        self, spark: SparkSession, run: StreamRun, schema: StructType, view_query: str, partition_by: Sequence[str] = ()
+    ) -> BatchTable:
+        """The table, created if the stream is new. Without the other, a table or a checkpoint would lose rows."""
+        table, is_new = BatchTable(spark, self.name, partition_by), run.stream_id(spark) is None
+        if not table.exists():
+            if not is_new:
+                raise TableError(f"the stream at {run.checkpoint} has run before, but table {self.name} is missing")
+            table.create(self.location, schema, view_query)
+        elif is_new and table.partitions():
+            raise TableError(f"table {self.name} was filled by another stream than the one at {run.checkpoint}")
+        return table
+
 
 class Upserts:
     """A sink for the changed rows of a streaming aggregation, whose cost follows the batch and not the table.
@@ -84,20 +104,19 @@ class Upserts:
         self,
         spark: SparkSession,
         table: StreamTable,
+        run: StreamRun,
         schema: StructType,
         keys: Sequence[str],
         view_query: str = "SELECT * FROM latest",
         fold_every: int = 50,
     ):
         """``view_query`` is what readers of the table see, in terms of the newest row per key, ``latest``."""
-        self._table, self._keys, self._fold_every = BatchTable(spark, table.name), keys, fold_every
-        values = ", ".join(name for name in schema.names if name not in keys)
+        self._keys, self._fold_every = keys, fold_every
+        key_list, values = ", ".join(keys), ", ".join(name for name in schema.names if name not in keys)
         self._newest = f"max_by(struct({values}), epoch) AS newest"
-        if not self._table.exists():
-            key_list = ", ".join(keys)
-            latest = f"SELECT {key_list}, newest.* FROM (SELECT {key_list}, {self._newest} FROM {{store}} GROUP BY ALL)"
-            stored = StructType(list(schema)).add("epoch", "long")
-            self._table.create(table.location, stored, f"WITH latest AS ({latest}) {view_query}")
+        latest = f"SELECT {key_list}, newest.* FROM (SELECT {key_list}, {self._newest} FROM {{store}} GROUP BY ALL)"
+        stored = StructType(list(schema)).add("epoch", "long")
+        self._table = table.open(spark, run, stored, f"WITH latest AS ({latest}) {view_query}")
 
     def write(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of a batch, and return them as stored."""

@@ -6,19 +6,17 @@ from pyspark.sql.types import StructType
 
 from rolebook.operators.lookups import MatchCounts
 from rolebook.streaming.runtime import StreamRun, StreamTable
-from rolebook.targets.batches import BatchTable
 
 _ANSWER_DDL = "request_id bigint, status string, contact_rows bigint, epoch bigint"
 
 
 def answer_requests(requests: DataFrame, counts: MatchCounts, table: StreamTable, run: StreamRun) -> StreamingQuery:
     """Append one answer per request to ``table``. A batch whose answers are there already is passed over."""
-    answers = BatchTable(requests.sparkSession, table.name, partition_by=["epoch"])
-    if not answers.exists():
-        answers.create(table.location, StructType.fromDDL(_ANSWER_DDL), "SELECT * EXCEPT (batch, epoch) FROM {store}")
+    spark, schema = requests.sparkSession, StructType.fromDDL(_ANSWER_DDL)
+    answers = table.open(spark, run, schema, "SELECT * EXCEPT (batch, epoch) FROM {store}", partition_by=["epoch"])
 
     def answer(batch: DataFrame, epoch: int) -> None:
         if all(partition["epoch"] != str(epoch) for partition in answers.partitions()):
-            answers.publish(answers.write(counts.answer(batch), epoch=epoch).partitions)
+            answers.publish(answers.write(counts.answer(batch), epoch=str(epoch)).partitions)
 
-    return run.start(requests.sparkSession, requests.writeStream.foreachBatch(answer))
+    return run.start(spark, requests.writeStream.foreachBatch(answer))

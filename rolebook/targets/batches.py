@@ -1,12 +1,12 @@
 """Publishing Parquet data through the Spark catalog, so that readers never see half a write.
 
-Readers query a view. Behind it stands an external table with one group of partitions per written batch. A batch
-becomes visible when its partitions are added. To take partitions away, a second external table is set up with the
-wanted ones and the view is pointed at it (a blue-green switch). Files are never changed or deleted, so a query
-that is running is not disturbed. A DataFrame, though, should be taken anew after the table has changed.
+Readers query a view. Behind it stands an external table, the *store*, with one group of partitions per written batch.
+A batch becomes visible when its partitions are added. To take partitions away, the next store is set up with the
+wanted ones and the view is pointed at it. Files are never changed or deleted, so a running query is not disturbed.
 """
 
 import json
+import re
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,14 +18,16 @@ from rolebook import storage
 from rolebook.targets.base import TableError, check_table_name
 from rolebook.workspace import new_id
 
-# Spark registers up to this many partitions in one catalog call. A larger batch is published by a switch instead.
+# Spark registers up to this many partitions in one catalog call. A larger batch is published by a new store instead.
 _PARTITIONS_PER_CALL = 100
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STORE_NAME = re.compile(r"[\w.]+__store_(\d+)")
 
-# Appends from one process may run side by side. Otherwise a table must have one writer at a time.
+# Threads of one process may publish side by side. Beyond that, a table must have one writer at a time.
 _catalog_lock = threading.Lock()
 
 Partition = dict[str, str | None]
+PartitionFilter = Callable[[Partition], bool]
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,21 @@ class Batch:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class _View:
+    query: str
+    properties: dict[str, str]
+    store_no: int
+
+    @property
+    def data_folder(self) -> str:
+        return f"{self.properties['folder']}/data"
+
+
 class BatchTable:
     def __init__(self, spark: SparkSession, name: str, partition_by: Sequence[str] = ()):
         self.spark, self.name = spark, check_table_name(name)
         self._partition_by = tuple(partition_by)
-        self._stores = (f"{self.name}__blue", f"{self.name}__green")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -49,101 +61,114 @@ class BatchTable:
         """Create the empty table. ``view_query`` is what readers see, with ``{store}`` for the published rows."""
         if self.exists():
             raise TableError(f"table {self.name} already exists")
-        store, folder = self._stores[0], storage.qualified(self.spark, location)
-        storage.make_folder(self.spark, f"{folder}/data")
-        self._reset_store(store, schema, folder)
-        assignments = _assignments({"folder": folder, **properties})
-        self.spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({assignments}) AS {view_query.format(store=store)}")
+        folder = storage.qualified(self.spark, location)
+        view = _View(view_query.format(store=self._store(0)), {"folder": folder, **properties}, store_no=0)
+        storage.make_folder(self.spark, view.data_folder)
+        self._create_store(0, schema, view.data_folder)
+        self.spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({_assignments(view.properties)}) AS {view.query}")
 
     def drop(self) -> None:
         """Take the table out of the catalog."""
-        self._describe()
+        live = self._view().store_no
         self.spark.sql(f"DROP VIEW {self.name}")
-        for store in self._stores:
-            self._forget_store(store)
+        for store_no in range(max(live - 1, 0), live + 2):
+            self._forget_store(store_no)
 
     def properties(self) -> dict[str, str]:
-        return self._describe()[1]
+        return self._view().properties
 
     def set_properties(self, **properties: str) -> None:
         with _catalog_lock:
             self.spark.sql(f"ALTER VIEW {self.name} SET TBLPROPERTIES ({_assignments(properties)})")
 
-    def published(self) -> DataFrame:
-        """All published rows as they are stored, with their partition columns."""
-        return self.spark.table(self._live_store(self._describe()[0]))
-
     def partitions(self) -> list[Partition]:
-        return self._partitions_of(self._live_store(self._describe()[0]))
+        with _catalog_lock:
+            return self._partitions_of(self._view().store_no)
 
-    def write(self, rows: DataFrame, **constant: object) -> Batch:
+    def published(self, wanted: PartitionFilter | None = None) -> DataFrame:
+        """The rows published so far, with their partition columns. Later changes to the table do not show in them."""
+        with _catalog_lock:
+            view = self._view()
+            partitions = filter(wanted, self._partitions_of(view.store_no))
+            reader = self.spark.read.schema(self.spark.table(self._store(view.store_no)).schema)
+        folders = (f"{view.data_folder}/{_path(partition)}" for partition in partitions)
+        return reader.option("basePath", view.data_folder).parquet(*folders)
+
+    def write(self, rows: DataFrame, **constant: str) -> Batch:
         """Write a new batch. Readers of the table do not see it until it is published.
 
         Leading partition columns that have one value throughout are best given as ``constant``. Spark would sort by
         them otherwise, and undo the order of the rows.
         """
-        data = f"{self.properties()['folder']}/data"
-        batch = "/".join(f"{name}={value}" for name, value in {"batch": new_id(), **constant}.items())
-        varying = self._partition_by[len(constant) :]
-        rows.write.partitionBy(*varying).parquet(f"{data}/{batch}")
-        folders = storage.matching(self.spark, data, "/".join([batch, *(f"{name}=*" for name in varying)]))
-        return Batch([_parse(path) for path in folders], self.spark.read.schema(rows.schema).parquet(f"{data}/{batch}"))
-
-    def publish(self, added: Sequence[Partition], retire: Callable[[Partition], bool] | None = None) -> None:
+        data, batch = self._view().data_folder, {"batch": new_id(), **constant}
+        varying, folder = self._partition_by[len(constant) :], f"{data}/{_path(batch)}"
+        rows.write.partitionBy(*varying).parquet(folder)
+        written = storage.matching(self.spark, data, _path(batch | dict.fromkeys(varying, "*")))
+        return Batch([_parse(path) for path in written], self.spark.read.schema(rows.schema).parquet(folder))
+
+    def publish(self, added: Sequence[Partition], retire: PartitionFilter | None = None) -> None:
         """In one step, show the ``added`` partitions and hide the published ones that ``retire`` picks."""
         with _catalog_lock:
-            view_query, properties = self._describe()
-            live = self._live_store(view_query)
-            if retire is None and len(added) <= _PARTITIONS_PER_CALL:
+            view = self._view()
+            live = view.store_no
+            present = self._partitions_of(live) if retire or len(added) > _PARTITIONS_PER_CALL else []
+            kept = [partition for partition in present if not (retire and retire(partition))]
+            if kept == present and len(added) <= _PARTITIONS_PER_CALL:
                 self._add(live, added)
                 return
-            kept = [partition for partition in self._partitions_of(live) if not (retire and retire(partition))]
-            idle = next(store for store in self._stores if store != live)
-            self._reset_store(idle, self.spark.table(live).drop("batch").schema, properties["folder"])
-            self._add(idle, [*kept, *added])
-            self.spark.sql(f"ALTER VIEW {self.name} AS {view_query.replace(live, idle)}")
+            self._create_store(live + 1, self.spark.table(self._store(live)).drop("batch").schema, view.data_folder)
+            self._add(live + 1, [*kept, *added])
+            self.spark.sql(f"ALTER VIEW {self.name} AS {_STORE_NAME.sub(self._store(live + 1), view.query)}")
+            # The store that was live until now stays for queries that have just been planned against it.
+            if live > 0:
+                self._forget_store(live - 1)
 
     def unused_folders(self) -> list[str]:
         """The folders of partitions that were retired, or written and never published."""
-        data = f"{self.properties()['folder']}/data"
-        published = {frozenset(partition.items()) for partition in self.partitions()}
-        folders = storage.matching(self.spark, data, "/".join(f"{name}=*" for name in ("batch", *self._partition_by)))
-        return [f"{data}/{path}" for path in folders if frozenset(_parse(path).items()) not in published]
+        data, used = self._view().data_folder, set(map(_path, self.partitions()))
+        folders = storage.matching(self.spark, data, _path(dict.fromkeys(("batch", *self._partition_by), "*")))
+        return [f"{data}/{path}" for path in folders if path not in used]
 
-    def _describe(self) -> tuple[str, dict[str, str]]:
-        """The view's query and properties."""
+    def _view(self) -> _View:
         if not self.exists():
             raise TableError(f"table {self.name} does not exist")
-        view = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
-        found = view.get("table_properties", {})
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+        found = described.get("table_properties", {})
         if "rolebook.folder" not in found:
             raise TableError(f"table {self.name} was not created by this library")
-        return view["view_text"], {key.removeprefix("rolebook."): value for key, value in found.items()}
+        query, properties = described["view_text"], {key.removeprefix("rolebook."): found[key] for key in found}
+        return _View(query, properties, int(_STORE_NAME.search(query)[1]))
 
-    def _live_store(self, view_query: str) -> str:
-        return next(store for store in self._stores if store in view_query)
+    def _store(self, store_no: int) -> str:
+        return f"{self.name}__store_{store_no}"
 
-    def _partitions_of(self, store: str) -> list[Partition]:
-        return [_parse(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {store}").collect()]
+    def _partitions_of(self, store_no: int) -> list[Partition]:
+        return [_parse(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self._store(store_no)}").collect()]
 
-    def _reset_store(self, store: str, schema: StructType, folder: str) -> None:
-        self._forget_store(store)
+    def _create_store(self, store_no: int, schema: StructType, data_folder: str) -> None:
+        # A job that was killed while publishing may have left this store behind, unused.
+        self._forget_store(store_no)
         self.spark.sql(
-            f"CREATE TABLE {store} ({schema.toNullable().toDDL()}, batch string) USING parquet "
-            f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION {_literal(f'{folder}/data')}"
+            f"CREATE TABLE {self._store(store_no)} ({schema.toNullable().toDDL()}, batch string) USING parquet "
+            f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION {_literal(data_folder)}"
         )
 
-    def _forget_store(self, store: str) -> None:
+    def _forget_store(self, store_no: int) -> None:
+        store = self._store(store_no)
         if not self.spark.catalog.tableExists(store):
             return
         if self.spark.catalog.getTable(store).tableType != "EXTERNAL":
             raise TableError(f"table {store} was not created by this library")
         self.spark.sql(f"DROP TABLE {store}")
 
-    def _add(self, store: str, partitions: Sequence[Partition]) -> None:
+    def _add(self, store_no: int, partitions: Sequence[Partition]) -> None:
         specs = (", ".join(f"{name} = {_literal(value)}" for name, value in each.items()) for each in partitions)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {store} ADD {' '.join(f'PARTITION ({spec})' for spec in specs)}")
+        if clauses := " ".join(f"PARTITION ({spec})" for spec in specs):
+            self.spark.sql(f"ALTER TABLE {self._store(store_no)} ADD {clauses}")
+
+
+def _path(partition: Partition) -> str:
+    return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in partition.items())
 
 
 def _parse(path: str) -> Partition:

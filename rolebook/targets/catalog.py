@@ -5,8 +5,10 @@ and quarantine, and one catalog step publishes both together with their index en
 and *shard* (the output of a few dozen tasks). Such a *segment* is the least that a change has to rewrite.
 """
 
+import threading
 from collections.abc import Callable, Collection
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from rolebook.operators.skew import drop_matching, keep_matching
 from rolebook.schemas import CONTACT_COLUMNS, INDEXED_COLUMNS, TRACED_SCHEMA, indexed_column
 from rolebook.session import concurrently
 from rolebook.targets.base import TableError, Target
-from rolebook.targets.batches import Batch, BatchTable, Partition
+from rolebook.targets.batches import Batch, BatchTable, Partition, PartitionFilter
 from rolebook.workspace import new_id
 
 _ROWS, _QUARANTINE = "rows", "quarantine"
@@ -30,12 +32,16 @@ _STAMPS = ("load_id", "insert_timestamp", "update_timestamp")
 
 
 class ContactTable(Target):
-    """``location`` matters only to :meth:`create`; by default the files go to the session's warehouse folder."""
+    """Every DataFrame taken from the table keeps showing the state in which it was taken.
+
+    ``location`` matters only to :meth:`create`; by default the files go to the session's warehouse folder.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         super().__init__(spark, name)
         self._location = location
         self._table = BatchTable(spark, name, _PARTITION_BY)
+        self._key_lock = threading.Lock()
 
     @property
     def records(self) -> str:
@@ -62,25 +68,26 @@ class ContactTable(Target):
         self._table.set_properties(emptied=new_id())
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self._parts(_ROWS).selectExpr(*CONTACT_COLUMNS)
 
     def traced(self, with_quarantine: bool = False) -> DataFrame:
         """The table's rows with their origin, and with the ``segment`` and ``position`` where each is stored."""
         parts = [_ROWS, _QUARANTINE] if with_quarantine else [_ROWS]
-        rows = self._table.published().where(F.col("part").isin(parts))
-        return rows.select(
+        return self._parts(*parts).select(
             *TRACED_SCHEMA.names, F.concat_ws("/", *_PARTITION_BY).alias("segment"), file_position().alias("position")
         )
 
     def quarantine(self) -> DataFrame:
-        return self._table.published().where(f"part = '{_QUARANTINE}'").selectExpr(*TRACED_SCHEMA.names)
+        return self._parts(_QUARANTINE).selectExpr(*TRACED_SCHEMA.names)
 
     def append(self, rows: DataFrame, quarantine_once: bool = False) -> DataFrame:
         """With ``quarantine_once``, a refused row that the quarantine already holds is not added to it again."""
         rows = self._validated(rows)
-        if self.has_primary_key():
-            rows = keys.refuse_taken_keys(rows, self.read())
-        return self._store(rows, quarantine_once=quarantine_once)
+        if not self.has_primary_key():
+            return self._store(rows, quarantine_once=quarantine_once)
+        # Two loads that checked their keys at the same time could both insert the same one.
+        with self._key_lock:
+            return self._store(keys.refuse_taken_keys(rows, self.read()), quarantine_once=quarantine_once)
 
     def replace(self, rows: DataFrame, role_type: int | None = None, keeps_key: bool = False) -> DataFrame:
         """Put ``rows`` in the place of all rows, or of one role's, in one step. The quarantine only grows.
@@ -89,12 +96,12 @@ class ContactTable(Target):
         """
         rows = self._validated(rows)
         if not keeps_key and self.has_primary_key():
-            rows = keys.refuse_taken_keys(rows, self.read().limit(0))
+            rows = keys.refuse_taken_keys(rows)
 
         def is_replaced(partition: Partition) -> bool:
             return partition["part"] != _QUARANTINE and (role_type is None or partition["role_type"] == str(role_type))
 
-        return self._store(rows, is_replaced, quarantine_once=True)
+        return self._store(rows, quarantine_once=True, retire=is_replaced)
 
     def update(
         self,
@@ -121,13 +128,13 @@ class ContactTable(Target):
         rows = union_all(written).drop("segment", "position", "deleted")
         if not segments and additions is None:
             return rows
-        return self._store(rows, lambda partition: _belongs_to(partition, segments), not with_quarantine)
+        return self._store(rows, quarantine_once=not with_quarantine, retire=partial(_belongs_to, segments))
 
     def compact(self) -> None:
         """Rewrite the table and its quarantine into files of full size, as is due after many small appends."""
         rows = self.traced(with_quarantine=True).drop("segment", "position")
         # Gathering by address keeps the rows that an address change touches in one segment per role.
-        self._store(rows.hint("rebalance", "address_id"), retire=lambda partition: True)
+        self._store(rows.hint("rebalance", "address_id"), quarantine_once=False, retire=lambda partition: True)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses. They can be deleted while no job is writing or reading it."""
@@ -152,7 +159,7 @@ class ContactTable(Target):
         if column in self.indexed_columns():
             return
         part = _index_part(column)
-        entries = self._write_index(self._table.published(), column)
+        entries = self._write_index(self._parts(_ROWS), column)
         self._table.publish(entries.partitions, retire=lambda partition: partition["part"] == part)
         self._table.set_properties(**{part: "current"})
 
@@ -164,7 +171,7 @@ class ContactTable(Target):
         column = indexed_column(column)
         if column not in self.indexed_columns():
             raise TableError(f"table {self.name} has no index on {column}")
-        return self._table.published().where(f"part = '{_index_part(column)}'").selectExpr(*CONTACT_COLUMNS)
+        return self._parts(_index_part(column)).selectExpr(*CONTACT_COLUMNS)
 
     def find(self, column: str, first: Any, last: Any = None) -> DataFrame:
         """The rows whose ``column`` equals ``first``, or lies from ``first`` to ``last``. Uses an index if it can."""
@@ -183,9 +190,11 @@ class ContactTable(Target):
             return keep_matching(self.index(column), searches, [column]).selectExpr(*CONTACT_COLUMNS)
         return self.index(column).where(F.col(column).isin([_value(value) for (value,) in listed]))
 
-    def _store(
-        self, rows: DataFrame, retire: Callable[[Partition], bool] | None = None, quarantine_once: bool = False
-    ) -> DataFrame:
+    def _parts(self, *parts: str) -> DataFrame:
+        return self._table.published(lambda partition: partition["part"] in parts)
+
+    def _store(self, rows: DataFrame, *, quarantine_once: bool, retire: PartitionFilter | None = None) -> DataFrame:
+        """Write checked rows and their index entries, and publish them in the place of what ``retire`` picks."""
         batch = self._table.write(
             rows.selectExpr(
                 "*",
@@ -221,7 +230,7 @@ def _index_part(column: str) -> str:
     return f"by_{column}"
 
 
-def _belongs_to(partition: Partition, segments: Collection[str]) -> bool:
+def _belongs_to(segments: Collection[str], partition: Partition) -> bool:
     """Index entries belong to the segment of the rows that they copy."""
     part = _QUARANTINE if partition["part"] == _QUARANTINE else _ROWS
     return "/".join(filter(None, (part, partition["role_type"], partition["shard"]))) in segments

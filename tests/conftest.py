@@ -7,6 +7,7 @@ import pytest
 from rolebook import session
 from rolebook.plans.scratch import empty_target
 from rolebook.sources.files import FolderSource
+from rolebook.workspace import discard_scratch
 from tests.support import write_extracts
 
 # The tests run thousands of tiny jobs, whose time would go to compiling and to checksum files.
@@ -36,6 +37,7 @@ def spark(tmp_path_factory):
         if not running.conf.get("spark.checkpoint.dir", None):
             running.sparkContext.setCheckpointDir(str(folder / "shared"))
         yield running
+        discard_scratch(running)
 
 
 @pytest.fixture(scope="session")

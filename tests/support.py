@@ -84,7 +84,7 @@ def bag(rows):
 
 def values(rows, *columns):
     """The sorted values of one column of a DataFrame, or tuples of several. Nulls come first."""
-    found = rows.select(*columns).orderBy(*columns).collect()
+    found = sorted(rows.select(*columns).collect(), key=lambda row: [(value is not None, value) for value in row])
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 

@@ -1,8 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
 
 from rolebook import cli
 from rolebook.plans.scratch import unused_table
-from tests.support import EFFECTIVE, IN_FORCE, logged, party, values
+from tests.support import EFFECTIVE, IN_FORCE, arrow_table, event, logged, party, values
 
 
 @pytest.fixture
@@ -68,3 +69,13 @@ def test_unknown_names_are_refused_before_spark_starts(line):
 def test_a_missing_setting_is_named(spark, caplog):
     assert cli.execute(spark, cli.parse(["create-table"])) == 1
     assert "create-table needs --target" in caplog.text
+
+
+def test_a_stream_goes_on_where_it_stopped(spark, table, tmp_path):
+    arrivals = tmp_path / "change_feed.parquet"
+    arrivals.mkdir()
+    line = f"--source {tmp_path} stream latest-records --folder {table.location} --table {table.name}"
+    for number in (1, 2):
+        pq.write_table(arrow_table("change_feed", [event(number, list_id=number)]), arrivals / f"{number}.parquet")
+        assert cli.execute(spark, cli.parse([*line.split(), "--state-partitions=1"])) == 0
+    assert values(spark.table(table.name), "list_id") == [1, 2]

@@ -11,6 +11,7 @@ from rolebook.plans.scratch import target_holding, unused_table
 from rolebook.schemas import POLICY_HOLDER_LOG
 from rolebook.streaming import feed, logs, monitors, searches
 from rolebook.streaming.runtime import StreamRun, Upserts, read_arrivals
+from rolebook.targets.base import TableError
 from rolebook.targets.batches import BatchTable
 from tests.support import EFFECTIVE, NOON, arrow_table, contact, event, frame, logged, values
 
@@ -184,13 +185,23 @@ def test_each_request_is_answered_once(spark, bench):
     ]
 
 
-def test_folding_batches_keeps_the_latest_rows(spark):
+def test_folding_batches_keeps_the_latest_rows(spark, bench):
     table = unused_table(spark, "folded")
     batches = [
         literal_rows(spark, rows, "key int, value int") for rows in ([(1, 1), (2, 1)], [(1, None), (3, 2)], [(3, 3)])
     ]
-    sink = Upserts(spark, table, batches[0].schema, ["key"], fold_every=2)
+    sink = Upserts(spark, table, bench.run, batches[0].schema, ["key"], fold_every=2)
     for epoch in (0, 1, 1, 2):
         sink.write(batches[epoch], epoch)
     assert sorted(spark.table(table.name).collect()) == [(1, None), (2, 1), (3, 3)]
     assert len(BatchTable(spark, table.name).partitions()) == 2
+
+
+def test_a_table_and_its_checkpoint_belong_together(spark, bench, tmp_path):
+    events, table = bench.stream("change_feed"), unused_table(spark, "counts")
+    bench.deliver("change_feed", [event(1)])
+    monitors.count_changes(events, table, bench.run).awaitTermination()
+    with pytest.raises(TableError, match="filled by another stream"):
+        monitors.count_changes(events, table, StreamRun(str(tmp_path / "another")))
+    with pytest.raises(TableError, match="is missing"):
+        monitors.count_changes(events, unused_table(spark, "counts"), bench.run)
