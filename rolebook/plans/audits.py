@@ -11,12 +11,19 @@ from rolebook.workspace import save, scratch_path
 
 
 def key_bounds(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The least and greatest range key of each party table."""
+    """The least and greatest range key of each party table.
+
+    The bounds cover all raw rows, selected or not. A table without keys has 0 for both.
+    """
     return chunks.key_bounds(open_source(spark, extracts).parties(), PARTY_TABLES)
 
 
 def chunk_plan(spark: SparkSession, extracts: Extracts, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The key ranges in which each party table is loaded, with the raw rows in each."""
+    """The key ranges in which each party table is loaded, with the raw rows in each.
+
+    Ranges are half-open and start at the table's least key. Empty ones are listed too, which shows how sparse the
+    keys are.
+    """
     source = open_source(spark, extracts)
     return chunks.rows_per_chunk(source.parties(), source.plan_chunks(size=chunk_size))
 
@@ -24,7 +31,11 @@ def chunk_plan(spark: SparkSession, extracts: Extracts, chunk_size: int = CHUNK_
 def chunk_load_report(
     spark: SparkSession, extracts: Extracts, report_dir: str | None = None, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """Store and return, for every key range of the six loads, the rows that it writes and quarantines."""
+    """Store and return, for every key range of the six loads, the rows that it writes and quarantines.
+
+    This is a dry run that touches no contact table. A range with a row to quarantine has the status FAILED, the
+    return code -999 and a reason that names the columns at fault.
+    """
     source = open_source(spark, extracts)
     plans = source.plan_chunks(size=chunk_size)
     outcomes = chunks.chunk_outcomes(contacts.checked_rows(source.loadable(), LOAD_TIME), plans, include_empty=True)
@@ -32,47 +43,76 @@ def chunk_load_report(
 
 
 def length_violations(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The source values that are too long for the contact table."""
+    """The source values that are too long for the contact table.
+
+    Values are measured in UTF-8 bytes as a load would write them, whether or not a load would select their row today,
+    so that they can be fixed ahead of time.
+    """
     source = open_source(spark, extracts)
     return quality.too_long_values(source.parties(), source.table("t_address"))
 
 
 def null_key_rows(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The source rows that a load skips, or fills with 0, for want of a key or change number."""
+    """The source rows that a load skips, or fills with 0, for want of a key or change number.
+
+    One row per source row and null column; ``copies`` counts repeated deliveries of the row.
+    """
     return quality.null_keys(open_source(spark, extracts).parties())
 
 
 def load_key_conflicts(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The primary keys that a fresh build would repeat, and why."""
+    """The primary keys that a fresh build would repeat, and why.
+
+    ``source_rows`` of 1 means that one row was merely multiplied, by a repeated delivery or a repeated look-up id.
+    ``contacts_differ`` tells whether it matters which row is kept.
+    """
     return keys.explain_repeated_keys(contacts.checked_rows(open_source(spark, extracts).loadable(), LOAD_TIME))
 
 
 def load_funnel(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """What becomes of every source row in the six loads."""
+    """What becomes of every source row in the six loads.
+
+    A row's outcome is the first test that it fails, or "selected". ``output_rows`` is what the selected rows become
+    through repeated look-up ids, before the length check.
+    """
     source = open_source(spark, extracts)
     return quality.funnel(source.parties(), *source.tables("t_contract_master", "t_policy_change", "t_address"))
 
 
 def broken_references(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The policy, change and address ids that are missing from their look-up table, or repeated in it."""
+    """The policy, change and address ids that are missing from their look-up table, or repeated in it.
+
+    A missing id loses a row or its address, and a repeated one multiplies rows.
+    """
     source = open_source(spark, extracts)
     return quality.unresolved_ids(source.parties(), dict(zip(LOOKUP_TABLES, source.tables(*LOOKUP_TABLES.values()))))
 
 
 def cleansing_impact(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """How many e-mails and addresses each cleaning rule changes."""
+    """How many e-mails and addresses each cleaning rule changes.
+
+    Per table, each value is absent, suppressed (a beneficiary's e-mail), blanked, trimmed, lowered, both of these, or
+    unchanged.
+    """
     source = open_source(spark, extracts)
     return quality.cleaning_effects(source.parties(), source.table("t_address"))
 
 
 def source_column_profile(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """How full, how varied and how wide each raw text column is."""
+    """How full, how varied and how wide each raw text column is.
+
+    The greatest lengths, in bytes and in characters, are what the contact table's columns should be sized by.
+    """
     source = open_source(spark, extracts)
     return quality.text_profile(source.parties(), source.table("t_address"))
 
 
 def commit_flag_audit(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The policy changes whose last-committed flag would mislead a log load."""
+    """The policy changes whose last-committed flag would mislead a log load.
+
+    With no flagged row the load misses the record, with several it doubles it, and with a flag on any but the last
+    row it takes a draft.
+    """
     return quality.commit_flag_problems(open_source(spark, extracts).parties(LOG_TABLES))
 
 

@@ -12,24 +12,40 @@ from rolebook.sources.files import Extracts, open_source
 
 
 def incremental_load(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Append what changed at the source since the table was loaded, and return those rows."""
+    """Append what changed at the source since the table was loaded, and return those rows.
+
+    What counts is the change number and not the edit time, so backdated edits are caught too. Nothing stored is
+    replaced.
+    """
     source = open_source(spark, extracts)
     return upkeep.load_increment(source, standing_target(source), load_time)
 
 
 def dedupe_stored_contacts(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Reduce the table to the newest row per record, and return those rows with how many each displaced."""
+    """Reduce the table to the newest row per record, and return those rows with how many each displaced.
+
+    Newest means the greatest change number, then the latest write. Rows whose record id was lost are set aside as
+    well. Afterwards the primary key can be added.
+    """
     return upkeep.deduplicate(standing_target(open_source(spark, extracts)))
 
 
 def upsert_log_changes(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Merge the three logs into the table by record, and return its rows with what happened to each."""
+    """Merge the three logs into the table by record, and return its rows with what happened to each.
+
+    The version with the greatest change number wins, and a stored one wins a tie. Each record is "inserted",
+    "updated" or "unchanged".
+    """
     source = open_source(spark, extracts)
     return upkeep.merge_logs(source, standing_target(source), load_time)
 
 
 def apply_change_feed(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Apply the captured inserts, updates and deletes to the table, and return it."""
+    """Apply the captured inserts, updates and deletes to the table, and return it.
+
+    Only a record's last usable event counts, and only if it is newer than all of the record's stored rows. So late,
+    repeated and replayed events do no harm.
+    """
     source = open_source(spark, extracts)
     target = standing_target(source)
     upkeep.apply_feed(*source.tables("change_feed", "t_address"), target, load_time)
@@ -43,7 +59,10 @@ def refresh_addresses(spark: SparkSession, extracts: Extracts, run_time: datetim
 
 
 def purge_lapsed_contacts(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Take the contacts of policies that are not in force out of the table, and return counts per role and outcome."""
+    """Take the contacts of policies that are not in force out of the table, and return counts per role and outcome.
+
+    A row is kept if any source row has its policy in force. Rows without a policy, or with an unknown one, go too.
+    """
     source = open_source(spark, extracts)
     return upkeep.purge_lapsed(source.table("t_contract_master"), standing_target(source))
 
@@ -59,7 +78,10 @@ def reload_one_role(
 
 
 def reconcile_stored_contacts(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Per record, how the standing table differs from what the current party tables would load."""
+    """Per record, how the standing table differs from what the current party tables would load.
+
+    A record is "missing" from the table, "surplus" in it, or has the "same" or "different" contents on the two sides.
+    """
     source = open_source(spark, extracts)
     fresh = contacts.accepted(contacts.checked_rows(source.loadable(CURRENT_TABLES), LOAD_TIME))
     return merging.reconcile(fresh, source.table("stored_contacts"))

@@ -18,7 +18,10 @@ def person_profiles(spark: SparkSession, extracts: Extracts) -> DataFrame:
 
 
 def shared_contact_values(spark: SparkSession, extracts: Extracts, min_persons: int = 3) -> DataFrame:
-    """The mobile numbers, e-mails and addresses that several people give as their own."""
+    """The mobile numbers, e-mails and addresses that several people give as their own.
+
+    These are households, agents, offices and placeholders. Values are compared exactly, and blank ones are skipped.
+    """
     return people.shared_details(_stored(spark, extracts), min_persons)
 
 
@@ -34,37 +37,59 @@ def policy_contact_summary(spark: SparkSession, extracts: Extracts) -> DataFrame
 
 
 def identity_conflicts(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The identity codes that the party tables carry under more than one name."""
+    """The identity codes that the party tables carry under more than one name.
+
+    Case, commas and white space do not make a name different. The ``main_name`` is the likeliest to be right.
+    """
     return identity.conflicting_names(open_source(spark, extracts).parties(CURRENT_TABLES))
 
 
 def mistyped_certi_codes(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Pairs of identity codes that have the same name and are at most one keystroke apart."""
+    """Pairs of identity codes that have the same name and are at most one keystroke apart.
+
+    Such a pair is probably one person who was entered twice. ``edits`` is 0 for codes that differ only in case.
+    """
     return identity.codes_one_edit_apart(open_source(spark, extracts).parties(CURRENT_TABLES))
 
 
 def duplicate_addresses(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The address records that spell the same place, with the id to keep for each place."""
+    """The address records that spell the same place, with the id to keep for each place.
+
+    Texts are the same place if they agree in their letters and digits, whatever their case and width. The least id is
+    kept.
+    """
     return addresses.same_place(open_source(spark, extracts).table("t_address"))
 
 
 def screen_new_holders(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The details of new policy holders that other people already use."""
+    """The details of new policy holders that other people already use.
+
+    A holder is new if the contact table lacks the record. Other people are stored rows with another identity code.
+    """
     source = open_source(spark, extracts)
     return links.screen_holders(*source.tables("t_policy_holder", "t_address", "stored_contacts"))
 
 
 def linked_policy_pairs(spark: SparkSession, extracts: Extracts, max_policies: int = MAX_SHARERS) -> DataFrame:
-    """Pairs of policies whose different holders give the same private mobile number, e-mail or address."""
+    """Pairs of policies whose different holders give the same private mobile number, e-mail or address.
+
+    A detail on more than ``max_policies`` policies is an office or a placeholder, and not private.
+    """
     return links.linked_policies(_stored(spark, extracts), max_policies)
 
 
 def contact_clusters(spark: SparkSession, extracts: Extracts, max_persons: int = MAX_SHARERS) -> DataFrame:
-    """The households and rings that chains of shared contact details form."""
+    """The households and rings that chains of shared contact details form.
+
+    Every person is in exactly one cluster, possibly alone. A detail of more than ``max_persons`` people links nobody.
+    """
     return links.clusters(_stored(spark, extracts), max_persons)
 
 
 def link_distance(spark: SparkSession, extracts: Extracts, max_persons: int = MAX_SHARERS) -> DataFrame:
-    """How many shared details away each person is from the nearest person who was searched for."""
+    """How many shared details away each person is from the nearest person who was searched for.
+
+    Links are those of :func:`contact_clusters`. People whom no chain of links reaches are left out.
+    """
     stored, requests = open_source(spark, extracts).tables("stored_contacts", "lookup_requests")
     return links.distances_from(stored, lookups.searched_values(requests, "certi_code"), max_persons)

@@ -37,7 +37,11 @@ def stream_log_with_changes(spark: SparkSession, extracts: Extracts) -> DataFram
 
 
 def stream_land_feed(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Every distinct event of the change feed as it was archived, with its status."""
+    """Every distinct event of the change feed as it was archived, with its status.
+
+    Redeliveries are dropped. An event of an unknown table or operation, or without a record id, is kept apart from
+    the accepted ones.
+    """
     replay, folder = _feed(spark, extracts, arrival_order="event_id"), scratch_path(spark, "feed_archive")
     replay.through(lambda run: feed.archive_events(*replay.streams, folder, run))
     archived = feed.read_archive(spark, folder)
@@ -63,7 +67,10 @@ def stream_address_updates(spark: SparkSession, extracts: Extracts) -> DataFrame
 def stream_change_counts(
     spark: SparkSession, extracts: Extracts, late_after: timedelta = monitors.LATE_AFTER
 ) -> DataFrame:
-    """The volume and lateness of captured changes per day, source table and operation."""
+    """The volume and lateness of captured changes per day, source table and operation.
+
+    An event counts on the day of its commit, and is late if it was captured more than ``late_after`` later.
+    """
     replay, table = _feed(spark, extracts), unused_table(spark, "change_counts")
     replay.through(lambda run: monitors.count_changes(*replay.streams, table, run, late_after))
     return spark.table(table.name)
@@ -72,14 +79,20 @@ def stream_change_counts(
 def stream_edit_bursts(
     spark: SparkSession, extracts: Extracts, max_gap: timedelta = monitors.BURST_GAP, min_edits: int = 3
 ) -> DataFrame:
-    """The party records that were edited several times in quick succession."""
+    """The party records that were edited several times in quick succession.
+
+    A burst is a run of at least ``min_edits`` updates with no gap longer than ``max_gap``.
+    """
     replay, table = _feed(spark, extracts), unused_table(spark, "edit_bursts")
     replay.through(lambda run: monitors.find_edit_bursts(*replay.streams, table, run, max_gap, min_edits))
     return spark.table(table.name)
 
 
 def stream_shared_mobile_alerts(spark: SparkSession, extracts: Extracts, min_persons: int = 3) -> DataFrame:
-    """The mobile numbers that were entered for several people within four weeks."""
+    """The mobile numbers that were entered for several people within four weeks.
+
+    A window of 28 days starts every 7 days, so one incident can raise up to four alerts.
+    """
     replay, table = _feed(spark, extracts), unused_table(spark, "mobile_alerts")
     replay.through(lambda run: monitors.alert_on_shared_mobiles(*replay.streams, table, run, min_persons))
     return spark.table(table.name)

@@ -19,7 +19,10 @@ _LIFE_CYCLE = ("create", "append", "create", "append", "truncate", "append", "dr
 
 
 def rebuild_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Empty the standing table, load it afresh, try the primary key and build the indexes. Reports per role."""
+    """Empty the standing table, load it afresh, try the primary key and build the indexes. Reports per role.
+
+    Repeated keys keep the primary key from being added, but they cost no row and do not stop the indexes.
+    """
     source = open_source(spark, extracts)
     return rebuild(source, standing_target(source), load_time)
 
@@ -52,12 +55,20 @@ def target_lifecycle(spark: SparkSession, extracts: Extracts, target_name: str |
 
 
 def add_primary_key(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Try to put the primary key on the standing table, and return the repeated keys that prevent it."""
+    """Try to put the primary key on the standing table, and return the repeated keys that prevent it.
+
+    A key whose rows have one distinct content is a harmless repeat; with more, someone must choose a version. No rows
+    mean that the key is now in force.
+    """
     return standing_target(open_source(spark, extracts)).add_primary_key().repeated_keys
 
 
 def create_indexes(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Build all seven indexes on the standing table, and return how many rows and values each holds."""
+    """Build all seven indexes on the standing table, and return how many rows and values each holds.
+
+    The figures are read from the stored indexes. Nulls are not indexed, and a high ``max_rows_per_value`` points to a
+    placeholder or a group policy that makes searches for it expensive.
+    """
     target = standing_target(open_source(spark, extracts))
     target.create_indexes()
     sizes = (target.index(name).groupBy(name).count().selectExpr(f"'{name}'", "count") for name in INDEXED_COLUMNS)
@@ -91,7 +102,11 @@ def load_into_indexed_target(spark: SparkSession, extracts: Extracts, load_time:
 
 
 def load_into_keyed_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Load the holders' log into a table whose primary key is in force. Returns what became of each key's rows."""
+    """Load the holders' log into a table whose primary key is in force. Returns what became of each key's rows.
+
+    The table starts with any one standing row per key. A row whose key is stored is refused; of the rows that share a
+    new key, one is inserted. Refused rows go to the quarantine.
+    """
     source = open_source(spark, extracts)
     target = target_holding(source.table("stored_contacts").dropDuplicates(list(RECORD_KEY)))
     target.add_primary_key()

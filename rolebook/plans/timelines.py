@@ -19,7 +19,11 @@ def _versions(source: Source, logs: Sequence[PartyTable] = LOG_TABLES) -> DataFr
 
 
 def contact_history(spark: SparkSession, extracts: Extracts, history_dir: str | None = None) -> DataFrame:
-    """Store and return each record's contact details as periods of validity."""
+    """Store and return each record's contact details as periods of validity.
+
+    Versions are ordered by edit time, and those that change no contact field extend the period before. Each period
+    ends where the next begins, and the last is open.
+    """
     periods = history.validity_periods(_versions(open_source(spark, extracts)))
     return save(periods, history_dir or scratch_path(spark, "contact_history"))
 
@@ -30,17 +34,27 @@ def contacts_as_of(spark: SparkSession, extracts: Extracts, days: Sequence[date]
 
 
 def contact_field_changes(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """Which contact field each policy change altered, with the old and the new value."""
+    """Which contact field each policy change altered, with the old and the new value.
+
+    Versions are compared in log order. A record's first version has nothing to differ from.
+    """
     return history.field_changes(_versions(open_source(spark, extracts)))
 
 
 def log_current_drift(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The records that were edited or deleted without a trace in their log."""
+    """The records that were edited or deleted without a trace in their log.
+
+    The raw fields of a record's last logged version are compared with those of its newest current row.
+    """
     source = open_source(spark, extracts)
     return history.drift(_versions(source), source.parties(CURRENT_TABLES))
 
 
 def holder_edit_before_bene_change(spark: SparkSession, extracts: Extracts, within_days: int = 30) -> DataFrame:
-    """Each beneficiary change with the holder edit shortly before it, which can be a sign of a policy takeover."""
+    """Each beneficiary change with the holder edit shortly before it, which can be a sign of a policy takeover.
+
+    The holder's columns are null if there was no such edit. ``same_change`` tells whether both were part of one
+    policy change.
+    """
     versions = _versions(open_source(spark, extracts), [POLICY_HOLDER_LOG, CONTRACT_BENE_LOG])
     return history.holder_edits_before_beneficiary_changes(versions, within_days)
