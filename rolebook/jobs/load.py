@@ -100,13 +100,17 @@ class Load:
     def _save_report(self, outcomes: DataFrame) -> str:
         """Store chunk outcomes, log their totals per table and return the report's name."""
         name, totals = f"chunks/{new_id()}", Observation()
+        tables = [plan.table.name for plan in self.plans]
         sums = (
-            F.expr(f"coalesce(sum(if(table_name = '{table}', {count}, 0)), 0) AS `{table} {count}`")
-            for table in (plan.table.name for plan in self.plans)
-            for count in ("rows_ok", "rows_rejected")
+            F.expr(f"coalesce(sum(if(table_name = '{table}', rows_{kind}, 0)), 0) AS {table}_{kind}")
+            for table in tables
+            for kind in ("ok", "rejected")
         )
         outcomes.observe(totals, *sums).write.parquet(f"{self._folder}/{name}")
-        log.info("load %s: %s", self.load_id, ", ".join(f"{label}={rows}" for label, rows in totals.get.items()))
+        observed = totals.get
+        for table in tables:
+            written, quarantined = observed.get(f"{table}_ok", 0), observed.get(f"{table}_rejected", 0)
+            log.info("load %s, %s: %d rows written, %d quarantined", self.load_id, table, written, quarantined)
         return name
 
     def _record(self, progress: Progress) -> None:

@@ -85,3 +85,10 @@ def test_oracle_gets_byte_widths_and_credentials_are_not_shown(spark):
     assert database.dialect is ORACLE and "made-up" not in repr(database)
     columns = database.dialect.columns(CONTACT_SCHEMA, BYTE_LIMITS, RECORD_KEY)
     assert "list_id NUMBER(19) NOT NULL" in columns and "email VARCHAR2(100 BYTE)," in columns
+
+
+def test_a_stray_key_does_not_cause_a_query_for_every_empty_chunk(source, database, monkeypatch):
+    monkeypatch.setattr("rolebook.sources.database._MAX_QUERIES", 10)
+    files = source(t_policy_holder=[party(1), party(2**62)], **IN_FORCE)
+    tables = DatabaseSource.filled_from(files, database, POLICY_HOLDER.needs)
+    assert values(tables.loadable([POLICY_HOLDER]), "list_id") == [1, 2**62]
