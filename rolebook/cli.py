@@ -5,6 +5,7 @@ Settings can also stand in a file, one per line, given as ``@FILE``. That keeps
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import cached_property
@@ -25,7 +26,8 @@ from rolebook.sources.database import DatabaseSource
 from rolebook.sources.files import FORMATS, FolderSource
 from rolebook.sources.snapshot import open_snapshot, stage_snapshot
 from rolebook.streaming import feed, logs, monitors, searches
-from rolebook.streaming.runtime import StreamRun, StreamTable, read_arrivals
+from rolebook.streaming.runtime import StreamRun, read_arrivals
+from rolebook.streaming.sinks import StreamTable
 from rolebook.targets.base import TableError, Target
 from rolebook.targets.catalog import ContactTable
 from rolebook.targets.database import DatabaseContactTable
@@ -289,7 +291,8 @@ def _stream(run: Invocation) -> None:
         look_ups = run.source.tables("t_policy_change", "t_address")
         query = logs.load_logs(streams, *look_ups, run.catalog_target, how, run.args.load_time, run.byte_limits)
     elif job == "release-logs":
-        query = logs.release_when_effective(arriving("t_policy_holder_log"), arriving("t_policy_change"), output, how)
+        both = arriving("t_policy_holder_log"), arriving("t_policy_change")
+        query = logs.release_when_effective(*both, own_table(), how)
     elif job == "archive-feed":
         query = feed.archive_events(arriving("change_feed"), output, how)
     elif job == "push-addresses":
@@ -342,6 +345,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def execute(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command and return its exit status."""
+    started = time.monotonic()
     try:
         result = args.action(Invocation(spark, args))
     except (UsageError, TableError, SchemaError, FileNotFoundError) as error:
@@ -351,6 +355,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> int:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(50, truncate=60)
+    log.info("%s finished in %.1f s", args.command, time.monotonic() - started)
     return 0
 
 

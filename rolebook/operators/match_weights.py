@@ -87,10 +87,12 @@ def _count_unformed_pairs(records: DataFrame) -> Patterns:
     """Pairs that agree in *at least* some fields are a product of counts; inclusion-exclusion gives the rest."""
     chosen = ", ".join(f"if(subset & {bit} > 0, {name}, NULL)" for name, bit in _BITS.items())
     projections = (
-        records.selectExpr("*", f"{_mask('{} IS NOT NULL')} AS filled", f"explode(sequence(0, {_SUBSETS - 1})) subset")
+        records.groupBy(*records.columns)
+        .count()
+        .selectExpr("*", f"{_mask('{} IS NOT NULL')} AS filled", f"explode(sequence(0, {_SUBSETS - 1})) subset")
         .where("subset & filled = subset")
         .groupBy("role_type", "policy_id", "subset", F.expr(f"struct({chosen}) AS chosen"), "filled")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     holders, insured = _both_roles(projections)
     at_least = (

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rolebook.sources.base import Source
-from rolebook.streaming.runtime import StreamTable
+from rolebook.streaming.sinks import StreamTable
 from rolebook.targets.batches import BatchTable
 from rolebook.targets.catalog import ContactTable
 from rolebook.workspace import scratch_path

@@ -31,9 +31,9 @@ def stream_log_load(spark: SparkSession, extracts: Extracts, load_time: datetime
 def stream_log_with_changes(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The holder log rows that are released when logs and policy changes arrive as separate streams."""
     replay = Replay(open_source(spark, extracts), ["t_policy_holder_log", "t_policy_change"])
-    folder = scratch_path(spark, "released_rows")
-    replay.through(lambda run: logs.release_when_effective(*replay.streams, folder, run))
-    return logs.read_released(spark, folder)
+    table = unused_table(spark, "released_rows")
+    replay.through(lambda run: logs.release_when_effective(*replay.streams, table, run))
+    return spark.table(table.name)
 
 
 def stream_land_feed(spark: SparkSession, extracts: Extracts) -> DataFrame:

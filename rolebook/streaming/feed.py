@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from rolebook.operators import contacts, feed, merging
 from rolebook.schemas import BYTE_LIMITS, RECORD_KEY, SCHEMAS
-from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts, first_arrivals
+from rolebook.session import max_group_rows
+from rolebook.streaming.runtime import StreamRun, first_arrivals
+from rolebook.streaming.sinks import StreamTable, Upserts
 from rolebook.targets.catalog import ContactTable
 
-_EVENTS_PER_FILE = 1_000_000
 _RECORD_COLUMNS = (
     "policy_id",
     "name",
@@ -37,7 +38,7 @@ def archive_events(events: DataFrame, folder: str, run: StreamRun) -> StreamingQ
         "*", "if(status = 'unknown_table', 'unknown', table_name) AS source", "date(commit_time) AS commit_date"
     )
     # One task per folder keeps files few; a busy day is divided among tasks by stretches of event ids.
-    gathered = archived.repartition(*folders, F.expr(f"event_id DIV {_EVENTS_PER_FILE}"))
+    gathered = archived.repartition(*folders, F.expr(f"event_id DIV {max_group_rows(events.sparkSession)}"))
     writer = gathered.writeStream.format("parquet").partitionBy(*folders).option("path", folder)
     return run.start(events.sparkSession, writer)
 

@@ -3,15 +3,16 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rolebook.functions.frames import file_position
+from rolebook.functions.frames import union_all
 from rolebook.operators import contacts
 from rolebook.operators.skew import keep_matching
 from rolebook.schemas import BYTE_LIMITS, LOST_ID, PartyTable
 from rolebook.streaming.runtime import StreamRun
+from rolebook.streaming.sinks import Appends, StreamTable
 from rolebook.targets.catalog import ContactTable
 
 
@@ -45,15 +46,13 @@ def load_logs(
     return run.start(target.spark, contacts.stack_parties(logs).writeStream.foreachBatch(append))
 
 
-def release_when_effective(
-    log: DataFrame, changes: DataFrame, folder: str, run: StreamRun, salts: int = 8
-) -> StreamingQuery:
-    """Append each committed log row to ``folder`` once its policy change is effective, whichever arrives first.
+def release_when_effective(log: DataFrame, changes: DataFrame, table: StreamTable, run: StreamRun) -> StreamingQuery:
+    """Show each committed log row in ``table`` once its policy change is effective, whichever arrives first.
 
-    Adaptive execution cannot split a stateful join. So the rows of a change are spread over ``salts`` keys by their
-    place in the arriving files, and the change is offered to each. A mass change then fills no single partition.
+    Either may wait for ever, so all arrivals must be kept. They are kept as Parquet beside the released rows and not
+    in a stateful join, which would hold the same history in its state store and could not split a mass change.
     """
-    waiting = contacts.committed(log).selectExpr(
+    rows = contacts.committed(log).selectExpr(
         "log_id",
         "policy_chg_id",
         f"coalesce(list_id, {LOST_ID}) AS list_id",
@@ -61,13 +60,26 @@ def release_when_effective(
         "coalesce(scn, 0) AS scn",
         "row_id",
     )
-    salted = waiting.withColumn("salt", F.pmod(F.hash(file_position()), salts))
-    releases = contacts.effective(changes).withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    released = salted.join(releases, ["policy_chg_id", "salt"]).select(*waiting.columns)
-    return run.start(log.sparkSession, released.writeStream.format("parquet").option("path", folder))
+    arrivals = union_all([_as_part(rows, "log"), _as_part(contacts.effective(changes), "change")])
+    released = f"SELECT {', '.join(rows.columns)} FROM {{store}} WHERE part = 'released'"
+    sink = Appends(log.sparkSession, table, run, arrivals.schema, released, partition_by=["part"])
+
+    def with_releases(new: DataFrame) -> DataFrame:
+        # Change ids rise with time, so their range in the batch lets the scan skip most of the history.
+        old = sink.stored().where(F.col("policy_chg_id").between(*_change_id_range(new)))
+        return union_all([new, _matches(new, union_all([old, new])), _matches(old, new)])
+
+    return run.start(log.sparkSession, sink.writer(arrivals, with_releases))
+
+
+def _as_part(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn("part", F.lit(part))
+
+
+def _change_id_range(arrivals: DataFrame) -> tuple[int | None, int | None]:
+    return arrivals.agg(F.min("policy_chg_id"), F.max("policy_chg_id")).first()
 
 
-def read_released(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that :func:`release_when_effective` has committed."""
-    columns = "log_id bigint, policy_chg_id bigint, list_id bigint, policy_id bigint, scn bigint, row_id string"
-    return spark.read.schema(columns).parquet(folder)
+def _matches(log_side: DataFrame, change_side: DataFrame) -> DataFrame:
+    changes = change_side.where("part = 'change'").select("policy_chg_id")
+    return _as_part(log_side.where("part = 'log'").join(changes, "policy_chg_id"), "released")

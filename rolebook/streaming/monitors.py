@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rolebook.functions.text import is_filled
 from rolebook.operators import feed
-from rolebook.streaming.runtime import StreamRun, StreamTable, Upserts, first_arrivals
+from rolebook.streaming.runtime import StreamRun, first_arrivals
+from rolebook.streaming.sinks import StreamTable, Upserts
 
 LATE_AFTER = timedelta(minutes=10)
 BURST_GAP = timedelta(minutes=30)

@@ -1,20 +1,16 @@
-"""Reading, starting and storing streams."""
+"""Reading and starting streams."""
 
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from rolebook import storage
 from rolebook.functions import kernels
 from rolebook.schemas import SCHEMAS
 from rolebook.session import overridden
-from rolebook.targets.base import TableError
-from rolebook.targets.batches import BatchTable
 
 # No job here may drop a late event, so none has a watermark and their state only grows. It belongs on disk.
 _STATE_ON_DISK = {
@@ -70,66 +66,3 @@ class StreamRun:
                 settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
             with overridden(spark, settings):
                 return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-
-@dataclass(frozen=True)
-class StreamTable:
-    """The catalog name and the folder of a table that a stream keeps current."""
-
-    name: str
-    location: str
-
-    def open(
-        self, spark: SparkSession, run: StreamRun, schema: StructType, view_query: str, partition_by: Sequence[str] = ()
-    ) -> BatchTable:
-        """The table, created if the stream is new. Without the other, a table or a checkpoint would lose rows."""
-        table, is_new = BatchTable(spark, self.name, partition_by), run.stream_id(spark) is None
-        if not table.exists():
-            if not is_new:
-                raise TableError(f"the stream at {run.checkpoint} has run before, but table {self.name} is missing")
-            table.create(self.location, schema, view_query)
-        elif is_new and table.partitions():
-            raise TableError(f"table {self.name} was filled by another stream than the one at {run.checkpoint}")
-        return table
-
-
-class Upserts:
-    """A sink for the changed rows of a streaming aggregation, whose cost follows the batch and not the table.
-
-    Each batch is appended, and the table's view shows each key's row from the latest batch that had one. So a batch
-    that is repeated after a failure changes nothing. Every so often the batches are folded into one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        table: StreamTable,
-        run: StreamRun,
-        schema: StructType,
-        keys: Sequence[str],
-        view_query: str = "SELECT * FROM latest",
-        fold_every: int = 50,
-    ):
-        """``view_query`` is what readers of the table see, in terms of the newest row per key, ``latest``."""
-        self._keys, self._fold_every = keys, fold_every
-        key_list, values = ", ".join(keys), ", ".join(name for name in schema.names if name not in keys)
-        self._newest = f"max_by(struct({values}), epoch) AS newest"
-        latest = f"SELECT {key_list}, newest.* FROM (SELECT {key_list}, {self._newest} FROM {{store}} GROUP BY ALL)"
-        stored = StructType(list(schema)).add("epoch", "long")
-        self._table = table.open(spark, run, stored, f"WITH latest AS ({latest}) {view_query}")
-
-    def write(self, rows: DataFrame, epoch: int) -> DataFrame:
-        """Store the rows of a batch, and return them as stored."""
-        batch = self._table.write(rows.withColumn("epoch", F.lit(epoch).cast("long")))
-        self._table.publish(batch.partitions)
-        if (epoch + 1) % self._fold_every == 0:
-            self._fold()
-        return batch.rows.drop("epoch")
-
-    def writer(self, changed: DataFrame) -> DataStreamWriter:
-        return changed.writeStream.outputMode("update").foreachBatch(self.write)
-
-    def _fold(self) -> None:
-        latest = self._table.published().groupBy(*self._keys).agg(F.expr(self._newest), F.max("epoch").alias("epoch"))
-        folded = self._table.write(latest.select(*self._keys, "newest.*", "epoch"))
-        self._table.publish(folded.partitions, retire=lambda partition: True)

@@ -5,18 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rolebook.operators.lookups import MatchCounts
-from rolebook.streaming.runtime import StreamRun, StreamTable
-
-_ANSWER_DDL = "request_id bigint, status string, contact_rows bigint, epoch bigint"
+from rolebook.streaming.runtime import StreamRun
+from rolebook.streaming.sinks import Appends, StreamTable
 
 
 def answer_requests(requests: DataFrame, counts: MatchCounts, table: StreamTable, run: StreamRun) -> StreamingQuery:
-    """Append one answer per request to ``table``. A batch whose answers are there already is passed over."""
-    spark, schema = requests.sparkSession, StructType.fromDDL(_ANSWER_DDL)
-    answers = table.open(spark, run, schema, "SELECT * EXCEPT (batch, epoch) FROM {store}", partition_by=["epoch"])
-
-    def answer(batch: DataFrame, epoch: int) -> None:
-        if all(partition["epoch"] != str(epoch) for partition in answers.partitions()):
-            answers.publish(answers.write(counts.answer(batch), epoch=str(epoch)).partitions)
-
-    return run.start(spark, requests.writeStream.foreachBatch(answer))
+    """Append one answer per request to ``table``."""
+    spark, schema = requests.sparkSession, StructType.fromDDL("request_id bigint, status string, contact_rows bigint")
+    return run.start(spark, Appends(spark, table, run, schema).writer(requests, counts.answer))

@@ -9,8 +9,8 @@ from rolebook.functions.frames import literal_rows
 from rolebook.operators.lookups import MatchCounts
 from rolebook.plans.scratch import target_holding, unused_table
 from rolebook.schemas import POLICY_HOLDER_LOG
-from rolebook.streaming import feed, logs, monitors, searches
-from rolebook.streaming.runtime import StreamRun, Upserts, read_arrivals
+from rolebook.streaming import feed, logs, monitors, searches, sinks
+from rolebook.streaming.runtime import StreamRun, read_arrivals
 from rolebook.targets.base import TableError
 from rolebook.targets.batches import BatchTable
 from tests.support import EFFECTIVE, NOON, arrow_table, contact, event, frame, logged, values
@@ -73,19 +73,22 @@ def test_log_rows_are_appended_exactly_once(source, target, bench):
         assert values(target.quarantine(), "list_id", "reason") == [(2, "too_long: name")]
 
 
-def test_log_rows_wait_for_their_change_across_restarts(spark, bench, tmp_path):
-    streams, folder = (bench.stream("t_policy_holder_log"), bench.stream("t_policy_change")), str(tmp_path / "released")
+def test_log_rows_wait_for_their_change_across_restarts(spark, bench, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    streams = bench.stream("t_policy_holder_log"), bench.stream("t_policy_change")
+    table = unused_table(spark, "released")
     steps = [
         ([logged(1, policy_chg_id=1)], [(1, 1), (2, 2)], []),
         ([logged(2, policy_chg_id=2), logged(3, policy_chg_id=3)], [(1, 2), (2, 4)], [1, 2]),
+        ([logged(4, policy_chg_id=3)], [(1, 2), (3, 2)], [1, 1, 2, 3, 4]),
     ]
     for rows, changes, expected in steps:
         bench.deliver("t_policy_holder_log", rows)
         bench.deliver(
             "t_policy_change", [{"policy_chg_id": key, "policy_chg_status": status} for key, status in changes]
         )
-        bench.catch_up(lambda: logs.release_when_effective(*streams, folder, bench.run))
-        assert values(logs.read_released(spark, folder), "log_id") == expected
+        bench.catch_up(lambda: logs.release_when_effective(*streams, table, bench.run))
+        assert values(spark.table(table.name), "log_id") == expected
 
 
 def test_the_archive_holds_each_event_once_and_whole(spark, bench, tmp_path):
@@ -185,12 +188,13 @@ def test_each_request_is_answered_once(spark, bench):
     ]
 
 
-def test_folding_batches_keeps_the_latest_rows(spark, bench):
+def test_folding_batches_keeps_the_latest_rows(spark, bench, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
     table = unused_table(spark, "folded")
     batches = [
         literal_rows(spark, rows, "key int, value int") for rows in ([(1, 1), (2, 1)], [(1, None), (3, 2)], [(3, 3)])
     ]
-    sink = Upserts(spark, table, bench.run, batches[0].schema, ["key"], fold_every=2)
+    sink = sinks.Upserts(spark, table, bench.run, batches[0].schema, ["key"])
     for epoch in (0, 1, 1, 2):
         sink.write(batches[epoch], epoch)
     assert sorted(spark.table(table.name).collect()) == [(1, None), (2, 1), (3, 3)]
