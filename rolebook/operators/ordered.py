@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rolebook.session import max_group_rows
+from rolebook.session import max_group_rows, shuffle_partitions
 from rolebook.workspace import materialize
 
 # Bounds the broadcast of large groups' keys. A group that ranks below them has under 1/10,000 of the rows.
@@ -95,7 +95,7 @@ class OrderedGroups:
 
     def _sliced(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         slice_key = [*self._keys, "_slice"]
-        slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slice_count = shuffle_partitions(rows.sparkSession)
         ranged = rows.repartitionByRange(slice_count, *self._keys, *self._order)
         # Range bounds differ from one evaluation to the next, so the slice numbers are written down before use.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "sliced_rows")

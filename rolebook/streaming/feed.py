@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rolebook.operators import contacts, feed, merging
 from rolebook.schemas import BYTE_LIMITS, RECORD_KEY, SCHEMAS
-from rolebook.session import max_group_rows
+from rolebook.session import max_group_rows, shuffle_partitions
 from rolebook.streaming.runtime import StreamRun, first_arrivals
 from rolebook.streaming.sinks import StreamTable, Upserts
 from rolebook.targets.catalog import ContactTable
@@ -33,14 +33,15 @@ def archive_events(events: DataFrame, folder: str, run: StreamRun) -> StreamingQ
     The folders with another status than "accepted" are the quarantine. Events from tables that are not known share
     one folder, so that no text from the feed becomes part of a path.
     """
-    folders = ("status", "source", "commit_date")
+    spark, folders = events.sparkSession, ("status", "source", "commit_date")
     archived = feed.with_status(first_arrivals(events, ["event_id"])).selectExpr(
         "*", "if(status = 'unknown_table', 'unknown', table_name) AS source", "date(commit_time) AS commit_date"
     )
     # One task per folder keeps files few; a busy day is divided among tasks by stretches of event ids.
-    gathered = archived.repartition(*folders, F.expr(f"event_id DIV {max_group_rows(events.sparkSession)}"))
+    stretch = F.expr(f"event_id DIV {max_group_rows(spark)}")
+    gathered = archived.repartition(shuffle_partitions(spark), *folders, stretch)
     writer = gathered.writeStream.format("parquet").partitionBy(*folders).option("path", folder)
-    return run.start(events.sparkSession, writer)
+    return run.start(spark, writer)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

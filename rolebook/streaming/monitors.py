@@ -5,11 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from rolebook.functions.frames import union_all
 from rolebook.functions.text import is_filled
 from rolebook.operators import feed
+from rolebook.operators.contacts import wall_clock
+from rolebook.operators.skew import keep_matching
 from rolebook.streaming.runtime import StreamRun, first_arrivals
-from rolebook.streaming.sinks import StreamTable, Upserts
+from rolebook.streaming.sinks import Appends, StreamTable, Upserts
 
 LATE_AFTER = timedelta(minutes=10)
 BURST_GAP = timedelta(minutes=30)
@@ -78,21 +82,34 @@ def alert_on_shared_mobiles(
 ) -> StreamingQuery:
     """Keep ``table`` at the mobile numbers entered for ``min_persons`` or more people within a sliding window.
 
-    A person is counted on first sight, so no state row holds a set of people, not even a placeholder number's.
+    Remembering every person in every window would make a state many times the size of the feed. Instead the entries
+    are kept as Parquet beside the alerts, and each batch recounts the windows of its own numbers and weeks.
     """
-    spark, keys = events.sparkSession, ["window_start", "mobile_tel"]
-    entered = events.where(
-        F.col("op_type").isin(feed.INSERT, feed.UPDATE) & is_filled("mobile_tel") & is_filled("certi_code")
+    is_entry = F.col("op_type").isin(feed.INSERT, feed.UPDATE) & is_filled("mobile_tel") & is_filled("certi_code")
+    entries = events.where(is_entry).selectExpr(
+        "event_id", "commit_time", "mobile_tel", "certi_code", "'entry' AS part"
     )
-    window_start = F.window("commit_time", _duration(window), _duration(slide)).start.alias("window_start")
-    # Each event is seen twice per window, as itself and as its person, so that one step drops the repeats of both.
-    sightings = entered.select(window_start, "mobile_tel", "event_id", "certi_code").selectExpr(
-        *keys, "stack(2, event_id, NULL, NULL, certi_code) AS (event_id, person)"
-    )
-    alerts = (
-        first_arrivals(sightings)
-        .groupBy(*keys)
-        .agg(F.count("person").alias("persons"), F.count("event_id").alias("events"))
-        .where(F.col("persons") >= min_persons)
-    )
-    return run.start(spark, Upserts(spark, table, run, alerts.schema, keys).writer(alerts))
+    schema = StructType.fromDDL(f"{entries.schema.toDDL()}, window_start timestamp_ntz, persons bigint, events bigint")
+    # A window's counts only grow, so its greatest are its latest.
+    current = """SELECT window_start, mobile_tel, max(persons) AS persons, max(events) AS events
+                 FROM {store} WHERE part = 'alert' GROUP BY window_start, mobile_tel"""
+    sink = Appends(events.sparkSession, table, run, schema, current, partition_by=["part"])
+
+    def with_alerts(new: DataFrame) -> DataFrame:
+        first, last = new.agg(F.min("commit_time"), F.max("commit_time")).first()
+        if first is None:
+            return new
+        earliest, latest = wall_clock(first - window), wall_clock(last + window)
+        near = sink.stored().where("part = 'entry'").where(F.col("commit_time").between(earliest, latest))
+        alerts = (
+            union_all([new, keep_matching(near, new, ["mobile_tel"])])
+            .distinct()
+            .withColumn("window_start", F.window("commit_time", _duration(window), _duration(slide)).start)
+            .where(F.col("window_start").between(earliest, wall_clock(last)))
+            .groupBy("window_start", "mobile_tel")
+            .agg(F.count_distinct("certi_code").alias("persons"), F.count("*").alias("events"))
+            .where(F.col("persons") >= min_persons)
+        )
+        return union_all([new, alerts.withColumn("part", F.lit("alert"))])
+
+    return run.start(events.sparkSession, sink.writer(entries, with_alerts))

@@ -9,20 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from rolebook import storage
 from rolebook.session import concurrently
 from rolebook.sources.base import Source
-from rolebook.streaming.runtime import StreamRun, read_arrivals
+from rolebook.streaming.runtime import MAX_BATCH_BYTES, StreamRun, read_arrivals
 from rolebook.workspace import scratch_path
 
-DELIVERIES = 3
+_PARTS = 3
 
 # Bytes of input per state partition: below the least, a store costs more than its work.
 _LEAST_BYTES, _MOST_BYTES = 256 << 10, 256 << 20
 
 
 class Replay:
-    """Whole tables, cut into a few deliveries that arrive one after the other on ``streams``.
+    """Whole tables, cut into a few parts that arrive on ``streams`` and are taken in separate batches.
 
-    The deliveries follow the numeric column ``arrival_order`` if one is named. Otherwise the rows are dealt out in
-    turn, so that most arrive out of order and repeats arrive apart.
+    The parts follow the numeric column ``arrival_order`` if one is named. Otherwise the rows are dealt out in turn,
+    so that most arrive out of order and repeats arrive apart.
     """
 
     def __init__(self, source: Source, tables: Sequence[str], arrival_order: str | None = None):
@@ -31,18 +31,20 @@ class Replay:
 
         def prepare(name: str) -> DataFrame:
             rows = source.table(name)
-            parts = rows.withColumn("delivery", _delivery(rows, arrival_order))
-            parts.write.partitionBy("delivery").parquet(f"{self._folder}/waiting/{name}")
-            storage.make_folder(self._spark, f"{self._folder}/arrived/{name}")
-            return read_arrivals(self._spark, f"{self._folder}/arrived/{name}", name)
+            waiting, arrived = f"{self._folder}/waiting/{name}", f"{self._folder}/arrived/{name}"
+            rows.withColumn("part", _part_no(rows, arrival_order)).write.partitionBy("part").parquet(waiting)
+            parts = storage.matching(self._spark, waiting, "part=*")
+            largest = max((storage.size_in_bytes(self._spark, f"{waiting}/{part}") for part in parts), default=1)
+            storage.make_folder(self._spark, arrived)
+            return read_arrivals(self._spark, arrived, name, min(largest, MAX_BATCH_BYTES))
 
         self.streams = concurrently(self._spark, prepare, tables)
 
     def through(self, start: Callable[[StreamRun], StreamingQuery]) -> None:
-        """Make each delivery, start the job from its checkpoint, and wait until it has caught up and stopped."""
+        """Run the job on the first part and let it stop. Then deliver the rest and restart it from its checkpoint."""
         run = StreamRun(f"{self._folder}/checkpoint", state_partitions=self._state_partitions())
-        for number in range(DELIVERIES):
-            for part in storage.matching(self._spark, f"{self._folder}/waiting", f"*/delivery={number}"):
+        for delivery in ("*/part=0", "*/part=*"):
+            for part in storage.matching(self._spark, f"{self._folder}/waiting", delivery):
                 storage.rename(self._spark, f"{self._folder}/waiting/{part}", f"{self._folder}/arrived/{part}")
             start(run).awaitTermination()
 
@@ -52,8 +54,8 @@ class Replay:
         return max(min(self._spark.sparkContext.defaultParallelism, size // _LEAST_BYTES + 2), size // _MOST_BYTES)
 
 
-def _delivery(rows: DataFrame, arrival_order: str | None) -> Column:
+def _part_no(rows: DataFrame, arrival_order: str | None) -> Column:
     if arrival_order is None:
-        return F.pmod(F.monotonically_increasing_id(), DELIVERIES)
-    cuts = rows.approxQuantile(arrival_order, [part / DELIVERIES for part in range(1, DELIVERIES)], 0.01)
+        return F.pmod(F.monotonically_increasing_id(), _PARTS)
+    cuts = rows.approxQuantile(arrival_order, [part / _PARTS for part in range(1, _PARTS)], 0.01)
     return sum((F.when(F.col(arrival_order) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

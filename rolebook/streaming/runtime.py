@@ -12,6 +12,8 @@ from rolebook.functions import kernels
 from rolebook.schemas import SCHEMAS
 from rolebook.session import overridden
 
+MAX_BATCH_BYTES = 64 << 30
+
 # No job here may drop a late event, so none has a watermark and their state only grows. It belongs on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,19 +27,19 @@ _STATE_ON_DISK = {
 _start_lock = threading.Lock()
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files of ``table`` as they arrive anywhere under ``folder``. A backlog goes in bounded batches."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stream without its repeats, however far apart they come. Rows that are equal in ``keys`` must be identical.
 
     Streaming de-duplication does nothing before its shuffle, so all copies of a row would meet in one task. They
     are thinned out in the task that reads them first.
     """
-    return rows.mapInArrow(kernels.distinct_rows, rows.schema.toNullable()).dropDuplicates(keys)
+    return rows.mapInArrow(kernels.distinct_rows, rows.schema.toNullable()).dropDuplicates(list(keys))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The streams delivery by delivery: what they have stored after each, and what happens when a batch is repeated."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +10,7 @@ from rolebook.operators.lookups import MatchCounts
 from rolebook.plans.scratch import target_holding, unused_table
 from rolebook.schemas import POLICY_HOLDER_LOG
 from rolebook.streaming import feed, logs, monitors, searches, sinks
+from rolebook.streaming.replay import Replay
 from rolebook.streaming.runtime import StreamRun, read_arrivals
 from rolebook.targets.base import TableError
 from rolebook.targets.batches import BatchTable
@@ -162,6 +163,15 @@ def test_an_alert_appears_with_the_third_person(after_delivering):
     assert values(after_delivering(monitors.alert_on_shared_mobiles, third, first), "persons", "events") == [(3, 4)] * 4
 
 
+def test_a_late_entry_meets_those_weeks_before_and_after_it(after_delivering):
+    def entry(code, days):
+        return event(ord(code), minutes=days * 24 * 60, mobile_tel="09", certi_code=code)
+
+    assert after_delivering(monitors.alert_on_shared_mobiles, entry("A", -2), entry("B", 25), entry("C", 90)).isEmpty()
+    alerts = after_delivering(monitors.alert_on_shared_mobiles, entry("D", 10))
+    assert alerts.collect() == [(datetime(2024, 5, 30), "09", 3, 3)]
+
+
 def test_each_request_is_answered_once(spark, bench):
     counts = MatchCounts.of(frame(spark, "stored_contacts", [contact(email="a@x", update_time=NOON.date())] * 2))
     table = unused_table(spark, "answers")
@@ -209,3 +219,17 @@ def test_a_table_and_its_checkpoint_belong_together(spark, bench, tmp_path):
         monitors.count_changes(events, table, StreamRun(str(tmp_path / "another")))
     with pytest.raises(TableError, match="is missing"):
         monitors.count_changes(events, unused_table(spark, "counts"), bench.run)
+
+
+def test_a_replay_delivers_every_row_once_in_several_batches_with_a_restart(source):
+    replay, batches, starts = Replay(source(change_feed=map(event, range(30))), ["change_feed"]), [], []
+
+    def start(run):
+        (events,) = replay.streams
+        writer = events.writeStream.foreachBatch(lambda batch, epoch: batches.append(values(batch, "event_id")))
+        starts.append(run.start(events.sparkSession, writer))
+        return starts[-1]
+
+    replay.through(start)
+    assert len(batches) == 3 and sorted(number for batch in batches for number in batch) == list(range(30))
+    assert len(starts) == 2 and starts[0].id == starts[1].id
