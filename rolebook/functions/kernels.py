@@ -30,7 +30,7 @@ def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ..., the least node that the edges connect it to."""
     least = np.arange(nodes)
     while len(left):
@@ -51,7 +51,7 @@ def local_roots(batches: Iterable[pa.RecordBatch], rows_per_block: int) -> Itera
         ranks[ends] = np.concatenate([edges["high_rank"], edges["low_rank"]])
         by_rank = np.argsort(ranks)
         places = np.argsort(by_rank)
-        roots = by_rank[_least_connected(*np.split(places[ends], 2), len(nodes))[places]]
+        roots = by_rank[least_connected(*np.split(places[ends], 2), len(nodes))[places]]
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
