@@ -99,6 +99,46 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def deletion_hashes(texts: pa.Array) -> pa.Array:
+    """For each text its polynomial hash, and then its hash without each character in turn. All take linear time."""
+    # A filler of no weight stands before each text, in the place of the hash of the whole.
+    filled = [f" {text or ''}" for text in texts.to_pylist()]
+    lengths = np.array([len(text) for text in filled], np.int64)
+    offsets = np.r_[0, np.cumsum(lengths)]
+    starts, ends = np.repeat(offsets[:-1], lengths), np.repeat(offsets[1:], lengths)
+    points = _scramble(np.frombuffer("".join(filled).encode("utf-32-le"), np.uint32) + np.uint64(1))
+    points[offsets[:-1]] = 0
+
+    powers = np.cumprod(np.full(lengths.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    places = np.arange(len(points)) - starts
+    staying, moving_up = (np.insert(np.cumsum(points * powers[places + shift]), 0, 0) for shift in (1, 0))
+    hashes = staying[:-1] - staying[starts] + moving_up[ends] - moving_up[1:]
+    hashes[offsets[:-1]] = np.diff(staying[offsets])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+
+def _byte_pairs(groups: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of neighbouring bytes, each as one number with its text's group, and how many each text has."""
+    lengths = pc.binary_length(texts).to_numpy()
+    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8).astype(np.int32)
+    pairs = np.delete(data[:-1] << 8 | data[1:], np.cumsum(lengths)[:-1] - 1)
+    return np.repeat(groups.to_numpy(), lengths - 1) << 16 | pairs, lengths - 1
+
+
+def count_byte_pairs(batches: Iterable[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """The ``count`` of each ``pair`` in rows of a group number and a binary text of two bytes or more."""
+    counts = np.zeros(groups << 16, np.int64)
+    for batch in batches:
+        counts += np.bincount(_byte_pairs(*batch.columns)[0], minlength=len(counts))
+    yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
+def mean_over_byte_pairs(table: np.ndarray, groups: pa.Array, texts: pa.Array) -> pa.Array:
+    """For each text, the mean of what ``table`` holds under the numbers of its pairs."""
+    pairs, sizes = _byte_pairs(groups, texts)
+    return pa.array(np.add.reduceat(table[pairs], np.cumsum(sizes) - sizes) / sizes)
+
+
 def trigram_signatures(batches: Iterable[pa.RecordBatch], bands: int, hashes_per_band: int) -> Iterator[pa.RecordBatch]:
     """For each ``form`` of three or more characters: its MinHash ``buckets``, one per band, the ``size`` of its set
     of trigrams, and a ``parity`` word in which each distinct trigram flips one bit."""

@@ -6,10 +6,15 @@ a number should look like is built in, so the same job serves any script or coun
 placeholder does not become normal by being frequent.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolebook.functions.frames import file_position, union_all
+from rolebook.functions.frames import union_all
+from rolebook.functions.kernels import count_byte_pairs, mean_over_byte_pairs
 from rolebook.functions.text import trim_to_null
 from rolebook.operators.ordered import OrderedGroups, total_before
 from rolebook.operators.skew import split_join
@@ -30,9 +35,6 @@ TRAITS = (*_TRAITS, "spelling")
 
 # A trait is named as a signal if fewer than about one value in 250 shows that form of it.
 _SIGNAL_BITS = 8
-# Forms are hashed into this many counters per field and trait, so the model is always small enough to broadcast.
-_FORMS_PER_TRAIT = 1 << 16
-_VALUE_ID = ["file_no", "row_no"]
 
 
 def field_values(parties: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -55,20 +57,14 @@ def field_values(parties: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def rank_unusual(values: DataFrame) -> DataFrame:
     """Score the rows of :func:`field_values` against each other, and rank them per field from the most unusual."""
-    values = materialize(_described(values), "field_values").withColumn("place", file_position()).select("*", "place.*")
-    forms = _forms(values)
-    # Every value has exactly one form of the first trait, so those forms add up to the values of the field.
-    field_size = F.expr("sum(if(trait = 0, count, 0)) OVER (PARTITION BY field_no)")
-    counts = forms.groupBy("field_no", "trait", "form").count()
-    model = materialize(counts.select("form", F.log2(field_size / F.col("count")).alias("bits")), "trait_model")
-
-    surprises = (f"greatest(avg(if(trait = {number}, bits, NULL)), 0) AS {name}" for number, name in enumerate(TRAITS))
-    per_value = forms.join(F.broadcast(model), "form").groupBy(*_VALUE_ID).agg(*map(F.expr, surprises))
+    values = materialize(_described(values), "field_values")
+    spelt = values.withColumn("spelling", _spelling_surprise(values)).drop("spelled")
+    surprises = spelt.join(materialize(_form_surprises(values), "trait_model"), ["field", "forms"])
     signals = ", ".join(f"if({name} >= {_SIGNAL_BITS}, '{name}', NULL)" for name in TRAITS)
     # Traits go together: a less common format is off in shape and length alike. In a root of squares, such mild
     # surprises do not add up to one striking one. Cutting the decimals keeps the order of summation out of the ranks.
     score = f"double(CAST(sqrt({' + '.join(f'{name} * {name}' for name in TRAITS)}) AS decimal(10, 6)))"
-    scored = values.join(per_value, _VALUE_ID).selectExpr(
+    scored = surprises.selectExpr(
         "field", "value", "records", "policies", f"-{score} AS usualness", f"array_compact(array({signals})) AS signals"
     )
     fields = OrderedGroups(values, ["field"], ["usualness", "value"], identity=["value"])
@@ -81,17 +77,34 @@ def _described(values: DataFrame) -> DataFrame:
     outline = F.regexp_replace(F.regexp_replace(F.lower("value"), r"\p{Nd}", "0"), r"\p{Lo}", "L")
     return values.withColumn("outline", outline).selectExpr(
         *values.columns,
-        f"array_position(array{FIELDS}, field) AS field_no",
-        f"array({', '.join(f'hash({form})' for form in _TRAITS.values())}) AS hashes",
+        f"int(array_position(array{FIELDS}, field)) - 1 AS field_no",
+        f"struct({', '.join(f'{form} AS {name}' for name, form in _TRAITS.items())}) AS forms",
         "binary('^' || outline || '$') AS spelled",
     )
 
 
-def _forms(values: DataFrame) -> DataFrame:
-    """One row per value, trait (by its place in ``TRAITS``) and number of a form that the value shows."""
-    single = values.selectExpr(*_VALUE_ID, "field_no", "posexplode(hashes) AS (trait, hash)")
-    pairs = values.selectExpr("*", "explode(sequence(1, length(spelled) - 1)) AS start").selectExpr(
-        *_VALUE_ID, "field_no", f"{len(_TRAITS)} AS trait", "hash(substring(spelled, start, 2)) AS hash"
-    )
-    form = f"(field_no * {len(TRAITS)} + trait) * {_FORMS_PER_TRAIT} + pmod(hash, {_FORMS_PER_TRAIT})"
-    return single.unionByName(pairs).withColumn("form", F.expr(form))
+def _form_surprises(values: DataFrame) -> DataFrame:
+    """For each combination of ``forms`` that occurs in a field, the surprise of each, from exact counts."""
+    combinations = materialize(values.groupBy("field", "forms").count(), "form_counts")
+    singly = ", ".join(f"'{name}', string(forms.{name})" for name in _TRAITS)
+    # All values of a field share the one form of the trait "any".
+    forms = combinations.selectExpr("*", f"stack({len(_TRAITS) + 1}, 'any', '', {singly}) AS (trait, form)")
+    totals = forms.groupBy("field", "trait", "form").agg(F.sum("count").alias("total"))
+    bits = (f"log2(max(total) / max(if(trait = '{name}', total, NULL))) AS {name}" for name in _TRAITS)
+    return split_join(forms, totals, ["field", "trait", "form"]).groupBy("field", "forms").agg(*map(F.expr, bits))
+
+
+def _spelling_surprise(values: DataFrame) -> Column:
+    """The mean surprise of a row's byte pairs. There are only 65,536 pairs, so each task gets all their counts."""
+    count = partial(count_byte_pairs, groups=len(FIELDS))
+    per_task = values.select("field_no", "spelled").mapInArrow(count, "pair bigint, count bigint")
+    pairs, totals = per_task.groupBy("pair").sum("count").toArrow().columns
+    counts = np.zeros((len(FIELDS), 1 << 16))
+    counts.flat[pairs.to_numpy()] = totals.to_numpy()
+    bits = np.log2(np.maximum(counts.sum(axis=1, keepdims=True), 1) / np.maximum(counts, 1)).ravel()
+
+    @F.arrow_udf("double")
+    def mean_bits(field_no: pa.Array, spelled: pa.Array) -> pa.Array:
+        return mean_over_byte_pairs(bits, field_no, spelled)
+
+    return mean_bits("field_no", "spelled")

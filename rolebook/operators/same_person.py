@@ -19,7 +19,7 @@ from rolebook.functions.text import upper_trimmed
 
 FEATURES = {
     "name": matching.NAME_AGREEMENTS,
-    "mobile_tel": matching.VALUE_AGREEMENTS,
+    "mobile_tel": matching.MOBILE_AGREEMENTS,
     "email": matching.VALUE_AGREEMENTS,
     "address_id": matching.VALUE_AGREEMENTS,
 }
@@ -41,7 +41,7 @@ def compare_pairs(holders: DataFrame, insured: DataFrame) -> DataFrame:
             {
                 "certi_code": upper_trimmed("certi_code"),
                 "name": matching.name_words("name"),
-                "mobile_tel": matching.subscriber_number("mobile_tel"),
+                "mobile_tel": matching.phone_digits("mobile_tel"),
                 "email": matching.mailbox("email"),
             }
         )
@@ -56,7 +56,8 @@ def compare_pairs(holders: DataFrame, insured: DataFrame) -> DataFrame:
         F.expr(f"{split} AS split"),
         F.expr("h.certi_code = i.certi_code AS label"),
         matching.name_agreement("h.name", "i.name").alias("name"),
-        *(matching.value_agreement(f"h.{name}", f"i.{name}").alias(name) for name in FEATURES if name != "name"),
+        matching.mobile_agreement("h.mobile_tel", "i.mobile_tel").alias("mobile_tel"),
+        *(matching.value_agreement(f"h.{name}", f"i.{name}").alias(name) for name in ("email", "address_id")),
     )
 
 

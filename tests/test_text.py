@@ -44,6 +44,21 @@ def test_details_are_recognised_in_any_spelling(spark):
     assert applied(spark, matching.document_number, ["ab-12345 seen", "ask again"]) == ["AB12345", None]
 
 
+def test_codes_and_numbers_are_kept_whole(spark):
+    codes = ["1234 5678-9012", " ab123c", "QWERTZ", "ask again", "--", None]
+    assert applied(spark, matching.identity_code, codes) == ["123456789012", "AB123C", "QWERTZ", None, None, None]
+    cases = [("0912345678", "same"), ("999912345678", "same_ending"), ("0812345678", "different"), (None, "missing")]
+    numbers = literal_rows(spark, cases, "b string, expected string").withColumn("a", F.lit("0912345678"))
+    assert numbers.where(matching.mobile_agreement("a", "b") != F.col("expected")).collect() == []
+
+
+def test_deletion_keys_are_the_hashes_of_what_is_left(spark):
+    texts = ["ab𠀀d", "b𠀀d", "a𠀀d", "abd", "ab𠀀", "", "a", "\x00"]
+    whole, *shorter, empty, single, nul = applied(spark, matching.deletion_keys, texts)
+    assert whole[1:] == [keys[0] for keys in shorter] and len(set(whole)) == 5
+    assert single[1:] == nul[1:] == empty != nul[:1]
+
+
 def test_kinds_of_name_agreement(spark):
     cases = [
         ("Mirela Vostok", "VOSTOK,  Mirela ", "same"),
@@ -51,6 +66,8 @@ def test_kinds_of_name_agreement(spark):
         ("Mirela Vostok", "Vostok Mirela", "typo"),
         ("Mirela Vostok", "Mriela Vostok", "typo"),
         ("Mirela Vostok", "Mirela Vostk", "typo"),
+        ("Mirela Vostok", "Mirela Vostoks", "typo"),
+        ("Mirela " + "vé" * 100_000, "Mirela " + "vé" * 50_000 + "wé" + "vé" * 49_999, "typo"),
         ("Mirela Vostok", "M. Vostok", "initial"),
         ("Mirela Vostok", "Mirela Dunn", "given_name"),
         ("Tim Vostok", "Tom Vostok", "family_name"),
