@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rolebook.functions.frames import union_all
 from rolebook.operators import contacts, feed, merging
-from rolebook.operators.skew import split_join
+from rolebook.operators.skew import salted_join, split_join
 from rolebook.schemas import (
     BYTE_LIMITS,
     CONTACT_COLUMNS,
@@ -128,8 +128,8 @@ def refresh_addresses(
     target.save_report("refused_addresses", texts.where(too_long))
 
     def refreshed(stored: DataFrame) -> DataFrame:
-        compared = stored.join(texts, "address_id", "left")
-        updated = merging.set_address(compared, F.col("text"), F.isnotnull("address_id") & ~too_long).drop("text")
+        compared = salted_join(stored.where("address_id IS NOT NULL"), texts, "address_id", "position", "left")
+        updated = merging.set_address(compared, F.col("text"), ~too_long).drop("text")
         touched_at = F.when(F.col("changed"), contacts.wall_clock(run_time)).otherwise(F.col("update_timestamp"))
         return updated.withColumn("update_timestamp", touched_at)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rolebook.functions.frames import union_all
 from rolebook.operators import contacts
-from rolebook.operators.skew import keep_matching, split_join
+from rolebook.operators.skew import keep_matching, salted_join, split_join
 from rolebook.schemas import CHANNELS, CONTACT_COLUMNS, IN_FORCE, LOST_ID, RECORD_KEY, TRACED_SCHEMA
 
 LOST_RECORD_ID = "lost_record_id"
@@ -81,13 +81,12 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_address_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give stored rows the text that ``texts`` holds for their address id, if it has a row for it.
+    """The stored rows whose address id has a row in ``texts``, with that row's text. Each needs its ``position``.
 
     ``changed`` marks the rows whose text is different now, and ``old_address_1`` keeps what those had.
     """
-    fresh = texts.selectExpr("address_id", "struct(address_1) AS fresh")
-    compared = split_join(stored, fresh, ["address_id"], "left")
-    return set_address(compared, F.col("fresh.address_1"), F.isnotnull("fresh")).drop("fresh")
+    compared = salted_join(stored, texts.selectExpr("address_id", "address_1 AS fresh"), "address_id", "position")
+    return set_address(compared, F.col("fresh"), F.lit(True)).drop("fresh")
 
 
 def set_address(stored: DataFrame, text: Column, applies: Column) -> DataFrame:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolebook.session import shuffle_partitions
+
+_ROWS_PER_MARK = 50
+_MAX_SALTED_KEYS = 100
+
 
 def split_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary per key, in such a way that a hot key's rows are split over many tasks.
@@ -18,6 +23,23 @@ def split_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: st
     return rows.select("*", key_hash).join(summary.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_join(rows: DataFrame, summary: DataFrame, key: str, identity: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that gives each hot key a share of the tasks as large as its share of the rows.
+
+    Adaptive execution cannot split the rows that come from one task, as those of a key do that were stored together.
+    Here they are dealt out by the column ``identity``, in which they differ, and the key's summary goes to each task.
+    The shares are estimated from rows marked at a fixed rate, and affect the balance only.
+    """
+    draw = F.xxhash64(identity)
+    marked = rows.where(F.isnotnull(key) & (F.pmod(F.xxhash64(draw), _ROWS_PER_MARK) == 0))
+    counts = dict(marked.rollup(key).count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
+    total, tasks = counts.pop(None, 0), shuffle_partitions(rows.sparkSession)
+    hot = {value: count * tasks // total + 1 for value, count in counts.items() if count * tasks > total}
+    salts = F.coalesce(*(F.when(F.col(key) == value, count) for value, count in hot.items()), F.lit(1)).cast("long")
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.pmod(draw, salts)).join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Either side may have hot keys."""
     return split_join(rows, others.select(*keys).distinct(), keys, "left_semi")

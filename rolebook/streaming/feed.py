@@ -72,7 +72,7 @@ def push_addresses(
 ) -> StreamingQuery:
     """Write each address's latest text into the contact rows that use it. ``decided`` keeps the deciding events.
 
-    A batch rewrites only the segments of the table in which a text differs, so repeating it changes nothing.
+    A batch writes only the rows whose text differs, so repeating it changes nothing.
     """
     latest = feed.last_events(feed.address_events(events, byte_limits), ["address_id"], ["address_1"])
     sink = Upserts(target.spark, decided, run, latest.schema, ["address_id"])

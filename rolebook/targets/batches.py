@@ -11,7 +11,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from rolebook import storage
@@ -38,6 +38,20 @@ class Batch:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class State:
+    """What was published at one moment. Later changes to the table do not show in it."""
+
+    partitions: list[Partition]
+    _reader: DataFrameReader
+    _data_folder: str
+
+    def rows(self, wanted: PartitionFilter | None = None) -> DataFrame:
+        """The rows of the wanted partitions, with their partition columns."""
+        folders = (f"{self._data_folder}/{_path(partition)}" for partition in filter(wanted, self.partitions))
+        return self._reader.option("basePath", self._data_folder).parquet(*folders)
+
+
 @dataclass(frozen=True)
 class _View:
     query: str
@@ -85,14 +99,14 @@ class BatchTable:
         with _catalog_lock:
             return self._partitions_of(self._view().store_no)
 
-    def published(self, wanted: PartitionFilter | None = None) -> DataFrame:
-        """The rows published so far, with their partition columns. Later changes to the table do not show in them."""
+    def state(self) -> State:
         with _catalog_lock:
             view = self._view()
-            partitions = filter(wanted, self._partitions_of(view.store_no))
             reader = self.spark.read.schema(self.spark.table(self._store(view.store_no)).schema)
-        folders = (f"{view.data_folder}/{_path(partition)}" for partition in partitions)
-        return reader.option("basePath", view.data_folder).parquet(*folders)
+            return State(self._partitions_of(view.store_no), reader, view.data_folder)
+
+    def published(self, wanted: PartitionFilter | None = None) -> DataFrame:
+        return self.state().rows(wanted)
 
     def write(self, rows: DataFrame, **constant: str) -> Batch:
         """Write a new batch. Readers of the table do not see it until it is published.

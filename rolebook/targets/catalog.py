@@ -1,34 +1,39 @@
 """The contact table as Parquet data in the Spark catalog.
 
-The table's rows, its quarantine and its indexes are *parts* of one batch table. So one write sorts a load into rows
-and quarantine, and one catalog step publishes both together with their index entries. Each part is divided by role
-and *shard* (the output of a few dozen tasks). Such a *segment* is the least that a change has to rewrite.
+The table's rows, its quarantine and its indexes are *parts* of one batch table, each divided by role. So one write
+sorts a load into rows and quarantine, and one catalog step publishes both together with their index entries.
+
+Every stored row has a *position*: its file, and a number that rises within that file. Indexes point to positions. A
+change writes only the new versions of rows and the positions of those that are *gone*, which readers then leave out.
 """
 
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rolebook.functions.frames import file_position, union_all
+from rolebook.functions.frames import union_all
 from rolebook.operators import contacts, keys
 from rolebook.operators.skew import drop_matching, keep_matching
 from rolebook.schemas import CONTACT_COLUMNS, INDEXED_COLUMNS, TRACED_SCHEMA, indexed_column
 from rolebook.session import concurrently
+from rolebook.targets import indexes
 from rolebook.targets.base import TableError, Target
-from rolebook.targets.batches import Batch, BatchTable, Partition, PartitionFilter
-from rolebook.workspace import new_id
+from rolebook.targets.batches import Batch, BatchTable, Partition, PartitionFilter, State
+from rolebook.workspace import materialize, new_id
 
-_ROWS, _QUARANTINE = "rows", "quarantine"
-_PARTITION_BY = ("part", "role_type", "shard")
-_TASKS_PER_SHARD = 64
-_MAX_LISTED_VALUES = 500
+_ROWS, _QUARANTINE, _GONE = "rows", "quarantine", "gone_"
+_PARTITION_BY = ("part", "role_type", "bucket")
+_LAYOUT_DDL = "file_no bigint, row_no bigint, part string, bucket int"
 _STAMPS = ("load_id", "insert_timestamp", "update_timestamp")
+_VIEW = f"""SELECT {", ".join(CONTACT_COLUMNS)}
+    FROM (SELECT *, {indexes.FILE_NO} AS own_file FROM {{store}} WHERE part = '{_ROWS}')
+    ANTI JOIN (SELECT file_no AS gone_file, row_no AS gone_row FROM {{store}} WHERE part = '{_GONE}{_ROWS}')
+    ON own_file = gone_file AND row_no = gone_row"""
 
 
 class ContactTable(Target):
@@ -54,8 +59,8 @@ class ContactTable(Target):
     def create(self) -> None:
         self._table.create(
             self._location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}",
-            StructType(list(TRACED_SCHEMA)).add("part", "string").add("shard", "string"),
-            f"SELECT {', '.join(CONTACT_COLUMNS)} FROM {{store}} WHERE part = '{_ROWS}'",
+            StructType([*TRACED_SCHEMA, *StructType.fromDDL(_LAYOUT_DDL)]),
+            _VIEW,
             emptied=new_id(),
         )
 
@@ -68,17 +73,14 @@ class ContactTable(Target):
         self._table.set_properties(emptied=new_id())
 
     def read(self) -> DataFrame:
-        return self._parts(_ROWS).selectExpr(*CONTACT_COLUMNS)
+        return self.traced().selectExpr(*CONTACT_COLUMNS)
 
     def traced(self, with_quarantine: bool = False) -> DataFrame:
         """The table's rows with their origin, and with the ``segment`` and ``position`` where each is stored."""
-        parts = [_ROWS, _QUARANTINE] if with_quarantine else [_ROWS]
-        return self._parts(*parts).select(
-            *TRACED_SCHEMA.names, F.concat_ws("/", *_PARTITION_BY).alias("segment"), file_position().alias("position")
-        )
+        return _present(self._table.state(), [_ROWS, _QUARANTINE] if with_quarantine else [_ROWS])
 
     def quarantine(self) -> DataFrame:
-        return self._parts(_QUARANTINE).selectExpr(*TRACED_SCHEMA.names)
+        return _present(self._table.state(), [_QUARANTINE]).selectExpr(*TRACED_SCHEMA.names)
 
     def append(self, rows: DataFrame, quarantine_once: bool = False) -> DataFrame:
         """With ``quarantine_once``, a refused row that the quarantine already holds is not added to it again."""
@@ -99,7 +101,8 @@ class ContactTable(Target):
             rows = keys.refuse_taken_keys(rows)
 
         def is_replaced(partition: Partition) -> bool:
-            return partition["part"] != _QUARANTINE and (role_type is None or partition["role_type"] == str(role_type))
+            of_role = role_type is None or partition["role_type"] == str(role_type)
+            return of_role and not partition["part"].endswith(_QUARANTINE)
 
         return self._store(rows, quarantine_once=True, retire=is_replaced)
 
@@ -109,32 +112,33 @@ class ContactTable(Target):
         additions: DataFrame | None = None,
         with_quarantine: bool = False,
     ) -> DataFrame:
-        """Alter or delete some rows and add others in one step, rewriting only the segments concerned.
+        """Alter or delete some rows and add others in one step. Only those rows are written, and they are returned.
 
-        ``change`` maps rows of :meth:`traced` to their new state, and marks them in a boolean column ``changed`` or
-        ``deleted``. Returns all rows written, among them the untouched rows of the rewritten segments.
+        ``change`` maps each row of :meth:`traced` to its new state, and marks it in a boolean column ``changed`` or
+        ``deleted``. It may leave out the rows that it does not mark.
         """
-        stored = self.traced(with_quarantine)
-        outcome = _with_marks(change(stored))
-        touched = outcome.where("changed OR deleted").select("segment").distinct()
-        segments = {row.segment for row in touched.collect()}
+        state, parts = self._table.state(), [_ROWS, _QUARANTINE] if with_quarantine else [_ROWS]
+        # Rows that are gone are left out afterwards, from the few that the change marks and not from the whole table.
+        marked = _with_marks(change(_located(_part_rows(state, parts)))).where("changed OR deleted")
+        touched = _without_gone(materialize(marked, "touched_rows"), state, parts)
 
-        written = [_with_marks(change(stored.where(F.col("segment").isin(segments)))).where("NOT deleted")]
+        rows = touched.where("NOT deleted").drop("segment", "position", "deleted")
         if additions is not None:
             additions = self._validated(additions)
             if self.has_primary_key():
-                additions = keys.refuse_taken_keys(additions, contacts.accepted(outcome.where("NOT deleted")))
-            written.append(additions)
-        rows = union_all(written).drop("segment", "position", "deleted")
-        if not segments and additions is None:
-            return rows
-        return self._store(rows, quarantine_once=not with_quarantine, retire=partial(_belongs_to, segments))
+                untouched = _present(state, [_ROWS]).join(touched, "position", "left_anti")
+                additions = keys.refuse_taken_keys(additions, union_all([untouched, contacts.accepted(rows)]))
+            rows = union_all([rows, additions])
+        gone = touched.selectExpr(f"'{_GONE}' || segment.part AS part", "segment.role_type", "position.*")
+        return self._store(rows, gone, quarantine_once=not with_quarantine)
 
     def compact(self) -> None:
-        """Rewrite the table and its quarantine into files of full size, as is due after many small appends."""
+        """Rewrite the table and its quarantine into full files without the rows that are gone.
+
+        This is due after many small appends, and once changes have touched more than a small share of the rows.
+        """
         rows = self.traced(with_quarantine=True).drop("segment", "position")
-        # Gathering by address keeps the rows that an address change touches in one segment per role.
-        self._store(rows.hint("rebalance", "address_id"), quarantine_once=False, retire=lambda partition: True)
+        self._store(rows.hint("rebalance"), quarantine_once=False, retire=lambda partition: True)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses. They can be deleted while no job is writing or reading it."""
@@ -154,12 +158,12 @@ class ContactTable(Target):
         return [column for column in INDEXED_COLUMNS if _index_part(column) in properties]
 
     def create_index(self, column: str) -> None:
-        """Store a copy of the rows that is sorted by ``column``. Every later write keeps the copy current."""
+        """Store where each value of ``column`` is found. Every later write adds entries for its own rows."""
         column = indexed_column(column)
         if column in self.indexed_columns():
             return
         part = _index_part(column)
-        entries = self._write_index(self._parts(_ROWS), column)
+        entries = self._write_index(_part_rows(self._table.state(), [_ROWS]), column)
         self._table.publish(entries.partitions, retire=lambda partition: partition["part"] == part)
         self._table.set_properties(**{part: "current"})
 
@@ -167,73 +171,96 @@ class ContactTable(Target):
         concurrently(self.spark, self.create_index, INDEXED_COLUMNS)
 
     def index(self, column: str) -> DataFrame:
-        """The rows that have a value in ``column``. A filter on it skips all but a few Parquet pages."""
-        column = indexed_column(column)
-        if column not in self.indexed_columns():
-            raise TableError(f"table {self.name} has no index on {column}")
-        return self._parts(_index_part(column)).selectExpr(*CONTACT_COLUMNS)
+        """The entries of an index: for every row that has a value in ``column``, that value and its ``position``."""
+        column, state = self._with_index(column), self._table.state()
+        entries = _part_rows(state, [_index_part(column)]).selectExpr(column, "struct(file_no, row_no) AS position")
+        return _without_gone(entries, state, [_ROWS]).select(column, "position")
 
     def find(self, column: str, first: Any, last: Any = None) -> DataFrame:
         """The rows whose ``column`` equals ``first``, or lies from ``first`` to ``last``. Uses an index if it can."""
-        column = indexed_column(column)
-        rows = self.index(column) if column in self.indexed_columns() else self.read()
-        return rows.where(F.col(column).between(_value(first), _value(first if last is None else last)))
+        column, bounds = indexed_column(column), (_value(first), _value(first if last is None else last))
+        matches = F.col(column).between(*bounds)
+        if column not in self.indexed_columns() or first is None:
+            return self.read().where(matches)
+        sought = range(indexes.MAX_BUCKETS)
+        if column in indexes.TIME_COLUMNS or last in (None, first):
+            low, high = self.spark.range(1).select(*(indexes.key_of(column, bound) for bound in bounds)).first()
+            sought = range(low, high + 1)[: indexes.MAX_BUCKETS]
+        return self._search(column, sought, lambda rows: rows.where(matches))
 
     def find_any(self, column: str, searches: DataFrame) -> DataFrame:
-        """The rows whose indexed ``column`` has any of the values in that column of ``searches``.
+        """The rows whose indexed ``column`` has any of the values in that column of ``searches``, however many."""
+        column = self._with_index(column)
+        values = searches.select(column).dropna()
+        key = F.pmod(indexes.key_of(column, F.col(column)), indexes.MAX_BUCKETS)
+        sought, *bounds = values.agg(F.collect_set(key), F.min(column), F.max(column)).first()
+        within_bounds = F.col(column).between(*map(_value, bounds))
+        return self._search(column, sought, lambda rows: keep_matching(rows.where(within_bounds), values, [column]))
+
+    def _with_index(self, column: str) -> str:
+        if (column := indexed_column(column)) not in self.indexed_columns():
+            raise TableError(f"table {self.name} has no index on {column}")
+        return column
 
-        A short list of values goes into the scan, which then skips most of the index. A long one is joined.
-        """
-        column = indexed_column(column)
-        listed = searches.select(column).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
-        if len(listed) > _MAX_LISTED_VALUES:
-            return keep_matching(self.index(column), searches, [column]).selectExpr(*CONTACT_COLUMNS)
-        return self.index(column).where(F.col(column).isin([_value(value) for (value,) in listed]))
-
-    def _parts(self, *parts: str) -> DataFrame:
-        return self._table.published(lambda partition: partition["part"] in parts)
-
-    def _store(self, rows: DataFrame, *, quarantine_once: bool, retire: PartitionFilter | None = None) -> DataFrame:
-        """Write checked rows and their index entries, and publish them in the place of what ``retire`` picks."""
-        batch = self._table.write(
-            rows.selectExpr(
-                "*",
-                f"if(reason IS NULL, '{_ROWS}', '{_QUARANTINE}') AS part",
-                f"concat('{new_id()}_', spark_partition_id() DIV {_TASKS_PER_SHARD}) AS shard",
-            )
+    def _search(self, column: str, sought: Iterable[int], matching: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Look in the buckets of the ``sought`` keys, and then in the files of rows that their entries point to."""
+        state, part, buckets = self._table.state(), _index_part(column), indexes.buckets_for(sought)
+        entries = state.rows(lambda partition: partition["part"] == part and int(partition["bucket"]) in buckets)
+        nearby = _part_rows(state, [_ROWS]).where(indexes.near(matching(entries)))
+        return _without_gone(matching(_located(nearby)), state, [_ROWS]).selectExpr(*CONTACT_COLUMNS)
+
+    def _store(
+        self, rows: DataFrame, *gone: DataFrame, quarantine_once: bool, retire: PartitionFilter | None = None
+    ) -> DataFrame:
+        """Write checked rows, their index entries and the positions that are ``gone``, and publish them together in
+        the place of what ``retire`` picks."""
+        placed = rows.selectExpr(
+            "*", f"if(reason IS NULL, '{_ROWS}', '{_QUARANTINE}') AS part", "monotonically_increasing_id() AS row_no"
         )
+        batch = self._table.write(union_all([placed, *gone]).withColumn("bucket", F.lit(1)))
         added = self._without_known_refusals(batch) if quarantine_once else batch.partitions
-        indexes = concurrently(self.spark, lambda column: self._write_index(batch.rows, column), self.indexed_columns())
-        self._table.publish([*added, *(partition for index in indexes for partition in index.partitions)], retire)
-        return batch.rows.drop("part", "shard")
+        new_rows = batch.rows.where(F.col("part") == _ROWS)
+        entries = concurrently(self.spark, lambda column: self._write_index(new_rows, column), self.indexed_columns())
+        self._table.publish([*added, *(partition for index in entries for partition in index.partitions)], retire)
+        return batch.rows.where(F.col("part").isin(_ROWS, _QUARANTINE)).select(*rows.columns)
 
     def _without_known_refusals(self, batch: Batch) -> list[Partition]:
         """The batch's partitions, with its quarantine reduced to the rows that no earlier run put there."""
-        rows = [partition for partition in batch.partitions if partition["part"] == _ROWS]
-        if rows == batch.partitions or all(partition["part"] != _QUARANTINE for partition in self._table.partitions()):
+        rest = [partition for partition in batch.partitions if partition["part"] != _QUARANTINE]
+        if rest == batch.partitions or all(partition["part"] != _QUARANTINE for partition in self._table.partitions()):
             return batch.partitions
         refusal = F.struct(*(name for name in TRACED_SCHEMA.names if name not in _STAMPS)).alias("refusal")
         refused = batch.rows.where(f"part = '{_QUARANTINE}'").select("*", refusal)
         unknown = drop_matching(refused, self.quarantine().select(refusal), ["refusal"]).drop("refusal")
-        return [*rows, *self._table.write(unknown).partitions]
+        return [*rest, *self._table.write(unknown).partitions]
 
     def _write_index(self, stored: DataFrame, column: str) -> Batch:
-        entries = stored.where(f"part = '{_ROWS}' AND {column} IS NOT NULL").select(
-            *CONTACT_COLUMNS, "shard", file_position().alias("position")
-        )
-        # With the position as the last range key, even the copies of one row are spread over many tasks.
-        ranged = entries.repartitionByRange("role_type", "shard", column, "position").drop("position")
-        return self._table.write(ranged.sortWithinPartitions("role_type", "shard", column), part=_index_part(column))
+        return self._table.write(indexes.entries(stored, column), part=_index_part(column))
 
 
 def _index_part(column: str) -> str:
     return f"by_{column}"
 
 
-def _belongs_to(segments: Collection[str], partition: Partition) -> bool:
-    """Index entries belong to the segment of the rows that they copy."""
-    part = _QUARANTINE if partition["part"] == _QUARANTINE else _ROWS
-    return "/".join(filter(None, (part, partition["role_type"], partition["shard"]))) in segments
+def _part_rows(state: State, parts: Sequence[str]) -> DataFrame:
+    return state.rows(lambda partition: partition["part"] in parts)
+
+
+def _located(stored: DataFrame) -> DataFrame:
+    position = f"struct({indexes.FILE_NO} AS file_no, row_no) AS position"
+    return stored.selectExpr(*TRACED_SCHEMA.names, "struct(part, role_type) AS segment", position)
+
+
+def _without_gone(rows: DataFrame, state: State, parts: Sequence[str]) -> DataFrame:
+    gone = [_GONE + part for part in parts]
+    if all(partition["part"] not in gone for partition in state.partitions):
+        return rows
+    is_gone = F.expr("position.file_no = file_no AND position.row_no = row_no")
+    return rows.join(_part_rows(state, gone).select("file_no", "row_no"), is_gone, "left_anti")
+
+
+def _present(state: State, parts: Sequence[str]) -> DataFrame:
+    return _without_gone(_located(_part_rows(state, parts)), state, parts)
 
 
 def _with_marks(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import itertools
 import unicodedata
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -88,6 +90,12 @@ def values(rows, *columns):
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
+def rows_on_disk(target):
+    """All rows and entries that were ever written for a catalog table."""
+    data = Path(urlparse(target.records).path).parents[1] / "data"
+    return sum(pq.read_metadata(file).num_rows for file in data.rglob("*.parquet"))
+
+
 def final_plan(rows):
     """The physical plan with which ``rows`` were in fact computed."""
     rows.collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolebook.functions.frames import literal_rows
 from rolebook.operators import contacts
 from rolebook.operators.ordered import OrderedGroups, following, previous, total_before
-from rolebook.operators.skew import in_small_groups, split_join
+from rolebook.operators.skew import in_small_groups, salted_join, split_join
 from rolebook.session import MAX_GROUP_ROWS
 from tests.support import bag, final_plan, values
 
@@ -35,6 +35,16 @@ def test_a_join_to_a_summary_splits_the_hot_key(hot_rows, how):
     assert bag(joined.collect()) == bag(hot_rows.join(summary, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_whose_rows_come_from_one_task(spark, hot_rows, configure, how):
+    configure({"spark.sql.adaptive.enabled": False})
+    texts = spark.range(10_000).selectExpr("id AS key", "string(id) AS text")
+    joined = salted_join(hot_rows.coalesce(1), texts, "key", "payload", how)
+    assert bag(joined.collect()) == bag(hot_rows.join(texts, "key", how).collect())
+    per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert per_task[-1] < 0.15 * sum(per_task)
+
+
 def test_both_joins_of_a_load_split_a_group_policy_without_addresses(spark, hot_rows):
     parties = hot_rows.selectExpr("1 AS list_id", "key AS policy_id", "nullif(key, 0) AS address_id", "payload")
     policies = spark.range(15_000).selectExpr("id AS policy_id", "0 AS liability_state")

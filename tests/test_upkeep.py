@@ -5,7 +5,7 @@ import pytest
 from rolebook.jobs import upkeep
 from rolebook.plans.scratch import standing_target
 from tests.awkward import awkward_tables
-from tests.support import EFFECTIVE, IN_FORCE, NOON, bag, contact, event, logged, party, values
+from tests.support import EFFECTIVE, IN_FORCE, NOON, bag, contact, event, logged, party, rows_on_disk, values
 
 EARLIER = datetime(2023, 1, 1)
 
@@ -37,6 +37,24 @@ def test_a_second_run_changes_neither_table_nor_quarantine(source, job):
     assert untouched != after_one_run == contents()
 
 
+def test_a_small_change_writes_as_little_as_it_changes(source):
+    tables = source(
+        stored_contacts=[contact(key, address_id=key, address_1="old", email="a@x") for key in range(1, 3001)],
+        t_address=[{"address_id": key, "address_1": "old" if key % 1000 else "new"} for key in range(1, 3001)],
+        change_feed=[event(11, list_id=5, email="b@x"), event(12, list_id=2500, op_type="DELETE")],
+    )
+    target = standing_target(tables)
+    target.create_index("email")
+    before = rows_on_disk(target)
+
+    # A changed row costs its new version, that one's index entry, and the position of the old one.
+    assert upkeep.refresh_addresses(tables.table("t_address"), target, NOON).count() == 3
+    assert rows_on_disk(target) == before + 3 * 3
+    upkeep.apply_feed(*tables.tables("change_feed", "t_address"), target, NOON)
+    assert rows_on_disk(target) == before + 4 * 3 + 1
+    assert target.find("email", "a@x").count() == 2998
+
+
 def test_marks_are_per_role_and_advance_with_the_rows(source):
     tables = source(
         stored_contacts=[contact(1, scn=5)],
