@@ -12,9 +12,11 @@ from rolebook.operators import contacts
 from rolebook.operators.skew import keep_matching
 from rolebook.schemas import BYTE_LIMITS, LOST_ID, PartyTable
 from rolebook.streaming.runtime import StreamRun
-from rolebook.streaming.sinks import Appends, StreamTable
+from rolebook.streaming.sinks import History, StreamTable
 from rolebook.targets.catalog import ContactTable
 
+CHANGE_IDS_PER_SPAN = 1 << 24
+
 
 def load_logs(
     logs: Mapping[PartyTable, DataFrame],
@@ -37,7 +39,7 @@ def load_logs(
         # Only the first batch after a start can be one that was published just before a failure.
         if not just_started or target.traced(with_quarantine=True).where(F.col("load_id") == load_id).isEmpty():
             # A left join cannot broadcast its left side, so it would shuffle all addresses for every small batch.
-            needed = keep_matching(addresses, batch, ["address_id"])
+            needed = keep_matching(addresses, contacts.committed(batch), ["address_id"])
             selected = contacts.with_address(contacts.of_effective_changes(batch, changes), needed)
             checked = contacts.checked_rows(selected, load_time or datetime.now(), byte_limits)
             target.append(checked.withColumn("load_id", load_id))
@@ -62,11 +64,11 @@ def release_when_effective(log: DataFrame, changes: DataFrame, table: StreamTabl
     )
     arrivals = union_all([_as_part(rows, "log"), _as_part(contacts.effective(changes), "change")])
     released = f"SELECT {', '.join(rows.columns)} FROM {{store}} WHERE part = 'released'"
-    sink = Appends(log.sparkSession, table, run, arrivals.schema, released, partition_by=["part"])
+    span = F.expr(f"if(part = 'released', NULL, policy_chg_id DIV {CHANGE_IDS_PER_SPAN})")
+    sink = History(log.sparkSession, table, run, arrivals.schema, released, span)
 
     def with_releases(new: DataFrame) -> DataFrame:
-        # Change ids rise with time, so their range in the batch lets the scan skip most of the history.
-        old = sink.stored().where(F.col("policy_chg_id").between(*_change_id_range(new)))
+        old = sink.around(new)
         return union_all([new, _matches(new, union_all([old, new])), _matches(old, new)])
 
     return run.start(log.sparkSession, sink.writer(arrivals, with_releases))
@@ -76,10 +78,6 @@ def _as_part(rows: DataFrame, part: str) -> DataFrame:
     return rows.withColumn("part", F.lit(part))
 
 
-def _change_id_range(arrivals: DataFrame) -> tuple[int | None, int | None]:
-    return arrivals.agg(F.min("policy_chg_id"), F.max("policy_chg_id")).first()
-
-
 def _matches(log_side: DataFrame, change_side: DataFrame) -> DataFrame:
     changes = change_side.where("part = 'change'").select("policy_chg_id")
     return _as_part(log_side.where("part = 'log'").join(changes, "policy_chg_id"), "released")

@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 from rolebook.functions.frames import union_all
 from rolebook.functions.text import is_filled
 from rolebook.operators import feed
-from rolebook.operators.contacts import wall_clock
 from rolebook.operators.skew import keep_matching
 from rolebook.streaming.runtime import StreamRun, first_arrivals
-from rolebook.streaming.sinks import Appends, StreamTable, Upserts
+from rolebook.streaming.sinks import History, StreamTable, Upserts
 
 LATE_AFTER = timedelta(minutes=10)
 BURST_GAP = timedelta(minutes=30)
@@ -93,22 +92,21 @@ def alert_on_shared_mobiles(
     # A window's counts only grow, so its greatest are its latest.
     current = """SELECT window_start, mobile_tel, max(persons) AS persons, max(events) AS events
                  FROM {store} WHERE part = 'alert' GROUP BY window_start, mobile_tel"""
-    sink = Appends(events.sparkSession, table, run, schema, current, partition_by=["part"])
+    # A span is as long as a window, so the windows of an entry reach no further than the spans on either side.
+    since_1970 = f"(commit_time - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL {_duration(window)}"
+    sink = History(events.sparkSession, table, run, schema, current, span=F.expr(since_1970))
 
     def with_alerts(new: DataFrame) -> DataFrame:
-        first, last = new.agg(F.min("commit_time"), F.max("commit_time")).first()
-        if first is None:
-            return new
-        earliest, latest = wall_clock(first - window), wall_clock(last + window)
-        near = sink.stored().where("part = 'entry'").where(F.col("commit_time").between(earliest, latest))
+        old = keep_matching(sink.around(new, reach=1), new, ["mobile_tel"])
         alerts = (
-            union_all([new, keep_matching(near, new, ["mobile_tel"])])
-            .distinct()
+            union_all([new.withColumn("is_new", F.lit(True)), old])
+            .groupBy(*new.columns)
+            .agg(F.bool_or("is_new").alias("is_new"))
             .withColumn("window_start", F.window("commit_time", _duration(window), _duration(slide)).start)
-            .where(F.col("window_start").between(earliest, wall_clock(last)))
             .groupBy("window_start", "mobile_tel")
-            .agg(F.count_distinct("certi_code").alias("persons"), F.count("*").alias("events"))
-            .where(F.col("persons") >= min_persons)
+            .agg(*map(F.expr, ("count(DISTINCT certi_code) AS persons", "count(*) AS events", "any(is_new) AS grew")))
+            .where(F.col("grew") & (F.col("persons") >= min_persons))
+            .drop("grew")
         )
         return union_all([new, alerts.withColumn("part", F.lit("alert"))])
 

@@ -4,7 +4,7 @@ repeated after a failure changes nothing."""
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from rolebook.targets.batches import BatchTable, Partition
 
 # After this many batches their files are folded together, so that a long run does not pile up small ones.
 FOLD_EVERY = 50
+# Spans are numbered in a cycle of this length, which bounds the folders of a batch however scattered its rows are.
+_SPANS = 1024
 
 
 @dataclass(frozen=True)
@@ -55,10 +57,6 @@ class Appends:
     ):
         self._table = table.open(spark, run, schema, view_query, ["epoch", *partition_by])
 
-    def stored(self) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._table.published().drop("batch", "epoch")
-
     def writer(self, stream: DataFrame, produce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         """Appends what ``produce`` makes of each batch of ``stream``."""
 
@@ -78,6 +76,32 @@ class Appends:
         self._table.publish(folded.partitions, retire=is_recent)
 
 
+class History(Appends):
+    """A sink that keeps its input beside its results, as different values of ``part``, for later batches to look up.
+
+    Rows are filed by ``span``, the number of the stretch of ids or of time that they fall into. A batch reads only the
+    spans that it concerns, so one very late row costs one more span and not all that lie in between.
+    """
+
+    def __init__(
+        self, spark: SparkSession, table: StreamTable, run: StreamRun, schema: StructType, view_query: str, span: Column
+    ):
+        super().__init__(spark, table, run, StructType(list(schema)).add("span", "long"), view_query, ["part", "span"])
+        self._span = span
+
+    def around(self, batch: DataFrame, reach: int = 0) -> DataFrame:
+        """The earlier rows in the spans of the batch's rows, and in those up to ``reach`` spans away."""
+        own = batch.agg(F.collect_set(F.pmod(self._span, _SPANS))).first()[0]
+        wanted = {str((span + step) % _SPANS) for span in own for step in range(-reach, reach + 1)}
+        return self._table.published(lambda partition: partition["span"] in wanted).drop("batch", "epoch", "span")
+
+    def writer(self, stream: DataFrame, produce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        def filed(batch: DataFrame) -> DataFrame:
+            return produce(batch).withColumn("span", F.pmod(self._span, _SPANS)).hint("rebalance", "part", "span")
+
+        return super().writer(stream, filed)
+
+
 class Upserts:
     """A sink for the changed rows of a streaming aggregation.
 

@@ -63,6 +63,20 @@ def after_delivering(spark, bench):
     return deliver
 
 
+@pytest.fixture
+def spans_read(monkeypatch):
+    """How many spans of its history each batch opens."""
+    counts, around = [], sinks.History.around
+
+    def counting(*args, **options):
+        earlier = around(*args, **options)
+        counts.append(len({file.split("/")[-2] for file in earlier.inputFiles()}))
+        return earlier
+
+    monkeypatch.setattr(sinks.History, "around", counting)
+    return counts
+
+
 def test_log_rows_are_appended_exactly_once(source, target, bench):
     look_ups = source(**EFFECTIVE).tables("t_policy_change", "t_address")
     arriving = {POLICY_HOLDER_LOG: bench.stream("t_policy_holder_log")}
@@ -92,6 +106,18 @@ def test_log_rows_wait_for_their_change_across_restarts(spark, bench, monkeypatc
         assert values(spark.table(table.name), "log_id") == expected
 
 
+def test_a_very_old_and_a_new_change_read_only_their_own_spans_of_the_waiting_rows(spark, bench, spans_read):
+    streams, table = (bench.stream("t_policy_holder_log"), bench.stream("t_policy_change")), unused_table(spark, "released")
+    ids = [span * logs.CHANGE_IDS_PER_SPAN for span in range(20)]
+    for name, rows in [
+        ("t_policy_holder_log", [logged(number, policy_chg_id=key) for number, key in enumerate(ids)]),
+        ("t_policy_change", [{"policy_chg_id": key, "policy_chg_status": 2} for key in (ids[0], ids[-1])]),
+    ]:
+        bench.deliver(name, rows)
+        bench.catch_up(lambda: logs.release_when_effective(*streams, table, bench.run))
+    assert values(spark.table(table.name), "log_id") == [0, 19] and spans_read == [0, 2]
+
+
 def test_the_archive_holds_each_event_once_and_whole(spark, bench, tmp_path):
     first, folder = event(1, name=" Ana "), tmp_path / "archive"
     for events in (
@@ -172,6 +198,16 @@ def test_a_late_entry_meets_those_weeks_before_and_after_it(after_delivering):
     assert alerts.collect() == [(datetime(2024, 5, 30), "09", 3, 3)]
 
 
+def test_a_very_old_and_a_new_entry_read_only_the_weeks_around_them(after_delivering, spans_read):
+    def entry(code, period):
+        return event(100 * period + ord(code), minutes=period * 28 * 24 * 60, mobile_tel="09", certi_code=code)
+
+    job = monitors.alert_on_shared_mobiles
+    assert after_delivering(job, *(entry(code, period) for period in range(20) for code in "AB")).isEmpty()
+    assert values(after_delivering(job, entry("C", 1), entry("C", 18)), "persons", "events") == [(3, 3)] * 8
+    assert spans_read == [0, 6]
+
+
 def test_each_request_is_answered_once(spark, bench):
     counts = MatchCounts.of(frame(spark, "stored_contacts", [contact(email="a@x", update_time=NOON.date())] * 2))
     table = unused_table(spark, "answers")
