@@ -21,7 +21,7 @@ _MARKS_PER_CROWDED_BUCKET = 16
 def same_place(addresses: DataFrame) -> DataFrame:
     """The address ids whose texts have the same form as another id's, with the least id of each such group."""
     forms = addresses.dropna().select(letters_and_digits("address_1").alias("form"), "address_id")
-    forms = forms.where("form != ''").distinct()
+    forms = materialize(forms.where("form != ''").distinct(), "address_forms")
     groups = forms.groupBy("form").agg(F.min("address_id").alias("canonical_id"), F.count("*").alias("group_size"))
     return split_join(forms, groups.where("group_size > 1"), ["form"])
 

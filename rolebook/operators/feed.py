@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.functions.text import trim_to_null
+from rolebook.operators.contacts import wall_clock
 from rolebook.schemas import BYTE_LIMITS, CURRENT_TABLES, RECORD_KEY
 
 INSERT, UPDATE, DELETE = OPERATIONS = ("INSERT", "UPDATE", "DELETE")
@@ -59,16 +60,22 @@ def missed_events(events: DataFrame, current: DataFrame) -> DataFrame:
 
     A record's ``problem`` is "missed_delete" if its last event keeps it but the source has no row for it, and
     "missed_change" if its newest source row is later than that event and says something else. Being later is not
-    enough, because the source also renumbers rows that did not change.
+    enough, because the source also renumbers rows that did not change. A record without any usable event has the
+    problem "no_event" if its newest source row was edited within the feed's period, from first commit to last.
     """
     contents = F.struct("policy_id", "name", "certi_code", "mobile_tel", "email", "address_id").alias("contents")
     last = last_events(usable(party_events(events)).select("*", contents), RECORD_KEY, ["op_type", "contents"])
-    present = current.groupBy(*RECORD_KEY).agg(F.max(F.struct("scn", "row_id", contents)).alias("source"))
-    problem = f"""CASE WHEN source IS NULL AND op_type != '{DELETE}' THEN 'missed_delete'
+    newest = F.max(F.struct("scn", "row_id", "update_time", contents)).alias("source")
+    present = current.where("list_id IS NOT NULL").groupBy(*RECORD_KEY).agg(newest)
+
+    period = events.agg(F.min("commit_time"), F.max("commit_time")).first()
+    in_period = F.col("source.update_time").between(*map(wall_clock, period)) if period[0] else F.lit(False)
+    problem = f"""CASE WHEN event_id IS NULL AND in_period THEN 'no_event'
+                       WHEN source IS NULL AND op_type != '{DELETE}' THEN 'missed_delete'
                        WHEN source.scn > scn AND (op_type = '{DELETE}' OR source.contents != contents)
                        THEN 'missed_change' END AS problem"""
     return (
-        last.join(present, list(RECORD_KEY), "left")
+        last.join(present.withColumn("in_period", in_period), list(RECORD_KEY), "full")
         .selectExpr(*RECORD_KEY, problem, "event_id AS last_event_id", "scn AS feed_scn", "source.scn AS source_scn")
         .where("problem IS NOT NULL")
     )

@@ -117,6 +117,9 @@ def commit_flag_audit(spark: SparkSession, extracts: Extracts) -> DataFrame:
 
 
 def missed_feed_events(spark: SparkSession, extracts: Extracts) -> DataFrame:
-    """The records whose last change or deletion never reached the change feed, and which a feed alone leaves stale."""
+    """The records whose last change or deletion never reached the change feed, and which a feed alone leaves stale.
+
+    These include the records that were created or edited within the feed's period and have no event at all.
+    """
     source = open_source(spark, extracts)
     return feed.missed_events(source.table("change_feed"), source.parties(CURRENT_TABLES))

@@ -136,10 +136,13 @@ last_events AS (
     SELECT *, {_CONTENTS} FROM party_events
     QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY {shared_sql.LAST_COMMITTED_FIRST}) = 1),
 present AS (
-    SELECT *, {_CONTENTS} FROM current_rows
+    SELECT *, {_CONTENTS} FROM current_rows WHERE list_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY {shared_sql.descending("scn, row_id")}) = 1)
-SELECT role_type, list_id, if(c.row_id IS NULL, 'missed_delete', 'missed_change') AS problem,
+SELECT role_type, list_id,
+       if(event_id IS NULL, 'no_event', if(c.row_id IS NULL, 'missed_delete', 'missed_change')) AS problem,
        event_id AS last_event_id, e.scn AS feed_scn, c.scn AS source_scn
-FROM last_events e LEFT JOIN present c USING (role_type, list_id)
+FROM last_events e FULL JOIN present c USING (role_type, list_id)
 WHERE c.row_id IS NULL AND op_type <> 'DELETE'
+   OR event_id IS NULL AND c.update_time >= (SELECT min(commit_time) FROM change_feed)
+                       AND c.update_time <= (SELECT max(commit_time) FROM change_feed)
    OR c.scn > e.scn AND (op_type = 'DELETE' OR c.contents IS DISTINCT FROM e.contents)"""
