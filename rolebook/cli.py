@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rolebook import session
 from rolebook.database import Database
 from rolebook.jobs import upkeep
-from rolebook.jobs.load import Load, load_table, rebuild
-from rolebook.jobs.recovery import RecoverableLoad
+from rolebook.jobs.load import load_table, rebuild
+from rolebook.jobs.recovery import recoverable_load
 from rolebook.operators.lookups import MatchCounts
 from rolebook.plans.index import all_plans
 from rolebook.plans.scratch import drop_scratch_tables
@@ -144,14 +144,10 @@ def _create_index(run: Invocation) -> None:
 @_command("build", _WAVES)
 def _build(run: Invocation) -> DataFrame:
     """create the contact table and run all six loads"""
-    source, target = run.source, run.catalog_target if run.args.waves > 1 else run.target
+    source, target = run.source, run.target
     target.create()
-    if run.args.waves > 1:
-        load = RecoverableLoad.plan(source, target)
-        load.resume(run.load_time, run.byte_limits, run.args.waves)
-    else:
-        load = Load.plan(source, target)
-        load.run(run.load_time, run.byte_limits)
+    load = recoverable_load(target).plan(source, target)
+    load.resume(run.load_time, run.byte_limits, run.args.waves)
     return load.table_report()
 
 
@@ -164,15 +160,15 @@ def _rebuild(run: Invocation) -> DataFrame:
 @_command("resume", {"load_id": {}, **_WAVES})
 def _resume(run: Invocation) -> DataFrame:
     """finish a load that was stopped"""
-    load = RecoverableLoad(run.source, run.catalog_target, run.args.load_id)
+    load = recoverable_load(run.target)(run.source, run.target, run.args.load_id)
     load.resume(run.load_time, run.byte_limits, run.args.waves)
     return load.table_report()
 
 
 @_command("retry", {"load_id": {}})
 def _retry(run: Invocation) -> DataFrame:
-    """load a load's failed chunks again, usually with wider limits"""
-    load = RecoverableLoad(run.source, run.catalog_target, run.args.load_id)
+    """load a load's failed chunks again, after a database error or with wider limits"""
+    load = recoverable_load(run.target)(run.source, run.target, run.args.load_id)
     return load.retry_failed(run.load_time, run.byte_limits)
 
 

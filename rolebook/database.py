@@ -1,20 +1,40 @@
 """Connections to a relational database over JDBC."""
 
+import traceback
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from itertools import batched, pairwise
+from typing import Any, NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from rolebook.functions.frames import file_position
+from rolebook.operators.chunks import CHUNK_SIZE
+from rolebook.schemas import struct
 
-# How hard a database is worked: connections open at once, and rows per insert batch or fetch.
+# How hard a database is worked: connections open at once, and rows per insert batch, commit or fetch.
 MAX_CONNECTIONS = 15
 BATCH_SIZE = 3000
+# The chunks that one Spark job reads or stages.
+CHUNKS_PER_WAVE = 1000
+
+# A ledger has a row for every commit that :meth:`Database.insert_in_commits` has made.
+LEDGER_SCHEMA = struct(delivery=StringType(), start_seq=LongType(), commit_no=IntegerType())
+
+
+class Fault(NamedTuple):
+    """An error that a database reported."""
+
+    error_message: str
+    stack_trace: str
 
 
 @dataclass(frozen=True)
@@ -101,40 +121,128 @@ class Database:
             result.next()
             return result.getLong(1), result.getLong(2)
 
+    def occupied_ranges(self, table: str, key: str, low: int, high: int, size: int) -> DataFrame:
+        """Of the ranges of ``size`` keys from ``low`` to ``high``: ``start_seq`` and ``row_count`` of those with rows."""
+        # Working with remainders avoids an overflow when the keys span the whole 64 bits.
+        start = f"{key} - MOD(MOD({key}, {size}) + {2 * size - low % size}, {size})"
+        starts = f"SELECT {start} AS start_seq FROM {table} WHERE {key} BETWEEN {low} AND {high}"
+        counts = f"SELECT start_seq, COUNT(*) AS row_count FROM ({starts}) s GROUP BY start_seq"
+        return self.read(counts, struct(start_seq=LongType(), row_count=LongType()))
+
     def read_table(self, table: str, select_list: str, schema: StructType, key: str) -> DataFrame:
-        """A whole table, known to ``select_list`` as ``p``, with an equal stretch of keys per connection."""
-        low, high = self.key_bounds(table, key)
-        step = (high - low) // self.max_connections + 1
-        stretches = [f"{key} BETWEEN {start} AND {min(start + step - 1, high)}" for start in range(low, high + 1, step)]
-        stretches[0] += f" OR {key} IS NULL"
-        return self.read(f"SELECT {select_list} FROM {table} p", schema, stretches)
+        """A whole table, known to ``select_list`` as ``p``, in stretches of keys that hold about equally many rows."""
+        ranges = self.occupied_ranges(table, key, *self.key_bounds(table, key), CHUNK_SIZE)
+        shares = [part / (self.max_connections - 1) for part in range(1, self.max_connections - 1)]
+        quantiles = ranges.agg(F.percentile("start_seq", [0.0, *shares], F.col("row_count"))).first()[0]
+        cuts = sorted({int(quantile) for quantile in quantiles or [0]})
+        stretches = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
+        stretches += [f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"]
+        return self.read(f"SELECT {select_list} FROM {table} p", schema, stretches).coalesce(self.max_connections)
+
+    def fault_of(self, action: Callable[..., object], *arguments: Any) -> Fault | None:
+        """Run ``action``, and return the database error that stopped it, if any. Other errors are raised."""
+        try:
+            action(*arguments)
+        except (Py4JJavaError, PySparkException) as error:
+            cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+            while cause and not is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+                cause = cause.getCause()
+            if cause is None:
+                raise
+            return Fault(cause.toString(), traceback.format_exc())
+        return None
+
+    def isolating_faults(self, action: Callable[[Sequence[int]], object], starts: Sequence[int]) -> dict[int, Fault]:
+        """Run ``action`` on many chunks at once. After a database error, halve them until the failing ones are alone."""
+        if (fault := self.fault_of(action, starts)) is None:
+            return {}
+        if len(starts) == 1:
+            return {starts[0]: fault}
+        # A database that cannot even be reached stops the job here, in place of failing each chunk in turn.
+        self.execute()
+        half = len(starts) // 2
+        return self.isolating_faults(action, starts[:half]) | self.isolating_faults(action, starts[half:])
 
     def insert(self, rows: DataFrame, table: str) -> None:
-        """Insert rows that are read from Parquet files: all of them exactly once, or none.
+        """Insert rows that are read from Parquet files in one transaction: all of them exactly once, or none."""
+        with _Staging(self, rows) as staging:
+            staging.fill()
+            self.execute(staging.copy_statement(table, rows.columns))
 
-        A task that is lost after its commit runs again and would insert its rows twice. So the tasks fill a staging
-        table in which each row carries its file position, and one statement copies the distinct rows from there.
+    def insert_in_commits(self, rows: DataFrame, table: str, ledger: str, delivery: str) -> dict[int, Fault]:
+        """Insert rows that are read from Parquet files, in one transaction per ``start_seq`` and ``commit_no``.
+
+        Each transaction also enters itself in the table ``ledger``, which thus tells exactly what has landed. An error
+        ends the commits of its own chunk only, and is returned. Rows travel from the tasks to a staging table, a wave
+        of chunks at a time; this process merely sends the statements that copy them on.
         """
+        faults, sizes = {}, rows.groupBy("start_seq").agg(F.max("commit_no") + 1).orderBy("start_seq")
+        for wave in batched(sizes.toLocalIterator(), CHUNKS_PER_WAVE):
+            with _Staging(self, rows) as staging:
+                faults |= self._commit_wave(staging, dict(wave), table, ledger, delivery)
+        return faults
+
+    def _commit_wave(
+        self, staging: "_Staging", commits: Mapping[int, int], table: str, ledger: str, delivery: str
+    ) -> dict[int, Fault]:
+        columns = [name for name in staging.columns if name not in LEDGER_SCHEMA.names]
+        copy = staging.copy_statement(table, columns, "start_seq = ? AND commit_no = ?")
+        enter = f"INSERT INTO {ledger} VALUES ('{delivery}', ?, ?)"
+
+        def stage(starts: Sequence[int]) -> None:
+            staging.fill(f"start_seq BETWEEN {starts[0]} AND {starts[-1]}")
+
+        def commit_chunk(start: int) -> None:
+            with self.transaction() as connection:
+                statements = [connection.prepareStatement(text) for text in (copy, enter)]
+                for commit_no in range(commits[start]):
+                    for statement in statements:
+                        statement.setLong(1, start)
+                        statement.setInt(2, commit_no)
+                        statement.execute()
+                    connection.commit()
+
+        faults = self.isolating_faults(stage, list(commits))
+        self.execute(f"CREATE INDEX {staging.name}_c ON {staging.name} (start_seq, commit_no)")
+        staged = [start for start in commits if start not in faults]
+        with ThreadPoolExecutor(self.max_connections) as pool:
+            outcomes = zip(staged, pool.map(lambda start: self.fault_of(commit_chunk, start), staged))
+        return faults | {start: fault for start, fault in outcomes if fault}
+
+
+class _Staging:
+    """A table that tasks fill in the place of the real one, for the length of a ``with`` block.
+
+    A task that is lost after its commit runs again and would insert its rows twice. Here each row carries its file
+    position, and only the distinct rows are copied on.
+    """
+
+    def __init__(self, database: Database, rows: DataFrame):
+        self.name, self.columns, self._database = f"rolebook_stage_{uuid.uuid4().hex[:12]}", rows.columns, database
         # Spark binds a null string as a CLOB, which some databases refuse for VARCHAR. Nulls travel as flags.
-        texts = [column.name for column in rows.schema if column.dataType == StringType()]
-        staged = rows.withColumn("position", file_position()).selectExpr(
+        self._texts = [column.name for column in rows.schema if column.dataType == StringType()]
+        self._rows = rows.withColumn("position", file_position()).selectExpr(
             "position.*",
-            *(f"coalesce({name}, '') AS {name}" if name in texts else name for name in rows.columns),
-            *(f"int({name} IS NULL) AS {name}_null" for name in texts),
+            *(f"coalesce({name}, '') AS {name}" if name in self._texts else name for name in rows.columns),
+            *(f"int({name} IS NULL) AS {name}_null" for name in self._texts),
         )
-        values = (f"CASE WHEN {name}_null = 0 THEN {name} END" if name in texts else name for name in rows.columns)
-        staging = f"rolebook_stage_{uuid.uuid4().hex[:12]}"
-        options = {**self.properties, "batchsize": str(self.batch_size), "numPartitions": str(self.max_connections)}
 
-        self.execute(f"CREATE TABLE {staging} ({self.dialect.columns(staged.schema, widths={})})")
-        try:
-            staged.write.jdbc(self.url, staging, mode="append", properties=options)
-            self.execute(
-                f"INSERT INTO {table} ({', '.join(rows.columns)}) "
-                f"SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) s"
-            )
-        finally:
-            self.execute(f"DROP TABLE {staging}")
+    def __enter__(self) -> "_Staging":
+        self._database.execute(f"CREATE TABLE {self.name} ({self._database.dialect.columns(self._rows.schema, {})})")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._database.execute(f"DROP TABLE {self.name}")
+
+    def fill(self, condition: str = "true") -> None:
+        database = self._database
+        limits = {"batchsize": str(database.batch_size), "numPartitions": str(database.max_connections)}
+        self._rows.where(condition).write.jdbc(database.url, self.name, "append", {**database.properties, **limits})
+
+    def copy_statement(self, table: str, columns: Sequence[str], condition: str = "1 = 1") -> str:
+        values = (f"CASE WHEN {name}_null = 0 THEN {name} END" if name in self._texts else name for name in columns)
+        distinct = f"SELECT DISTINCT * FROM {self.name} WHERE {condition}"
+        return f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(values)} FROM ({distinct}) s"
 
 
 @contextmanager

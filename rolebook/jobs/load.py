@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rolebook import storage
+from rolebook.database import Fault
 from rolebook.functions.frames import literal_rows, union_all
 from rolebook.operators import chunks, contacts
-from rolebook.operators.chunks import CHUNK_SIZE, ChunkPlan
+from rolebook.operators.chunks import CHUNK_SIZE, Chunk, ChunkPlan
 from rolebook.schemas import BYTE_LIMITS, PARTY_TABLES, ROLE_NAMES, SOURCE_TABLES, PartyTable, party_table
 from rolebook.sources.base import Source
 from rolebook.targets.base import Target
@@ -60,19 +61,25 @@ class Load:
         return max(plan.chunks for plan in self.plans)
 
     def run(self, load_time: datetime, byte_limits: Mapping[str, int] = BYTE_LIMITS) -> DataFrame:
-        """Load every chunk in one pass, and return the checked rows as they were written."""
+        """Load every chunk in one pass, and return the checked rows as they were written.
+
+        A chunk that meets an error in a source or target database fails alone, and the chunk report tells why.
+        """
         if self.progress() is not None:
             raise RuntimeError(f"load {self.load_id} was started before")
         return self._run_chunks(range(self.chunk_count), load_time, byte_limits)
 
     def write_chunks(
         self, chunk_nos: range, load_time: datetime, byte_limits: Mapping[str, int] = BYTE_LIMITS
-    ) -> DataFrame:
-        """Append the rows of some chunks to the target. This does not yet record them as done."""
+    ) -> tuple[DataFrame, dict[Chunk, Fault]]:
+        """Append the rows of some chunks, without yet recording them as done. Returns them and any database errors."""
         if self.progress() is None:
             self._record(Progress())
         plans = [plan.limited_to(chunk_nos) for plan in self.plans if plan.chunks > chunk_nos.start]
-        return self.target.append(self._checked(self.source.extract(plans), load_time, byte_limits))
+        parties, unread = self.source.read_chunks(plans)
+        checked = self._checked(parties, load_time, byte_limits)
+        written, unwritten = self.target.append_chunks(checked, self.load_id, plans)
+        return written, unread | unwritten
 
     def progress(self) -> Progress | None:
         """The recorded progress, or None if the load was never started."""
@@ -89,18 +96,23 @@ class Load:
         return chunks.table_outcomes(self.chunk_report(), self.plans)
 
     def _run_chunks(self, chunk_nos: range, load_time: datetime, byte_limits: Mapping[str, int]) -> DataFrame:
-        written = self.write_chunks(chunk_nos, load_time, byte_limits)
-        report = self._save_report(chunks.chunk_outcomes(written, self.plans))
+        written, faults = self.write_chunks(chunk_nos, load_time, byte_limits)
+        report = self._save_report(chunks.chunk_outcomes(written, self.plans), faults)
         self._record(Progress(chunk_nos.stop, [*self.progress().reports, report]))
         return written
 
     def _checked(self, parties: DataFrame, load_time: datetime, byte_limits: Mapping[str, int]) -> DataFrame:
         return contacts.checked_rows(parties, load_time, byte_limits).withColumn("load_id", F.lit(self.load_id))
 
-    def _save_report(self, outcomes: DataFrame) -> str:
-        """Store chunk outcomes, log their totals per table and return the report's name."""
+    def _save_report(self, outcomes: DataFrame, faults: Mapping[Chunk, Fault]) -> str:
+        """Store chunk outcomes with the records of database errors, log both, and return the report's name."""
         name, totals = f"chunks/{new_id()}", Observation()
-        tables = [plan.table.name for plan in self.plans]
+        tables, errors = {plan.table.name: plan for plan in self.plans}, []
+        for (table, start), fault in faults.items():
+            log.error("load %s, %s: the chunk from %d failed: %s", self.load_id, table, start, fault.error_message)
+            query = self.source.chunk_query(tables[table], start)
+            errors.append((table, tables[table].table.role_type, start, self.target.name, query, *fault))
+        outcomes = chunks.with_errors(outcomes, errors, self.plans)
         sums = (
             F.expr(f"coalesce(sum(if(table_name = '{table}', rows_{kind}, 0)), 0) AS {table}_{kind}")
             for table in tables
@@ -133,7 +145,7 @@ def rebuild(
 ) -> DataFrame:
     """Empty the target, run all six loads, try to add the primary key and build the indexes. Reports per role."""
     # A missing or malformed source table must stop the run before the target is emptied.
-    source.tables(*SOURCE_TABLES)
+    source.require(*SOURCE_TABLES)
     rows_before = dict(target.read().where(F.col("role_type").isin(*ROLE_NAMES)).groupBy("role_type").count().collect())
 
     target.truncate()

@@ -3,7 +3,7 @@
 A chunk is a column that Spark groups by, not a job of its own, so a load makes one pass however many chunks it has.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +17,14 @@ CHUNK_SIZE = 100_000
 FAILURE_CODE = -999
 
 CHUNK_KEY = ("table_name", "start_seq")
+Chunk = tuple[str, int]
+
+DATABASE_ERROR = "database_error"
+# What is recorded about a chunk that met a database error. All four are null for any other.
+ERROR_DDL = "sink_table string, failed_sql string, error_message string, stack_trace string"
 OUTCOME_DDL = (
     "table_name string, role_type int, start_seq bigint, end_seq bigint, rows_ok bigint, rows_rejected bigint, "
-    "status string, return_code int, reason string"
+    f"status string, return_code int, reason string, {ERROR_DDL}"
 )
 _CHUNK_COLUMNS = ("table_name", "role_type", "start_seq", "end_seq")
 
@@ -50,6 +55,10 @@ class ChunkPlan:
     def ranges(self) -> Iterator[tuple[int, int]]:
         return ((start, start + self.size) for start in range(self.min_key, self.max_key + 1, self.size))
 
+    def condition(self, start: int) -> str:
+        """SQL for the keys of the chunk that begins at ``start``."""
+        return f"{self.table.key} >= {start} AND {self.table.key} < {start + self.size}"
+
     def limited_to(self, chunk_nos: range) -> "ChunkPlan":
         """The part of the plan that covers consecutive chunks, counted from 0."""
         last_key = min(self.max_key, self.start_of(chunk_nos.stop) - 1)
@@ -91,6 +100,14 @@ def with_chunk(rows: DataFrame, plans: Sequence[ChunkPlan]) -> DataFrame:
     return rows.withColumns({"start_seq": start, "end_seq": F.try_add(start, size)})
 
 
+def without(rows: DataFrame, left_out: Collection[Chunk]) -> DataFrame:
+    """The rows whose chunk is not among those ``left_out``."""
+    if not left_out:
+        return rows
+    listed = literal_rows(rows.sparkSession, left_out, "table_name string, start_seq bigint")
+    return rows.join(listed, list(CHUNK_KEY), "left_anti")
+
+
 def all_chunks(spark: SparkSession, plans: Sequence[ChunkPlan]) -> DataFrame:
     """One row per planned chunk, generated in parallel."""
     starts = union_all(
@@ -129,6 +146,19 @@ def chunk_outcomes(checked: DataFrame, plans: Sequence[ChunkPlan], include_empty
     )
 
 
+def with_errors(outcomes: DataFrame, errors: Sequence[tuple], plans: Sequence[ChunkPlan]) -> DataFrame:
+    """``outcomes`` in which the chunks of ``errors`` have failed. Each is a table, role, start and ``ERROR_DDL``."""
+    if not errors:
+        return outcomes
+    ddl = f"table_name string, role_type int, range_key bigint, {ERROR_DDL}"
+    records = with_chunk(literal_rows(outcomes.sparkSession, errors, ddl), plans).drop("range_key")
+    counted = records.join(outcomes.select(*CHUNK_KEY, "rows_ok", "rows_rejected"), list(CHUNK_KEY), "left")
+    failures = counted.fillna(0, ["rows_ok", "rows_rejected"]).selectExpr(
+        "*", "'FAILED' AS status", f"{FAILURE_CODE} AS return_code", f"'{DATABASE_ERROR}' AS reason"
+    )
+    return union_all([outcomes.join(records, list(CHUNK_KEY), "left_anti"), failures])
+
+
 def failed(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("status = 'FAILED'")
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolebook.database import Fault
 from rolebook.functions.frames import union_all
 from rolebook.operators import chunks, contacts
-from rolebook.operators.chunks import CHUNK_SIZE, ChunkPlan
+from rolebook.operators.chunks import CHUNK_KEY, CHUNK_SIZE, Chunk, ChunkPlan
 from rolebook.schemas import PARTY_TABLES, SCHEMAS, PartyTable, check_schema
 from rolebook.session import concurrently
 
@@ -32,6 +33,10 @@ class Source(ABC):
         concurrently(self.spark, self.table, set(names) - set(self._opened))
         return [self.table(name) for name in names]
 
+    def require(self, *names: str) -> None:
+        """Raise unless the tables exist with their declared columns."""
+        self.tables(*names)
+
     def substitute(self, name: str, rows: DataFrame) -> None:
         """Serve ``rows`` as one of the tables, such as a live contact table as ``stored_contacts``."""
         check_schema(name, rows.schema)
@@ -62,3 +67,14 @@ class Source(ABC):
     def extract(self, plans: Sequence[ChunkPlan]) -> DataFrame:
         """The loadable rows that lie in the planned chunks."""
         return self.loadable([plan.table for plan in plans]).where(chunks.covered_by(plans))
+
+    def read_chunks(
+        self, plans: Sequence[ChunkPlan], only: DataFrame | None = None
+    ) -> tuple[DataFrame, dict[Chunk, Fault]]:
+        """The loadable rows of the planned chunks, or ``only`` of some, and the chunks that a database failed to give."""
+        rows = self.extract(plans)
+        return rows if only is None else chunks.with_chunk(rows, plans).join(only, list(CHUNK_KEY), "left_semi"), {}
+
+    def chunk_query(self, plan: ChunkPlan, start: int) -> str:
+        """How the rows of one chunk are selected, for the record of its failure."""
+        return f"SELECT * FROM {plan.table.name} WHERE {plan.condition(start)}"

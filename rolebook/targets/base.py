@@ -3,12 +3,15 @@
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolebook.database import Fault
 from rolebook.operators import contacts, keys
+from rolebook.operators.chunks import Chunk, ChunkPlan
 from rolebook.schemas import INDEXED_COLUMNS, check_schema
 from rolebook.workspace import new_id, save
 
@@ -91,6 +94,12 @@ class Target(ABC):
     @abstractmethod
     def _enforce_primary_key(self) -> None: ...
 
+    def append_chunks(
+        self, rows: DataFrame, load_id: str, plans: Sequence[ChunkPlan]
+    ) -> tuple[DataFrame, dict[Chunk, Fault]]:
+        """Add the rows of a load. Returns them as written, and the chunks that a database failed to take."""
+        return self.append(rows), {}
+
     def add_primary_key(self) -> KeyCheck:
         """Enforce (role_type, list_id) from now on, unless some key is repeated. No row changes either way."""
         repeated = self.save_report("repeated_keys", keys.repeated_keys(self.read()))

@@ -1,20 +1,36 @@
 """Loads between relational databases, on Derby databases that live inside the test's own process."""
 
+import threading
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rolebook.database import ORACLE, Database, embedded_database
+from rolebook import workspace
+from rolebook.database import ORACLE, STANDARD, Database, embedded_database
 from rolebook.jobs.load import Load, rebuild
+from rolebook.jobs.recovery import DatabaseLoad, recoverable_load
 from rolebook.operators import contacts
-from rolebook.schemas import BYTE_LIMITS, CONTACT_COLUMNS, CONTACT_SCHEMA, POLICY_HOLDER, RECORD_KEY, SOURCE_TABLES
+from rolebook.operators.chunks import ChunkPlan
+from rolebook.plans.loads import recover_database_load
+from rolebook.schemas import (
+    BYTE_LIMITS,
+    CONTACT_COLUMNS,
+    CONTACT_SCHEMA,
+    POLICY_HOLDER,
+    POLICY_HOLDER_LOG,
+    RECORD_KEY,
+    SOURCE_TABLES,
+)
 from rolebook.sources.database import DatabaseSource
 from rolebook.targets.base import TableError
 from rolebook.targets.database import DatabaseContactTable
 from tests.awkward import awkward_tables
 from tests.support import IN_FORCE, NOON, bag, contact, frame, party, values
 
+LATER = NOON + timedelta(days=1)
+
 
 @pytest.fixture
 def database(spark):
@@ -23,11 +39,17 @@ def database(spark):
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    with embedded_database(spark) as database:
-        created = DatabaseContactTable(database, "contacts", str(tmp_path))
-        created.create()
-        yield created
+def contact_store(spark):
+    """A target database that commits every four rows."""
+    with embedded_database(spark) as empty:
+        yield replace(empty, batch_size=4)
+
+
+@pytest.fixture
+def table(contact_store, tmp_path):
+    created = DatabaseContactTable(contact_store, "contacts", str(tmp_path))
+    created.create()
+    return created
 
 
 def test_a_rebuild_between_databases_equals_one_from_files(source, database, table):
@@ -52,12 +74,13 @@ def test_many_chunks_share_few_connections(source, database, target):
     assert values(target.read(), "list_id") == list(range(-5, 95))
 
 
-def test_tasks_that_run_again_after_their_commit_double_nothing(spark, table, monkeypatch):
+def test_tasks_that_run_again_after_their_commit_double_nothing(spark, source, table, monkeypatch):
     write_once = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *args, **options: [write_once(*args, **options) for _ in "12"])
     repeated = contact(1, name="")
     table.append(frame(spark, "stored_contacts", [repeated, repeated, contact(2)]))
-    assert values(table.read(), "list_id", "name") == [(1, ""), (1, ""), (2, None)]
+    Load.plan(source(t_policy_holder=[party(3)] * 5, **IN_FORCE), table, [POLICY_HOLDER]).run(NOON)
+    assert values(table.read(), "list_id", "name") == [(1, ""), (1, ""), (2, None), *[(3, None)] * 5]
 
 
 def test_life_cycle_and_primary_key(spark, table):
@@ -87,8 +110,131 @@ def test_oracle_gets_byte_widths_and_credentials_are_not_shown(spark):
     assert "list_id NUMBER(19) NOT NULL" in columns and "email VARCHAR2(100 BYTE)," in columns
 
 
-def test_a_stray_key_does_not_cause_a_query_for_every_empty_chunk(source, database, monkeypatch):
-    monkeypatch.setattr("rolebook.sources.database._MAX_QUERIES", 10)
-    files = source(t_policy_holder=[party(1), party(2**62)], **IN_FORCE)
+def test_oracle_is_asked_for_its_row_address_and_change_number(spark):
+    # The address is made up.
+    oracle = DatabaseSource(Database(spark, "jdbc:oracle:thin:@db.example:1521/policies"))
+    plain = "list_id policy_id name certi_code mobile_tel email update_time address_id".split()
+    columns = ", ".join(f"p.{name} AS {name}" for name in plain)
+    columns += ", ROWIDTOCHAR(p.ROWID) AS row_id, CAST(p.ORA_ROWSCN AS NUMBER(19)) AS scn, a.address_1"
+    assert oracle.chunk_query(ChunkPlan(POLICY_HOLDER, 5, 9), 5) == (
+        f"SELECT * FROM (SELECT {columns} FROM t_policy_holder p "
+        "JOIN t_contract_master m ON m.policy_id = p.policy_id AND m.liability_state = 0 "
+        "LEFT JOIN t_address a ON a.address_id = p.address_id) q WHERE list_id >= 5 AND list_id < 100005"
+    )
+    assert oracle.chunk_query(ChunkPlan(POLICY_HOLDER_LOG, 5, 9), 5) == (
+        "SELECT * FROM (SELECT p.log_id AS log_id, p.policy_chg_id AS policy_chg_id, p.last_cmt_flg AS last_cmt_flg, "
+        f"{columns} FROM t_policy_holder_log p "
+        "JOIN t_policy_change c ON c.policy_chg_id = p.policy_chg_id AND c.policy_chg_status = 2 "
+        "AND p.last_cmt_flg = 'Y' "
+        "LEFT JOIN t_address a ON a.address_id = p.address_id) q WHERE log_id >= 5 AND log_id < 100005"
+    )
+
+
+def test_a_stray_key_adds_one_query_and_widens_none(source, database, table, monkeypatch):
+    files = source(t_policy_holder=[party(1), party(100_000), party(100_001), party(2**62)], **IN_FORCE)
+    tables, asked, read = DatabaseSource.filled_from(files, database, POLICY_HOLDER.needs), [], Database.read
+
+    def recording(self, query, schema, predicates=None):
+        asked.extend(predicates if "t_contract_master" in query else ())
+        return read(self, query, schema, predicates)
+
+    monkeypatch.setattr(Database, "read", recording)
+    Load.plan(tables, table, [POLICY_HOLDER]).run(NOON)
+    starts = [1, 100_001, 2**62 - (2**62 - 1) % 100_000]
+    assert sorted(asked) == [f"list_id >= {start} AND list_id < {start + 100_000}" for start in starts]
+    assert values(table.read(), "list_id") == values(tables.loadable([POLICY_HOLDER]), "list_id") == [1, 100_000, 100_001, 2**62]
+
+
+def test_a_chunk_that_the_target_refuses_fails_alone_and_is_completed_later(source, database, contact_store, table, monkeypatch):
+    for module in ("rolebook.database", "rolebook.sources.database"):
+        monkeypatch.setattr(f"{module}.CHUNKS_PER_WAVE", 2)
+    too_long = [party(key, name="n" * 301) for key in (1, 11)]
+    files = source(t_policy_holder=[*map(party, range(30)), *[party(13)] * 2, *too_long], **IN_FORCE)
     tables = DatabaseSource.filled_from(files, database, POLICY_HOLDER.needs)
-    assert values(tables.loadable([POLICY_HOLDER]), "list_id") == [1, 2**62]
+    contact_store.execute("ALTER TABLE contacts ADD CONSTRAINT needs_a_name CHECK (list_id != 17 OR name IS NOT NULL)")
+
+    load = DatabaseLoad.plan(tables, table, [POLICY_HOLDER], chunk_size=10)
+    load.run(NOON)
+    for _ in range(2):
+        (failure,) = load.chunk_report().where("error_message IS NOT NULL").collect()
+        assert (failure.start_seq, failure.return_code, failure.sink_table, failure.rows_ok) == (10, -999, "contacts", 8)
+        assert failure.failed_sql.endswith("list_id >= 10 AND list_id < 20")
+        assert "NEEDS_A_NAME" in failure.error_message and "at org.apache.derby" in failure.stack_trace
+        assert values(table.read(), "list_id") == sorted([*range(16), 13, 13, *range(20, 30)])
+        assert values(table.quarantine(), "list_id") == [1]
+        load.retry_failed(NOON)
+
+    database.execute("UPDATE t_policy_holder SET name = 'Ana' WHERE list_id = 17", "DELETE FROM t_policy_holder WHERE list_id = 10")
+    for expected in ([(10, 8, 12)], []):
+        retried = DatabaseLoad(tables, table, load.load_id).retry_failed(LATER)
+        assert values(retried, "start_seq", "rows_before", "rows_after") == expected
+        assert values(table.read(), "list_id") == sorted([*range(30), 13, 13])
+        assert values(table.quarantine(), "list_id") == [1, 11]
+
+
+@pytest.mark.parametrize("kind", ["table", "target"])
+def test_a_chunk_that_the_source_cannot_give_fails_alone(source, database, request, monkeypatch, kind):
+    files, target = source(t_policy_holder=map(party, range(40)), **IN_FORCE), request.getfixturevalue(kind)
+    tables = DatabaseSource.filled_from(files, database, POLICY_HOLDER.needs)
+    monkeypatch.setattr("rolebook.database.STANDARD", replace(STANDARD, scn="p.scn / (p.list_id - 25)"))
+    load = recoverable_load(target).plan(tables, target, [POLICY_HOLDER], chunk_size=10)
+    load.run(NOON)
+    (failure,) = load.chunk_report().where("status = 'FAILED'").collect()
+    assert (failure.start_seq, failure.return_code) == (20, -999) and "divide by zero" in failure.error_message
+    assert values(target.read(), "list_id") == [*range(20), *range(30, 40)]
+
+    monkeypatch.undo()
+    load.retry_failed(LATER)
+    assert values(target.read(), "list_id") == list(range(40))
+    assert values(load.table_report(), "failed_chunks", "rows_counted") == [(0, 40)]
+
+
+def test_a_load_that_stopped_before_recording_its_commits_is_resumed_without_doubling(source, table):
+    files = source(t_policy_holder=[*map(party, range(25)), party(1, name="n" * 301)], **IN_FORCE)
+    table.add_primary_key()
+    stopped = DatabaseLoad.plan(files, table, [POLICY_HOLDER], chunk_size=10)
+    stopped.write_chunks(range(2), NOON)
+    restarted = DatabaseLoad(files, table, stopped.load_id)
+    restarted.resume(LATER)
+    assert values(table.read(), "list_id", "insert_timestamp") == [(key, NOON if key < 20 else LATER) for key in range(25)]
+    assert values(restarted.table_report(), "rows_written", "rows_quarantined") == [(25, 1)]
+    assert table.quarantine().count() == 1
+
+
+def test_a_refused_append_leaves_no_quarantine_behind(spark, contact_store, table):
+    contact_store.execute("ALTER TABLE contacts ADD CONSTRAINT closed CHECK (list_id < 0)")
+    with pytest.raises(Exception, match="CLOSED"):
+        table.append(frame(spark, "stored_contacts", [contact(1), contact(None)]))
+    assert table.quarantine().isEmpty()
+
+
+def test_whole_tables_are_read_one_at_a_time_in_even_stretches(source, database, monkeypatch):
+    sparse = [party(None), party(-(2**62)), party(2**62), *(party(key * 100_000) for key in range(280))]
+    tables = DatabaseSource.filled_from(source(t_policy_holder=sparse), database, POLICY_HOLDER.needs)
+    reading, sizes, save = threading.Lock(), [], workspace.save
+
+    def alone(rows, path):
+        assert reading.acquire(blocking=False)
+        sizes.append(rows.rdd.glom().map(len).collect())
+        saved = save(rows, path)
+        reading.release()
+        return saved
+
+    monkeypatch.setattr(workspace, "save", alone)
+    assert tables.tables(*POLICY_HOLDER.needs)[0].count() == len(sparse)
+    assert len(sizes) == 3 and all(len(tasks) <= 15 and max(tasks) <= 22 for tasks in sizes)
+
+
+def test_the_rehearsal_fails_every_third_chunk_after_its_full_batches(spark, extracts):
+    keys = [7, 100_007, *range(200_007, 203_012), 500_007, 600_007]
+    too_long = [party(key, name="n" * 301) for key in (8, 500_008, 800_007)]
+    report = sorted(recover_database_load(spark, extracts(t_insured_list=[*map(party, keys), *too_long], **IN_FORCE)).collect())
+    assert [(*row[:4], *row[7:]) for row in report] == [
+        (7, 100_007, None, None, 1, 1, 1),
+        (100_007, 200_007, None, None, 1, 1, 1),
+        (200_007, 300_007, -999, "contacts", 0, 3000, 3005),
+        (500_007, 600_007, -999, "contacts", 0, 0, 1),
+        (600_007, 700_007, None, None, 1, 1, 1),
+    ]
+    assert all(all(row[4:7]) if row.return_code else row[4:7] == (None,) * 3 for row in report)
+    assert recover_database_load(spark, extracts()).collect() == []

@@ -2,7 +2,7 @@ from datetime import timedelta
 
 from rolebook.jobs.recovery import RecoverableLoad
 from rolebook.schemas import BYTE_LIMITS, POLICY_HOLDER, POLICY_HOLDER_LOG
-from tests.support import EFFECTIVE, IN_FORCE, NOON, contact, frame, logged, party, values
+from tests.support import EFFECTIVE, IN_FORCE, NOON, contact, frame, logged, party, rows_on_disk, values
 
 LATER = NOON + timedelta(days=1)
 BOTH = [POLICY_HOLDER, POLICY_HOLDER_LOG]
@@ -83,6 +83,14 @@ def test_a_retry_replaces_the_failed_chunks_and_nothing_else(spark, source, targ
     assert reopened.retry_failed(LATER, BYTE_LIMITS).isEmpty() and target.quarantine().isEmpty()
 
 
+def test_a_retry_writes_only_the_rows_of_its_chunk_and_the_positions_of_those_they_replace(source, target):
+    tables = source(t_policy_holder=[*map(party, range(3000)), party(55, name="n" * 400)], **IN_FORCE)
+    load = RecoverableLoad.plan(tables, target, [POLICY_HOLDER], chunk_size=10)
+    load.run(NOON)
+    load.retry_failed(LATER, {**BYTE_LIMITS, "name": 600})
+    assert target.read().count() == 3001 and rows_on_disk(target) == 3001 + 2 * 11
+
+
 def test_retried_rows_do_not_collide_with_their_own_earlier_copies(source, target):
     target.add_primary_key()
     load = RecoverableLoad.plan(source(t_policy_holder=[party(0), party(1, name="n" * 400)], **IN_FORCE), target, BOTH)
