@@ -22,7 +22,9 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     sources = docs.selectExpr("0 AS everything", "source IS NULL AS unnamed", "source").distinct()
     sources = materialize(sources, "sources")
     ranked = OrderedGroups(sources, ["everything"], ["unnamed", "source"]).scan(sources, rank=total_before(F.lit(1)))
-    return ranked.select("source", F.get(F.lit(list(pattern)), (ranked["rank"] % len(pattern)).cast("int")).alias("weight"))
+    return ranked.select(
+        "source", F.get(F.lit(list(pattern)), (ranked["rank"] % len(pattern)).cast("int")).alias("weight")
+    )
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,9 @@ def _last_draws(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     The draws of a source of n documents are cut into √n stretches. First the right stretch is found and then the draw
     within it, so no task orders much more than √n rows of any source.
     """
-    wanted = sources.selectExpr("origin", "target - whole_epochs * source_size AS wanted", "sqrt(documents) AS stretches")
+    wanted = sources.selectExpr(
+        "origin", "target - whole_epochs * source_size AS wanted", "sqrt(documents) AS stretches"
+    )
     rows = split_join(sizes, wanted.where("wanted > 0"), ["origin"])
     rows = rows.withColumn("step", F.floor(F.col("draw") * F.col("stretches")))
     in_stretch = rows.drop("wanted").join(_filling_step(rows).drop("size"), ["origin", "step"])

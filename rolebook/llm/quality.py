@@ -58,7 +58,9 @@ def preferences_from_labels(labels: DataFrame, max_labels: int = 4_000, rivals:
     repeats are ignored.
     """
     ids = labels.select("doc_id", "label").dropna().distinct()
-    drawn = (ids.where(F.col("label") == label).orderBy(uniform_draw(seed, "doc_id")).limit(max_labels) for label in (1, 0))
+    drawn = (
+        ids.where(F.col("label") == label).orderBy(uniform_draw(seed, "doc_id")).limit(max_labels) for label in (1, 0)
+    )
     winners, losers = (sample.toArrow()["doc_id"] for sample in drawn)
     count = rivals * max(len(winners), len(losers)) if len(winners) and len(losers) else 0
     random = np.random.default_rng(seed)

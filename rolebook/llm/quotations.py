@@ -105,7 +105,9 @@ def _passages(level: Column, min_letters: int) -> Column:
         return F.struct(level.alias("level"), F.xxhash64(form).alias("passage"), F.length(form).alias("letters"))
 
     all_pieces = F.array_distinct(F.flatten(F.transform(F.split(squeezed, "\n\n+"), pieces)))
-    forms = F.array_distinct(F.transform(all_pieces, lambda piece: F.regexp_replace(piece, f"[\n{_SENTENCE_ENDS}]", "")))
+    forms = F.array_distinct(
+        F.transform(all_pieces, lambda piece: F.regexp_replace(piece, f"[\n{_SENTENCE_ENDS}]", ""))
+    )
     return F.transform(F.filter(forms, lambda form: F.length(form) >= min_letters), hashed)
 
 
@@ -132,7 +134,9 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
     In each pass a message that has not reached its root takes over what its farthest known ancestor knows. That doubles
     its reach, so a thread of any depth needs few passes.
     """
-    first_replies = parents.groupBy("parent").agg(F.min("message").alias("message")).selectExpr("message", "true AS first")
+    first_replies = parents.groupBy("parent").agg(
+        F.min("message").alias("message")
+    ).selectExpr("message", "true AS first")
     linked = messages.join(parents, "message", "left").join(first_replies, "message", "left")
     places = linked.selectExpr(
         "message",

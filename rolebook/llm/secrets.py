@@ -28,7 +28,9 @@ class Detector(NamedTuple):
 
 # Publicly documented shapes of credentials, from the surest to the vaguest.
 DETECTORS = (
-    Detector("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, True),
+    Detector(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, True
+    ),
     Detector("access", r"(AKIA[A-Z0-9]+)", 16, True),
     Detector("hex", r"([0-9a-f]{32,})", 32, True),
     Detector("private_key", r"PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 32),
@@ -102,7 +104,9 @@ def _judged(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     per_owner = found.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()
     spread = per_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
 
-    is_example = (F.col("owners") >= ownership.example_owners) & (F.col("repositories") >= ownership.example_repositories)
+    is_example = (F.col("owners") >= ownership.example_owners) & (
+        F.col("repositories") >= ownership.example_repositories
+    )
     status = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
     kind = F.get(F.lit([detector.kind for detector in DETECTORS]), "detector")
     judged = split_join(found, spread, ["digest"]).withColumns({"status": status, "kind": kind})

@@ -91,13 +91,19 @@ def linked_fingerprints(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's document and fingerprint; and per fingerprint, its least document and the ``first`` of its group."""
-    members = docs.select(document_key().alias("document"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    members = docs.select(
+        document_key().alias("document"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    )
     members = materialize(members, "fingerprints")
-    distinct = materialize(members.groupBy("fingerprint").agg(F.min("document").alias("document")), "distinct_fingerprints")
+    distinct = materialize(
+        members.groupBy("fingerprint").agg(F.min("document").alias("document")), "distinct_fingerprints"
+    )
 
     links = linked_fingerprints(distinct.select("fingerprint"), max_distance)
     components = connected_components(links.select(_hex("a").alias("a"), _hex("b").alias("b")))
-    linked = materialize(distinct.withColumn("node", _hex("fingerprint")).join(components, "node"), "linked_fingerprints")
+    linked = materialize(
+        distinct.withColumn("node", _hex("fingerprint")).join(components, "node"), "linked_fingerprints"
+    )
     firsts = split_join(linked, linked.groupBy("component").agg(F.min("document").alias("first")), ["component"])
     groups = distinct.join(firsts.select("fingerprint", "first"), "fingerprint", "left")
     return members, materialize(groups.withColumn("first", F.coalesce("first", "document")), "fingerprint_groups")

@@ -7,7 +7,9 @@ from rolebook.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import documents, odd_documents, prose, table, with_clashes
 from tests.support import values
 
-QUESTION = "{a} walks {n} {u} to meet {b} at the lake and then {a} rows {m} {u} with {b}. How far does {a} travel in all?"
+QUESTION = (
+    "{a} walks {n} {u} to meet {b} at the lake and then {a} rows {m} {u} with {b}. How far does {a} travel in all?"
+)
 ORIGINAL = QUESTION.format(a="Nadia", b="Tom", n=12, m=3, u="km")
 SHORT = "Name the capital of old Ruritania."
 FIGURES = "2 3 5 7 11 13 17 19 23 29 31 37 41 43 47"
@@ -33,7 +35,9 @@ def test_copies_and_consistent_rewrites_are_caught_and_look_alikes_are_not(spark
         (FIGURES.replace("1", "8"), None),
         ("Why not? I wonder.", None),
     ]
-    items = benchmark(spark, (7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (None, FIGURES), (1, "Why not?"), (2, ""), (3, None))
+    items = benchmark(
+        spark, (7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (None, FIGURES), (1, "Why not?"), (2, ""), (3, None)
+    )
     found = sorted(find_contamination(documents(spark, enumerate(text for text, _ in cases)), items).collect())
     assert [(row.item_id, row.verbatim) if row.contaminated else None for row in found] == [case[1] for case in cases]
     assert cases[0][0][found[0].start : found[0].end] == ORIGINAL[:-1]

@@ -36,7 +36,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(simhash.near_duplicate_groups(documents(spark, enumerate(texts))).collect()) == expected
 
 
-@pytest.mark.parametrize("max_distance, key_bytes, max_list", [(4, 3, 4096), (4, 1, 4096), (4, 4, 8), (7, 3, 64), (1, 2, 5)])
+@pytest.mark.parametrize(
+    "max_distance, key_bytes, max_list", [(4, 3, 4096), (4, 1, 4096), (4, 4, 8), (7, 3, 64), (1, 2, 5)]
+)
 def test_the_index_loses_no_link_however_its_lists_are_cut(spark, configure, max_distance, key_bytes, max_list):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     draw, prints = random.Random(4), set()
@@ -47,7 +49,9 @@ def test_the_index_loses_no_link_however_its_lists_are_cut(spark, configure, max
     prints = [value - 2**63 for value in prints | {draw.getrandbits(20) for _ in range(60)}]
 
     fingerprints = table(spark, "fingerprint long", [(value,) for value in prints])
-    links = {frozenset(row) for row in simhash.linked_fingerprints(fingerprints, max_distance, key_bytes, max_list).collect()}
+    links = {
+        frozenset(row) for row in simhash.linked_fingerprints(fingerprints, max_distance, key_bytes, max_list).collect()
+    }
     expected = groups_by_links(prints, lambda a, b: distance(a, b) <= max_distance)
     assert groups_by_links(prints, lambda a, b: {a, b} in links) == expected
 

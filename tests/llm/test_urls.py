@@ -41,7 +41,9 @@ def test_only_real_links_to_other_hosts_are_edges(spark):
     html = f"""<A class=x HREF = 'HTTP://One.test?q'> <a href=//two.test> {linking("one.test", "self.test")}
         <a href="/local"> <a data-href="http://no.test"> <link href="http://no.test"> <!-- {linking("no.test")} -->
         <script>"{linking("no.test")}"</script> <!-- {linking("no.test")}"""
-    pages = table(spark, PAGES, [(1, "http://self.test/", html), (2, "http://self.test/", linking("two.test")), (3, None, html)])
+    pages = table(
+        spark, PAGES, [(1, "http://self.test/", html), (2, "http://self.test/", linking("two.test")), (3, None, html)]
+    )
     assert sorted(urls.host_links(pages).collect()) == [("self.test", "one.test", 1), ("self.test", "two.test", 2)]
 
 
@@ -54,7 +56,9 @@ def test_propagation_equals_matrix_iteration(spark):
     seeds[0, :3], seeds[1, [0, 20]] = 1, 0.5
 
     links = table(spark, "source int, target int, pages long", [*edges, (None, 1, 1), (1, 2, None)])
-    found = urls.propagate(links, table(spark, "host int, trust double, distrust double", zip(range(size), *seeds)), steps=7)
+    found = urls.propagate(
+        links, table(spark, "host int, trust double, distrust double", zip(range(size), *seeds)), steps=7
+    )
     scores = np.zeros((2, size))
     for host, *both in found.collect():
         scores[:, host] = both
