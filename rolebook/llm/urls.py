@@ -60,7 +60,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     so a threshold means the same on a graph of any size. Repeated seeds and links add up; nulls count as nothing.
     """
     walks = links.where("pages > 0").dropna(subset=["source", "target"])
-    walks = walks.selectExpr("stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)", "pages")
+    walks = walks.selectExpr(
+        "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)", "pages"
+    )
     walks = materialize(walks, "host_links")
     totals = walks.groupBy("kind", "host").agg(F.sum("pages").alias("total"))
     shares = split_join(walks, totals, ["kind", "host"]).withColumn("share", damping * F.col("pages") / F.col("total"))
@@ -69,7 +71,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     start = seeds.selectExpr("host", "stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (kind, score)")
     scores = start = materialize(start.where("score > 0 AND host IS NOT NULL"), "seed_scores")
     for step in range(1, 0 if shares.isEmpty() else steps + 1):
-        passed_on = split_join(shares, scores, ["kind", "host"]).selectExpr("next AS host", "kind", "score * share AS score")
+        passed_on = split_join(shares, scores, ["kind", "host"]).selectExpr(
+            "next AS host", "kind", "score * share AS score"
+        )
         scores = passed_on.union(start).groupBy("host", "kind").agg(F.sum("score").alias("score"))
         if step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores, "host_scores")
@@ -84,12 +88,13 @@ def judge_pages(
     links: DataFrame | None = None,
     seeds: DataFrame | None = None,
     min_distrust: float = 0.5,
+    min_ratio: float = 3.0,
 ) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, host, path, rule, verdict, and the host's trust and distrust.
 
     The longest rule that fits decides; of equally long ones, a blocking one. A page that no rule fits is blocked if its
-    host's distrust reaches ``min_distrust`` and exceeds its trust. ``links`` are those of the pages, unless given. Each
-    host is a seed by the shares of its pages that the rules allow and block, and ``seeds`` adds to that.
+    host's distrust reaches both ``min_distrust`` and ``min_ratio`` times its trust. ``links`` are those of the pages,
+    unless given. Each host is a seed by the shares of its pages that the rules allow and block; ``seeds`` adds more.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A null page has no links. Ids play
     no part, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
@@ -103,7 +108,7 @@ def judge_pages(
     scores = materialize(propagate(host_links(pages) if links is None else links, seeds), "host_verdicts")
 
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    by_links = F.when((distrust >= min_distrust) & (distrust >= min_ratio * trust), BLOCK).otherwise(ALLOW)
     return ruled.join(scores, "host", "left").select(
         "page_id",
         "host",
