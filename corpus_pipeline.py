@@ -3,13 +3,18 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and works on all that
 the stage before it kept. Columns other than the ones a stage needs pass through it unchanged, whatever their names.
 No rows in give no rows out.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolebook import session
 from rolebook.llm import decontamination, plans, secrets, simhash
-from rolebook.workspace import materialize
+from rolebook.workspace import discard_scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    with session.builder("corpus-pipeline").getOrCreate() as spark:
+        try:
+            run(spark, args.corpus).write.parquet(args.output)
+        finally:
+            discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
