@@ -122,7 +122,7 @@ class Database:
             return result.getLong(1), result.getLong(2)
 
     def occupied_ranges(self, table: str, key: str, low: int, high: int, size: int) -> DataFrame:
-        """Of the ranges of ``size`` keys from ``low`` to ``high``: ``start_seq`` and ``row_count`` of those with rows."""
+        """``start_seq`` and ``row_count`` of the ranges of ``size`` keys, from ``low`` to ``high``, that have rows."""
         # Working with remainders avoids an overflow when the keys span the whole 64 bits.
         start = f"{key} - MOD(MOD({key}, {size}) + {2 * size - low % size}, {size})"
         starts = f"SELECT {start} AS start_seq FROM {table} WHERE {key} BETWEEN {low} AND {high}"
@@ -153,7 +153,7 @@ class Database:
         return None
 
     def isolating_faults(self, action: Callable[[Sequence[int]], object], starts: Sequence[int]) -> dict[int, Fault]:
-        """Run ``action`` on many chunks at once. After a database error, halve them until the failing ones are alone."""
+        """Run ``action`` on many chunks at once. After a database error, halve them until the failing are alone."""
         if (fault := self.fault_of(action, starts)) is None:
             return {}
         if len(starts) == 1:

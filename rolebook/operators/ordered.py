@@ -86,8 +86,8 @@ class OrderedGroups:
         marked = rows.where(F.xxhash64(*self._keys, *identity) >= 2**63 - 2**64 // rows_per_mark)
         sizes = marked.groupBy(*self._keys).count().where(F.col("count") * rows_per_mark > limit)
         largest = sizes.orderBy(F.desc("count")).limit(_MAX_SLICED_GROUPS).select(*self._keys)
-        largest = materialize(largest, "large_groups")
-        return None if largest.isEmpty() else largest
+        keys = largest.toArrow()
+        return rows.sparkSession.createDataFrame(keys, largest.schema) if len(keys) else None
 
     def _windowed(self, rows: DataFrame, keys: list[str], measures: dict[str, Measure]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)

@@ -71,7 +71,7 @@ class Source(ABC):
     def read_chunks(
         self, plans: Sequence[ChunkPlan], only: DataFrame | None = None
     ) -> tuple[DataFrame, dict[Chunk, Fault]]:
-        """The loadable rows of the planned chunks, or ``only`` of some, and the chunks that a database failed to give."""
+        """The loadable rows of the planned chunks, or ``only`` of some, and the chunks that met a database error."""
         rows = self.extract(plans)
         return rows if only is None else chunks.with_chunk(rows, plans).join(only, list(CHUNK_KEY), "left_semi"), {}
 

@@ -31,7 +31,9 @@ def test_a_null_skips_a_row_only_in_its_range_key(spark, extracts):
 
 def test_key_conflicts_count_loaded_rows_and_compare_them_as_loaded(spark, extracts):
     folder = extracts(
-        t_policy_holder=[party(1, row_id="a", email="A@x "), party(2, address_id=7), party(3), party(3, name="n" * 301)],
+        t_policy_holder=[
+            party(1, row_id="a", email="A@x "), party(2, address_id=7), party(3), party(3, name="n" * 301)
+        ],
         t_policy_holder_log=[logged(row_id="a", email="a@x"), logged(list_id=None), logged(list_id=None, name="")],
         t_insured_list=[party(3)],
         t_address=addresses((7, "Elm"), (7, " Elm")),
@@ -49,7 +51,9 @@ def test_the_funnel_gives_each_row_its_first_outcome_and_multiplies_the_selected
     current = [party(None, policy_id=9), party(policy_id=None), party(policy_id=9), party(policy_id=2)]
     folder = extracts(
         t_policy_holder=[*current, party(address_id=7), party(address_id=8, name="n" * 301)],
-        t_policy_holder_log=[logged(None, last_cmt_flg="N"), logged(last_cmt_flg=None, policy_chg_id=9), logged(list_id=None)],
+        t_policy_holder_log=[
+            logged(None, last_cmt_flg="N"), logged(last_cmt_flg=None, policy_chg_id=9), logged(list_id=None)
+        ],
         t_contract_master=policies((1, 0), (1, 0), (1, 3), (2, None), (None, 0)),
         t_address=addresses((7, "a"), (7, "a"), (7, None)),
         **EFFECTIVE,
@@ -81,9 +85,9 @@ def test_a_reference_is_broken_unless_it_is_null_or_found_exactly_once(spark, ex
 
 def test_each_value_gets_the_first_effect_of_cleansing_that_applies(spark, extracts):
     folder = extracts(
-        t_policy_holder=[party(email=text) for text in (None, "", "\x00 ", " A", "a\t", "a\t", "É", " a")],
+        t_policy_holder=[party(email=text) for text in (None, "", "\x00 ", " A", "a\t", "a\t", "É", "\u00a0a")],
         t_contract_bene_log=[logged(email=None), logged(email="")],
-        t_address=addresses((1, "ELM"), (1, " ELM"), (None, "　")),
+        t_address=addresses((1, "ELM"), (1, " ELM"), (None, "\u3000")),
     )
     assert sorted(audits.cleansing_impact(spark, folder).collect()) == [
         ("t_address", "trimmed", 1, 1),
@@ -100,7 +104,9 @@ def test_each_value_gets_the_first_effect_of_cleansing_that_applies(spark, extra
 
 
 def test_the_profile_measures_bytes_and_code_points_and_lists_empty_tables(spark, extracts):
-    folder = extracts(t_insured_list=[party(name=text) for text in (None, "", "\t", "　", "𠀀𠀀", "abc\x7f", "abc\x7f")])
+    folder = extracts(
+        t_insured_list=[party(name=text) for text in (None, "", "\t", "\u3000", "𠀀𠀀", "abc\x7f", "abc\x7f")]
+    )
     profile = {row[:2]: row[2:] for row in audits.source_column_profile(spark, folder).collect()}
     assert len(profile) == 25
     assert profile["t_insured_list", "name"] == (7, 1, 2, 2, 5, 8, 4)
@@ -157,7 +163,9 @@ def test_lost_inserts_updates_and_deletes_are_reported_and_renumbered_rows_are_n
 
 def test_reconciliation_compares_sets_of_contents_and_ignores_change_numbers(spark, extracts):
     folder = extracts(
-        t_policy_holder=[party(0), party(1, email=" A@x"), party(2, name="Ana"), party(3, name="n" * 301), party(4, policy_id=2)],
+        t_policy_holder=[
+            party(0), party(1, email=" A@x"), party(2, name="Ana"), party(3, name="n" * 301), party(4, policy_id=2)
+        ],
         stored_contacts=[*[contact(1, email="a@x", scn=1)] * 2, contact(2, name="Ana"), contact(2), contact(3)],
         **IN_FORCE,
     )

@@ -142,10 +142,14 @@ def test_a_stray_key_adds_one_query_and_widens_none(source, database, table, mon
     Load.plan(tables, table, [POLICY_HOLDER]).run(NOON)
     starts = [1, 100_001, 2**62 - (2**62 - 1) % 100_000]
     assert sorted(asked) == [f"list_id >= {start} AND list_id < {start + 100_000}" for start in starts]
-    assert values(table.read(), "list_id") == values(tables.loadable([POLICY_HOLDER]), "list_id") == [1, 100_000, 100_001, 2**62]
+    assert values(table.read(), "list_id") == values(
+        tables.loadable([POLICY_HOLDER]), "list_id"
+    ) == [1, 100_000, 100_001, 2**62]
 
 
-def test_a_chunk_that_the_target_refuses_fails_alone_and_is_completed_later(source, database, contact_store, table, monkeypatch):
+def test_a_chunk_that_the_target_refuses_fails_alone_and_is_completed_later(
+    source, database, contact_store, table, monkeypatch
+):
     for module in ("rolebook.database", "rolebook.sources.database"):
         monkeypatch.setattr(f"{module}.CHUNKS_PER_WAVE", 2)
     too_long = [party(key, name="n" * 301) for key in (1, 11)]
@@ -157,14 +161,18 @@ def test_a_chunk_that_the_target_refuses_fails_alone_and_is_completed_later(sour
     load.run(NOON)
     for _ in range(2):
         (failure,) = load.chunk_report().where("error_message IS NOT NULL").collect()
-        assert (failure.start_seq, failure.return_code, failure.sink_table, failure.rows_ok) == (10, -999, "contacts", 8)
+        assert (
+            failure.start_seq, failure.return_code, failure.sink_table, failure.rows_ok
+        ) == (10, -999, "contacts", 8)
         assert failure.failed_sql.endswith("list_id >= 10 AND list_id < 20")
         assert "NEEDS_A_NAME" in failure.error_message and "at org.apache.derby" in failure.stack_trace
         assert values(table.read(), "list_id") == sorted([*range(16), 13, 13, *range(20, 30)])
         assert values(table.quarantine(), "list_id") == [1]
         load.retry_failed(NOON)
 
-    database.execute("UPDATE t_policy_holder SET name = 'Ana' WHERE list_id = 17", "DELETE FROM t_policy_holder WHERE list_id = 10")
+    database.execute(
+        "UPDATE t_policy_holder SET name = 'Ana' WHERE list_id = 17", "DELETE FROM t_policy_holder WHERE list_id = 10"
+    )
     for expected in ([(10, 8, 12)], []):
         retried = DatabaseLoad(tables, table, load.load_id).retry_failed(LATER)
         assert values(retried, "start_seq", "rows_before", "rows_after") == expected
@@ -196,7 +204,9 @@ def test_a_load_that_stopped_before_recording_its_commits_is_resumed_without_dou
     stopped.write_chunks(range(2), NOON)
     restarted = DatabaseLoad(files, table, stopped.load_id)
     restarted.resume(LATER)
-    assert values(table.read(), "list_id", "insert_timestamp") == [(key, NOON if key < 20 else LATER) for key in range(25)]
+    assert values(table.read(), "list_id", "insert_timestamp") == [
+        (key, NOON if key < 20 else LATER) for key in range(25)
+    ]
     assert values(restarted.table_report(), "rows_written", "rows_quarantined") == [(25, 1)]
     assert table.quarantine().count() == 1
 
@@ -228,7 +238,9 @@ def test_whole_tables_are_read_one_at_a_time_in_even_stretches(source, database,
 def test_the_rehearsal_fails_every_third_chunk_after_its_full_batches(spark, extracts):
     keys = [7, 100_007, *range(200_007, 203_012), 500_007, 600_007]
     too_long = [party(key, name="n" * 301) for key in (8, 500_008, 800_007)]
-    report = sorted(recover_database_load(spark, extracts(t_insured_list=[*map(party, keys), *too_long], **IN_FORCE)).collect())
+    report = sorted(
+        recover_database_load(spark, extracts(t_insured_list=[*map(party, keys), *too_long], **IN_FORCE)).collect()
+    )
     assert [(*row[:4], *row[7:]) for row in report] == [
         (7, 100_007, None, None, 1, 1, 1),
         (100_007, 200_007, None, None, 1, 1, 1),

@@ -32,8 +32,10 @@ def test_a_value_is_shared_from_three_persons_on_and_then_all_its_rows_count(spa
 
 def test_completeness_at_four_levels(spark, extracts):
     twice = contact(update_time=DAY, mobile_tel="09", email="a@x")
-    undated = [contact(certi_code="A", email="\x00"), contact(role_type=2, address_1="　")]
-    assert bag(parties.contact_completeness(spark, extracts(stored_contacts=[twice, twice, *undated])).collect()) == bag(
+    undated = [contact(certi_code="A", email="\x00"), contact(role_type=2, address_1="\u3000")]
+    assert bag(
+        parties.contact_completeness(spark, extracts(stored_contacts=[twice, twice, *undated])).collect()
+    ) == bag(
         [
             ("role_year", 1, 2023, 2, 0, 2, 2, 0, 1),
             ("role_year", 1, 0, 1, 1, 0, 0, 0, 0),
@@ -73,14 +75,17 @@ def test_only_different_name_forms_conflict_and_the_least_wins_a_tie(spark, extr
         t_insured_list=[party(certi_code="A1", name=name) for name in ("Zoe Lund", " , ", None)],
         t_contract_bene=[
             party(certi_code=code, name=name)
-            for code, name in [("B2", "VEL　ana"), ("C3", "Bo"), ("C3", "B O"), (" ", "Cy"), (" ", "Di")]
+            for code, name in [("B2", "VEL\u3000ana"), ("C3", "Bo"), ("C3", "B O"), (" ", "Cy"), (" ", "Di")]
         ],
     )
-    assert sorted(parties.identity_conflicts(spark, folder).collect()) == [("A1", 2, 2, "zoelund", 1), ("C3", 3, 2, "bo", 2)]
+    assert sorted(
+        parties.identity_conflicts(spark, folder).collect()
+    ) == [("A1", 2, 2, "zoelund", 1), ("C3", 3, 2, "bo", 2)]
 
 
 def test_codes_pair_up_within_one_keystroke_and_a_swap_takes_two(spark, extracts):
-    codes = {"Ana": ["AB12", "ab12"], "Bo": ["XY34", "XY43", "XY3𠀀"], "Cy": ["Q", "Q7", ""], "B, o!": ["Q", "Q7"], "Di": ["AB13"]}
+    codes = {"Ana": ["AB12", "ab12"], "Bo": ["XY34", "XY43", "XY3𠀀"], "Cy": ["Q", "Q7", ""]}
+    codes |= {"B, o!": ["Q", "Q7"], "Di": ["AB13"]}
     folder = extracts(t_insured_list=[party(name=name, certi_code=code) for name in codes for code in codes[name] * 2])
     assert sorted(parties.mistyped_certi_codes(spark, folder).collect()) == [
         ("AB12", "ab12", 0, "ana"),

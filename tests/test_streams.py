@@ -107,7 +107,9 @@ def test_log_rows_wait_for_their_change_across_restarts(spark, bench, monkeypatc
 
 
 def test_a_very_old_and_a_new_change_read_only_their_own_spans_of_the_waiting_rows(spark, bench, spans_read):
-    streams, table = (bench.stream("t_policy_holder_log"), bench.stream("t_policy_change")), unused_table(spark, "released")
+    streams, table = (
+        bench.stream("t_policy_holder_log"), bench.stream("t_policy_change")
+    ), unused_table(spark, "released")
     ids = [span * logs.CHANGE_IDS_PER_SPAN for span in range(20)]
     for name, rows in [
         ("t_policy_holder_log", [logged(number, policy_chg_id=key) for number, key in enumerate(ids)]),

@@ -105,7 +105,9 @@ def test_a_holder_edit_counts_from_the_same_moment_until_exactly_720_hours_later
             logged(2, row_id="later", mobile_tel=" 09", update_time=edited, policy_chg_id=2, list_id=None),
             *(row | {"update_time": edited} for row in NO_VERSIONS),
         ],
-        t_contract_bene_log=[*[at_once | {"policy_chg_id": 2}] * 2, *others, at_once | {"row_id": "other", "policy_id": 2}],
+        t_contract_bene_log=[
+            *[at_once | {"policy_chg_id": 2}] * 2, *others, at_once | {"row_id": "other", "policy_id": 2}
+        ],
         t_policy_change=CHANGES,
     )
     assert sorted(timelines.holder_edit_before_bene_change(spark, folder).collect()) == [
