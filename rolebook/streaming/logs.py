@@ -15,7 +15,7 @@ from rolebook.streaming.runtime import StreamRun
 from rolebook.streaming.sinks import History, StreamTable
 from rolebook.targets.catalog import ContactTable
 
-CHANGE_IDS_PER_SPAN = 1 << 24
+CHANGE_IDS_PER_SPAN = 1 << 20
 
 
 def load_logs(
