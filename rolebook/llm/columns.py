@@ -1,15 +1,18 @@
 """Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
-from itertools import batched
+from itertools import batched, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _RESULTS_HELD = 256
+_SLICE_BYTES = 1 << 18
 
 
 def whole_text(name: str = "text") -> Column:
@@ -43,6 +46,20 @@ def in_batches(function: Callable, returns: str, *arguments: Column) -> Column:
     return F.arrow_udf(apply, spark_type)(*arguments)
 
 
+def in_slices(function: Callable[[list[str]], list], returns: str, text: Column) -> Column:
+    """Like :func:`in_batches`, for array code that takes as many whole texts at once as fit the processor's cache."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        slice_nos = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        bounds = [*np.flatnonzero(np.diff(slice_nos, prepend=-1)), len(texts)]
+        pieces = [pa.array(function(texts[start:stop].to_pylist()), arrow_type) for start, stop in pairwise(bounds)]
+        return pa.chunked_array(pieces, arrow_type).combine_chunks()
+
+    return F.arrow_udf(apply, spark_type)(text)
+
+
 def replace_ranges(text: Column, ranges: Column, replacement: str) -> Column:
     """``text`` with ``replacement`` for each stretch that the ``ranges`` (start, end; in code points) cover.
 

@@ -7,14 +7,15 @@ Two steps keep the join small without changing its result. A bit filter of bound
 item has while the texts are read. And equal templates, of items or of the passages that pass, are joined only once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolebook.llm.columns import document_key, in_batches, whole_text
-from rolebook.llm.templates import TOKEN, Reader
+from rolebook.llm.columns import document_key, in_batches, in_slices, whole_text
+from rolebook.llm.templates import Reading, readings
 from rolebook.operators.skew import split_join
 from rolebook.workspace import materialize
 
@@ -69,7 +70,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> tuple[Da
     """The ``document`` of every row, and the best match of those that have one."""
     index = materialize(_item_windows(benchmark, rule), "item_windows")
     screen = _Screen.of(index)
-    found = in_batches(screen.passages, f"array<struct<start: int, end: int, {_TEMPLATE}>>", whole_text())
+    found = in_slices(screen.passages, f"array<struct<start: int, end: int, {_TEMPLATE}>>", whole_text())
     scanned = materialize(docs.select(document_key().alias("document"), found.alias("passages")), "suspect_passages")
 
     passages = scanned.select("document", F.inline("passages")).withColumn("passage", F.xxhash64("symbols", "slots"))
@@ -83,21 +84,23 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> tuple[Da
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    reader = Reader()
-
     def templates(text: str) -> list[tuple]:
-        return [(reading.symbols, reading.slots(0, len(reading.symbols))) for reading in reader.readings(text)]
+        return [reading.template(0, len(reading.symbols)) for reading in readings([text])]
 
     items = (
         benchmark.select("item_id", F.inline(in_batches(templates, f"array<struct<{_TEMPLATE}>>", whole_text())))
         .groupBy("symbols", "slots")
         .agg(F.min("item_id").alias("item_id"))
-        .selectExpr("*", "xxhash64(symbols, slots) AS item", "size(slots) AS tokens", "array_max(slots) > 0 AS has_slots")
+        .selectExpr(
+            "*", "xxhash64(symbols, slots) AS item", "size(slots) AS tokens", "array_max(slots) > 0 AS has_slots"
+        )
         .where(F.col("tokens") >= rule.min_item)
     )
     windows = _windows(items, F.array(F.least("tokens", F.lit(rule.window))))
     # A window of almost nothing but slots would match any table of figures.
-    return windows.where(F.size(F.filter("slots", lambda slot: slot == 0)) >= F.least(F.size("slots"), F.lit(_MIN_PLAIN_WORDS)))
+    return windows.where(
+        F.size(F.filter("slots", lambda slot: slot == 0)) >= F.least(F.size("slots"), F.lit(_MIN_PLAIN_WORDS))
+    )
 
 
 def _windows(templates: DataFrame, lengths: Column) -> DataFrame:
@@ -113,10 +116,14 @@ def _best_items(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFr
     pair = ["passage", "item", "item_id", "tokens", "has_slots"]
     joined = windows.withColumnsRenamed({"at": "found_at", "slots": "found_slots"}).join(index, "window")
     aligned = joined.select(
-        *pair, "at", F.expr("found_at - at AS offset"), F.posexplode(F.arrays_zip("slots", "found_slots")).alias("step", "filled")
+        *pair, "at", F.expr("found_at - at AS offset"), F.posexplode(
+            F.arrays_zip("slots", "found_slots")
+        ).alias("step", "filled")
     )
     alignments = aligned.groupBy(*pair, "offset").agg(
-        F.expr("collect_set(at + step) AS covered"), F.expr("collect_set(filled) FILTER (WHERE filled.slots > 0) AS filled")
+        F.expr("collect_set(at + step) AS covered"), F.expr(
+            "collect_set(filled) FILTER (WHERE filled.slots > 0) AS filled"
+        )
     )
     values = F.least(*(F.size(F.array_distinct(f"filled.{side}")) for side in ("slots", "found_slots")))
     consistent = alignments.where(values >= rule.min_consistency * F.size("filled"))
@@ -140,7 +147,6 @@ class _Screen:
     bits: np.ndarray
     width: int
     lengths: list[int]
-    reader: Reader
 
     @classmethod
     def of(cls, index: DataFrame) -> "_Screen":
@@ -151,28 +157,30 @@ class _Screen:
         words = marks.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow()
         bits = np.zeros(2**width // 64, np.int64)
         bits[words[0].to_numpy()] = words[1].to_numpy()
-        return cls(bits, width, lengths, Reader())
+        return cls(bits, width, lengths)
 
-    def passages(self, text: str) -> list[tuple]:
-        """The stretches of ``text`` that the filter's windows cover, bridging gaps of up to a window."""
-        found, places = [], None
-        for reading in self.reader.readings(text):
+    def passages(self, texts: list[str]) -> list[list[tuple]]:
+        """For each text, the stretches that the filter's windows cover, bridging gaps of up to a window."""
+        found = [[] for _ in texts]
+        for reading in readings(texts):
             stretches = []
-            for start, stop in sorted(hit for length in self.lengths for hit in self._hits(reading.symbols, length)):
-                if stretches and start <= stretches[-1][1] + stop - start:
-                    stretches[-1][1] = max(stretches[-1][1], stop)
+            for owner, start, stop in sorted(self._hits(reading)):
+                if stretches and stretches[-1][0] == owner and start - stretches[-1][2] <= stop - start:
+                    stretches[-1][2] = max(stretches[-1][2], stop)
                 else:
-                    stretches.append([start, stop])
-            for start, stop in stretches:
-                places = places or [token.span() for token in TOKEN.finditer(text)]
-                first, last = places[reading.bounds[start]], places[reading.bounds[stop] - 1]
-                found.append((first[0], last[1], reading.symbols[start:stop], reading.slots(start, stop)))
+                    stretches.append([owner, start, stop])
+            for owner, start, stop in stretches:
+                found[owner].append((reading.starts[start], reading.ends[stop - 1], *reading.template(start, stop)))
         return found
 
-    def _hits(self, symbols: np.ndarray, length: int) -> list[tuple[int, int]]:
-        hashes = _window_hashes(symbols, length)
-        starts = np.arange(len(hashes))
-        for run in (1, 2):
-            probes = hashes[starts] >> 64 - run * self.width & 2**self.width - 1
-            starts = starts[self.bits[probes >> 6] >> (probes & 63) & 1 > 0]
-        return [(start, start + length) for start in starts.tolist()]
+    def _hits(self, reading: Reading) -> Iterator[tuple[int, int, int]]:
+        for length in self.lengths:
+            hashes = _window_hashes(reading.symbols, length)
+            starts = np.flatnonzero(self._has(hashes, run=1))
+            starts = starts[self._has(hashes[starts], run=2)]
+            starts = starts[reading.owners[starts] == reading.owners[starts + length - 1]]
+            yield from zip(reading.owners[starts].tolist(), starts.tolist(), (starts + length).tolist())
+
+    def _has(self, hashes: np.ndarray, run: int) -> np.ndarray:
+        probes = (hashes >> (64 - run * self.width)) & (2**self.width - 1)
+        return ((self.bits[probes >> 6] >> (probes & 63)) & 1).astype(bool)

@@ -1,13 +1,15 @@
-"""Turning a text into a template: its words, with typed placeholders for numbers, names and units."""
+"""Turning texts into templates: their words, with typed placeholders for numbers, names and units.
+
+A token is a run of letters, a number with its separators, a sign of a unit, or an ideograph. Case and all other
+characters are left out. A name is a capitalised word that is in none of the lists below.
+"""
 
 import re
+import zlib
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
-
-_IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u9fff"
-TOKEN = re.compile(rf"[^\W\d_{_IDEOGRAPHS}]+|\d+(?:[.,:/]\d+)*|[$€£¥%°{_IDEOGRAPHS}]")
 
 # English number words.
 _NUMBER_WORDS = frozenset(
@@ -32,56 +34,92 @@ _OPENERS = frozenset(
 _PRONOUNS = frozenset("he she him her his hers himself herself".split())
 
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
-_TOKENS_REMEMBERED = 200_000
+
+# A character's sort is the number of the group that matches it, or 0.
+_SORTS = re.compile(r"([$€£¥%°\u3040-\u30ff\u3400-\u9fff])|(\d)|([^\W_])")
+_ALONE, _DIGIT = 1, 2
+_IN_NUMBERS = [ord(separator) for separator in ".,:/"]
+_BASE, _MODULUS = 0x9E3779B5, 2**32
 
 
 class Reading(NamedTuple):
-    """A text as ``symbols``, of which the i-th stands for the tokens from ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """Texts as one row of ``symbols``: for each its ``value``, the text that is its ``owner``, and its place there."""
 
-    tokens: list[str]
     symbols: np.ndarray
-    bounds: np.ndarray
-
-    def slots(self, start: int, stop: int) -> list[int]:
-        """For each symbol in the range: 0 for a word, else the number of the slot's value by first appearance."""
-        numbers, slots = {}, []
-        for at, symbol in enumerate(self.symbols[start:stop].tolist(), start):
-            if symbol > _NAME:
-                slots.append(0)
-                continue
-            value = " ".join(self.tokens[self.bounds[at] : self.bounds[at + 1]]).casefold()
-            slots.append(numbers.setdefault(value.removesuffix("s") if symbol == _UNIT else value, len(numbers) + 1))
-        return slots
-
-
-class Reader(dict):
-    """Reads texts, remembering a bounded number of tokens by their code: a hash, with the type in its last two bits."""
-
-    def __missing__(self, token: str) -> int:
-        if len(self) >= _TOKENS_REMEMBERED:
-            self.clear()
-        word = token.casefold()
-        if word[0].isdecimal() or word in _NUMBER_WORDS:
-            kind = _NUMBER
-        elif word in _UNITS or word.removesuffix("s") in _UNITS:
-            kind = _UNIT
-        else:
-            kind = _NAME if len(token) > 1 and token[0].isupper() and token[-1].islower() else _PLAIN
-            kind = _PLAIN if word in _OPENERS else kind
-        self[token] = code = xxhash.xxh3_64_intdigest(b"they" if word in _PRONOUNS else word.encode()) >> 3 << 2 | kind
-        return code
-
-    def readings(self, text: str) -> tuple[Reading, Reading]:
-        """The text word for word, and as a template in which neighbouring slots of one type are a single slot.
-
-        Case and punctuation are left out of both. The first finds copies whose capitals were changed, or that consist
-        mostly of slots.
-        """
-        tokens = TOKEN.findall(text)
-        codes = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
-        words, kinds = codes >> 2, codes & 3
-        opens = np.ones(len(tokens) + 1, bool)
-        opens[1:-1] = (kinds[1:] == _PLAIN) | (kinds[1:] != kinds[:-1])
-        bounds = np.flatnonzero(opens)
-        template = np.where(kinds, kinds, words)[bounds[:-1]]
-        return Reading(tokens, words, np.arange(len(tokens) + 1)), Reading(tokens, template, bounds)
+    values: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def template(self, start: int, stop: int) -> tuple[list[int], list[int]]:
+        """A range of the symbols, and for each 0 if it is a word, else the number of its value by first appearance."""
+        symbols, values, numbers = self.symbols[start:stop].tolist(), self.values[start:stop].tolist(), {}
+        filled = zip(symbols, values)
+        return symbols, [
+            0 if symbol > _NAME else numbers.setdefault(value, len(numbers) + 1) for symbol, value in filled
+        ]
+
+
+def readings(texts: Sequence[str]) -> tuple[Reading, Reading]:
+    """The texts word for word, and as templates in which neighbouring slots of one type are a single slot.
+
+    The first finds copies whose capitals were changed, or that consist mostly of slots.
+    """
+    words, kinds, owners, starts, ends = _tokens(texts)
+    places = np.minimum(np.searchsorted(_LISTED[0], words), _LISTED.shape[1] - 1)
+    listed = np.flatnonzero(_LISTED[0, places] == words)
+    words[listed], kinds[listed] = _LISTED[1:, places[listed]]
+
+    opens = np.ones(len(words) + 1, bool)
+    opens[1:-1] = (kinds[1:] == _PLAIN) | (kinds[1:] != kinds[:-1]) | (owners[1:] != owners[:-1])
+    bounds = np.flatnonzero(opens)
+    first, last = bounds[:-1], bounds[1:] - 1
+    values = np.diff(np.r_[0, np.cumsum(words)][bounds])
+    as_template = Reading(np.where(kinds, kinds, words)[first], values, owners[first], starts[first], ends[last])
+    return Reading(words, words, owners, starts, ends), as_template
+
+
+def _tokens(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """For all tokens: the hash of the case-folded token, its type by its looks, its text, and its start and end."""
+    points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
+    alphabet = np.flatnonzero(np.bincount(points))
+    traits = np.zeros((6, alphabet[-1] + 1), np.uint32)
+    traits[:, alphabet] = np.transpose([_traits(chr(point)) for point in alphabet.tolist()])
+    sort_of, is_upper, is_lower, weight, step, step_back = traits
+
+    sorts = sort_of.astype(np.uint8)[points]
+    digits = np.flatnonzero(sorts == _DIGIT)
+    between = digits[:-1][np.diff(digits) == 2] + 1
+    sorts[between[np.isin(points[between], _IN_NUMBERS)]] = _DIGIT
+    edges = np.flatnonzero((sorts[1:] != sorts[:-1]) | (sorts[1:] == _ALONE))
+    is_token = sorts[edges[1:]] > 0
+    before, last = edges[:-1][is_token], edges[1:][is_token]
+
+    # A polynomial hash of everything so far, from which that of any stretch follows by subtraction.
+    running = np.cumsum(weight[points] * np.cumprod(step[points], dtype=np.uint32), dtype=np.uint32)
+    hashes = (running[last] - running[before]) * np.cumprod(step_back[points], dtype=np.uint32)[before]
+    kinds = np.where(sorts[last] == _DIGIT, _NUMBER, _NAME * (is_upper[points[before + 1]] & is_lower[points[last]]))
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(before, offsets)))
+    return hashes.astype(np.int64) + _NAME + 1, kinds, owners, before - offsets[owners], last - offsets[owners]
+
+
+def _traits(char: str) -> tuple[int, ...]:
+    """A character's sort and case, and what it adds to a hash and to its exponent. Some fold to several letters."""
+    folded, match = char.casefold(), _SORTS.match(char)
+    weight = sum(zlib.crc32(letter.encode()) * _BASE**place for place, letter in enumerate(reversed(folded)))
+    steps = pow(_BASE, -len(folded), _MODULUS), pow(_BASE, len(folded), _MODULUS)
+    return match.lastindex if match else 0, char.isupper(), char.islower(), weight % _MODULUS, *steps
+
+
+def _listed_words() -> np.ndarray:
+    """Three rows: the sorted hashes of the listed words, those of the words that they count as, and their types."""
+    meanings = {word: (word, _PLAIN) for word in _OPENERS} | dict.fromkeys(_PRONOUNS, ("they", _PLAIN))
+    meanings |= {word: (word, _NUMBER) for word in _NUMBER_WORDS}
+    meanings |= {form: (unit, _UNIT) for unit in _UNITS for form in (unit, f"{unit}s" if unit.isalpha() else unit)}
+    words, kinds = zip(*meanings.values())
+    table = np.array([_tokens(list(meanings))[0], _tokens(words)[0], kinds])
+    return np.ascontiguousarray(table[:, np.argsort(table[0])])
+
+
+_LISTED = _listed_words()
