@@ -22,6 +22,8 @@ from rolebook.workspace import materialize
 _TEMPLATE = "symbols: array<long>, slots: array<int>"
 _MAX_FILTER_BITS = 27
 _MIN_PLAIN_WORDS = 3
+# One odd multiplier for each place in a window.
+_MULTIPLIERS = np.random.default_rng(0).integers(-(2**63), 2**63, 256) | 1
 
 
 @dataclass(frozen=True)
@@ -98,9 +100,8 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     )
     windows = _windows(items, F.array(F.least("tokens", F.lit(rule.window))))
     # A window of almost nothing but slots would match any table of figures.
-    return windows.where(
-        F.size(F.filter("slots", lambda slot: slot == 0)) >= F.least(F.size("slots"), F.lit(_MIN_PLAIN_WORDS))
-    )
+    plain_words = F.size(F.filter("slots", lambda slot: slot == 0))
+    return windows.where(plain_words >= F.least(F.size("slots"), F.lit(_MIN_PLAIN_WORDS)))
 
 
 def _windows(templates: DataFrame, lengths: Column) -> DataFrame:
@@ -115,16 +116,13 @@ def _best_items(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFr
     """The best ``match`` of each ``passage`` that holds an item."""
     pair = ["passage", "item", "item_id", "tokens", "has_slots"]
     joined = windows.withColumnsRenamed({"at": "found_at", "slots": "found_slots"}).join(index, "window")
-    aligned = joined.select(
-        *pair, "at", F.expr("found_at - at AS offset"), F.posexplode(
-            F.arrays_zip("slots", "found_slots")
-        ).alias("step", "filled")
-    )
+    filled = F.posexplode(F.arrays_zip("slots", "found_slots")).alias("step", "filled")
+    aligned = joined.select(*pair, "at", F.expr("found_at - at AS offset"), filled)
     alignments = aligned.groupBy(*pair, "offset").agg(
-        F.expr("collect_set(at + step) AS covered"), F.expr(
-            "collect_set(filled) FILTER (WHERE filled.slots > 0) AS filled"
-        )
+        F.expr("collect_set(at + step) AS covered"),
+        F.expr("collect_set(filled) FILTER (WHERE filled.slots > 0) AS filled"),
     )
+    # Values map one to one if each side has as many different ones as there are different pairs.
     values = F.least(*(F.size(F.array_distinct(f"filled.{side}")) for side in ("slots", "found_slots")))
     consistent = alignments.where(values >= rule.min_consistency * F.size("filled"))
     covered = consistent.select(*pair, F.explode("covered")).distinct().groupBy(*pair).count()
@@ -132,10 +130,6 @@ def _best_items(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFr
     return held.groupBy("passage").agg(F.expr("min(struct(-count / tokens AS rank, has_slots, item_id)) AS match"))
 
 
-# One odd multiplier for each place in a window.
-_MULTIPLIERS = np.random.default_rng(0).integers(-(2**63), 2**63, 256) | 1
-
-
 def _window_hashes(symbols: np.ndarray | list[int], length: int) -> np.ndarray:
     return np.correlate(symbols, _MULTIPLIERS[:length]) if len(symbols) >= length else _MULTIPLIERS[:0]
 

@@ -54,10 +54,11 @@ class Reading(NamedTuple):
     def template(self, start: int, stop: int) -> tuple[list[int], list[int]]:
         """A range of the symbols, and for each 0 if it is a word, else the number of its value by first appearance."""
         symbols, values, numbers = self.symbols[start:stop].tolist(), self.values[start:stop].tolist(), {}
-        filled = zip(symbols, values)
-        return symbols, [
-            0 if symbol > _NAME else numbers.setdefault(value, len(numbers) + 1) for symbol, value in filled
+        slots = [
+            0 if symbol > _NAME else numbers.setdefault(value, len(numbers) + 1)
+            for symbol, value in zip(symbols, values)
         ]
+        return symbols, slots
 
 
 def readings(texts: Sequence[str]) -> tuple[Reading, Reading]:
