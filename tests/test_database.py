@@ -142,9 +142,8 @@ def test_a_stray_key_adds_one_query_and_widens_none(source, database, table, mon
     Load.plan(tables, table, [POLICY_HOLDER]).run(NOON)
     starts = [1, 100_001, 2**62 - (2**62 - 1) % 100_000]
     assert sorted(asked) == [f"list_id >= {start} AND list_id < {start + 100_000}" for start in starts]
-    assert values(table.read(), "list_id") == values(
-        tables.loadable([POLICY_HOLDER]), "list_id"
-    ) == [1, 100_000, 100_001, 2**62]
+    for rows in (table.read(), tables.loadable([POLICY_HOLDER])):
+        assert values(rows, "list_id") == [1, 100_000, 100_001, 2**62]
 
 
 def test_a_chunk_that_the_target_refuses_fails_alone_and_is_completed_later(

@@ -33,9 +33,8 @@ def test_a_value_is_shared_from_three_persons_on_and_then_all_its_rows_count(spa
 def test_completeness_at_four_levels(spark, extracts):
     twice = contact(update_time=DAY, mobile_tel="09", email="a@x")
     undated = [contact(certi_code="A", email="\x00"), contact(role_type=2, address_1="\u3000")]
-    assert bag(
-        parties.contact_completeness(spark, extracts(stored_contacts=[twice, twice, *undated])).collect()
-    ) == bag(
+    summary = parties.contact_completeness(spark, extracts(stored_contacts=[twice, twice, *undated]))
+    assert bag(summary.collect()) == bag(
         [
             ("role_year", 1, 2023, 2, 0, 2, 2, 0, 1),
             ("role_year", 1, 0, 1, 1, 0, 0, 0, 0),
