@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolebook.functions.frames import union_all
 from rolebook.llm.columns import document_key, in_batches, replace_ranges, whole_text
 from rolebook.operators.skew import split_join
 from rolebook.workspace import materialize
@@ -47,34 +48,43 @@ class SpanRule:
             elif words:
                 yield start, words
 
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """The 64-bit hash, start and end of each span. The white space after its last sentence belongs to it."""
+    def spans(self, text: str) -> list[tuple[int | None, int, int]]:
+        """The 64-bit hash, start and end of each span. The white space after its last sentence belongs to it.
+
+        Spans that repeat one of the same text need no look at the corpus. They come merged, and without a hash.
+        """
         sentences = list(self.split(text))
         starts = [*(start for start, _ in sentences), len(text)]
         forms = [" ".join(words).encode() for _, words in sentences]
         words_before = [0, *accumulate(len(words) for _, words in sentences)]
-        spans = []
-        for first in range(len(forms)):
-            stop = max(first + self.sentences, bisect_left(words_before, words_before[first] + self.words))
+        firsts, repeats = {}, []
+        for first in range(len(forms) - self.sentences + 1):
+            stop = bisect_left(words_before, words_before[first] + self.words, first + self.sentences)
             if stop > len(forms):
                 break
-            spans.append((xxhash.xxh3_64_intdigest(b" ".join(forms[first:stop])) - 2**63, starts[first], starts[stop]))
-        return spans
+            span = xxhash.xxh3_64_intdigest(b" ".join(forms[first:stop])) - 2**63
+            if span in firsts:
+                repeats.append((starts[first], starts[stop]))
+            else:
+                firsts[span] = span, starts[first], starts[stop]
+        return [*firsts.values(), *((None, *covered) for covered in _merged(repeats))]
 
 
 def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """For each ``document`` that has any: the sorted, disjoint ``ranges`` covered by spans that occurred earlier."""
     found = in_batches(rule.spans, "array<struct<span: long, start: int, end: int>>", whole_text())
     spans = docs.select(document_key().alias("document"), found.alias("spans"))
-    spans = materialize(spans.select("document.*", F.inline_outer("spans")), "sentence_spans").where("span IS NOT NULL")
+    spans = materialize(spans.select("document.*", F.inline_outer("spans")), "sentence_spans")
+    hashed, document = spans.where("span IS NOT NULL"), F.struct("no_id", "doc_id", "text_hash")
+
+    # Most spans occur once. They are counted by their hash alone, and only the others are compared by document.
+    shared = split_join(hashed, hashed.groupBy("span").count().where("count > 1"), ["span"], "left_semi")
+    shared = materialize(shared, "shared_spans")
+    later = split_join(shared, shared.groupBy("span").agg(F.min(document).alias("first")), ["span"])
+    later = union_all([later.where(document > F.col("first")), spans.where("span IS NULL AND start IS NOT NULL")])
 
-    # Most spans occur once. They are counted by their hash alone, and only the others are compared by place.
-    repeated = split_join(spans, spans.groupBy("span").count().where("count > 1"), ["span"], "left_semi")
-    repeated = materialize(repeated, "repeated_spans").withColumn("document", F.struct("no_id", "doc_id", "text_hash"))
-    place = F.struct("document", "start")
-    later = split_join(repeated, repeated.groupBy("span").agg(F.min(place).alias("first")), ["span"])
-    covered = later.where(place > F.col("first")).groupBy("document").agg(F.collect_set(F.struct("start", "end")))
-    return covered.select("document", in_batches(_merged, _RANGES, covered[1]).alias("ranges"))
+    covered = later.groupBy(document.alias("document")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
+    return covered.select("document", _joined_up(covered[1]).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -96,11 +106,16 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     )
 
 
-def _merged(spans: list[dict]) -> list[dict]:
-    ranges = []
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if ranges and span["start"] <= ranges[-1]["end"]:
-            ranges[-1]["end"] = max(ranges[-1]["end"], span["end"])
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges, with those that overlap or touch made into one."""
+    merged = []
+    for start, end in ranges:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:
-            ranges.append(span)
-    return ranges
+            merged.append((start, end))
+    return merged
+
+
+def _joined_up(ranges: Column) -> Column:
+    return in_batches(lambda starts, ends: _merged(list(zip(starts, ends))), _RANGES, ranges["start"], ranges["end"])
