@@ -6,11 +6,12 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _RESULTS_HELD = 256
 _SLICE_BYTES = 1 << 18
 
@@ -33,6 +34,18 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def arrow_function(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
+    """``function`` of Arrow arrays as a function of columns.
+
+    Spark's default batches are sized for narrow rows. With whole texts, their copies on both sides take hundreds of
+    megabytes per task outside the heap. So a session that has no bound of its own is given a lower one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return F.arrow_udf(function, returns)
+
+
 def in_batches(function: Callable, returns: str, *arguments: Column) -> Column:
     """``function`` of each row's arguments. Rows travel as Arrow batches; few are Python objects at any time."""
     spark_type = DataType.fromDDL(returns)
@@ -43,7 +56,7 @@ def in_batches(function: Callable, returns: str, *arguments: Column) -> Column:
         pieces = [pa.array(piece, arrow_type) for piece in batched(results, _RESULTS_HELD)]
         return pa.chunked_array(pieces, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)(*arguments)
+    return arrow_function(apply, spark_type)(*arguments)
 
 
 def in_slices(function: Callable[[list[str]], list], returns: str, text: Column) -> Column:
@@ -57,7 +70,7 @@ def in_slices(function: Callable[[list[str]], list], returns: str, text: Column)
         pieces = [pa.array(function(texts[start:stop].to_pylist()), arrow_type) for start, stop in pairwise(bounds)]
         return pa.chunked_array(pieces, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)(text)
+    return arrow_function(apply, spark_type)(text)
 
 
 def replace_ranges(text: Column, ranges: Column, replacement: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.llm import gru
-from rolebook.llm.columns import uniform_draw, whole_text
+from rolebook.llm.columns import arrow_function, uniform_draw, whole_text
 from rolebook.workspace import materialize
 
 UNDETERMINED = "und"
@@ -76,7 +76,6 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         languages, network = self.languages, self.network
 
-        @F.arrow_udf("lang string, score double")
         def guess(texts: pa.Array) -> pa.Array:
             pieces = batched((text.as_py() for text in _lower_bytes(texts)), _TEXTS_AT_ONCE)
             pooled = np.concatenate([gru.pooled_probabilities(network, list(piece)) for piece in pieces])
@@ -85,7 +84,7 @@ class LanguageModel:
             score = pc.if_else(has_letter, pooled.max(axis=1).round(4), 0.0)
             return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
-        return guess(whole_text())
+        return arrow_function(guess, "lang string, score double")(whole_text())
 
 
 def _lower_bytes(texts: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolebook.llm.columns import document_key, in_batches, replace_ranges, whole_text
+from rolebook.llm.columns import arrow_function, document_key, in_batches, replace_ranges, whole_text
 from rolebook.operators.skew import split_join
 from rolebook.workspace import materialize
 
@@ -104,9 +104,7 @@ def _judged(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     per_owner = found.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()
     spread = per_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
 
-    is_example = (F.col("owners") >= ownership.example_owners) & (
-        F.col("repositories") >= ownership.example_repositories
-    )
+    is_example = F.expr(f"owners >= {ownership.example_owners} AND repositories >= {ownership.example_repositories}")
     status = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
     kind = F.get(F.lit([detector.kind for detector in DETECTORS]), "detector")
     judged = split_join(found, spread, ["digest"]).withColumns({"status": status, "kind": kind})
@@ -121,11 +119,11 @@ def _unless_clean(text: Column) -> Column:
     """Empties the texts in which no detector matches, by one pass of an automaton over each Arrow batch."""
     any_detector = "|".join(detector.pattern for detector in DETECTORS)
 
-    @F.arrow_udf("string")
     def screened(texts: pa.Array) -> pa.Array:
         return pc.if_else(pc.match_substring_regex(texts, any_detector), texts, "")
 
-    return screened(text)
+    # Otherwise Spark copies the whole scan into any filter on its result, and runs two Python workers per task.
+    return arrow_function(screened, "string").asNondeterministic()(text)
 
 
 def _candidates(text: str) -> list[tuple]:
