@@ -45,19 +45,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     without a word share the fingerprint 0, and so a group. Repeated rows stay repeated. A row without an id links
     like any other; a group of only such rows has a null name. Other columns are ignored; no rows give no rows.
     """
-    members, groups = _grouped(docs, shingle_words, max_distance)
-    return members.join(groups.drop("document"), "fingerprint").select(
+    return _grouped(docs, shingle_words, max_distance).select(
         "document.doc_id", _hex("fingerprint").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: the one of least id."""
-    _, groups = _grouped(docs, shingle_words, max_distance)
-    firsts = groups.where("document = first").select("document")
+    fates = _grouped(docs, shingle_words, max_distance).groupBy("document", F.expr("document = first AS stays")).count()
+    surplus = materialize(fates.where("NOT stays OR count > 1"), "surplus_documents")
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    # Repeated rows merge before the only shuffle of the texts, which the join then reuses.
-    return rows.dropDuplicates(["document"]).join(firsts, "document").select("row.*")
+    kept, repeated = rows.join(surplus, "document", "left_anti"), surplus.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def linked_fingerprints(
@@ -89,8 +90,8 @@ def linked_fingerprints(
     return lists.mapInArrow(partial(_link_lists, max_distance=max_distance), "a long, b long").distinct()
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's document and fingerprint; and per fingerprint, its least document and the ``first`` of its group."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``document`` and ``fingerprint``, and the ``first`` document of its group."""
     members = docs.select(
         document_key().alias("document"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     )
@@ -106,7 +107,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     )
     firsts = split_join(linked, linked.groupBy("component").agg(F.min("document").alias("first")), ["component"])
     groups = distinct.join(firsts.select("fingerprint", "first"), "fingerprint", "left")
-    return members, materialize(groups.withColumn("first", F.coalesce("first", "document")), "fingerprint_groups")
+    groups = materialize(groups.selectExpr("fingerprint", "coalesce(first, document) AS first"), "fingerprint_groups")
+    return members.join(groups, "fingerprint")
 
 
 def _hex(name: str) -> Column:
