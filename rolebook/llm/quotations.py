@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolebook.functions.frames import union_all
 from rolebook.operators.ordered import OrderedGroups, previous, total_before
-from rolebook.operators.skew import split_join
 from rolebook.workspace import materialize
 
-# The line that mail programs put above a quotation, in English, French, German and Spanish.
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes|a écrit|schrieb[^:\n]{0,200}|escribió) ?:[ \t]*\n(?=\s*>)"
-_SENTENCE_ENDS = ".!?。！？"
+# The line that mail programs put above a quotation, in English, French, German and Spanish. It must end in a colon,
+# which is looked at first.
+_ATTRIBUTION = r"(?md)^(?=.*+(?<=:|: )\n\s*>).*(?:wrote|writes|a écrit|schrieb[^:\n]{0,200}|escribió) ?: ?\n"
 
 
 def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
@@ -96,18 +96,18 @@ def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
 def _passages(level: Column, min_letters: int) -> Column:
     """The distinct paragraphs, lines and sentences at one level. A line of another level ends a paragraph."""
     at_level = F.transform("lines", lambda line: F.when(line["level"] == level, line["line"]).otherwise(""))
-    squeezed = F.regexp_replace(F.lower(F.array_join(at_level, "\n")), rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")
+    unspaced = F.replace(F.lower(F.array_join(at_level, "\n")), F.lit(" "))
+    squeezed = F.regexp_replace(F.regexp_replace(unspaced, "[!?。！？]", "."), r"[^a-z.\n\p{L}\p{N}]+", "")
 
     def pieces(paragraph: Column) -> Column:
-        return F.concat(F.array(paragraph), F.split(paragraph, "\n"), F.split(paragraph, f"[{_SENTENCE_ENDS}]"))
+        lines = F.split(F.replace(paragraph, F.lit(".")), "\n")
+        sentences = F.split(F.replace(paragraph, F.lit("\n")), r"\.")
+        return F.concat(F.array(F.replace(F.replace(paragraph, F.lit(".")), F.lit("\n"))), lines, sentences)
 
     def hashed(form: Column) -> Column:
         return F.struct(level.alias("level"), F.xxhash64(form).alias("passage"), F.length(form).alias("letters"))
 
-    all_pieces = F.array_distinct(F.flatten(F.transform(F.split(squeezed, "\n\n+"), pieces)))
-    forms = F.array_distinct(
-        F.transform(all_pieces, lambda piece: F.regexp_replace(piece, f"[\n{_SENTENCE_ENDS}]", ""))
-    )
+    forms = F.array_distinct(F.flatten(F.transform(F.split(squeezed, "\n\n"), pieces)))
     return F.transform(F.filter(forms, lambda form: F.length(form) >= min_letters), hashed)
 
 
@@ -147,10 +147,13 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
         "if(first, NULL, message) AS branch",
         "parent IS NULL AS arrived",
     )
+    settled = []
     while not (places := materialize(places, "thread_places")).where("NOT arrived").isEmpty():
-        ancestors = places.selectExpr("message AS root", "struct(root, depth, branch, arrived) AS known")
+        everyone = union_all([*settled, places])
+        ancestors = everyone.selectExpr("message AS root", "struct(root, depth, branch, arrived) AS known")
+        settled.append(places.where("arrived"))
         onward = places.where("NOT arrived").join(ancestors, "root")
-        onward = onward.selectExpr(
+        places = onward.selectExpr(
             "message",
             "parent",
             "quote_level",
@@ -159,5 +162,4 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
             "coalesce(branch, known.branch) AS branch",
             "known.arrived",
         )
-        places = places.where("arrived").unionByName(onward)
-    return places.drop("arrived")
+    return union_all([*settled, places]).drop("arrived")
