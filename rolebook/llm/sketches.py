@@ -8,7 +8,7 @@ So a sketch need only be as large as the difference between two versions, not as
 
 import base64
 import re
-from collections import Counter
+import struct
 from dataclasses import dataclass
 
 import xxhash
@@ -19,7 +19,10 @@ from rolebook.llm.columns import in_batches, whole_text
 _ROWS = 3
 _CELL_BYTES = 16
 _MODULUS = 2 ** (8 * _CELL_BYTES)
-_DIFFERENCE = "likeness double, removed array<string>, added array<string>, width int"
+_DIFFERENCE = "struct<likeness: double, removed: array<string>, added: array<string>, width: int>"
+
+# What a paragraph adds to its cells, and for each row the number that chooses its cell there.
+_Entry = tuple[int, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -37,37 +40,27 @@ class Sketcher:
     def paragraphs(self, text: str) -> dict[str, str]:
         """The paragraphs of a text by their digests in hex, to look up what a comparison has reported."""
         pieces = re.findall(rf"\S(?:.{{{self.paragraph_chars}}}.*?[.!?](?=\s)|.*)", text)
-        found, seen = {}, Counter()
+        found, seen = {}, {}
         for paragraph in map(str.rstrip, pieces):
-            found[xxhash.xxh3_64_hexdigest(paragraph.encode(), seen[paragraph])] = paragraph
-            seen[paragraph] += 1
+            seen[paragraph] = repeats = seen.get(paragraph, -1) + 1
+            found[xxhash.xxh3_64_hexdigest(paragraph.encode(), repeats)] = paragraph
         return found
 
-    def fingerprint(self, text: str) -> Column:
-        """The sketch of the column ``text`` in Base64. Its size is fixed, and equal texts have equal sketches."""
-        return in_batches(lambda whole: _encode(_sketch(self._entries(whole), self.width)), "string", whole_text(text))
-
-    def compare(self, old: str, new: str) -> Column:
-        """How the texts in the columns ``old`` and ``new`` differ, read from the difference of their sketches.
-
-        The struct has the sorted digests of the ``removed`` and ``added`` paragraphs, and the ``likeness``: the
-        paragraphs in both texts as a share of those in either, or 1 if there are none. Whenever peeling gets stuck,
-        both are sketched again at twice the ``width``, so there always is an answer.
-        """
-        return in_batches(self._compare, _DIFFERENCE, whole_text(old), whole_text(new))
-
-    def _entries(self, text: str) -> list[tuple[int, int]]:
-        return [_entry(int(digest, 16)) for digest in self.paragraphs(text)]
-
-    def _compare(self, old: str, new: str) -> tuple:
-        versions, width = (self._entries(old), self._entries(new)), self.width
-        while not (found := _difference(*(_sketch(entries, width) for entries in versions))):
-            width *= 2
-        return found
+    def compare(self, text: str, *versions: str) -> tuple[list[str], list[tuple]]:
+        """The fingerprints of a text and its versions, and its difference to each version."""
+        own, *others = ([_entry(int(digest, 16)) for digest in self.paragraphs(each)] for each in (text, *versions))
+        sketches, differences = [_sketch(entries, self.width) for entries in (own, *others)], []
+        for entries, sketch in zip(others, sketches[1:]):
+            width, found = self.width, _difference(sketches[0], sketch)
+            while found is None:
+                width *= 2
+                found = _difference(_sketch(own, width), _sketch(entries, width))
+            differences.append(found)
+        return [_encode(sketch) for sketch in sketches], differences
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
-    """Like :meth:`Sketcher.compare`, from two stored fingerprints alone.
+    """A difference as in :func:`compare_versions`, from two stored fingerprints alone.
 
     Null if either is null, if their widths differ, or if the texts differ by more than that width can tell.
     """
@@ -82,31 +75,37 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
 def compare_versions(docs: DataFrame, *versions: str, sketcher: Sketcher = Sketcher()) -> DataFrame:
     """``docs`` with the ``fingerprint`` of each ``text``, and its difference to each column of ``versions``.
 
+    A fingerprint is the sketch in Base64: its size is fixed, and equal texts have equal ones. A difference has the
+    sorted digests of the ``removed`` and ``added`` paragraphs, and the ``likeness``: the paragraphs in both texts as a
+    share of those in either, or 1 if there are none. Whenever peeling gets stuck, both texts are sketched again at
+    twice the ``width``, so there always is an answer.
+
     For a version ``v`` these columns are ``v_fingerprint`` and ``v_difference``; columns of such names are replaced.
     Each row is handled on its own and nothing is shuffled, so repeated rows stay repeated and no rows give no rows.
     """
-    columns = {"fingerprint": sketcher.fingerprint("text")}
-    for version in versions:
-        columns[f"{version}_fingerprint"] = sketcher.fingerprint(version)
-        columns[f"{version}_difference"] = sketcher.compare("text", version)
+    returns = f"fingerprints array<string>, differences array<{_DIFFERENCE}>"
+    compared = in_batches(sketcher.compare, returns, *map(whole_text, ("text", *versions)))
+    columns = {"fingerprint": compared["fingerprints"][0]}
+    for number, version in enumerate(versions):
+        columns[f"{version}_fingerprint"] = compared["fingerprints"][number + 1]
+        columns[f"{version}_difference"] = compared["differences"][number]
     return docs.withColumns(columns)
 
 
-def _entry(digest: int) -> tuple[int, int]:
-    """What a paragraph adds to its cells, and the bits that choose those cells."""
-    choices, checksum = divmod(xxhash.xxh3_128_intdigest(digest.to_bytes(8)), 2**32)
-    return checksum << 96 | digest << 32 | 1, choices
+def _entry(digest: int) -> _Entry:
+    checksum, first, second, third = struct.unpack(">4I", xxhash.xxh3_128_digest(digest.to_bytes(8)))
+    return checksum << 96 | digest << 32 | 1, first, second, third
 
 
-def _places(choices: int, width: int) -> list[int]:
-    return [row * width + (choices >> 32 * row) % 2**32 % width for row in range(_ROWS)]
+def _places(entry: _Entry, width: int) -> tuple[int, int, int]:
+    return entry[1] % width, width + entry[2] % width, 2 * width + entry[3] % width
 
 
-def _sketch(entries: list[tuple[int, int]], width: int) -> list[int]:
+def _sketch(entries: list[_Entry], width: int) -> list[int]:
     cells = [0] * (_ROWS * width)
-    for entry, choices in entries:
-        for place in _places(choices, width):
-            cells[place] += entry
+    for entry in entries:
+        for place in _places(entry, width):
+            cells[place] += entry[0]
     return cells
 
 
@@ -114,19 +113,21 @@ def _difference(old: list[int], new: list[int]) -> tuple | None:
     """Subtract and peel. None if cells remain that hold several entries."""
     width = len(old) // _ROWS
     cells = [(left - right) % _MODULUS for left, right in zip(old, new)]
-    peeled, waiting = {1: [], -1: []}, list(range(len(cells)))
+    peeled = {1: [], -1: []}
+    waiting = [place for place, cell in enumerate(cells) if _count(cell) in peeled]
     # Each true entry empties a cell for good, which bounds the work even if a checksum should match by chance.
     while waiting and len(peeled[1]) + len(peeled[-1]) < len(cells):
         cell = cells[waiting.pop()]
-        if (sign := (cell + 1) % 2**32 - 1) not in peeled:
+        if (sign := _count(cell)) not in peeled:
             continue
         content = sign * cell % _MODULUS
-        entry, choices = _entry(digest := content >> 32 & 2**64 - 1)
-        if entry == content:
+        entry = _entry(digest := (content >> 32) % 2**64)
+        if entry[0] == content:
             peeled[sign].append(f"{digest:016x}")
-            for place in _places(choices, width):
+            for place in _places(entry, width):
                 cells[place] = (cells[place] - cell) % _MODULUS
-                waiting.append(place)
+                if _count(cells[place]) in peeled:
+                    waiting.append(place)
     if any(cells):
         return None
     removed, added = sorted(peeled[1]), sorted(peeled[-1])
@@ -134,6 +135,11 @@ def _difference(old: list[int], new: list[int]) -> tuple | None:
     return (before - len(removed)) / (before + len(added)) if before or added else 1.0, removed, added, width
 
 
+def _count(cell: int) -> int:
+    """The number of entries in a cell, if that is -1 or more."""
+    return ((cell + 1) & 0xFFFFFFFF) - 1
+
+
 def _encode(cells: list[int]) -> str:
     return base64.b64encode(b"".join((cell % _MODULUS).to_bytes(_CELL_BYTES) for cell in cells)).decode()
 
