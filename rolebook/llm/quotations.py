@@ -1,5 +1,7 @@
 """Turning mail and forum messages into chat conversations, by linking what they quote to who wrote it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from rolebook.functions.frames import union_all
 from rolebook.operators.ordered import OrderedGroups, previous, total_before
 from rolebook.workspace import materialize
 
-# The line that mail programs put above a quotation, in English, French, German and Spanish. It must end in a colon,
-# which is looked at first.
-_ATTRIBUTION = r"(?md)^(?=.*+(?<=:|: )\n\s*>).*(?:wrote|writes|a écrit|schrieb[^:\n]{0,200}|escribió) ?: ?\n"
+# How the line ends that mail programs put above a quotation, in English, French, German and Spanish.
+_ATTRIBUTION = r"(?:wrote|writes|a écrit|schrieb[^:]{0,200}|escribió) ?: *\z"
+_LINES_TO_QUOTATION = 3
+# Signs that end a sentence as a full stop does.
+_SENTENCE_ENDS = "!?。！？"
 
 
 def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
@@ -27,15 +31,8 @@ def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
     one message; others are separate even under the same or a null id. A null text is empty, and a null role stays
     null. Other columns are ignored, and no rows give no rows.
     """
-    return _threaded(messages, min_letters).selectExpr(
-        "message.message_id",
-        "parent.message_id AS parent_id",
-        "quote_level",
-        "root.message_id AS thread_id",
-        "depth",
-        "role",
-        "text",
-    )
+    threaded = _threaded(messages, min_letters)
+    return threaded.select("message_id", "parent_id", "quote_level", "thread_id", "depth", "role", "text")
 
 
 def build_conversations(
@@ -49,55 +46,74 @@ def build_conversations(
     ``turns`` (message_id, role, text), and the ``chat``: each role and text in ``turn_format``, a null role as
     ``unknown``.
     """
-    turn = F.struct("message.message_id", "role", "text").alias("turn")
-    chains = _threaded(messages, min_letters).groupBy("root", "branch", F.expr(f"depth DIV {int(max_turns)}"))
-    chains = chains.agg(F.sort_array(F.collect_list(F.struct("depth", "parent.message_id", turn))).alias("chain"))
+    turn = F.struct("message_id", "role", "text").alias("turn")
+    chains = _threaded(messages, min_letters).groupBy("thread_id", "branch", F.expr(f"depth DIV {int(max_turns)}"))
+    chains = chains.agg(F.sort_array(F.collect_list(F.struct("depth", "parent_id", turn))).alias("chain"))
 
     def rendered(turn: Column) -> Column:
         return F.format_string(turn_format, F.coalesce(turn["role"], F.lit("unknown")), turn["text"])
 
     return chains.select(
-        F.col("root.message_id").alias("thread_id"),
+        "thread_id",
         F.expr("chain[0].turn.message_id AS conversation_id"),
-        F.expr("chain[0].message_id AS follows"),
+        F.expr("chain[0].parent_id AS follows"),
         F.col("chain.turn").alias("turns"),
         F.array_join(F.transform("chain.turn", rendered), "").alias("chat"),
     )
 
 
 def _threaded(messages: DataFrame, min_letters: int) -> DataFrame:
+    """Replies are linked and threaded by number alone. The texts and ids join them only at the end."""
     parsed = materialize(_parsed(messages, min_letters), "parsed_messages")
-    parents = materialize(_parents(parsed), "reply_parents")
-    return parsed.drop("passages").join(_places(parsed.select("message"), parents), "message")
+    # Distinct sorted keys get the same numbers in every attempt of a task.
+    in_order = parsed.select("key").distinct().orderBy("key")
+    numbers = materialize(in_order.withColumn("message", F.monotonically_increasing_id()), "message_numbers")
+
+    passages = parsed.select("key", "passages").dropDuplicates(["key"]).join(numbers, "key")
+    parents = materialize(_parents(passages), "reply_parents")
+
+    ids = numbers.select("message", "key.message_id")
+    named_parents = parents.join(ids.toDF("parent", "parent_id"), "parent")
+    links = numbers.join(named_parents, "message", "left").join(_places(ids.select("message"), parents), "message")
+    links = links.join(ids.toDF("root", "thread_id"), "root")
+    texts = parsed.select("key", "role", "text").dropDuplicates(["key"])
+    return texts.join(links, "key").withColumn("message_id", F.col("key.message_id"))
 
 
 def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
-    """Per distinct ``message``: role, its own ``text``, and its ``passages`` (level, passage, letters)."""
+    """Per row: the ``key`` that orders it, role, its own ``text``, and its ``passages`` (level, passage, letters)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    message = F.struct("sent_at", "message_id", F.xxhash64("role", text).alias("content"))
-    unattributed = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
+    key = F.struct("sent_at", "message_id", F.xxhash64("role", text).alias("content"))
+    unified = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+
+    def is_no_attribution(line: Column, place: Column) -> Column:
+        below = F.ltrim(F.array_join(F.slice("lines", place + 2, _LINES_TO_QUOTATION), ""), F.lit(" \t"))
+        return ~(F.rtrim(line).endswith(":") & line.rlike(_ATTRIBUTION) & below.startswith(">"))
 
     def with_level(line: Column) -> Column:
-        marker = F.regexp_extract(line, r"^[> \t]*", 0)
-        return F.struct(F.length(F.translate(marker, " \t", "")).alias("level"), line.alias("line"))
+        marker = F.left(line, F.octet_length(line) - F.octet_length(F.ltrim(line, F.lit("> \t"))))
+        level = F.length(F.replace(F.replace(marker, F.lit(" ")), F.lit("\t")))
+        return F.struct(level.alias("level"), line.alias("line"))
 
-    lines = F.transform(F.split(unattributed, "\n"), with_level)
-    split = messages.select(message.alias("message"), "role", lines.alias("lines"))
+    split = messages.select(key.alias("key"), "role", F.split(unified, "\n").alias("lines"))
+    split = split.withColumn("lines", F.transform(F.filter("lines", is_no_attribution), with_level))
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["line"]
     passages = F.transform(F.array_distinct("lines.level"), lambda level: _passages(level, min_letters))
     return split.select(
-        "message",
+        "key",
         "role",
         F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text"),
         F.flatten(passages).alias("passages"),
-    ).dropDuplicates(["message"])
+    )
 
 
 def _passages(level: Column, min_letters: int) -> Column:
     """The distinct paragraphs, lines and sentences at one level. A line of another level ends a paragraph."""
     at_level = F.transform("lines", lambda line: F.when(line["level"] == level, line["line"]).otherwise(""))
     unspaced = F.replace(F.lower(F.array_join(at_level, "\n")), F.lit(" "))
-    squeezed = F.regexp_replace(F.regexp_replace(unspaced, "[!?。！？]", "."), r"[^a-z.\n\p{L}\p{N}]+", "")
+    stopped = reduce(lambda text, end: F.replace(text, F.lit(end), F.lit(".")), _SENTENCE_ENDS, unspaced)
+    # Most characters are settled by the first class, which is far cheaper to test than the second.
+    squeezed = F.regexp_replace(stopped, r"[[^a-z]&&[^.\n\p{L}\p{N}]]", "")
 
     def pieces(paragraph: Column) -> Column:
         lines = F.split(F.replace(paragraph, F.lit(".")), "\n")
@@ -129,19 +145,16 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each message's parent, the ``root`` of its thread, its ``depth``, and the message that starts its ``branch``.
+    """Per message: the ``root`` of its thread, its ``depth``, and the message that starts its ``branch``.
 
     In each pass a message that has not reached its root takes over what its farthest known ancestor knows. That doubles
     its reach, so a thread of any depth needs few passes.
     """
-    first_replies = parents.groupBy("parent").agg(
-        F.min("message").alias("message")
-    ).selectExpr("message", "true AS first")
+    first_replies = parents.groupBy("parent").agg(F.min("message").alias("message"))
+    first_replies = first_replies.selectExpr("message", "true AS first")
     linked = messages.join(parents, "message", "left").join(first_replies, "message", "left")
     places = linked.selectExpr(
         "message",
-        "parent",
-        "quote_level",
         "coalesce(parent, message) AS root",
         "nvl2(parent, 1L, 0L) AS depth",
         "if(first, NULL, message) AS branch",
@@ -155,8 +168,6 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
         onward = places.where("NOT arrived").join(ancestors, "root")
         places = onward.selectExpr(
             "message",
-            "parent",
-            "quote_level",
             "known.root",
             "depth + known.depth AS depth",
             "coalesce(branch, known.branch) AS branch",
