@@ -5,9 +5,11 @@ under their bytes by position. Within a list, each pair's shared bytes are talli
 have their bit distance verified. Pairs never leave their task: it emits one link per fingerprint that it connected.
 
 A list for one byte would hold 1/256 of the corpus. So each is intersected with the lists of later positions, until
-``key_bytes`` bytes name a list. That changes the work, but never the result.
+``key_bytes`` bytes name a list. That changes the work, but never the result. The lists that are still long are mostly
+near copies of one text, and in those no two entries are compared once they are known to be connected.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -27,6 +29,8 @@ from rolebook.workspace import materialize
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _MARKS_PER_FULL_LIST = 64
+_SHORT_LIST = 64
+_PAIRS_AT_ONCE = 16_384
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -62,15 +66,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def linked_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 4, key_bytes: int = 3, max_list: int = 4096
+    fingerprints: DataFrame, max_distance: int = 4, key_bytes: int | None = None, max_list: int = 4096
 ) -> DataFrame:
     """Links (a, b) that connect distinct values of ``fingerprint`` just as all pairs within ``max_distance`` would.
 
-    A list of more than about ``max_list`` entries is cut into parts, and every two parts meet in a task of their own.
+    By default ``key_bytes`` follows :func:`key_bytes_for`. A list of more than about ``max_list`` entries is cut into
+    parts, and every two parts meet in a task of their own.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7, or near fingerprints need not share a byte")
-    key_bytes = min(key_bytes, 8 - max_distance)
+    key_bytes = min(key_bytes or key_bytes_for(fingerprints.count()), 8 - max_distance)
 
     # List lengths are estimated from fingerprints marked at a fixed rate. They only balance the tasks.
     rate = min(1.0, _MARKS_PER_FULL_LIST / max_list)
@@ -90,6 +95,11 @@ def linked_fingerprints(
     return lists.mapInArrow(partial(_link_lists, max_distance=max_distance), "a long, b long").distinct()
 
 
+def key_bytes_for(fingerprints: int) -> int:
+    """Three bytes name a list, or as many more as keep the lists of this many unrelated fingerprints short."""
+    return max(3, math.ceil((2 * fingerprints // _SHORT_LIST).bit_length() / 8))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document`` and ``fingerprint``, and the ``first`` document of its group."""
     members = docs.select(
@@ -145,18 +155,49 @@ def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _link_lists(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """All lists of a batch are searched together: first the entries that are one place apart, then two, and so on."""
+    """A link from each entry to its *root*, the first entry of its list that it is connected to."""
     for lists, fingerprints in _whole_lists(batches):
-        places = np.arange(len(lists))
-        ends, roots = np.searchsorted(lists, lists, side="right"), places
-        left, gap = places, 1
-        while len(left := left[left + gap < ends[left]]):
-            differences = (fingerprints[left] ^ fingerprints[left + gap]).view(np.uint64)
-            shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
-            candidates = np.flatnonzero(shared_bytes >= 8 - max_distance)
-            near = left[candidates[np.bitwise_count(differences[candidates]) <= max_distance]]
-            if (roots[near] != roots[near + gap]).any():
-                roots = least_connected(roots[near], roots[near + gap], len(lists))[roots]
-            gap += 1
-        linked = roots != places
+        _, starts, lengths = np.unique(lists, return_index=True, return_counts=True)
+        ends, is_long = starts + lengths, lengths > _SHORT_LIST
+        roots = _roots_in_short_lists(fingerprints, np.repeat(np.where(is_long, 0, ends), lengths), max_distance)
+        for start, end in zip(starts[is_long], ends[is_long]):
+            roots[start:end] = start + _roots_in_long_list(fingerprints[start:end], max_distance)
+        linked = roots != np.arange(len(roots))
         yield pa.record_batch({"a": fingerprints[linked], "b": fingerprints[roots[linked]]})
+
+
+def _roots_in_short_lists(fingerprints: np.ndarray, ends: np.ndarray, max_distance: int) -> np.ndarray:
+    """All lists are searched together, up to their ``ends``: the entries one place apart, then two, and so on."""
+    roots = np.arange(len(fingerprints))
+    left, gap = roots, 1
+    while len(left := left[left + gap < ends[left]]):
+        near = left[_are_near(fingerprints[left], fingerprints[left + gap], max_distance)]
+        if (roots[near] != roots[near + gap]).any():
+            roots = least_connected(roots[near], roots[near + gap], len(roots))[roots]
+        gap += 1
+    return roots
+
+
+def _roots_in_long_list(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
+    """Each group grows outward from its root, and its members are compared only with what has not been reached.
+
+    The newest members go first, as they lie farthest out.
+    """
+    roots, unreached = np.arange(len(fingerprints)), np.arange(len(fingerprints))
+    while len(unreached) > 1:
+        root, frontier, unreached = unreached[0], unreached[:1], unreached[1:]
+        while len(frontier) and len(unreached):
+            taken = _PAIRS_AT_ONCE // len(unreached) + 1
+            reached = _are_near(fingerprints[frontier[:taken], None], fingerprints[unreached], max_distance).any(axis=0)
+            roots[unreached[reached]] = root
+            frontier, unreached = np.concatenate([unreached[reached], frontier[taken:]]), unreached[~reached]
+    return roots
+
+
+def _are_near(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    """Tally the bytes that each pair shares, and count the differing bits of the pairs that share enough."""
+    differences = (left ^ right).view(np.uint64)
+    shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
+    near = shared_bytes >= 8 - max_distance
+    near[near] = np.bitwise_count(differences[near]) <= max_distance
+    return near

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -61,6 +62,42 @@ def test_a_dense_group_gives_a_few_links_per_member_and_not_its_pairs(spark):
     assert links.count() <= 4 * 1024
 
 
+def test_long_lists_keep_their_chains_and_strays_apart(spark):
+    draw, prints = random.Random(5), set()
+    for steps in (0, 1, 5, 40) * 8:
+        prints.add(value := draw.getrandbits(40))
+        for _ in range(steps):
+            value ^= sum(1 << bit for bit in draw.sample(range(40), draw.choice([3, 4, 4, 4, 5])))
+            prints.add(value)
+
+    fingerprints = table(spark, "fingerprint long", [(value,) for value in prints])
+    links = {frozenset(row) for row in simhash.linked_fingerprints(fingerprints).collect()}
+    expected = groups_by_links(prints, lambda a, b: distance(a, b) <= 4)
+    assert groups_by_links(prints, lambda a, b: {a, b} in links) == expected
+
+    in_one_list = np.array(list(prints))
+    roots = simhash._roots_in_long_list(in_one_list, 4)
+    assert {frozenset(in_one_list[roots == root].tolist()) for root in roots} == expected
+
+
+def test_the_comparisons_in_a_dense_list_follow_its_length(monkeypatch):
+    compared, are_near = [], simhash._are_near
+
+    def counting(left, right, max_distance):
+        compared.append(np.broadcast(left, right).size)
+        return are_near(left, right, max_distance)
+
+    monkeypatch.setattr(simhash, "_are_near", counting)
+    assert not simhash._roots_in_long_list(np.random.default_rng(0).permutation(8192), 4).any()
+    assert sum(compared) < 100 * 8192
+
+
+@pytest.mark.parametrize("fingerprints", [0, 10**6, 10**9, 10**11])
+def test_lists_of_unrelated_fingerprints_stay_short_as_the_corpus_grows(fingerprints):
+    key_bytes = simhash.key_bytes_for(fingerprints)
+    assert key_bytes in (3, 4) and fingerprints / 256**key_bytes <= 32
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), (None, prose(6, 80)), (9, prose(7, 80).upper())]
     docs = with_clashes(documents(spark, rows))
