@@ -19,6 +19,10 @@ def builder(app_name: str = "rolebook") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
+            # Otherwise every adaptive step describes its whole plan at length, for a page that is off.
+            "spark.sql.ui.explainMode": "simple",
+            # No job adds classes to its session, and a class loader per session slows down all code generation.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
