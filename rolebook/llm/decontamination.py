@@ -3,8 +3,9 @@
 Items and documents become templates, whose windows are hashed and joined. Windows that match at the same offset form
 an alignment. It counts only if its slots are consistent: where the item repeats a value, the document repeats one too.
 
-Two steps keep the join small without changing its result. A bit filter of bounded size discards the windows that no
-item has while the texts are read. And equal templates, of items or of the passages that pass, are joined only once.
+Three steps keep the join small without changing its result. A bit filter of bounded size discards the windows that no
+item has while the texts are read. Equal templates, of items or of the passages that pass, are joined only once. And
+wording that many items share, such as an instruction, leads to one of them and not to all.
 """
 
 from collections.abc import Iterator
@@ -33,12 +34,14 @@ class MatchRule:
     Windows have ``window`` tokens; a shorter item is one window, and one below ``min_item`` tokens identifies nothing.
     Consistent alignments within one passage must cover ``min_match`` tokens of the item, or all of a shorter one.
     Consistency is 1 if the values of the slots map one to one, and falls with every value that maps to a second one.
+    A window that items use more than ``common_uses`` times is shared wording. That affects the work, not the result.
     """
 
     window: int = 8
     min_item: int = 5
     min_match: int = 13
     min_consistency: float = 0.8
+    common_uses: int = 16
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -77,6 +80,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> tuple[Da
 
     passages = scanned.select("document", F.inline("passages")).withColumn("passage", F.xxhash64("symbols", "slots"))
     windows = _windows(passages.select("passage", "symbols", "slots").distinct(), F.lit(screen.lengths))
+    windows = materialize(windows, "passage_windows")
     verified = split_join(passages.drop("symbols", "slots"), _best_items(windows, index, rule), ["passage"])
     best = verified.groupBy("document").agg(F.min(F.struct("match.*", "start", "end")).alias("best"))
     matches = best.selectExpr(
@@ -112,10 +116,37 @@ def _windows(templates: DataFrame, lengths: Column) -> DataFrame:
     return windows.withColumn("slots", F.expr("slice(slots, at + 1, length)")).drop("symbols", "length")
 
 
+def _candidates(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
+    """Pairs (passage, item) that share a window, among which is the best match of every passage.
+
+    A passage that meets the items of a family in their common windows alone matches none better than their head. So
+    those windows lead to the head only. A passage that has more of the head could fail on that, and meets them all.
+    """
+    marked = split_join(index, index.groupBy("window").count(), ["window"])
+    marked = marked.withColumn("common", F.col("count") > rule.common_uses)
+    heads = materialize(_family_heads(marked.where("common")), "family_heads")
+    leads = marked.join(heads, "item", "left").where("NOT common OR item = head").select("window", "item", "common")
+    met = split_join(windows.select("passage", "window").distinct(), leads.distinct(), ["window"])
+    past_common = met.where("NOT common").selectExpr("passage", "item AS head").distinct()
+    return met.select("passage", "item").union(past_common.join(heads, "head").select("passage", "item")).distinct()
+
+
+def _family_heads(common: DataFrame) -> DataFrame:
+    """Items with the same ``common`` windows at the same distances are a family. Its ``head`` would win their ties."""
+    claim = F.struct("tokens", "has_slots", "item_id", "item").alias("claim")
+    items = common.groupBy(claim).agg(F.expr("sort_array(collect_list(struct(at, window, slots))) AS wording"))
+    items = items.selectExpr(
+        "claim", "xxhash64(transform(wording, w -> xxhash64(w.at - wording[0].at, w.window, w.slots))) AS family"
+    )
+    heads = items.groupBy("family").agg(F.min("claim")["item"].alias("head"))
+    return split_join(items, heads, ["family"]).select("claim.item", "head")
+
+
 def _best_items(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
     """The best ``match`` of each ``passage`` that holds an item."""
     pair = ["passage", "item", "item_id", "tokens", "has_slots"]
-    joined = windows.withColumnsRenamed({"at": "found_at", "slots": "found_slots"}).join(index, "window")
+    found = windows.withColumnsRenamed({"at": "found_at", "slots": "found_slots"})
+    joined = _candidates(windows, index, rule).join(index, "item").join(found, ["passage", "window"])
     filled = F.posexplode(F.arrays_zip("slots", "found_slots")).alias("step", "filled")
     aligned = joined.select(*pair, "at", F.expr("found_at - at AS offset"), filled)
     alignments = aligned.groupBy(*pair, "offset").agg(

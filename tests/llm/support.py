@@ -15,7 +15,7 @@ SYLLABLES = {
 # The names of columns that the operators use or return.
 CLASHING = """row document fingerprint component_id first node size draw origin weight target copies epoch score
     lang_pred held_out span start end ranges removed signals strength label passages item_id coverage owner repository
-    candidates secrets host path rule verdict trust kind message lines parent depth root level count""".split()
+    candidates secrets host path rule verdict trust kind message lines parent depth root level count key""".split()
 
 
 def table(spark, ddl, rows):

@@ -73,3 +73,27 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, (1, ORIGINAL))).collect() == []
     assert values(find_contamination(documents(spark, [(1, ORIGINAL)]), benchmark(spark)), "contaminated") == [False]
+
+
+def test_wording_that_all_items_share_neither_multiplies_the_pairs_nor_changes_a_match(spark, monkeypatch):
+    wording = "read the {} lines below with care and then give {} short answers that fit them in {} words or less"
+    opening, reworded = wording.format(4, 5, 6), wording.format(40, 50, 60)
+    items = [f"{opening} {prose(number, 30)}" for number in range(100)]
+    items.append(f"{opening} add 1 to it and then add 1 to that and then 1 more")
+    # The last text is inconsistent with the shortest item, but holds the opening of all the others.
+    texts = [*items, opening, prose(500, 40), f"{reworded} add 7 to it and then add 8 to that and then 9 more"]
+    docs, questions = documents(spark, enumerate(texts)), benchmark(spark, *enumerate(items))
+    pairs, candidates = [], decontamination._candidates
+
+    def counting(*arguments):
+        pairs.append((found := candidates(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    rules = (decontamination.MatchRule(), decontamination.MatchRule(common_uses=10**6))
+    by_heads, by_all = (sorted(find_contamination(docs, questions, rule).collect()) for rule in rules)
+    assert by_heads == by_all and [row.item_id for row in by_heads[:102]] == [*range(101), 100]
+    assert [row.contaminated for row in by_heads[102:]] == [False, True] and by_heads[-1].item_id != 100
+    # Every item is indexed word for word and with placeholders.
+    templates = 2 * len(items)
+    assert pairs[0] < 5 * templates and pairs[1] > len(items) * templates
