@@ -27,6 +27,7 @@ OUTCOME_DDL = (
     f"status string, return_code int, reason string, {ERROR_DDL}"
 )
 _CHUNK_COLUMNS = ("table_name", "role_type", "start_seq", "end_seq")
+_PUSHED_STRETCHES = 64
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,9 @@ class ChunkPlan:
     def start_of(self, chunk_no: int) -> int:
         return self.min_key + chunk_no * self.size
 
+    def last_key_of(self, start: int) -> int:
+        return min(start + self.size - 1, self.max_key)
+
     def chunk_of(self, key: int) -> int:
         return (key - self.min_key) // self.size
 
@@ -100,6 +104,23 @@ def with_chunk(rows: DataFrame, plans: Sequence[ChunkPlan]) -> DataFrame:
     return rows.withColumns({"start_seq": start, "end_seq": F.try_add(start, size)})
 
 
+def within(rows: DataFrame, wanted: DataFrame, plans: Sequence[ChunkPlan]) -> DataFrame:
+    """The rows of the ``wanted`` chunks of ``plans``, with their chunk.
+
+    Neighbouring chunks are joined into a bounded number of stretches per table, so the scans skip what lies between.
+    """
+    plan_of = {plan.table.name: plan for plan in plans}
+    width = _by_table({name: (plan.max_key - plan.min_key) // _PUSHED_STRETCHES + 1 for name, plan in plan_of.items()})
+    planned = wanted.withColumn("width", width).dropna(subset="width")
+    neighbours = planned.groupBy("table_name", F.expr("start_seq DIV width"))
+    stretches = (
+        f"table_name = '{name}' AND range_key BETWEEN {first}L AND {plan_of[name].last_key_of(last)}L"
+        for name, _, first, last in neighbours.agg(F.min("start_seq"), F.max("start_seq")).collect()
+    )
+    nearby = rows.where(" OR ".join(stretches) or "false")
+    return with_chunk(nearby, plans).join(wanted, list(CHUNK_KEY), "left_semi")
+
+
 def without(rows: DataFrame, left_out: Collection[Chunk]) -> DataFrame:
     """The rows whose chunk is not among those ``left_out``."""
     if not left_out:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolebook.database import Fault
 from rolebook.functions.frames import union_all
 from rolebook.operators import chunks, contacts
-from rolebook.operators.chunks import CHUNK_KEY, CHUNK_SIZE, Chunk, ChunkPlan
+from rolebook.operators.chunks import CHUNK_SIZE, Chunk, ChunkPlan
 from rolebook.schemas import PARTY_TABLES, SCHEMAS, PartyTable, check_schema
 from rolebook.session import concurrently
 
@@ -73,7 +73,7 @@ class Source(ABC):
     ) -> tuple[DataFrame, dict[Chunk, Fault]]:
         """The loadable rows of the planned chunks, or ``only`` of some, and the chunks that met a database error."""
         rows = self.extract(plans)
-        return rows if only is None else chunks.with_chunk(rows, plans).join(only, list(CHUNK_KEY), "left_semi"), {}
+        return rows if only is None else chunks.within(rows, only, plans), {}
 
     def chunk_query(self, plan: ChunkPlan, start: int) -> str:
         """How the rows of one chunk are selected, for the record of its failure."""
