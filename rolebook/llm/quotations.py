@@ -14,6 +14,8 @@ _ATTRIBUTION = r"(?:wrote|writes|a écrit|schrieb[^:]{0,200}|escribió) ?: *\z"
 _LINES_TO_QUOTATION = 3
 # Signs that end a sentence as a full stop does.
 _SENTENCE_ENDS = "!?。！？"
+# How closely a quotation fits a message, from least to most. Its context is the next deeper level.
+_OUT_OF_CONTEXT, _FRAGMENT, _WHOLE, _IN_TRIMMED_CONTEXT, _IN_CONTEXT = range(5)
 
 
 def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
@@ -21,12 +23,16 @@ def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
 
     ``messages`` has message_id, sent_at, role and text. The quote level of a line is its number of leading ``>``.
     Paragraphs, lines and sentences are compared by their letters and digits alone, in lower case, so trimmed and
-    re-wrapped quotations match; those with fewer than ``min_letters`` say too little. Each quoted passage votes for the
+    re-wrapped quotations match; fragments under ``min_letters`` say too little. Each quoted passage votes for the
     last message before it that has the passage as its own words, the more the longer and rarer it is. The shallowest
     level with any vote decides ``parent_id``, so a reply to a missing message goes to that one's parent, and
     ``quote_level`` tells so. A tie goes to the later message. A message without a parent starts a thread: its id is
     the ``thread_id``, and ``depth`` counts the replies from there.
 
+    A level that is the whole text of a message, however short, outranks fragments; a text without letters is compared
+    by its signs. Among equal texts the last one that itself quotes the next deeper level wins, or else the last of all.
+    A text under ``min_letters`` that lacks this deeper level is the parent only if no level finds another.
+
     Messages are ordered by time and then id, nulls first, so there are no cycles. Rows equal in all four columns are
     one message; others are separate even under the same or a null id. A null text is empty, and a null role stays
     null. Other columns are ignored, and no rows give no rows.
@@ -81,7 +87,7 @@ def _threaded(messages: DataFrame, min_letters: int) -> DataFrame:
 
 
 def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
-    """Per row: the ``key`` that orders it, role, its own ``text``, and its ``passages`` (level, passage, letters)."""
+    """Per row: the ``key`` that orders it, role, its own ``text``, and ``passages`` (level, passage, letters, fit)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     key = F.struct("sent_at", "message_id", F.xxhash64("role", text).alias("content"))
     unified = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
@@ -98,7 +104,9 @@ def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
     split = messages.select(key.alias("key"), "role", F.split(unified, "\n").alias("lines"))
     split = split.withColumn("lines", F.transform(F.filter("lines", is_no_attribution), with_level))
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["line"]
-    passages = F.transform(F.array_distinct("lines.level"), lambda level: _passages(level, min_letters))
+    levels = F.transform(F.array_distinct("lines.level"), lambda level: _wording(level, min_letters))
+    split = split.withColumn("levels", levels)
+    passages = F.transform("levels", lambda wording: _passages(wording, min_letters))
     return split.select(
         "key",
         "role",
@@ -107,8 +115,11 @@ def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
     )
 
 
-def _passages(level: Column, min_letters: int) -> Column:
-    """The distinct paragraphs, lines and sentences at one level. A line of another level ends a paragraph."""
+def _wording(level: Column, min_letters: int) -> Column:
+    """The ``whole`` text at one ``level``, and its distinct paragraphs, lines and sentences as ``fragments``.
+
+    A line of another level ends a paragraph.
+    """
     at_level = F.transform("lines", lambda line: F.when(line["level"] == level, line["line"]).otherwise(""))
     unspaced = F.replace(F.lower(F.array_join(at_level, "\n")), F.lit(" "))
     stopped = reduce(lambda text, end: F.replace(text, F.lit(end), F.lit(".")), _SENTENCE_ENDS, unspaced)
@@ -121,10 +132,40 @@ def _passages(level: Column, min_letters: int) -> Column:
         return F.concat(F.array(F.replace(F.replace(paragraph, F.lit(".")), F.lit("\n"))), lines, sentences)
 
     def hashed(form: Column) -> Column:
-        return F.struct(level.alias("level"), F.xxhash64(form).alias("passage"), F.length(form).alias("letters"))
-
-    forms = F.array_distinct(F.flatten(F.transform(F.split(squeezed, "\n\n"), pieces)))
-    return F.transform(F.filter(forms, lambda form: F.length(form) >= min_letters), hashed)
+        return F.struct(F.xxhash64(form).alias("hash"), F.length(form).alias("letters"))
+
+    def described(text: Column) -> Column:
+        forms = F.array_distinct(F.flatten(F.transform(F.split(text, "\n\n"), pieces)))
+        fragments = F.transform(F.filter(forms, lambda form: F.length(form) >= min_letters), hashed)
+        letters = F.replace(F.replace(text, F.lit(".")), F.lit("\n"))
+        whole = F.when(text.rlike(r"[^.\n]"), letters).otherwise(F.regexp_replace(unspaced, r"[>\s]", ""))
+        return F.struct(level.alias("level"), hashed(whole).alias("whole"), fragments.alias("fragments"))
+
+    # As the argument of a function, the text is squeezed only once.
+    return F.transform(F.array(squeezed), described)[0]
+
+
+def _passages(wording: Column, min_letters: int) -> Column:
+    """What one of the ``levels`` is matched by: its fragments, its whole text, and that text along with its context."""
+    level, whole = wording["level"], wording["whole"]
+    deeper = F.filter("levels", lambda other: other["level"] == level + 1)
+    is_short, has_context = whole["letters"] < min_letters, F.size(deeper) > 0
+
+    def listed(forms: Column, fit: Column | int, *along_with: Column) -> Column:
+        def passage(form: Column) -> Column:
+            key = F.xxhash64(form["hash"], *along_with).alias("passage")
+            return F.struct(level.alias("level"), key, form["letters"].alias("letters"), F.lit(fit).alias("fit"))
+
+        return F.transform(forms, passage)
+
+    # Blank lines around a deeper quotation say nothing by themselves.
+    alone = F.filter(F.array(whole), lambda form: (form["letters"] > 0) | ~has_context)
+    return F.concat(
+        listed(wording["fragments"], _FRAGMENT),
+        listed(alone, F.when(is_short & has_context, _OUT_OF_CONTEXT).otherwise(_WHOLE), F.lit("whole")),
+        listed(deeper["whole"], _IN_CONTEXT, F.lit("whole"), whole["hash"]),
+        listed(F.flatten(F.filter(deeper, lambda _: is_short)["fragments"]), _IN_TRIMMED_CONTEXT, whole["hash"]),
+    )
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
@@ -139,8 +180,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
         uses, parent=previous(F.when(is_own, F.col("message"))), authors=total_before(is_own.cast("int"))
     )
     votes = scanned.where(~is_own & F.col("parent").isNotNull()).groupBy("message", "own_last", "parent")
-    votes = votes.agg(F.sum(F.expr("1000000L * letters DIV authors")).alias("weight"))
-    best = votes.groupBy("message").agg(F.max(F.struct("own_last", "weight", "parent")).alias("best"))
+    votes = votes.agg(F.max("fit").alias("fit"), F.sum(F.expr("1000000L * letters DIV authors")).alias("weight"))
+    rank = F.struct(F.col("fit") > _OUT_OF_CONTEXT, "own_last", "fit", "weight", "parent")
+    best = votes.groupBy("message").agg(F.max(rank).alias("best"))
     return best.selectExpr("message", "best.parent", "-best.own_last AS quote_level")
 
 
