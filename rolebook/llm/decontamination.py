@@ -33,6 +33,7 @@ class MatchRule:
 
     Windows have ``window`` tokens; a shorter item is one window, and one below ``min_item`` tokens identifies nothing.
     Consistent alignments within one passage must cover ``min_match`` tokens of the item, or all of a shorter one.
+    Each must cover three words that are no slots, so an item with fewer matches only word for word.
     Consistency is 1 if the values of the slots map one to one, and falls with every value that maps to a second one.
     A window that items use more than ``common_uses`` times is shared wording. That affects the work, not the result.
     """
@@ -101,11 +102,14 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
             "*", "xxhash64(symbols, slots) AS item", "size(slots) AS tokens", "array_max(slots) > 0 AS has_slots"
         )
         .where(F.col("tokens") >= rule.min_item)
+        .where(_is_wordy(F.filter("slots", lambda slot: slot == 0), rule))
     )
-    windows = _windows(items, F.array(F.least("tokens", F.lit(rule.window))))
-    # A window of almost nothing but slots would match any table of figures.
-    plain_words = F.size(F.filter("slots", lambda slot: slot == 0))
-    return windows.where(plain_words >= F.least(F.size("slots"), F.lit(_MIN_PLAIN_WORDS)))
+    return _windows(items, F.array(F.least("tokens", F.lit(rule.window))))
+
+
+def _is_wordy(plain_words: Column, rule: MatchRule) -> Column:
+    """A stretch of almost nothing but slots would match any table of figures."""
+    return F.size(plain_words) >= F.least("tokens", F.lit(min(rule.window, _MIN_PLAIN_WORDS)))
 
 
 def _windows(templates: DataFrame, lengths: Column) -> DataFrame:
@@ -121,11 +125,13 @@ def _candidates(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFr
 
     A passage that meets the items of a family in their common windows alone matches none better than their head. So
     those windows lead to the head only. A passage that has more of the head could fail on that, and meets them all.
+    A common window of slots alone need lead nowhere, as every match also has a window with a word.
     """
     marked = split_join(index, index.groupBy("window").count(), ["window"])
     marked = marked.withColumn("common", F.col("count") > rule.common_uses)
     heads = materialize(_family_heads(marked.where("common")), "family_heads")
-    leads = marked.join(heads, "item", "left").where("NOT common OR item = head").select("window", "item", "common")
+    leads = marked.join(heads, "item", "left").where("NOT common OR (item = head AND array_contains(slots, 0))")
+    leads = leads.select("window", "item", "common")
     met = split_join(windows.select("passage", "window").distinct(), leads.distinct(), ["window"])
     past_common = met.where("NOT common").selectExpr("passage", "item AS head").distinct()
     return met.select("passage", "item").union(past_common.join(heads, "head").select("passage", "item")).distinct()
@@ -151,8 +157,10 @@ def _best_items(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFr
     aligned = joined.select(*pair, "at", F.expr("found_at - at AS offset"), filled)
     alignments = aligned.groupBy(*pair, "offset").agg(
         F.expr("collect_set(at + step) AS covered"),
+        F.expr("collect_set(at + step) FILTER (WHERE filled.slots = 0) AS plain_words"),
         F.expr("collect_set(filled) FILTER (WHERE filled.slots > 0) AS filled"),
     )
+    alignments = alignments.where(_is_wordy(F.col("plain_words"), rule))
     # Values map one to one if each side has as many different ones as there are different pairs.
     values = F.least(*(F.size(F.array_distinct(f"filled.{side}")) for side in ("slots", "found_slots")))
     consistent = alignments.where(values >= rule.min_consistency * F.size("filled"))

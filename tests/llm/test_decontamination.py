@@ -61,6 +61,25 @@ def test_flags_equal_a_comparison_of_every_document_with_every_item_even_if_the_
     assert values(found.where("contaminated"), "doc_id", "item_id") == expected and 10 < len(expected) < 50
 
 
+def test_questions_of_mostly_slots_are_caught_with_other_values_but_bare_figures_are_not(spark):
+    items = [
+        "Tom runs 5 km Monday, 3 km Tuesday and 4 km Friday. How far?",
+        "Ana buys 2 kg Monday, 3 kg Tuesday, then 4 kg Friday, 6 kg Sunday, altogether?",
+        "Convert 5 km to miles",
+        "what is the sum of Al 1 cm, Bo 2 cm, Cy 3 cm, Di 4 cm, Ed 5 cm",
+    ]
+    cases = [
+        ("Mia runs 7 miles Sunday, 2 miles Thursday and 9 miles Saturday. How far?", 0),
+        ("Bo buys 7 lb Sunday, 8 lb Monday, then 9 lb Tuesday, 5 lb Friday, altogether?", 1),
+        ("convert 5 km to miles", 2),
+        ("Mia runs 7 miles Sunday, 7 hours Sunday and 7 yards Sunday. How far?", None),
+        ("Fay 6 kg, Gus 7 kg, Hal 8 kg, Ida 9 kg, Jo 10 kg", None),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, benchmark(spark, *enumerate(items)))
+    assert values(found, "doc_id", "item_id") == [(number, case[1]) for number, case in enumerate(cases)]
+
+
 def test_odd_rows(spark):
     leaks = [(None, ORIGINAL), (6, ORIGINAL), (7, f"{prose(1, 150_000)} {ORIGINAL}"), (8, ORIGINAL), (8, ORIGINAL)]
     docs, items = with_clashes(documents(spark, odd_documents() + leaks)), benchmark(spark, (1, ORIGINAL))
