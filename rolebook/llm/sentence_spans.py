@@ -16,7 +16,10 @@ from rolebook.operators.skew import split_join
 from rolebook.workspace import materialize
 
 _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|[\n。！？])\s*""")
-_WORD = re.compile(r"\S+")
+# Chinese and Japanese have no spaces, so each ideograph or kana is a word, along with the punctuation after it.
+_IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_IDEOGRAPH = re.compile(f"[{_IDEOGRAPHS}]")
+_WORD = re.compile(rf"[^\s{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}][^\w\s]*")
 _RANGES = "array<struct<start: int, end: int>>"
 
 
@@ -28,17 +31,21 @@ class SpanRule:
     the second keeps chance repeats such as "Yes. No. Thanks." from counting. A sentence that runs on for more than
     ``max_sentence_words`` counts as several, divided at words that are chosen by their hashes and so are the same in
     every copy. That way unpunctuated text, and passages pasted into the middle of a sentence, are found too.
+
+    Two copies of a passage are divided alike after at most ``max_sentence_words`` words, and by default a span has at
+    most three times as many. So every repeat of more than 48 words holds a whole span, wherever it is pasted.
     """
 
     sentences: int = 3
     words: int = 20
-    max_sentence_words: int = 16
+    max_sentence_words: int = 12
 
     def split(self, text: str) -> Iterator[tuple[int, list[str]]]:
         """Where each sentence starts, and its words."""
         limit = self.max_sentence_words
+        words_of = _WORD.findall if _IDEOGRAPH.search(text) else str.split
         for start, end in pairwise([0, *(mark.end() for mark in _SENTENCE_END.finditer(text)), len(text)]):
-            words = text[start:end].lower().split()
+            words = words_of(text[start:end].lower())
             if len(words) > limit:
                 starts = [word.start() for word in _WORD.finditer(text, start, end)]
                 ranks = [xxhash.xxh32_intdigest(word.encode()) for word in words]
