@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolebook import session
 from rolebook.database import Database
-from rolebook.jobs import upkeep
+from rolebook.jobs import search, upkeep
 from rolebook.jobs.load import load_table, rebuild
 from rolebook.jobs.recovery import recoverable_load
 from rolebook.operators.lookups import MatchCounts
@@ -141,6 +141,12 @@ def _create_index(run: Invocation) -> None:
     run.target.create_index(run.args.column)
 
 
+@_command("drop-index", {"column": dict(type=_checked_by(indexed_column))})
+def _drop_index(run: Invocation) -> None:
+    """give up the index of a column"""
+    run.catalog_target.drop_index(run.args.column)
+
+
 @_command("build", _WAVES)
 def _build(run: Invocation) -> DataFrame:
     """create the contact table and run all six loads"""
@@ -227,7 +233,7 @@ def _purge(run: Invocation) -> DataFrame:
 
 @_command("compact")
 def _compact(run: Invocation) -> None:
-    """rewrite the table into files of full size"""
+    """rewrite the table into files of full size, ordered by address"""
     run.catalog_target.compact()
 
 
@@ -245,6 +251,13 @@ def _find(run: Invocation) -> DataFrame:
     return run.catalog_target.find(run.args.column, parse(run.args.value), parse(run.args.to or run.args.value))
 
 
+@_command("search", {"--prefixes": dict(action="store_true", help="count the values that begin with each text")})
+def _search(run: Invocation) -> DataFrame:
+    """answer the source's lookup_requests from the table's indexes"""
+    job = search.complete if run.args.prefixes else search.answer
+    return job(run.source.table("lookup_requests"), run.catalog_target)
+
+
 @_command("run", {"plan": dict(choices=sorted(all_plans()), metavar="PLAN", help="one of %(choices)s")})
 def _run(run: Invocation) -> DataFrame:
     """run a report, a model or a rehearsal; a --target is read in the place of stored_contacts and is not changed"""

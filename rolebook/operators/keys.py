@@ -1,11 +1,13 @@
 """The primary key (role_type, list_id): finding, explaining and preventing repeats."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.functions.frames import file_position, union_all
 from rolebook.operators import contacts
-from rolebook.operators.skew import keep_matching, split_join
+from rolebook.operators.skew import split_join
 from rolebook.schemas import CHANNELS, LOG_TABLES, RECORD_KEY
 from rolebook.workspace import materialize
 
@@ -45,12 +47,15 @@ def explain_repeated_keys(checked: DataFrame) -> DataFrame:
     )
 
 
-def refuse_taken_keys(offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Refuse the checked rows whose key is in ``stored``, and all but one of those that share a new key."""
+def refuse_taken_keys(offered: DataFrame, taken: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Refuse the checked rows whose key is taken, and all but one of those that share a new key.
+
+    ``taken`` is given the offered keys and returns those that are stored, so it need not look at any others.
+    """
     rows = materialize(offered, "offered_rows").withColumn("_position", file_position())
     claims = contacts.accepted(rows).select(*RECORD_KEY, "_position")
-    if stored is not None:
-        claims = union_all([claims, keep_matching(stored.select(*RECORD_KEY), claims, RECORD_KEY)])
+    if taken is not None:
+        claims = union_all([claims, taken(claims.select(*RECORD_KEY))])
     verdicts = claims.groupBy(*RECORD_KEY).agg(
         F.expr("bool_or(_position IS NULL) AS _taken"), F.min("_position").alias("_first")
     )

@@ -4,11 +4,13 @@ The winner of a key is the greatest of a struct, an aggregate that is combined w
 A key with millions of versions therefore costs no more than millions of keys do. Nulls rank lowest.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.functions.frames import union_all
-from rolebook.operators import contacts
+from rolebook.operators import contacts, pruning
 from rolebook.operators.skew import keep_matching, salted_join, split_join
 from rolebook.schemas import CHANNELS, CONTACT_COLUMNS, IN_FORCE, LOST_ID, RECORD_KEY, TRACED_SCHEMA
 
@@ -80,12 +82,15 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where("stored_scn IS NULL OR stored_scn < scn").drop("stored_scn")
 
 
-def with_address_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+def with_address_texts(stored: DataFrame, texts: DataFrame, hot: Mapping[int, int]) -> DataFrame:
     """The stored rows whose address id has a row in ``texts``, with that row's text. Each needs its ``position``.
 
-    ``changed`` marks the rows whose text is different now, and ``old_address_1`` keeps what those had.
+    ``changed`` marks the rows whose text is different now, and ``old_address_1`` keeps what those had. The scan
+    skips the stretches of ids that ``texts`` lacks, and the rows of the ``hot`` addresses are spread over tasks.
     """
-    compared = salted_join(stored, texts.selectExpr("address_id", "address_1 AS fresh"), "address_id", "position")
+    nearby = stored.where(pruning.covering_filter(pruning.as_spans(texts, "address_id"), "address_id"))
+    fresh = texts.selectExpr("address_id", "address_1 AS fresh")
+    compared = salted_join(nearby, fresh, "address_id", "position", hot=hot)
     return set_address(compared, F.col("fresh"), F.lit(True)).drop("fresh")
 
 

@@ -1,8 +1,8 @@
-"""Totals over any number of overlapping ranges, by an equi-join.
+"""Totals over any number of overlapping ranges. No row is ever paired with a range, however many rows it covers.
 
-Positions are 64-bit integers. Their weights are added up in a tree of cells: single positions at level 0, and 256
-neighbouring cells in each cell above. What lies before a position is, on each of the eight levels, the earlier siblings
-of its cell. So a range costs the same however many rows it covers, and no row is ever paired with a range.
+For many batches of ranges over 64-bit positions, the weights are added up once in a tree of cells: single positions at
+level 0, and 256 neighbouring cells in each cell above. What lies before a position is, on each of the eight levels, the
+earlier siblings of its cell, which an equi-join finds. For one batch, over values of any type, a single sweep does.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolebook.functions.frames import union_all
+from rolebook.operators.ordered import OrderedGroups, total_before
+
 _LEVELS, _BITS_PER_LEVEL = 8, 8
 _SIBLINGS = ["axis", "level", "parent"]
+# What happens at one value of a sweep, in this order.
+_BEGINS, _ASKS, _ENDS = range(3)
 
 
 def _cells(rows: DataFrame) -> DataFrame:
@@ -37,3 +42,29 @@ def range_terms(ranges: DataFrame, tree: DataFrame, key: str, weights: Sequence[
     bounds = ranges.where("start < stop").selectExpr(key, "axis", "stack(2, start, -1, stop, 1) AS (position, sign)")
     siblings = _cells(bounds).withColumnRenamed("cell", "own_cell").join(tree, _SIBLINGS)
     return siblings.where("cell < own_cell").selectExpr(key, *(f"sign * {name} AS {name}" for name in weights))
+
+
+def overlap_totals(spans: DataFrame, others: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``spans``, each with the sums of the ``weights`` of the ``others`` that overlap it.
+
+    Both have the ends ``low`` and ``high``, which are included. With reversed or null ends they overlap nothing. What
+    overlaps a span is all that has begun by its high end, less all that ended before its low end.
+    """
+    marks = (
+        others.where("low <= high")
+        .selectExpr(*weights, f"stack(2, low, {_BEGINS}, high, {_ENDS}) AS (value, event)")
+        .groupBy("value", "event")
+        .agg(*(F.sum(name).alias(name) for name in weights))
+    )
+    ends = spans.selectExpr("struct(*) AS span", f"{_ASKS} AS event", "xxhash64(*) AS turn")
+    ends = ends.selectExpr("*", "stack(2, span.low, false, span.high, true) AS (value, is_high)")
+    events = union_all([marks, ends]).withColumn("axis", F.lit(0))
+    so_far = {
+        f"{name}_{event}": total_before(F.when(F.col("event") == event, F.col(name)))
+        for name in weights
+        for event in (_BEGINS, _ENDS)
+    }
+    swept = OrderedGroups(events, ["axis"], ["value", "event", "turn"]).scan(events, **so_far)
+    difference = f"max_by({{0}}_{_BEGINS}, is_high) - min_by({{0}}_{_ENDS}, is_high)".format
+    totals = (F.expr(f"if(span.low <= span.high, {difference(name)}, 0) AS {name}") for name in weights)
+    return swept.where(F.col("event") == _ASKS).groupBy("span").agg(*totals).select("span.*", *weights)

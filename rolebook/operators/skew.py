@@ -1,6 +1,6 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +23,35 @@ def split_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: st
     return rows.select("*", key_hash).join(summary.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def salted_join(rows: DataFrame, summary: DataFrame, key: str, identity: str, how: str = "inner") -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, identity: str) -> dict[int, int]:
+    """The keys that hold more than one task's share of the rows, each with the number of tasks that it deserves.
+
+    The shares are estimated from rows that are marked at a fixed rate by ``identity``, a column in which they differ.
+    """
+    marked = rows.where(F.isnotnull(key) & (F.pmod(F.xxhash64(F.xxhash64(identity)), _ROWS_PER_MARK) == 0))
+    counts = dict(marked.rollup(key).count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
+    total, tasks = counts.pop(None, 0), shuffle_partitions(rows.sparkSession)
+    return {value: count * tasks // total + 1 for value, count in counts.items() if count * tasks > total}
+
+
+def salted_join(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str,
+    identity: str,
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
+) -> DataFrame:
     """An inner or left join that gives each hot key a share of the tasks as large as its share of the rows.
 
     Adaptive execution cannot split the rows that come from one task, as those of a key do that were stored together.
     Here they are dealt out by the column ``identity``, in which they differ, and the key's summary goes to each task.
-    The shares are estimated from rows marked at a fixed rate, and affect the balance only.
+    Many joins can share one estimate of the :func:`hot_keys`, since it affects the balance only.
     """
-    draw = F.xxhash64(identity)
-    marked = rows.where(F.isnotnull(key) & (F.pmod(F.xxhash64(draw), _ROWS_PER_MARK) == 0))
-    counts = dict(marked.rollup(key).count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
-    total, tasks = counts.pop(None, 0), shuffle_partitions(rows.sparkSession)
-    hot = {value: count * tasks // total + 1 for value, count in counts.items() if count * tasks > total}
+    hot = hot_keys(rows, key, identity) if hot is None else hot
     salts = F.coalesce(*(F.when(F.col(key) == value, count) for value, count in hot.items()), F.lit(1)).cast("long")
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", F.pmod(draw, salts)).join(copies, [key, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(identity), salts)).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolebook.schemas import RECORD_KEY
 from rolebook.sources.base import Source
 from rolebook.streaming.sinks import StreamTable
-from rolebook.targets.batches import BatchTable
 from rolebook.targets.catalog import ContactTable
 from rolebook.workspace import scratch_path
 
@@ -25,9 +25,9 @@ def unused_table(spark: SparkSession, purpose: str) -> StreamTable:
 
 
 def drop_scratch_tables(spark: SparkSession) -> None:
-    """Take the scratch tables that this process made out of the catalog."""
+    """Take the scratch tables that this process made out of the catalog, along with any indexes that they have."""
     while _names_drawn:
-        table = BatchTable(spark, _names_drawn.pop())
+        table = ContactTable(spark, _names_drawn.pop())
         if table.exists():
             table.drop()
 
@@ -51,3 +51,10 @@ def target_holding(rows: DataFrame) -> ContactTable:
 def standing_target(source: Source) -> ContactTable:
     """A scratch copy of the standing contact table that came with the extracts."""
     return target_holding(source.table("stored_contacts"))
+
+
+def keyed_target(source: Source) -> ContactTable:
+    """A scratch table with any one standing row per key, and with its primary key in force."""
+    target = target_holding(source.table("stored_contacts").dropDuplicates(list(RECORD_KEY)))
+    target.add_primary_key()
+    return target

@@ -1,6 +1,7 @@
 """The results of :mod:`rolebook.plans.searches` in DuckDB SQL."""
 
 from rolebook.plans.shared_sql import requests_for, trimmed
+from rolebook.plans.streams_sql import STREAM_LOOKUP_REQUESTS
 
 LOOKUP_EMAIL = f"""
 SELECT request_id, email, role_type, list_id, s.policy_id, name, certi_code
@@ -44,3 +45,26 @@ SELECT * FROM (
             WHERE range_start <= update_timestamp AND update_timestamp < range_end) AS requests
     FROM stored_contacts)
 WHERE requests > 0"""
+
+ANSWER_REQUESTS_BY_INDEX = STREAM_LOOKUP_REQUESTS
+
+_TYPED_TEXTS = {
+    "address_1": trimmed("search_text"),
+    "email": trimmed("lower(search_text)"),
+    "mobile_tel": "nullif(search_text, '')",
+    "certi_code": "nullif(search_text, '')",
+}
+
+LOOKUP_BY_PREFIX = " UNION ALL ".join(
+    f"SELECT request_id, '{name}' AS column_name, count({name}) AS contact_rows, "
+    f"count(DISTINCT {name}) AS distinct_values "
+    f"FROM (SELECT request_id, {text} AS typed FROM {requests_for(name)}) "
+    f"LEFT JOIN stored_contacts ON starts_with({name}, typed) GROUP BY request_id"
+    for name, text in _TYPED_TEXTS.items()
+)
+
+SUGGEST_POLICIES = f"""
+SELECT request_id, s.policy_id, list_sort(list(DISTINCT role_type)) AS roles, count(*) AS contact_rows
+FROM (FROM {requests_for("policy_id")} ANTI JOIN stored_contacts USING (policy_id)) r
+JOIN stored_contacts s ON s.policy_id - (s.policy_id % 10 + 10) % 10 = r.policy_id - (r.policy_id % 10 + 10) % 10
+GROUP BY ALL"""

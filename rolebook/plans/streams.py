@@ -4,13 +4,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolebook.operators import keys
 from rolebook.operators.lookups import MatchCounts
 from rolebook.operators.skew import split_join
-from rolebook.plans.scratch import LOAD_TIME, empty_target, standing_target, unused_table
+from rolebook.plans.scratch import LOAD_TIME, empty_target, keyed_target, standing_target, unused_table
 from rolebook.schemas import LOG_TABLES, RECORD_KEY
+from rolebook.sources.base import Source
 from rolebook.sources.files import Extracts, open_source
 from rolebook.streaming import feed, logs, monitors, searches
 from rolebook.streaming.replay import Replay
+from rolebook.targets.catalog import ContactTable
 from rolebook.workspace import scratch_path
 
 
@@ -18,14 +21,28 @@ def _feed(spark: SparkSession, extracts: Extracts, arrival_order: str | None = N
     return Replay(open_source(spark, extracts), ["change_feed"], arrival_order)
 
 
-def stream_log_load(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """The contact table that the three logs fill as they arrive."""
-    source, target = open_source(spark, extracts), empty_target(spark)
+def _replay_logs(source: Source, target: ContactTable, load_time: datetime) -> ContactTable:
     changes, addresses = source.tables("t_policy_change", "t_address")
     replay = Replay(source, [table.name for table in LOG_TABLES])
     arriving = dict(zip(LOG_TABLES, replay.streams))
     replay.through(lambda run: logs.load_logs(arriving, changes, addresses, target, run, load_time))
-    return target.read()
+    return target
+
+
+def stream_log_load(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """The contact table that the three logs fill as they arrive."""
+    return _replay_logs(open_source(spark, extracts), empty_target(spark), load_time).read()
+
+
+def stream_keyed_log_load(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """What became of each key's rows when the three logs arrived at a table whose primary key is in force.
+
+    Each batch looks up only its own keys. A key that the table had from the start takes no row. Any other takes exactly
+    one, in whichever batch brings it first, and the rest go to the quarantine.
+    """
+    source = open_source(spark, extracts)
+    target = _replay_logs(source, keyed_target(source), load_time)
+    return keys.insert_outcomes(target.traced(with_quarantine=True).where("load_id IS NOT NULL")).drop("already_stored")
 
 
 def stream_log_with_changes(spark: SparkSession, extracts: Extracts) -> DataFrame:
@@ -59,6 +76,7 @@ def stream_address_updates(spark: SparkSession, extracts: Extracts) -> DataFrame
     """The standing contact rows whose address the feed has spoken about, with the text they hold afterwards."""
     source = open_source(spark, extracts)
     replay, target, decided = Replay(source, ["change_feed"]), standing_target(source), unused_table(spark, "addresses")
+    target.compact()
     replay.through(lambda run: feed.push_addresses(*replay.streams, target, decided, run))
     updated = split_join(target.read(), spark.table(decided.name).select("address_id", "event_id"), ["address_id"])
     return updated.select(*RECORD_KEY, "address_id", "address_1", "event_id")

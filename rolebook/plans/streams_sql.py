@@ -3,6 +3,7 @@
 from rolebook.plans.shared_sql import (
     EMAIL,
     LAST_COMMITTED_FIRST,
+    LOADED,
     PARTY_EVENTS,
     filled,
     loaded_rows,
@@ -14,6 +15,14 @@ _EVENTS = "(SELECT DISTINCT * FROM change_feed)"
 
 STREAM_LOG_LOAD = loaded_rows("is_log")
 
+STREAM_KEYED_LOG_LOAD = f"""
+WITH {LOADED},
+offers AS (SELECT role_type, list_id, count(*) AS rows_offered FROM loaded WHERE is_log GROUP BY ALL)
+SELECT role_type, list_id, rows_offered, (is_stored IS NULL)::BIGINT AS rows_inserted,
+       rows_offered - rows_inserted AS rows_refused
+FROM offers
+LEFT JOIN (SELECT DISTINCT role_type, list_id, true AS is_stored FROM stored_contacts) USING (role_type, list_id)"""
+
 STREAM_LOG_WITH_CHANGES = """
 SELECT log_id, policy_chg_id, coalesce(list_id, 0) AS list_id, policy_id, coalesce(scn, 0) AS scn, row_id
 FROM t_policy_holder_log JOIN t_policy_change USING (policy_chg_id)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolebook.functions.frames import literal_rows, union_all
+from rolebook.jobs import upkeep
 from rolebook.jobs.load import Load, rebuild
 from rolebook.operators import contacts, keys
-from rolebook.operators.skew import keep_matching
-from rolebook.plans.scratch import LOAD_TIME, standing_target, target_holding, unused_table
-from rolebook.schemas import INDEXED_COLUMNS, INSURED_LIST_LOG, POLICY_HOLDER_LOG, RECORD_KEY
+from rolebook.plans.scratch import LOAD_TIME, keyed_target, standing_target, unused_table
+from rolebook.schemas import INDEXED_COLUMNS, INSURED_LIST_LOG, POLICY_HOLDER_LOG
+from rolebook.session import concurrently
 from rolebook.sources.files import Extracts, open_source
 from rolebook.targets.base import TableError
 from rolebook.targets.catalog import ContactTable
@@ -71,10 +72,28 @@ def create_indexes(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """
     target = standing_target(open_source(spark, extracts))
     target.create_indexes()
-    sizes = (target.index(name).groupBy(name).count().selectExpr(f"'{name}'", "count") for name in INDEXED_COLUMNS)
-    listed = literal_rows(spark, [(name, 0) for name in INDEXED_COLUMNS], "column_name string, count bigint")
+    return _index_figures(target)
+
+
+def apply_feed_to_indexed_target(spark: SparkSession, extracts: Extracts, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """Apply the change feed to a table with all seven indexes, and return the figures of :func:`create_indexes`.
+
+    No index is rebuilt: each takes the inserted, updated and deleted rows, and then agrees with the table again.
+    """
+    source = open_source(spark, extracts)
+    target = standing_target(source)
+    target.create_indexes()
+    upkeep.apply_feed(*source.tables("change_feed", "t_address"), target, load_time)
+    return _index_figures(target)
+
+
+def _index_figures(target: ContactTable) -> DataFrame:
+    def rows_per_value(name: str) -> DataFrame:
+        return target.index(name).rows_per_value().selectExpr(f"'{name}' AS column_name", "contact_rows AS count")
+
+    listed = literal_rows(target.spark, [(name, 0) for name in INDEXED_COLUMNS], "column_name string, count bigint")
     return (
-        union_all([listed, *(size.toDF(*listed.columns) for size in sizes)])
+        union_all([listed, *concurrently(target.spark, rows_per_value, INDEXED_COLUMNS)])
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("indexed_rows"),
@@ -92,10 +111,11 @@ def load_into_indexed_target(spark: SparkSession, extracts: Extracts, load_time:
     source = open_source(spark, extracts)
     target = standing_target(source)
     target.create_index("email")
-    before = target.index("email").withColumn("is_before", F.lit(True))
+    before = target.index("email")
     appended = contacts.accepted(Load.plan(source, target, [INSURED_LIST_LOG]).run(load_time))
 
-    found = keep_matching(union_all([before, target.index("email")]), appended, ["email"])
+    found_before = before.matching(appended).withColumn("is_before", F.lit(True))
+    found = union_all([found_before, target.index("email").matching(appended)])
     return found.groupBy("email").agg(
         F.count("is_before").alias("rows_before"), F.count_if(F.isnull("is_before")).alias("rows_after")
     )
@@ -108,7 +128,5 @@ def load_into_keyed_target(spark: SparkSession, extracts: Extracts, load_time: d
     new key, one is inserted. Refused rows go to the quarantine.
     """
     source = open_source(spark, extracts)
-    target = target_holding(source.table("stored_contacts").dropDuplicates(list(RECORD_KEY)))
-    target.add_primary_key()
-    written = Load.plan(source, target, [POLICY_HOLDER_LOG]).run(load_time)
+    written = Load.plan(source, keyed_target(source), [POLICY_HOLDER_LOG]).run(load_time)
     return keys.insert_outcomes(written).drop("role_type")

@@ -1,7 +1,18 @@
 """The results of :mod:`rolebook.plans.tables` in DuckDB SQL."""
 
+from rolebook.plans.maintenance_sql import APPLY_CHANGE_FEED
 from rolebook.plans.shared_sql import LOADED
 
+
+def _index_figures(table: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, coalesce(sum(n), 0)::BIGINT AS indexed_rows, count(*) AS distinct_values, "
+        f"coalesce(max(n), 0) AS max_rows_per_value "
+        f"FROM (SELECT count(*) AS n FROM {table} WHERE {name} IS NOT NULL GROUP BY {name})"
+        for name in ("address_1", "email", "mobile_tel", "certi_code", "policy_id", "update_time", "update_timestamp")
+    )
+
+
 REBUILD_TARGET = f"""
 WITH {LOADED},
 keys AS (SELECT role_type, list_id, count(*) AS n FROM loaded GROUP BY ALL)
@@ -26,12 +37,9 @@ FROM stored_contacts
 GROUP BY ALL
 HAVING count(*) > 1"""
 
-CREATE_INDEXES = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, coalesce(sum(n), 0)::BIGINT AS indexed_rows, count(*) AS distinct_values, "
-    f"coalesce(max(n), 0) AS max_rows_per_value "
-    f"FROM (SELECT count(*) AS n FROM stored_contacts WHERE {name} IS NOT NULL GROUP BY {name})"
-    for name in ("address_1", "email", "mobile_tel", "certi_code", "policy_id", "update_time", "update_timestamp")
-)
+CREATE_INDEXES = _index_figures("stored_contacts")
+
+APPLY_FEED_TO_INDEXED_TARGET = f"WITH updated AS ({APPLY_CHANGE_FEED}) {_index_figures('updated')}"
 
 LOAD_INTO_INDEXED_TARGET = f"""
 WITH {LOADED}

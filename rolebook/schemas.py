@@ -42,6 +42,7 @@ CONTACT_SCHEMA = struct(
 )
 CONTACT_COLUMNS = tuple(CONTACT_SCHEMA.names)
 RECORD_KEY = ("role_type", "list_id")
+KEY_SCHEMA = T.StructType([CONTACT_SCHEMA[name] for name in RECORD_KEY])
 
 # A contact row with where it came from and, if it is quarantined, why.
 TRACED_SCHEMA = T.StructType([*CONTACT_SCHEMA, *struct(load_id=_TEXT, table_name=_TEXT, range_key=_ID, reason=_TEXT)])

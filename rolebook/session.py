@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.rolebook.maxGroupRows"
+INDEX_FILE_ROWS = "spark.rolebook.indexFileRows"
 
 
 def builder(app_name: str = "rolebook") -> SparkSession.Builder:
@@ -37,6 +38,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def index_file_rows(spark: SparkSession) -> int:
+    """About how many rows a file of an index holds, and so how many lie behind each value that a search seeks."""
+    return int(spark.conf.get(INDEX_FILE_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

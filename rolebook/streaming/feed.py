@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rolebook.operators import contacts, feed, merging
+from rolebook.operators.skew import hot_keys
 from rolebook.schemas import BYTE_LIMITS, RECORD_KEY, SCHEMAS
 from rolebook.session import max_group_rows, shuffle_partitions
 from rolebook.streaming.runtime import StreamRun, first_arrivals
@@ -72,13 +73,15 @@ def push_addresses(
 ) -> StreamingQuery:
     """Write each address's latest text into the contact rows that use it. ``decided`` keeps the deciding events.
 
-    A batch writes only the rows whose text differs, so repeating it changes nothing.
+    A batch writes only the rows whose text differs, so repeating it changes nothing. Of a compacted table it reads
+    only the pages around its addresses. Which addresses are hot is estimated once, when the stream starts.
     """
     latest = feed.last_events(feed.address_events(events, byte_limits), ["address_id"], ["address_1"])
     sink = Upserts(target.spark, decided, run, latest.schema, ["address_id"])
+    hot = hot_keys(target.traced(), "address_id", "position")
 
     def push(changed: DataFrame, epoch: int) -> None:
         texts = sink.write(changed, epoch)
-        target.update(lambda stored: merging.with_address_texts(stored, texts))
+        target.update(lambda stored: merging.with_address_texts(stored, texts, hot))
 
     return run.start(target.spark, latest.writeStream.outputMode("update").foreachBatch(push))

@@ -31,6 +31,10 @@ def check_table_name(name: str) -> str:
     return name.lower()
 
 
+def sql_literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class KeyCheck:
     """The result of an attempt to add the primary key."""
@@ -91,6 +95,10 @@ class Target(ABC):
     def drop_primary_key(self) -> None:
         """Stop enforcing the primary key, if it is in force."""
 
+    @abstractmethod
+    def taken_keys(self, offered: DataFrame) -> DataFrame:
+        """Those keys of ``offered`` that are stored, found through the primary key, which must be in force."""
+
     @abstractmethod
     def _enforce_primary_key(self) -> None: ...
 

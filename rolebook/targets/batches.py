@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from rolebook import storage
-from rolebook.targets.base import TableError, check_table_name
+from rolebook.targets.base import TableError, check_table_name, sql_literal
 from rolebook.workspace import new_id
 
 # Spark registers up to this many partitions in one catalog call. A larger batch is published by a new store instead.
@@ -112,10 +112,10 @@ class BatchTable:
         """Write a new batch. Readers of the table do not see it until it is published.
 
         Leading partition columns that have one value throughout are best given as ``constant``. Spark would sort by
-        them otherwise, and undo the order of the rows.
+        them otherwise, and undo the order of the rows. The ``batch`` gets a new name unless it is among them.
         """
         data, batch = self._view().data_folder, {"batch": new_id(), **constant}
-        varying, folder = self._partition_by[len(constant) :], f"{data}/{_path(batch)}"
+        varying, folder = [name for name in self._partition_by if name not in batch], f"{data}/{_path(batch)}"
         rows.write.partitionBy(*varying).parquet(folder)
         written = storage.matching(self.spark, data, _path(batch | dict.fromkeys(varying, "*")))
         return Batch([_parse(path) for path in written], self.spark.read.schema(rows.schema).parquet(folder))
@@ -164,7 +164,7 @@ class BatchTable:
         self._forget_store(store_no)
         self.spark.sql(
             f"CREATE TABLE {self._store(store_no)} ({schema.toNullable().toDDL()}, batch string) USING parquet "
-            f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION {_literal(data_folder)}"
+            f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION {sql_literal(data_folder)}"
         )
 
     def _forget_store(self, store_no: int) -> None:
@@ -176,7 +176,7 @@ class BatchTable:
         self.spark.sql(f"DROP TABLE {store}")
 
     def _add(self, store_no: int, partitions: Sequence[Partition]) -> None:
-        specs = (", ".join(f"{name} = {_literal(value)}" for name, value in each.items()) for each in partitions)
+        specs = (", ".join(f"{name} = {sql_literal(value)}" for name, value in each.items()) for each in partitions)
         if clauses := " ".join(f"PARTITION ({spec})" for spec in specs):
             self.spark.sql(f"ALTER TABLE {self._store(store_no)} ADD {clauses}")
 
@@ -190,9 +190,5 @@ def _parse(path: str) -> Partition:
     return {name: None if value == _NULL_PARTITION else value for name, value in pairs}
 
 
-def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _assignments(properties: dict[str, str]) -> str:
-    return ", ".join(f"'rolebook.{key}' = {_literal(value)}" for key, value in properties.items())
+    return ", ".join(f"'rolebook.{key}' = {sql_literal(value)}" for key, value in properties.items())

@@ -1,37 +1,50 @@
 """The contact table as Parquet data in the Spark catalog.
 
-The table's rows, its quarantine and its indexes are *parts* of one batch table, each divided by role. So one write
-sorts a load into rows and quarantine, and one catalog step publishes both together with their index entries.
+The table's rows and its quarantine are *parts* of one batch table, each divided by role. So one write sorts a load into
+rows and quarantine, and one catalog step publishes both. A change writes only the new versions of rows and the
+*positions* of those that are *gone*, which readers then leave out.
 
-Every stored row has a *position*: its file, and a number that rises within that file. Indexes point to positions. A
-change writes only the new versions of rows and the positions of those that are *gone*, which readers then leave out.
+Each index is a table of its own, ``<name>__by_<column>``, and the primary key is one on ``list_id`` that carries only
+the key. Their bounds are published along with the rows, so a search never meets the entries of a write that failed.
 """
 
 import threading
-from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rolebook import storage
 from rolebook.functions.frames import union_all
-from rolebook.operators import contacts, keys
+from rolebook.operators import contacts, keys, pruning
 from rolebook.operators.skew import drop_matching, keep_matching
-from rolebook.schemas import CONTACT_COLUMNS, INDEXED_COLUMNS, TRACED_SCHEMA, indexed_column
+from rolebook.schemas import (
+    CONTACT_COLUMNS,
+    CONTACT_SCHEMA,
+    INDEXED_COLUMNS,
+    KEY_SCHEMA,
+    RECORD_KEY,
+    TRACED_SCHEMA,
+    indexed_column,
+)
 from rolebook.session import concurrently
-from rolebook.targets import indexes
 from rolebook.targets.base import TableError, Target
 from rolebook.targets.batches import Batch, BatchTable, Partition, PartitionFilter, State
+from rolebook.targets.indexes import Index, IndexTable
 from rolebook.workspace import materialize, new_id
 
 _ROWS, _QUARANTINE, _GONE = "rows", "quarantine", "gone_"
-_PARTITION_BY = ("part", "role_type", "bucket")
-_LAYOUT_DDL = "file_no bigint, row_no bigint, part string, bucket int"
+_PARTITION_BY = ("part", "role_type")
+_LAYOUT_DDL = "file_no bigint, row_no bigint, bucket string, low string, high string, part string"
 _STAMPS = ("load_id", "insert_timestamp", "update_timestamp")
+_KEY_COLUMN = "list_id"
+_INDEXABLE = (*INDEXED_COLUMNS, _KEY_COLUMN)
+# Spark gives the files of every task of every write a name of their own.
+_FILE_NO = "xxhash64(_metadata.file_name)"
 _VIEW = f"""SELECT {", ".join(CONTACT_COLUMNS)}
-    FROM (SELECT *, {indexes.FILE_NO} AS own_file FROM {{store}} WHERE part = '{_ROWS}')
+    FROM (SELECT *, {_FILE_NO} AS own_file FROM {{store}} WHERE part = '{_ROWS}')
     ANTI JOIN (SELECT file_no AS gone_file, row_no AS gone_row FROM {{store}} WHERE part = '{_GONE}{_ROWS}')
     ON own_file = gone_file AND row_no = gone_row"""
 
@@ -65,7 +78,10 @@ class ContactTable(Target):
         )
 
     def drop(self) -> None:
+        index_tables = self._index_tables(_INDEXABLE)
         self._table.drop()
+        for table in index_tables:
+            table.drop()
 
     def truncate(self) -> None:
         self._table.publish([], retire=lambda partition: True)
@@ -89,7 +105,7 @@ class ContactTable(Target):
             return self._store(rows, quarantine_once=quarantine_once)
         # Two loads that checked their keys at the same time could both insert the same one.
         with self._key_lock:
-            return self._store(keys.refuse_taken_keys(rows, self.read()), quarantine_once=quarantine_once)
+            return self._store(keys.refuse_taken_keys(rows, self.taken_keys), quarantine_once=quarantine_once)
 
     def replace(self, rows: DataFrame, role_type: int | None = None, keeps_key: bool = False) -> DataFrame:
         """Put ``rows`` in the place of all rows, or of one role's, in one step. The quarantine only grows.
@@ -118,110 +134,143 @@ class ContactTable(Target):
         ``deleted``. It may leave out the rows that it does not mark.
         """
         state, parts = self._table.state(), [_ROWS, _QUARANTINE] if with_quarantine else [_ROWS]
+        was = F.struct(*(CONTACT_COLUMNS if self.indexed_columns() else RECORD_KEY))
         # Rows that are gone are left out afterwards, from the few that the change marks and not from the whole table.
-        marked = _with_marks(change(_located(_part_rows(state, parts)))).where("changed OR deleted")
-        touched = _without_gone(materialize(marked, "touched_rows"), state, parts)
+        marked = _with_marks(change(_located(_part_rows(state, parts)).withColumn("was", was)))
+        touched = _without_gone(materialize(marked.where("changed OR deleted"), "touched_rows"), state, parts)
+        renewed = touched.where("NOT deleted").drop("segment", "position", "deleted", "was")
 
-        rows = touched.where("NOT deleted").drop("segment", "position", "deleted")
+        def still_taken(offered: DataFrame) -> DataFrame:
+            untouched = drop_matching(self.taken_keys(offered), _removed(touched), RECORD_KEY)
+            kept = keep_matching(contacts.accepted(renewed).select(*RECORD_KEY), offered, RECORD_KEY)
+            return union_all([untouched, kept])
+
+        rows = [renewed]
         if additions is not None:
             additions = self._validated(additions)
-            if self.has_primary_key():
-                untouched = _present(state, [_ROWS]).join(touched, "position", "left_anti")
-                additions = keys.refuse_taken_keys(additions, union_all([untouched, contacts.accepted(rows)]))
-            rows = union_all([rows, additions])
-        gone = touched.selectExpr(f"'{_GONE}' || segment.part AS part", "segment.role_type", "position.*")
-        return self._store(rows, gone, quarantine_once=not with_quarantine)
+            rows.append(keys.refuse_taken_keys(additions, still_taken) if self.has_primary_key() else additions)
+        return self._store(union_all(rows), touched, quarantine_once=not with_quarantine)
 
     def compact(self) -> None:
-        """Rewrite the table and its quarantine into full files without the rows that are gone.
+        """Rewrite the table, its quarantine and its indexes into full files without the rows that are gone.
 
-        This is due after many small appends, and once changes have touched more than a small share of the rows.
+        This is due after many small appends, and once changes have touched more than a small share of the rows. The
+        rows end up in the order of their address ids, so that a change to a few addresses reads only a few pages.
         """
-        rows = self.traced(with_quarantine=True).drop("segment", "position")
-        self._store(rows.hint("rebalance"), quarantine_once=False, retire=lambda partition: True)
+        rows = self.traced(with_quarantine=True).repartitionByRange("segment", "address_id", "position")
+        rows = rows.drop("segment", "position")
+        self._store(rows, quarantine_once=False, retire=lambda partition: True, sort_by="address_id")
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses. They can be deleted while no job is writing or reading it."""
-        return self._table.unused_folders()
+        folder = f"{self._table.properties()['folder']}/indexes"
+        used = {f"{partition['part']}/batch={partition['batch']}" for partition in self._table.partitions()}
+        written = storage.matching(self.spark, folder, "*/batch=*")
+        return [*self._table.unused_folders(), *(f"{folder}/{path}" for path in written if path not in used)]
 
     def has_primary_key(self) -> bool:
-        return self._table.properties().get("primary_key") == "enforced"
+        return _KEY_COLUMN in self._maintained()
 
     def drop_primary_key(self) -> None:
-        self._table.set_properties(primary_key="none")
+        self._stop_maintaining(_KEY_COLUMN)
+
+    def taken_keys(self, offered: DataFrame) -> DataFrame:
+        return self._index(_KEY_COLUMN).matching(offered, also_by=["role_type"])
 
     def _enforce_primary_key(self) -> None:
-        self._table.set_properties(primary_key="enforced")
+        self._start_maintaining([_KEY_COLUMN])
 
     def indexed_columns(self) -> list[str]:
-        properties = self._table.properties()
-        return [column for column in INDEXED_COLUMNS if _index_part(column) in properties]
+        return [column for column in self._maintained() if column != _KEY_COLUMN]
 
     def create_index(self, column: str) -> None:
-        """Store where each value of ``column`` is found. Every later write adds entries for its own rows."""
-        column = indexed_column(column)
-        if column in self.indexed_columns():
-            return
-        part = _index_part(column)
-        entries = self._write_index(_part_rows(self._table.state(), [_ROWS]), column)
-        self._table.publish(entries.partitions, retire=lambda partition: partition["part"] == part)
-        self._table.set_properties(**{part: "current"})
+        """Store the rows again in the order of ``column``. Every later write adds its own rows, and only those."""
+        self.create_indexes([column])
 
-    def create_indexes(self) -> None:
-        concurrently(self.spark, self.create_index, INDEXED_COLUMNS)
+    def create_indexes(self, columns: Sequence[str] = INDEXED_COLUMNS) -> None:
+        self._start_maintaining([indexed_column(column) for column in columns])
 
-    def index(self, column: str) -> DataFrame:
-        """The entries of an index: for every row that has a value in ``column``, that value and its ``position``."""
-        column, state = self._with_index(column), self._table.state()
-        entries = _part_rows(state, [_index_part(column)]).selectExpr(column, "struct(file_no, row_no) AS position")
-        return _without_gone(entries, state, [_ROWS]).select(column, "position")
+    def drop_index(self, column: str) -> None:
+        """Give up the index on ``column``, if there is one."""
+        self._stop_maintaining(indexed_column(column))
+
+    def index(self, column: str) -> Index:
+        """The index on ``column`` as it is now, for searches by any number of values or ranges."""
+        return self._index(indexed_column(column))
 
     def find(self, column: str, first: Any, last: Any = None) -> DataFrame:
         """The rows whose ``column`` equals ``first``, or lies from ``first`` to ``last``. Uses an index if it can."""
-        column, bounds = indexed_column(column), (_value(first), _value(first if last is None else last))
-        matches = F.col(column).between(*bounds)
-        if column not in self.indexed_columns() or first is None:
-            return self.read().where(matches)
-        sought = range(indexes.MAX_BUCKETS)
-        if column in indexes.TIME_COLUMNS or last in (None, first):
-            low, high = self.spark.range(1).select(*(indexes.key_of(column, bound) for bound in bounds)).first()
-            sought = range(low, high + 1)[: indexes.MAX_BUCKETS]
-        return self._search(column, sought, lambda rows: rows.where(matches))
-
-    def find_any(self, column: str, searches: DataFrame) -> DataFrame:
-        """The rows whose indexed ``column`` has any of the values in that column of ``searches``, however many."""
-        column = self._with_index(column)
-        values = searches.select(column).dropna()
-        key = F.pmod(indexes.key_of(column, F.col(column)), indexes.MAX_BUCKETS)
-        sought, *bounds = values.agg(F.collect_set(key), F.min(column), F.max(column)).first()
-        within_bounds = F.col(column).between(*map(_value, bounds))
-        return self._search(column, sought, lambda rows: keep_matching(rows.where(within_bounds), values, [column]))
-
-    def _with_index(self, column: str) -> str:
-        if (column := indexed_column(column)) not in self.indexed_columns():
+        column, ends = indexed_column(column), (first, first if last is None else last)
+        if column in self.indexed_columns():
+            return self._index(column).between(*ends)
+        return self.read().where(F.col(column).between(*map(pruning.literal, ends)))
+
+    def _maintained(self) -> list[str]:
+        properties = self._table.properties()
+        return [column for column in _INDEXABLE if properties.get(_index_part(column)) == "current"]
+
+    def _start_maintaining(self, columns: Sequence[str]) -> None:
+        if missing := sorted(set(columns) - set(self._maintained())):
+            concurrently(self.spark, IndexTable.create, self._index_tables(missing))
+            parts = [_index_part(column) for column in missing]
+            rows = self.traced().selectExpr(*CONTACT_COLUMNS, "xxhash64(position) AS serial", "1 AS sign")
+            self._table.publish(self._enter(rows, missing), retire=lambda partition: partition["part"] in parts)
+            self._table.set_properties(**dict.fromkeys(parts, "current"))
+
+    def _stop_maintaining(self, column: str) -> None:
+        if column in self._maintained():
+            part, (table,) = _index_part(column), self._index_tables([column])
+            self._table.set_properties(**{part: "dropped"})
+            self._table.publish([], retire=lambda partition: partition["part"] == part)
+            table.drop()
+
+    def _index_tables(self, columns: Sequence[str]) -> list[IndexTable]:
+        folder = f"{self._table.properties()['folder']}/indexes"
+
+        def table(column: str) -> IndexTable:
+            part, schema = _index_part(column), KEY_SCHEMA if column == _KEY_COLUMN else CONTACT_SCHEMA
+            return IndexTable(self.spark, f"{self.name}__{part}", f"{folder}/{part}", column, schema)
+
+        return list(map(table, columns))
+
+    def _index(self, column: str) -> Index:
+        if column not in self._maintained():
             raise TableError(f"table {self.name} has no index on {column}")
-        return column
+        state, part, (table,) = self._table.state(), _index_part(column), self._index_tables([column])
+        batches = sorted({partition["batch"] for partition in state.partitions if partition["part"] == part})
+        return table.at(batches, _part_rows(state, [part]), _has_part(state, [_GONE + _ROWS]))
 
-    def _search(self, column: str, sought: Iterable[int], matching: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Look in the buckets of the ``sought`` keys, and then in the files of rows that their entries point to."""
-        state, part, buckets = self._table.state(), _index_part(column), indexes.buckets_for(sought)
-        entries = state.rows(lambda partition: partition["part"] == part and int(partition["bucket"]) in buckets)
-        nearby = _part_rows(state, [_ROWS]).where(indexes.near(matching(entries)))
-        return _without_gone(matching(_located(nearby)), state, [_ROWS]).selectExpr(*CONTACT_COLUMNS)
+    def _enter(self, changes: DataFrame, columns: Sequence[str]) -> list[Partition]:
+        """Add ``changes`` to the indexes on ``columns``. They count once the returned bounds are published."""
+        batch, counts = new_id(), changes.agg(*(F.count(column).alias(column) for column in columns)).first()
+
+        def enter(table: IndexTable) -> DataFrame:
+            return table.add(changes, counts[table.column], batch).withColumn("part", F.lit(_index_part(table.column)))
+
+        bounds = concurrently(self.spark, enter, self._index_tables([column for column in columns if counts[column]]))
+        return self._table.write(union_all(bounds), batch=batch).partitions if bounds else []
 
     def _store(
-        self, rows: DataFrame, *gone: DataFrame, quarantine_once: bool, retire: PartitionFilter | None = None
+        self,
+        rows: DataFrame,
+        *replaced: DataFrame,
+        quarantine_once: bool,
+        retire: PartitionFilter | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
-        """Write checked rows, their index entries and the positions that are ``gone``, and publish them together in
-        the place of what ``retire`` picks."""
-        placed = rows.selectExpr(
-            "*", f"if(reason IS NULL, '{_ROWS}', '{_QUARANTINE}') AS part", "monotonically_increasing_id() AS row_no"
-        )
-        batch = self._table.write(union_all([placed, *gone]).withColumn("bucket", F.lit(1)))
+        """Write checked rows, note the stored rows that they ``replaced`` as gone, enter both in the indexes, and
+        publish all that together in the place of what ``retire`` picks."""
+        placed = rows.selectExpr("*", f"if(reason IS NULL, '{_ROWS}', '{_QUARANTINE}') AS part")
+        if sort_by:
+            placed = placed.sortWithinPartitions(*_PARTITION_BY, sort_by)
+        position = (f"'{_GONE}' || segment.part AS part", "segment.role_type", "position.*")
+        gone = (each.selectExpr(*position) for each in replaced)
+        batch = self._table.write(union_all([placed.withColumn("row_no", F.monotonically_increasing_id()), *gone]))
         added = self._without_known_refusals(batch) if quarantine_once else batch.partitions
-        new_rows = batch.rows.where(F.col("part") == _ROWS)
-        entries = concurrently(self.spark, lambda column: self._write_index(new_rows, column), self.indexed_columns())
-        self._table.publish([*added, *(partition for index in entries for partition in index.partitions)], retire)
+        if columns := self._maintained():
+            new = batch.rows.where(F.col("part") == _ROWS).selectExpr(*CONTACT_COLUMNS, "row_no AS serial", "1 AS sign")
+            added = [*added, *self._enter(union_all([new, *map(_removed, replaced)]), columns)]
+        self._table.publish(added, retire)
         return batch.rows.where(F.col("part").isin(_ROWS, _QUARANTINE)).select(*rows.columns)
 
     def _without_known_refusals(self, batch: Batch) -> list[Partition]:
@@ -234,9 +283,6 @@ class ContactTable(Target):
         unknown = drop_matching(refused, self.quarantine().select(refusal), ["refusal"]).drop("refusal")
         return [*rest, *self._table.write(unknown).partitions]
 
-    def _write_index(self, stored: DataFrame, column: str) -> Batch:
-        return self._table.write(indexes.entries(stored, column), part=_index_part(column))
-
 
 def _index_part(column: str) -> str:
     return f"by_{column}"
@@ -246,14 +292,18 @@ def _part_rows(state: State, parts: Sequence[str]) -> DataFrame:
     return state.rows(lambda partition: partition["part"] in parts)
 
 
+def _has_part(state: State, parts: Sequence[str]) -> bool:
+    return any(partition["part"] in parts for partition in state.partitions)
+
+
 def _located(stored: DataFrame) -> DataFrame:
-    position = f"struct({indexes.FILE_NO} AS file_no, row_no) AS position"
+    position = f"struct({_FILE_NO} AS file_no, row_no) AS position"
     return stored.selectExpr(*TRACED_SCHEMA.names, "struct(part, role_type) AS segment", position)
 
 
 def _without_gone(rows: DataFrame, state: State, parts: Sequence[str]) -> DataFrame:
     gone = [_GONE + part for part in parts]
-    if all(partition["part"] not in gone for partition in state.partitions):
+    if not _has_part(state, gone):
         return rows
     is_gone = F.expr("position.file_no = file_no AND position.row_no = row_no")
     return rows.join(_part_rows(state, gone).select("file_no", "row_no"), is_gone, "left_anti")
@@ -268,5 +318,7 @@ def _with_marks(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(mark) for name, mark in marks.items()})
 
 
-def _value(value: Any) -> Column:
-    return contacts.wall_clock(value) if isinstance(value, datetime) else F.lit(value)
+def _removed(replaced: DataFrame) -> DataFrame:
+    """The former contents of replaced rows, as the entries that take them out of an index."""
+    in_table = replaced.where(F.col("segment.part") == _ROWS)
+    return in_table.selectExpr("was.*", "xxhash64(position) AS serial", "-1 AS sign")

@@ -1,57 +1,165 @@
-"""The layout of an index: the values of one column with the positions of their rows, in sorted buckets.
+"""Indexes: ordinary Parquet tables that hold a table's rows again, in the order of one column.
 
-A value's *key* is its hash, or for the two time columns its week. A write divides its entries into n buckets, where n
-is a power of two that suits its size, and files a key k under the number n + k mod n. So a search knows from its own
-keys which buckets to open, in large writes and small ones alike.
+Each write is divided by value into partitions, its *buckets*, which are the more the more rows it has. The least and
+greatest value of a bucket are its *bounds*. A search is a join: the sought values or ranges are compared with the
+bounds, and Spark's dynamic partition pruning opens only the buckets that remain. Within these, a runtime filter skips
+the pages that hold other values.
+
+An index only grows. A row that leaves the table is entered a second time, with the opposite ``sign``.
 """
 
-from collections.abc import Iterable
-from itertools import batched
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rolebook import storage
+from rolebook.operators import pruning
+from rolebook.operators.ranges import overlap_totals
+from rolebook.operators.skew import keep_matching
+from rolebook.session import index_file_rows
+from rolebook.targets.base import TableError, sql_literal
+
+# A catalog slows down with more partitions than this from one write. Beyond it, a bucket has several files.
+MAX_BUCKETS = 20_000
+PAGE_ROWS = 4_000
 
-from rolebook.schemas import CONTACT_SCHEMA
-from rolebook.session import max_group_rows
 
-MAX_BUCKETS = 256
-TIME_COLUMNS = ("update_time", "update_timestamp")
-# Spark gives the files of every task of every write a name of their own.
-FILE_NO = "xxhash64(_metadata.file_name)"
+@dataclass(frozen=True)
+class IndexTable:
+    """The catalog table ``name`` in ``folder``, which carries the columns of ``schema`` in the order of ``column``."""
 
-_MAX_PUSHED_RANGES = 64
+    spark: SparkSession
+    name: str
+    folder: str
+    column: str
+    schema: StructType
 
+    def create(self) -> None:
+        """Create the empty table, in the place of any that an unfinished build has left."""
+        self.drop()
+        storage.make_folder(self.spark, self.folder)
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({self.schema.toDDL()}, sign int, batch string, bucket string) USING parquet "
+            f"PARTITIONED BY (batch, bucket) LOCATION {sql_literal(self.folder)} COMMENT '{self._description}'"
+        )
 
-def key_of(column: str, value: Column) -> Column:
-    value = value.cast(CONTACT_SCHEMA[column].dataType)
-    return F.floor(F.unix_date(value.cast("date")) / 7) if column in TIME_COLUMNS else F.xxhash64(value)
+    def drop(self) -> None:
+        """Take the table out of the catalog, if it is there. Its files stay."""
+        if not self.spark.catalog.tableExists(self.name):
+            return
+        if self.spark.catalog.getTable(self.name).description != self._description:
+            raise TableError(f"table {self.name} was not created by this library")
+        self.spark.sql(f"DROP TABLE {self.name}")
 
+    def add(self, changes: DataFrame, count: int, batch: str) -> DataFrame:
+        """Enter the ``count`` rows of ``changes`` that have a value as a new ``batch``, and return their bounds.
 
-def buckets_for(keys: Iterable[int]) -> set[int]:
-    return {2**power + key % 2**power for key in keys for power in range(MAX_BUCKETS.bit_length())}
+        Each row has a ``sign``, and a ``serial`` by which the rows of one value are spread over as many files as they
+        fill. The bounds are given per bucket and role, with ``low`` and ``high`` as text.
+        """
+        files, folder = max(ceil(count / index_file_rows(self.spark)), 1), f"{self.folder}/batch={batch}"
+        bucket = F.format_string(f"{batch}_%05d", F.floor(F.spark_partition_id() / ceil(files / MAX_BUCKETS)))
+        entries = (
+            changes.where(F.isnotnull(self.column))
+            .repartitionByRange(files, self.column, "serial")
+            .select(*self.schema.names, "sign", bucket.alias("bucket"))
+            .sortWithinPartitions("bucket", self.column)
+        )
+        entries.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy("bucket").parquet(folder)
 
+        buckets = (name.removeprefix("bucket=") for name in storage.matching(self.spark, folder, "bucket=*"))
+        if partitions := " ".join(f"PARTITION (batch = '{batch}', bucket = '{name}')" for name in buckets):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {partitions}")
+        written = self.spark.read.schema(entries.schema).parquet(folder).groupBy("bucket", "role_type")
+        return written.agg(F.expr(f"string(min({self.column})) AS low"), F.expr(f"string(max({self.column})) AS high"))
 
-def entries(stored: DataFrame, column: str) -> DataFrame:
-    """The entries for rows that are read from their files, in the order in which to write them."""
-    needed = max(stored.count() - 1, 0) // max_group_rows(stored.sparkSession)
-    buckets = min(2 ** needed.bit_length(), MAX_BUCKETS)
-    bucket = (buckets + F.pmod(key_of(column, F.col(column)), buckets)).cast("int")
-    located = stored.where(F.isnotnull(column)).select(
-        "role_type", bucket.alias("bucket"), column, F.expr(FILE_NO).alias("file_no"), "row_no"
-    )
-    # With the position as the last range key, even the rows of one value are spread over many tasks.
-    return located.repartitionByRange(*located.columns).sortWithinPartitions("role_type", "bucket", column)
+    def at(self, batches: Sequence[str], bounds: DataFrame, has_removals: bool) -> "Index":
+        """The index as made up of ``batches``, and within these of the buckets and roles that ``bounds`` lists."""
+        entries = self.spark.table(self.name).where(F.col("batch").isin(*batches))
+        return Index(self.column, self.schema.names, entries, bounds, has_removals)
 
+    @property
+    def _description(self) -> str:
+        return f"rolebook index on {self.column}"
 
-def near(found: DataFrame) -> Column:
-    """A filter by which a scan opens only the files that the ``found`` entries point to, and skips pages within them.
 
-    One line per such file is gathered, which is less than the listing from which Spark plans the scan.
+@dataclass(frozen=True)
+class Index:
+    """An index at one moment. Later writes do not show in it.
+
+    A *span* is a row with the values ``low`` and ``high``, which both belong to it. One that is reversed or has a null
+    end holds nothing. Spans may overlap and be any number.
     """
-    spans = sorted(found.groupBy("file_no").agg(F.min("row_no"), F.max("row_no")).collect(), key=lambda span: span[1])
-    if not spans:
-        return F.lit(False)
-    files = ", ".join(f"{span.file_no}L" for span in spans)
-    groups = batched(spans, len(spans) // _MAX_PUSHED_RANGES + 1)
-    ranges = " OR ".join(f"row_no BETWEEN {group[0][1]} AND {max(span[2] for span in group)}" for group in groups)
-    return F.expr(f"{FILE_NO} IN ({files}) AND ({ranges})")
+
+    column: str
+    carried: Sequence[str]
+    _entries: DataFrame
+    _bounds: DataFrame
+    _has_removals: bool
+
+    def bounds(self) -> DataFrame:
+        """The span of values that each ``bucket`` has of each role."""
+        return self._typed(self._bounds.select("bucket", "role_type", "low", "high"))
+
+    def rows(self) -> DataFrame:
+        """All rows that have a value."""
+        return self._present(self._opened(self.bounds()))
+
+    def rows_per_value(self) -> DataFrame:
+        """Every value with its number of ``contact_rows``."""
+        return self._per_value(self._opened(self.bounds()))
+
+    def between(self, first: Any, last: Any) -> DataFrame:
+        """The rows whose value lies from ``first`` to ``last``."""
+        first, last = pruning.literal(first), pruning.literal(last)
+        entries = self._opened(self.bounds().where((F.col("low") <= last) & (F.col("high") >= first)))
+        return self._present(entries.where(F.col(self.column).between(first, last)))
+
+    def matching(self, sought: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+        """The rows that agree with any row of ``sought`` in the indexed column, and in the columns ``also_by``."""
+        entries = self._around(self._typed(pruning.as_spans(sought, self.column)))
+        return self._present(keep_matching(entries, sought, [self.column, *also_by]))
+
+    def within(self, spans: DataFrame) -> DataFrame:
+        """The rows whose value lies in any of the ``spans``, each once however many hold it."""
+        entries = self._around(spans := self._typed(spans))
+        values = _overlapped(pruning.as_spans(entries, self.column).distinct(), spans)
+        return self._present(keep_matching(entries, values.selectExpr(f"low AS {self.column}"), [self.column]))
+
+    def counts(self, spans: DataFrame) -> DataFrame:
+        """The distinct rows of ``spans``, each with the ``contact_rows`` and ``distinct_values`` that it holds."""
+        values = self._per_value(self._around(spans := self._typed(spans)))
+        values = values.selectExpr("*", f"{self.column} AS low", f"{self.column} AS high", "1L AS distinct_values")
+        return overlap_totals(spans, values, ["contact_rows", "distinct_values"])
+
+    def _around(self, spans: DataFrame) -> DataFrame:
+        """The entries of the buckets and pages that the spans reach into."""
+        return self._opened(_overlapped(self.bounds(), spans)).where(pruning.covering_filter(spans, self.column))
+
+    def _opened(self, bounds: DataFrame) -> DataFrame:
+        wanted = bounds.groupBy(F.col("bucket").alias("wanted")).agg(F.collect_set("role_type").alias("roles"))
+        is_wanted = F.expr("bucket = wanted AND array_contains(roles, role_type)")
+        # Spark prunes only by a broadcast. This one has at most a row for each partition that the scan lists anyway.
+        return self._entries.join(F.broadcast(wanted), is_wanted, "left_semi")
+
+    def _per_value(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(self.column).agg(F.sum("sign").alias("contact_rows")).where("contact_rows > 0")
+
+    def _present(self, entries: DataFrame) -> DataFrame:
+        if self._has_removals:
+            remaining = entries.groupBy(*self.carried).agg(F.sum("sign").alias("copies")).where("copies > 0")
+            entries = remaining.withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        return entries.select(*self.carried)
+
+    def _typed(self, spans: DataFrame) -> DataFrame:
+        value_type = self._entries.schema[self.column].dataType
+        return spans.withColumns({end: F.col(end).cast(value_type) for end in ("low", "high")})
+
+
+def _overlapped(spans: DataFrame, others: DataFrame) -> DataFrame:
+    return overlap_totals(spans, others.selectExpr("low", "high", "1L AS others"), ["others"]).where("others > 0")

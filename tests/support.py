@@ -1,8 +1,12 @@
 """Building small inputs and comparing results. All people and details in the tests are made up."""
 
 import itertools
+import json
+import tempfile
 import unicodedata
 from collections import Counter
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -10,9 +14,11 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rolebook.schemas import SCHEMAS
+from rolebook.session import overridden
 
 NOON = datetime(2024, 6, 1, 12)
 PADDING = "".join(map(chr, range(33)))
@@ -90,10 +96,54 @@ def values(rows, *columns):
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
+def files_on_disk(target):
+    """The data and index files of a catalog table, each with the time when it was written."""
+    folder = Path(urlparse(target.records).path).parents[1]
+    files = (file for part in ("data", "indexes") for file in (folder / part).rglob("*.parquet"))
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
+@dataclass
+class Reading:
+    rows: int = 0
+    bytes: int = 0
+
+
+@contextmanager
+def measured_reading(spark):
+    """What all tasks read from files and databases within a ``with`` block, by an event log of just that time."""
+    context, jvm, reading = spark.sparkContext._jsc.sc(), spark._jvm, Reading()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    # Hadoop does not count the bytes of vectored reads.
+    with tempfile.TemporaryDirectory() as folder, overridden(spark, {"parquet.hadoop.vectored.io.enabled": False}):
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(f"file:{folder}"), plain, context.hadoopConfiguration()
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield reading
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        for line in Path(folder, "events").read_text().splitlines():
+            if metrics := json.loads(line).get("Task Metrics"):
+                reading.rows += metrics["Input Metrics"]["Records Read"]
+                reading.bytes += metrics["Input Metrics"]["Bytes Read"]
+
+
+def numbered_contacts(spark, count, *columns):
+    """Holder rows with the ids up to ``count``, in no order. ``columns`` are expressions in terms of ``id``."""
+    rows = spark.range(count).repartition(4).sortWithinPartitions(F.xxhash64("id"))
+    rows = rows.selectExpr("1 AS role_type", "id AS list_id", *columns)
+    return frame(spark, "stored_contacts", []).unionByName(rows, allowMissingColumns=True)
+
+
 def rows_on_disk(target):
-    """All rows and entries that were ever written for a catalog table."""
-    data = Path(urlparse(target.records).path).parents[1] / "data"
-    return sum(pq.read_metadata(file).num_rows for file in data.rglob("*.parquet"))
+    """All rows, index entries and bounds that were ever written for a catalog table."""
+    return sum(pq.read_metadata(file).num_rows for file in files_on_disk(target))
 
 
 def final_plan(rows):

@@ -17,6 +17,7 @@ def rolebook(spark, extracts, table, tmp_path):
     folder = extracts(
         t_policy_holder=[party(1, email="A@x.example"), party(2, name="n" * 301)],
         t_policy_holder_log=[logged(1, scn=11, email="b@x.example")],
+        lookup_requests=[{"request_id": 1, "column_name": "email", "search_text": "B@x"}],
         **IN_FORCE,
         **EFFECTIVE,
     )
@@ -44,6 +45,14 @@ def test_an_operators_day(spark, rolebook, table, capsys):
     assert [rolebook("drop-table") for _ in range(2)] == [0, 1]
 
 
+def test_requests_are_answered_while_the_indexes_are_there(spark, rolebook, tmp_path):
+    assert rolebook("create-table") == rolebook("rebuild") == 0
+    for name, command, expected in [("exact", "search", [0]), ("begun", "search --prefixes", [1])]:
+        assert rolebook(f"--output {tmp_path}/{name} {command}") == 0
+        assert values(spark.read.parquet(f"{tmp_path}/{name}"), "contact_rows") == expected
+    assert [rolebook(line) for line in ("drop-index email", "search")] == [0, 1]
+
+
 def test_limits_load_time_and_output_are_settings(spark, rolebook, table, tmp_path):
     assert rolebook(f"--limit name=400 --load-time 2030-01-02 --output {tmp_path}/report build --waves 2") == 0
     assert values(spark.table(table.name).where("year(insert_timestamp) = 2030"), "list_id") == [1, 1, 2]

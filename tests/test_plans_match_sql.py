@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rolebook.plans.index import all_plans
-from rolebook.session import MAX_GROUP_ROWS, overridden
+from rolebook.session import INDEX_FILE_ROWS, MAX_GROUP_ROWS, overridden
 from tests.awkward import awkward_tables
 from tests.support import bag, run_sql, write_extracts
 
@@ -19,8 +19,13 @@ def statement_of(plan):
 
 PLANS = {name: plan for name, plan in all_plans().items() if statement_of(plan)}
 
-# With these, small inputs take the paths of very large ones: shuffled joins, sliced groups and searches by joins.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 3, MAX_GROUP_ROWS: 4}
+# With these, small inputs take the paths of very large ones: shuffled joins, sliced groups and many buckets.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 3,
+    MAX_GROUP_ROWS: 4,
+    INDEX_FILE_ROWS: 16,
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

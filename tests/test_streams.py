@@ -1,5 +1,6 @@
 """The streams delivery by delivery: what they have stored after each, and what happens when a batch is repeated."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -14,7 +15,18 @@ from rolebook.streaming.replay import Replay
 from rolebook.streaming.runtime import StreamRun, read_arrivals
 from rolebook.targets.base import TableError
 from rolebook.targets.batches import BatchTable
-from tests.support import EFFECTIVE, NOON, arrow_table, contact, event, frame, logged, values
+from tests.support import (
+    EFFECTIVE,
+    NOON,
+    arrow_table,
+    contact,
+    event,
+    frame,
+    logged,
+    measured_reading,
+    numbered_contacts,
+    values,
+)
 
 
 class Bench:
@@ -31,7 +43,8 @@ class Bench:
     def deliver(self, table, rows):
         arrivals = self._folder / table
         arrivals.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(table, rows), arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
+        pq.write_table(arrow_table(table, rows), draft := self._folder / "draft")
+        draft.rename(arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
 
     def catch_up(self, start):
         """Run the job, then run its last batch again, as after a failure between its output and its checkpoint."""
@@ -165,6 +178,20 @@ def test_address_changes_reach_the_rows_that_use_them(spark, bench):
         assert [text for _, text in values(target.read(), "list_id", "address_1")] == expected
 
 
+def test_a_batch_of_one_address_reads_one_page_of_a_compacted_table(spark, bench):
+    target = target_holding(numbered_contacts(spark, 400_000, "id DIV 2 AS address_id", "'old' AS address_1"))
+    target.compact()
+    run = replace(bench.run, interval="100 milliseconds")
+    query = feed.push_addresses(bench.stream("change_feed"), target, unused_table(spark, "addresses"), run)
+    try:
+        with measured_reading(spark) as reading:
+            bench.deliver("change_feed", [event(1, table_name="t_address", address_id=77_777, address_1="new")])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(target.find("address_1", "new"), "list_id") == [155_554, 155_555] and reading.rows < 21_000
+
+
 def test_counts_take_late_events_but_not_redeliveries(after_delivering):
     first, next_year = event(1, captured_at=NOON + timedelta(minutes=10)), event(9, minutes=365 * 24 * 60)
     assert values(after_delivering(monitors.count_changes, first, next_year), "events", "late_events") == [

@@ -47,11 +47,11 @@ def test_a_small_change_writes_as_little_as_it_changes(source):
     target.create_index("email")
     before = rows_on_disk(target)
 
-    # A changed row costs its new version, that one's index entry, and the position of the old one.
+    # Each version that comes or goes costs a row in the table and one in the index. Each write adds a row of bounds.
     assert upkeep.refresh_addresses(tables.table("t_address"), target, NOON).count() == 3
-    assert rows_on_disk(target) == before + 3 * 3
+    assert rows_on_disk(target) == before + 6 * 2 + 1
     upkeep.apply_feed(*tables.tables("change_feed", "t_address"), target, NOON)
-    assert rows_on_disk(target) == before + 4 * 3 + 1
+    assert rows_on_disk(target) == before + 9 * 2 + 2
     assert target.find("email", "a@x").count() == 2998
 
 
