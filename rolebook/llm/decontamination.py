@@ -23,17 +23,22 @@ from rolebook.workspace import materialize
 _TEMPLATE = "symbols: array<long>, slots: array<int>"
 _MAX_FILTER_BITS = 27
 _MIN_PLAIN_WORDS = 3
-# One odd multiplier for each place in a window.
-_MULTIPLIERS = np.random.default_rng(0).integers(-(2**63), 2**63, 256) | 1
+# This word frames the items that must fill whole sentences, and the passages that do. No token has its number.
+_FRAME = -1
+_MULTIPLIER = 0x5851F42D4C957F2D
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document holds an item.
 
-    Windows have ``window`` tokens; a shorter item is one window, and one below ``min_item`` tokens identifies nothing.
-    Consistent alignments within one passage must cover ``min_match`` tokens of the item, or all of a shorter one.
-    Each must cover three words that are no slots, so an item with fewer matches only word for word.
+    Windows have ``window`` tokens, and a shorter item is one window. Consistent alignments within one passage must
+    cover ``min_match`` tokens of the item, or all of a shorter one, and each must cover three words that are no slots.
+
+    What says too little to be told from ordinary prose must moreover fill whole sentences or lines: a template that is
+    shorter than ``min_match`` or has only one or two words, and an item of under ``min_item`` tokens. Such an item, and
+    one whose template has no word at all, matches only word for word.
+
     Consistency is 1 if the values of the slots map one to one, and falls with every value that maps to a second one.
     A window that items use more than ``common_uses`` times is shared wording. That affects the work, not the result.
     """
@@ -51,7 +56,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     The best match is given by ``item_id``, the share of the item that is covered, whether the match is ``verbatim``
     and not just by template, and the passage's ``start`` and ``end`` in code points. Ties go to the least item id and
     the first passage. Null and empty texts match nothing, on either side, and an empty benchmark flags nothing. Every
-    row is judged by its text alone, whatever its id, and repeated rows stay repeated. Other columns are ignored.
+    row is judged by its whole text, however long and whatever its id, and repeated rows stay repeated. Other columns
+    are ignored, and no rows give no rows.
     """
     scanned, matches = _matches(docs, benchmark, rule)
     return scanned.join(matches, "document", "left").select(
@@ -80,7 +86,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> tuple[Da
     scanned = materialize(docs.select(document_key().alias("document"), found.alias("passages")), "suspect_passages")
 
     passages = scanned.select("document", F.inline("passages")).withColumn("passage", F.xxhash64("symbols", "slots"))
-    windows = _windows(passages.select("passage", "symbols", "slots").distinct(), F.lit(screen.lengths))
+    windows = _windows(passages.select("passage", "symbols", "slots").distinct(), screen.window_lengths())
     windows = materialize(windows, "passage_windows")
     verified = split_join(passages.drop("symbols", "slots"), _best_items(windows, index, rule), ["passage"])
     best = verified.groupBy("document").agg(F.min(F.struct("match.*", "start", "end")).alias("best"))
@@ -98,13 +104,18 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         benchmark.select("item_id", F.inline(in_batches(templates, f"array<struct<{_TEMPLATE}>>", whole_text())))
         .groupBy("symbols", "slots")
         .agg(F.min("item_id").alias("item_id"))
-        .selectExpr(
-            "*", "xxhash64(symbols, slots) AS item", "size(slots) AS tokens", "array_max(slots) > 0 AS has_slots"
-        )
-        .where(F.col("tokens") >= rule.min_item)
-        .where(_is_wordy(F.filter("slots", lambda slot: slot == 0), rule))
+        .withColumn("has_slots", F.array_max("slots") > 0)
     )
-    return _windows(items, F.array(F.least("tokens", F.lit(rule.window))))
+    tokens, words, has_slots = F.size("slots"), F.expr("size(filter(slots, slot -> slot = 0))"), F.col("has_slots")
+    items = items.where((words > 0) & (~has_slots | (tokens >= rule.min_item)))
+    is_vague = has_slots & ((tokens < rule.min_match) | (words < _MIN_PLAIN_WORDS))
+    items = items.withColumn("framed", is_vague | (tokens < rule.min_item))
+    frames = {"symbols": f"array({_FRAME}L)", "slots": "array(0)"}
+    items = items.withColumns(
+        {name: F.expr(f"if(framed, {frame} || {name} || {frame}, {name})") for name, frame in frames.items()}
+    )
+    items = items.withColumns({"item": F.xxhash64("symbols", "slots"), "tokens": tokens})
+    return _windows(items, F.array(F.expr(f"if(framed, tokens, least(tokens, {rule.window}))")))
 
 
 def _is_wordy(plain_words: Column, rule: MatchRule) -> Column:
@@ -170,7 +181,11 @@ def _best_items(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFr
 
 
 def _window_hashes(symbols: np.ndarray | list[int], length: int) -> np.ndarray:
-    return np.correlate(symbols, _MULTIPLIERS[:length]) if len(symbols) >= length else _MULTIPLIERS[:0]
+    return np.correlate(symbols, _multipliers(length)) if len(symbols) >= length else _multipliers(0)
+
+
+def _multipliers(length: int) -> np.ndarray:
+    return np.cumprod(np.full(length, _MULTIPLIER))
 
 
 @dataclass(frozen=True)
@@ -180,20 +195,28 @@ class _Screen:
     bits: np.ndarray
     width: int
     lengths: list[int]
+    framed_lengths: list[int]
 
     @classmethod
     def of(cls, index: DataFrame) -> "_Screen":
-        count, lengths = index.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
+        sizes = (F.expr(f"collect_set(size(slots)) FILTER (WHERE {which})") for which in ("NOT framed", "framed"))
+        count, *lengths = index.agg(F.count("*"), *sizes).first()
         width = min(count.bit_length() + 10, _MAX_FILTER_BITS)
         probes = (F.shiftright("window", 64 - run * width).bitwiseAND(2**width - 1) for run in (1, 2))
         marks = index.select(F.explode(F.array(*probes)).alias("bit"))
         words = marks.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow()
         bits = np.zeros(2**width // 64, np.int64)
         bits[words[0].to_numpy()] = words[1].to_numpy()
-        return cls(bits, width, lengths)
+        return cls(bits, width, *lengths)
+
+    def window_lengths(self) -> Column:
+        """The lengths of the windows by which a passage's ``symbols`` can meet an item."""
+        is_framed = F.col("symbols")[0] == _FRAME
+        return F.when(is_framed, F.array(F.size("symbols"))).otherwise(F.lit(self.lengths).cast("array<int>"))
 
     def passages(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, the stretches that the filter's windows cover, bridging gaps of up to a window."""
+        """For each text, the stretches that the filter's windows cover, bridging gaps of up to a window,
+        and in frames the runs of whole sentences that the filter knows."""
         found = [[] for _ in texts]
         for reading in readings(texts):
             stretches = []
@@ -204,8 +227,22 @@ class _Screen:
                     stretches.append([owner, start, stop])
             for owner, start, stop in stretches:
                 found[owner].append((reading.starts[start], reading.ends[stop - 1], *reading.template(start, stop)))
+            for start, stop in self._framed_hits(reading):
+                symbols, slots = reading.template(start, stop)
+                framed = [_FRAME, *symbols, _FRAME], [0, *slots, 0]
+                found[reading.owners[start]].append((reading.starts[start], reading.ends[stop - 1], *framed))
         return found
 
+    def _framed_hits(self, reading: Reading) -> Iterator[tuple[int, int]]:
+        for tokens in (length - 2 for length in self.framed_lengths):
+            closes = reading.closes[tokens - 1 :]
+            starts = np.flatnonzero(reading.opens[: len(closes)] & closes)
+            starts = starts[reading.owners[starts] == reading.owners[starts + tokens - 1]]
+            sentences = reading.symbols[starts[:, None] + np.arange(tokens)]
+            hashes = np.pad(sentences, [(0, 0), (1, 1)], constant_values=_FRAME) @ _multipliers(tokens + 2)
+            starts = starts[self._has(hashes, run=1) & self._has(hashes, run=2)]
+            yield from zip(starts.tolist(), (starts + tokens).tolist())
+
     def _hits(self, reading: Reading) -> Iterator[tuple[int, int, int]]:
         for length in self.lengths:
             hashes = _window_hashes(reading.symbols, length)

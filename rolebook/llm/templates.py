@@ -1,7 +1,8 @@
 """Turning texts into templates: their words, with typed placeholders for numbers, names and units.
 
 A token is a run of letters, a number with its separators, a sign of a unit, or an ideograph. Case and all other
-characters are left out. A name is a capitalised word that is in none of the lists below.
+characters are left out. A name is a capitalised word that is in none of the lists below. A *sentence* reaches
+from one line break, quotation mark, colon, semicolon or sentence end to the next.
 """
 
 import re
@@ -36,20 +37,23 @@ _PRONOUNS = frozenset("he she him her his hers himself herself".split())
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
 
 # A character's sort is the number of the group that matches it, or 0.
-_SORTS = re.compile(r"([$€£¥%°\u3040-\u30ff\u3400-\u9fff])|(\d)|([^\W_])")
-_ALONE, _DIGIT = 1, 2
+_SORTS = re.compile(r"([$€£¥%°\u3040-\u30ff\u3400-\u9fff])|(\d)|([^\W_])|([\n\r\"“”«»:;.!?：；。！？])")
+_ALONE, _DIGIT, _LETTER, _BREAK = 1, 2, 3, 4
 _IN_NUMBERS = [ord(separator) for separator in ".,:/"]
 _BASE, _MODULUS = 0x9E3779B5, 2**32
 
 
 class Reading(NamedTuple):
-    """Texts as one row of ``symbols``: for each its ``value``, the text that is its ``owner``, and its place there."""
+    """Texts as one row of ``symbols``: for each its ``value``, the text that is its ``owner``, its place there,
+    and whether it ``opens`` or ``closes`` a sentence."""
 
     symbols: np.ndarray
     values: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    opens: np.ndarray
+    closes: np.ndarray
 
     def template(self, start: int, stop: int) -> tuple[list[int], list[int]]:
         """A range of the symbols, and for each 0 if it is a word, else the number of its value by first appearance."""
@@ -66,22 +70,28 @@ def readings(texts: Sequence[str]) -> tuple[Reading, Reading]:
 
     The first finds copies whose capitals were changed, or that consist mostly of slots.
     """
-    words, kinds, owners, starts, ends = _tokens(texts)
+    words, kinds, owners, starts, ends, sentences = _tokens(texts)
     places = np.minimum(np.searchsorted(_LISTED[0], words), _LISTED.shape[1] - 1)
     listed = np.flatnonzero(_LISTED[0, places] == words)
     words[listed], kinds[listed] = _LISTED[1:, places[listed]]
 
-    opens = np.ones(len(words) + 1, bool)
-    opens[1:-1] = (kinds[1:] == _PLAIN) | (kinds[1:] != kinds[:-1]) | (owners[1:] != owners[:-1])
-    bounds = np.flatnonzero(opens)
+    is_bound = np.ones(len(words) + 1, bool)
+    is_bound[1:-1] = (kinds[1:] == _PLAIN) | (kinds[1:] != kinds[:-1]) | (owners[1:] != owners[:-1])
+    bounds = np.flatnonzero(is_bound)
     first, last = bounds[:-1], bounds[1:] - 1
     values = np.diff(np.r_[0, np.cumsum(words)][bounds])
-    as_template = Reading(np.where(kinds, kinds, words)[first], values, owners[first], starts[first], ends[last])
-    return Reading(words, words, owners, starts, ends), as_template
+    before, after = np.r_[-1, sentences][:-1], np.r_[sentences, -1][1:]
+
+    def placed(first: np.ndarray | slice, last: np.ndarray | slice) -> tuple[np.ndarray, ...]:
+        opens, closes = before[first] != sentences[last], sentences[first] != after[last]
+        return owners[first], starts[first], ends[last], opens, closes
+
+    as_template = Reading(np.where(kinds, kinds, words)[first], values, *placed(first, last))
+    return Reading(words, words, *placed(slice(None), slice(None))), as_template
 
 
 def _tokens(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """For all tokens: the hash of the case-folded token, its type by its looks, its text, and its start and end."""
+    """For all tokens: the hash of the case-folded token, its type by its looks, its text, start, end and sentence."""
     points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
     alphabet = np.flatnonzero(np.bincount(points))
     traits = np.zeros((6, alphabet[-1] + 1), np.uint32)
@@ -93,7 +103,8 @@ def _tokens(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
     between = digits[:-1][np.diff(digits) == 2] + 1
     sorts[between[np.isin(points[between], _IN_NUMBERS)]] = _DIGIT
     edges = np.flatnonzero((sorts[1:] != sorts[:-1]) | (sorts[1:] == _ALONE))
-    is_token = sorts[edges[1:]] > 0
+    is_break = sorts[edges[1:]] == _BREAK
+    is_token = (sorts[edges[1:]] > 0) & ~is_break
     before, last = edges[:-1][is_token], edges[1:][is_token]
 
     # A polynomial hash of everything so far, from which that of any stretch follows by subtraction.
@@ -102,7 +113,8 @@ def _tokens(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
     kinds = np.where(sorts[last] == _DIGIT, _NUMBER, _NAME * (is_upper[points[before + 1]] & is_lower[points[last]]))
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(before, offsets)))
-    return hashes.astype(np.int64) + _NAME + 1, kinds, owners, before - offsets[owners], last - offsets[owners]
+    starts, ends = before - offsets[owners], last - offsets[owners]
+    return hashes.astype(np.int64) + _NAME + 1, kinds, owners, starts, ends, np.cumsum(is_break)[is_token]
 
 
 def _traits(char: str) -> tuple[int, ...]:

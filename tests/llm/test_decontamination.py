@@ -1,8 +1,10 @@
 """The questions in these tests are made up."""
 
 import random
+import re
+from itertools import groupby
 
-from rolebook.llm import decontamination
+from rolebook.llm import decontamination, templates
 from rolebook.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import documents, odd_documents, prose, table, with_clashes
 from tests.support import values
@@ -33,7 +35,8 @@ def test_copies_and_consistent_rewrites_are_caught_and_look_alikes_are_not(spark
         (" ".join(ORIGINAL.split()[4:14]), None),
         ("Nadia buys 12 kg of pears from Tom at the market and sells 3 kg. How much has Nadia left?", None),
         (FIGURES.replace("1", "8"), None),
-        ("Why not? I wonder.", None),
+        ("Why not? I wonder.", (1, True)),
+        ("Why not, I wonder?", None),
     ]
     items = benchmark(
         spark, (7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (None, FIGURES), (1, "Why not?"), (2, ""), (3, None)
@@ -80,6 +83,94 @@ def test_questions_of_mostly_slots_are_caught_with_other_values_but_bare_figures
     assert values(found, "doc_id", "item_id") == [(number, case[1]) for number, case in enumerate(cases)]
 
 
+def test_short_items_are_caught_where_they_fill_a_sentence_and_nowhere_else(spark):
+    items = ["Who painted Guernica first?", "Convert 5 km to miles", "Who wrote Pride and Prejudice?"]
+    cases = [
+        ("Round one. Who painted Guernica first? Hands up!", 0),
+        ("Nobody knows who painted Guernica first.", None),
+        ("Who painted Olympia first?", None),
+        ("Tasks\nConvert 9 km to miles\nThen rest.", 1),
+        ("Sailors convert 9 km to miles all the time.", None),
+        ('She asked "Who wrote War and Peace?" twice.', 2),
+        ("He is the man who wrote Python and Django tutorials", None),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = sorted(find_contamination(docs, benchmark(spark, *enumerate(items))).collect())
+    assert [row.item_id for row in found] == [item for _, item in cases]
+    assert cases[3][0][found[3].start : found[3].end] == "Convert 9 km to miles"
+
+
+def plain_readings(text):
+    """Word for word and as a template: (symbol, value, first sentence, last sentence) per token. Slots are tuples."""
+    words, typed = [], []
+    for sentence, wording in enumerate(re.split(r"[.!?:\n]", text)):
+        for token in re.findall(r"[A-Za-z]+|\d+", wording):
+            word = token.lower()
+            is_unit, is_name = word in templates._UNITS, token.istitle() and word not in templates._OPENERS
+            symbol = ("number",) if word.isdigit() else ("unit",) if is_unit else ("name",) if is_name else word
+            words.append((word, word, sentence, sentence))
+            typed.append((symbol, word, sentence))
+    runs = (list(run) for _, run in groupby(typed, lambda token: object() if token[0] == token[1] else token[0]))
+    return words, [(run[0][0], tuple(token[1] for token in run), run[0][2], run[-1][2]) for run in runs]
+
+
+def holds_by_trying_every_offset(text, item):
+    def is_word(token):
+        return isinstance(token[0], str)
+
+    words = sum(map(is_word, item))
+    if words == 0 or words < len(item) < 5:
+        return False
+    must_fill, covered = len(item) < 5 or (words < len(item) and (len(item) < 13 or words < 3)), set()
+    window = len(item) if must_fill else min(len(item), 8)
+    for offset in range(window - len(item), len(text) - window + 1):
+        equal = [0 <= at + offset < len(text) and text[at + offset][0] == token[0] for at, token in enumerate(item)]
+        starts = [at for at in range(len(item) - window + 1) if all(equal[at : at + window])]
+        places = {at + step for at in starts for step in range(window)}
+        filled = {(item[at][1], text[at + offset][1]) for at in places if not is_word(item[at])}
+        if not places or any(len(set(side)) < 0.8 * len(filled) for side in zip(*filled)):
+            continue
+        last = offset + len(item) - 1
+        if must_fill:
+            opens = offset == 0 or text[offset - 1][3] != text[offset][3]
+            covered |= places if opens and (last == len(text) - 1 or text[last][2] != text[last + 1][2]) else set()
+        elif sum(is_word(item[at]) for at in places) >= 3:
+            covered |= places
+    return len(covered) >= min(len(item), 13)
+
+
+def test_rewritten_questions_are_recalled_and_all_flags_equal_those_of_a_plain_template_matcher(spark):
+    draw = random.Random(2)
+
+    def pattern(seed):
+        words = prose(seed, draw.choice([4, 5, 7, 10, 16, 24])).replace(".", "").split()
+        slots = draw.choices(["{a}", "{b}", "{n} {u}", "{m}", "", "", ""], k=len(words) - 1)
+        return " ".join(f"{word} {slot}".strip() for word, slot in zip(words, ["{a}", *slots])) + "?"
+
+    def filled(question):
+        (a, b), (n, m) = draw.sample(["Ana", "Bo", "Cy Orr", "Di", "Ed"], 2), draw.sample(range(999), 2)
+        return question.format(a=a, b=b, n=n, m=m, u=draw.choice(["km", "kg", "euro"]))
+
+    def muddled(question):
+        return " ".join(map(filled, question.split()))
+
+    patterns = [pattern(seed) for seed in range(1000, 1025)]
+    items = [filled(question) for question in patterns]
+    leaks = [f"{prose(seed, 9)} {filled(patterns[seed % 25])} {prose(-seed, 5)}" for seed in range(1, 301)]
+    others = [f"so {filled(question)[:-1]} or not" for question in patterns] + [*map(muddled, patterns * 2)]
+    clean = [filled(pattern(seed)) for seed in range(2000, 2100)]
+    texts = leaks + others + clean
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, *enumerate(items)))
+    flags = [flag for _, flag in values(found, "doc_id", "contaminated")]
+
+    item_readings = [reading for item in items for reading in plain_readings(item)]
+    assert flags == [
+        any(holds_by_trying_every_offset(reading, item) for reading in plain_readings(text) for item in item_readings)
+        for text in texts
+    ]
+    assert all(flags[:300]) and 10 < sum(flags[300:375]) < 65 and not any(flags[375:])
+
+
 def test_odd_rows(spark):
     leaks = [(None, ORIGINAL), (6, ORIGINAL), (7, f"{prose(1, 150_000)} {ORIGINAL}"), (8, ORIGINAL), (8, ORIGINAL)]
     docs, items = with_clashes(documents(spark, odd_documents() + leaks)), benchmark(spark, (1, ORIGINAL))
