@@ -15,7 +15,7 @@ _LINES_TO_QUOTATION = 3
 # Signs that end a sentence as a full stop does.
 _SENTENCE_ENDS = "!?。！？"
 # How closely a quotation fits a message, from least to most. Its context is the next deeper level.
-_OUT_OF_CONTEXT, _FRAGMENT, _WHOLE, _IN_TRIMMED_CONTEXT, _IN_CONTEXT = range(5)
+_SHORT_FRAGMENT, _OUT_OF_CONTEXT, _FRAGMENT, _WHOLE, _IN_TRIMMED_CONTEXT, _IN_CONTEXT = range(6)
 
 
 def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
@@ -23,47 +23,58 @@ def link_replies(messages: DataFrame, min_letters: int = 12) -> DataFrame:
 
     ``messages`` has message_id, sent_at, role and text. The quote level of a line is its number of leading ``>``.
     Paragraphs, lines and sentences are compared by their letters and digits alone, in lower case, so trimmed and
-    re-wrapped quotations match; fragments under ``min_letters`` say too little. Each quoted passage votes for the
-    last message before it that has the passage as its own words, the more the longer and rarer it is. The shallowest
-    level with any vote decides ``parent_id``, so a reply to a missing message goes to that one's parent, and
-    ``quote_level`` tells so. A tie goes to the later message. A message without a parent starts a thread: its id is
-    the ``thread_id``, and ``depth`` counts the replies from there.
+    re-wrapped quotations match. Each quoted passage votes for the last message before it that has the passage as its
+    own words, the more the longer and rarer it is. The shallowest level with any vote decides ``parent_id``, so a reply
+    to a missing message goes to that one's parent, and ``quote_level`` tells so. A tie goes to the later message. A
+    message without a parent starts a thread: its id is the ``thread_id``, and ``depth`` counts the replies from there.
 
     A level that is the whole text of a message, however short, outranks fragments; a text without letters is compared
     by its signs. Among equal texts the last one that itself quotes the next deeper level wins, or else the last of all.
     A text under ``min_letters`` that lacks this deeper level is the parent only if no level finds another.
 
+    A ``>`` may also be a prompt or a stray sign, unless an attribution such as "Ana wrote:" announces a quotation. Only
+    then does an empty level vote, and, last of all, a fragment under ``min_letters``. A message without a parent keeps
+    all its lines, unless it has an attribution; ``unmatched_lines`` counts the quoted ones that it then loses.
+
     Messages are ordered by time and then id, nulls first, so there are no cycles. Rows equal in all four columns are
     one message; others are separate even under the same or a null id. A null text is empty, and a null role stays
-    null. Other columns are ignored, and no rows give no rows.
+    null. Texts are read whole, however long. Other columns are ignored, and no rows give no rows.
     """
     threaded = _threaded(messages, min_letters)
-    return threaded.select("message_id", "parent_id", "quote_level", "thread_id", "depth", "role", "text")
+    return threaded.select(
+        "message_id", "parent_id", "quote_level", "thread_id", "depth", "role", "text", "unmatched_lines"
+    )
 
 
 def build_conversations(
-    messages: DataFrame, turn_format: str = "<|%s|>\n%s<|end|>\n", max_turns: int = 64, min_letters: int = 12
+    messages: DataFrame, turn_format: str = "<|%s|>\n%s<|end|>\n", part_turns: int = 4096, min_letters: int = 12
 ) -> DataFrame:
     """The threads of :func:`link_replies` as conversations, in which each message answers the one before it.
 
-    A message's first reply continues its conversation, and each later reply starts a new one. So does every
-    ``max_turns``-th level of a thread, which bounds the size of a row. Every message is thus in exactly one row. A row
-    has the thread_id, the id of its first message as ``conversation_id``, the message that this one ``follows``, the
-    ``turns`` (message_id, role, text), and the ``chat``: each role and text in ``turn_format``, a null role as
-    ``unknown``.
+    A message's first reply continues its conversation, and each later reply starts a new one, so every message is in
+    exactly one. A row has the thread_id, the id of the first message as ``conversation_id``, the message that the row
+    ``follows``, the ``turns`` (message_id, role, text), their ``unmatched_lines``, and the ``chat``: each role and text
+    in ``turn_format``, a null role as ``unknown``. So that no task has to hold a conversation of any length, one of
+    more than ``part_turns`` goes on in further rows under the same id, numbered by ``part``.
     """
     turn = F.struct("message_id", "role", "text").alias("turn")
-    chains = _threaded(messages, min_letters).groupBy("thread_id", "branch", F.expr(f"depth DIV {int(max_turns)}"))
-    chains = chains.agg(F.sort_array(F.collect_list(F.struct("depth", "parent_id", turn))).alias("chain"))
+    part = F.expr(f"branch.turn DIV {int(part_turns)} AS part")
+    chains = _threaded(messages, min_letters).groupBy("thread_id", "branch.start", "branch.conversation_id", part)
+    chains = chains.agg(
+        F.sort_array(F.collect_list(F.struct("depth", "parent_id", turn))).alias("chain"),
+        F.sum("unmatched_lines").alias("unmatched_lines"),
+    )
 
     def rendered(turn: Column) -> Column:
         return F.format_string(turn_format, F.coalesce(turn["role"], F.lit("unknown")), turn["text"])
 
     return chains.select(
         "thread_id",
-        F.expr("chain[0].turn.message_id AS conversation_id"),
+        "conversation_id",
+        "part",
         F.expr("chain[0].parent_id AS follows"),
         F.col("chain.turn").alias("turns"),
+        "unmatched_lines",
         F.array_join(F.transform("chain.turn", rendered), "").alias("chat"),
     )
 
@@ -80,14 +91,21 @@ def _threaded(messages: DataFrame, min_letters: int) -> DataFrame:
 
     ids = numbers.select("message", "key.message_id")
     named_parents = parents.join(ids.toDF("parent", "parent_id"), "parent")
-    links = numbers.join(named_parents, "message", "left").join(_places(ids.select("message"), parents), "message")
+    links = numbers.join(named_parents, "message", "left").join(_places(ids, parents), "message")
     links = links.join(ids.toDF("root", "thread_id"), "root")
-    texts = parsed.select("key", "role", "text").dropDuplicates(["key"])
-    return texts.join(links, "key").withColumn("message_id", F.col("key.message_id"))
+    texts = parsed.drop("passages").dropDuplicates(["key"])
+    return texts.join(links, "key").withColumns(
+        {
+            "message_id": F.col("key.message_id"),
+            "text": F.expr("if(parent IS NULL, coalesce(unannounced, text), text)"),
+            "unmatched_lines": F.expr("if(parent IS NULL AND unannounced IS NULL, quoted_lines, 0)"),
+        }
+    )
 
 
 def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
-    """Per row: the ``key`` that orders it, role, its own ``text``, and ``passages`` (level, passage, letters, fit)."""
+    """Per row: the ``key`` that orders it, role, its own ``text``, ``passages`` (level, passage, letters, fit),
+    the number of ``quoted_lines``, and the text with these if they are ``unannounced``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     key = F.struct("sent_at", "message_id", F.xxhash64("role", text).alias("content"))
     unified = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
@@ -102,20 +120,24 @@ def _parsed(messages: DataFrame, min_letters: int) -> DataFrame:
         return F.struct(level.alias("level"), line.alias("line"))
 
     split = messages.select(key.alias("key"), "role", F.split(unified, "\n").alias("lines"))
-    split = split.withColumn("lines", F.transform(F.filter("lines", is_no_attribution), with_level))
+    split = split.withColumns(
+        {"all_lines": F.size("lines"), "lines": F.transform(F.filter("lines", is_no_attribution), with_level)}
+    )
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["line"]
-    levels = F.transform(F.array_distinct("lines.level"), lambda level: _wording(level, min_letters))
-    split = split.withColumn("levels", levels)
+    levels, quoted_lines = F.transform(F.array_distinct("lines.level"), _wording), F.size("lines") - F.size(own_lines)
+    split = split.withColumns({"levels": levels, "announced": F.size("lines") < F.col("all_lines")})
     passages = F.transform("levels", lambda wording: _passages(wording, min_letters))
     return split.select(
         "key",
         "role",
         F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text"),
         F.flatten(passages).alias("passages"),
+        quoted_lines.alias("quoted_lines"),
+        F.when(~F.col("announced") & (quoted_lines > 0), F.array_join("lines.line", "\n")).alias("unannounced"),
     )
 
 
-def _wording(level: Column, min_letters: int) -> Column:
+def _wording(level: Column) -> Column:
     """The ``whole`` text at one ``level``, and its distinct paragraphs, lines and sentences as ``fragments``.
 
     A line of another level ends a paragraph.
@@ -136,7 +158,7 @@ def _wording(level: Column, min_letters: int) -> Column:
 
     def described(text: Column) -> Column:
         forms = F.array_distinct(F.flatten(F.transform(F.split(text, "\n\n"), pieces)))
-        fragments = F.transform(F.filter(forms, lambda form: F.length(form) >= min_letters), hashed)
+        fragments = F.transform(F.array_remove(forms, ""), hashed)
         letters = F.replace(F.replace(text, F.lit(".")), F.lit("\n"))
         whole = F.when(text.rlike(r"[^.\n]"), letters).otherwise(F.regexp_replace(unspaced, r"[>\s]", ""))
         return F.struct(level.alias("level"), hashed(whole).alias("whole"), fragments.alias("fragments"))
@@ -158,13 +180,19 @@ def _passages(wording: Column, min_letters: int) -> Column:
 
         return F.transform(forms, passage)
 
+    def is_long(form: Column) -> Column:
+        return form["letters"] >= min_letters
+
+    is_certain = (level == 0) | F.col("announced")
     # Blank lines around a deeper quotation say nothing by themselves.
-    alone = F.filter(F.array(whole), lambda form: (form["letters"] > 0) | ~has_context)
+    alone = F.filter(F.array(whole), lambda form: (form["letters"] > 0) | (is_certain & ~has_context))
+    context_fragments = F.filter(F.flatten(F.filter(deeper, lambda _: is_short)["fragments"]), is_long)
     return F.concat(
-        listed(wording["fragments"], _FRAGMENT),
+        listed(F.filter(wording["fragments"], lambda form: is_certain & ~is_long(form)), _SHORT_FRAGMENT),
+        listed(F.filter(wording["fragments"], is_long), _FRAGMENT),
         listed(alone, F.when(is_short & has_context, _OUT_OF_CONTEXT).otherwise(_WHOLE), F.lit("whole")),
         listed(deeper["whole"], _IN_CONTEXT, F.lit("whole"), whole["hash"]),
-        listed(F.flatten(F.filter(deeper, lambda _: is_short)["fragments"]), _IN_TRIMMED_CONTEXT, whole["hash"]),
+        listed(context_fragments, _IN_TRIMMED_CONTEXT, whole["hash"]),
     )
 
 
@@ -187,7 +215,8 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
-    """Per message: the ``root`` of its thread, its ``depth``, and the message that starts its ``branch``.
+    """Per message: the ``root`` of its thread, its ``depth``, and its ``branch``: the message that is the
+    ``start`` of that, the start's id, and the own ``turn`` counted from there.
 
     In each pass a message that has not reached its root takes over what its farthest known ancestor knows. That doubles
     its reach, so a thread of any depth needs few passes.
@@ -199,7 +228,7 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
         "message",
         "coalesce(parent, message) AS root",
         "nvl2(parent, 1L, 0L) AS depth",
-        "if(first, NULL, message) AS branch",
+        "if(first, NULL, struct(message AS start, message_id AS conversation_id, 0L AS turn)) AS branch",
         "parent IS NULL AS arrived",
     )
     settled = []
@@ -208,11 +237,12 @@ def _places(messages: DataFrame, parents: DataFrame) -> DataFrame:
         ancestors = everyone.selectExpr("message AS root", "struct(root, depth, branch, arrived) AS known")
         settled.append(places.where("arrived"))
         onward = places.where("NOT arrived").join(ancestors, "root")
-        places = onward.selectExpr(
+        inherited = F.col("known.branch").withField("turn", F.expr("known.branch.turn + depth"))
+        places = onward.select(
             "message",
             "known.root",
-            "depth + known.depth AS depth",
-            "coalesce(branch, known.branch) AS branch",
+            F.expr("depth + known.depth AS depth"),
+            F.coalesce("branch", inherited).alias("branch"),
             "known.arrived",
         )
     return union_all([*settled, places]).drop("arrived")
