@@ -27,21 +27,21 @@ _RANGES = "array<struct<start: int, end: int>>"
 class SpanRule:
     """What counts as a span. Case and the kind and amount of white space play no part.
 
-    A span starts at every sentence. It is the shortest run that has both ``sentences`` sentences and ``words`` words;
-    the second keeps chance repeats such as "Yes. No. Thanks." from counting. A sentence that runs on for more than
-    ``max_sentence_words`` counts as several, divided at words that are chosen by their hashes and so are the same in
-    every copy. That way unpunctuated text, and passages pasted into the middle of a sentence, are found too.
+    Every run of ``sentences`` consecutive sentences is a span. So that unpunctuated text and passages pasted into the
+    middle of a sentence are found too, sentences are also divided into pieces of at most ``max_sentence_words``, at
+    words that are chosen by their hashes and so are the same in every copy. From each piece on, the shortest run of as
+    many pieces that has ``words`` words is a span as well.
 
-    Two copies of a passage are divided alike after at most ``max_sentence_words`` words, and by default a span has at
-    most three times as many. So every repeat of more than 48 words holds a whole span, wherever it is pasted.
+    Two copies of a passage are divided alike after at most ``max_sentence_words`` words, and by default a span of pieces
+    has at most three times as many. So every repeat of more than 48 words holds a whole span, wherever it is pasted.
     """
 
     sentences: int = 3
     words: int = 20
     max_sentence_words: int = 12
 
-    def split(self, text: str) -> Iterator[tuple[int, list[str]]]:
-        """Where each sentence starts, and its words."""
+    def split(self, text: str) -> Iterator[tuple[int, list[str], bool]]:
+        """Where each piece starts, its words, and whether it begins a sentence."""
         limit = self.max_sentence_words
         words_of = _WORD.findall if _IDEOGRAPH.search(text) else str.split
         for start, end in pairwise([0, *(mark.end() for mark in _SENTENCE_END.finditer(text)), len(text)]):
@@ -51,24 +51,20 @@ class SpanRule:
                 ranks = [xxhash.xxh32_intdigest(word.encode()) for word in words]
                 cuts = {ranks.index(min(ranks[at : at + limit]), at) for at in range(1, len(words) - limit + 1)}
                 for first, last in pairwise([0, *sorted(cuts), len(words)]):
-                    yield starts[first], words[first:last]
+                    yield starts[first], words[first:last], first == 0
             elif words:
-                yield start, words
+                yield start, words, True
 
     def spans(self, text: str) -> list[tuple[int | None, int, int]]:
         """The 64-bit hash, start and end of each span. The white space after its last sentence belongs to it.
 
         Spans that repeat one of the same text need no look at the corpus. They come merged, and without a hash.
         """
-        sentences = list(self.split(text))
-        starts = [*(start for start, _ in sentences), len(text)]
-        forms = [" ".join(words).encode() for _, words in sentences]
-        words_before = [0, *accumulate(len(words) for _, words in sentences)]
+        pieces = list(self.split(text))
+        starts = [*(start for start, _, _ in pieces), len(text)]
+        forms = [" ".join(words).encode() for _, words, _ in pieces]
         firsts, repeats = {}, []
-        for first in range(len(forms) - self.sentences + 1):
-            stop = bisect_left(words_before, words_before[first] + self.words, first + self.sentences)
-            if stop > len(forms):
-                break
+        for first, stop in self._runs(pieces):
             span = xxhash.xxh3_64_intdigest(b" ".join(forms[first:stop])) - 2**63
             if span in firsts:
                 repeats.append((starts[first], starts[stop]))
@@ -76,6 +72,21 @@ class SpanRule:
                 firsts[span] = span, starts[first], starts[stop]
         return [*firsts.values(), *((None, *covered) for covered in _merged(repeats))]
 
+    def _runs(self, pieces: list[tuple[int, list[str], bool]]) -> list[tuple[int, int]]:
+        """The spans as ranges of pieces, in order.
+
+        A run of sentences that is made up of spans of pieces is left out, as these repeat wherever it does.
+        """
+        words_before = [0, *accumulate(len(words) for _, words, _ in pieces)]
+        stops = [
+            bisect_left(words_before, before + self.words, first + self.sentences)
+            for first, before in enumerate(words_before[:-1])
+        ]
+        bounds = [*(number for number, (_, _, begins) in enumerate(pieces) if begins), len(pieces)]
+        of_pieces = ((first, stop) for first, stop in enumerate(stops) if stop <= len(pieces))
+        of_sentences = zip(bounds, bounds[self.sentences :])
+        return sorted([*of_pieces, *((first, stop) for first, stop in of_sentences if stop not in stops[first:stop])])
+
 
 def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """For each ``document`` that has any: the sorted, disjoint ``ranges`` covered by spans that occurred earlier."""
@@ -99,8 +110,8 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
     A sentence goes if a span covers it that also occurs in a document of lower id, or earlier in the same one. Ranges
     count code points of the original text, end exclusive. Null and empty texts, and those shorter than a span, stay as
-    they are; a full copy becomes empty. Null ids rank last, and texts under one id rank by their hash. Rows equal in
-    id and text are one document, and get the same result. Other columns are ignored; no rows give no rows.
+    they are; a full copy of any length becomes empty. Null ids rank last, and texts under one id rank by their hash.
+    Rows equal in id and text are one document, with one result. Other columns are ignored; no rows give no rows.
     """
     rows = docs.select(document_key().alias("document"), "text")
     rows = rows.join(materialize(repeated_ranges(docs, rule), "repeated_ranges"), "document", "left")
