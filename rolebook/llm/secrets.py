@@ -42,6 +42,10 @@ BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_base)
 
 # Words by which authors mark a value as not real.
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|placeholder|redacted|sample|your[_-]|x{5}", re.IGNORECASE)
+# What stands before a digest that is no secret, and the shape of a name in a program.
+_BEFORE_DIGEST = re.compile(r"(?i)\b(?:blob|checksum|commits?|digest|etag|md5|revision|sha-?\d*|tree)\W{1,4}\Z")
+_IDENTIFIER = re.compile(r"_*[A-Za-z][a-z]*(?:[._]+[A-Za-z]+)+")
+_CONTEXT_CHARS = 16
 _MIN_BITS_PER_CHAR = 2.0
 _CHARACTER_RUN = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")
 _CANDIDATES = "array<struct<start: int, detector: int, end: int, digest: binary, looks_live: boolean>>"
@@ -65,10 +69,12 @@ def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
     Each has a kind, a start and an end in code points (end exclusive), the numbers of ``owners`` and ``repositories``
     that hold the same value, and a ``status``: ``example`` if it is widely copied, else ``live``, or ``placeholder``
-    if it does not look real. Base kinds are always listed. The others add the live values that no surer kind covers.
+    if it does not look real, or is by its context a checksum, a commit or an expression in a program. Base kinds are
+    always listed. The others add the live values that no surer kind covers.
 
-    Null and empty texts have an empty list. Ids play no part, repeated rows stay repeated and add to no count, other
-    columns are ignored, and no rows give no rows. Values are only ever stored and shuffled as digests.
+    Null and empty texts have an empty list, and long ones are scanned whole. Ids play no part, repeated rows stay
+    repeated and add to no count, other columns are ignored, and no rows give no rows. Values are only ever stored and
+    shuffled as digests.
     """
     scanned = materialize(_scanned(docs, ownership).drop("row"), "secret_candidates")
     rows = split_join(scanned.select("document"), _judged(scanned, ownership), ["document"], "left")
@@ -134,7 +140,7 @@ def _candidates(text: str) -> list[tuple]:
             if len(value) < min_chars or kind == "random" and not _is_random(value):
                 continue
             if is_base or not all(covered[start:end]):
-                found.append((start, number, end, hashlib.sha256(value.encode()).digest()[:16], _looks_live(value)))
+                found.append((start, number, end, hashlib.sha256(value.encode()).digest()[:16], _looks_live(match)))
                 covered[start:end] = b"\1" * len(value)
     return found
 
@@ -145,6 +151,11 @@ def _is_random(value: str) -> bool:
     return has_all_sorts and len(_CHARACTER_RUN.findall(value)) >= 0.45 * len(value)
 
 
-def _looks_live(value: str) -> bool:
+def _looks_live(match: re.Match) -> bool:
+    value, (start, end) = match[1], match.span(1)
+    before, after = match.string[max(start - _CONTEXT_CHARS, 0) : start], match.string[end : end + 1]
+    is_code = after in ("(", "[") or (before.endswith(" = ") and _IDENTIFIER.fullmatch(value))
+    if is_code or _BEFORE_DIGEST.search(before) or _PLACEHOLDER.search(value):
+        return False
     entropy = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    return entropy >= _MIN_BITS_PER_CHAR * len(value) and not _PLACEHOLDER.search(value)
+    return entropy >= _MIN_BITS_PER_CHAR * len(value)
