@@ -1,15 +1,21 @@
 """A bidirectional gated recurrent network that labels every byte of a text, in NumPy.
 
 Texts are cut into windows that run side by side as the columns of one array. Both directions advance in the same
-step, the second one over the reversed window.
+step, the second one over the reversed window. A window must start from the states in which its neighbours end. These
+are guessed from the neighbours' last bytes, and a window is run again for as long as its guess turns out wrong. The
+result is that of one run over the whole text, to within a thousandth in each state that is handed on.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-WINDOW_BYTES = 64
+WINDOW_BYTES = 512
+# Training goes back this many steps in time.
+EXAMPLE_BYTES = 64
+_GUESS_BYTES, _STATE_TOLERANCE = 128, 1e-3
 # This byte never occurs in UTF-8. It fills a text's last window and leaves the state as it is.
 _PADDING = 0xFF
 _WINDOWS_AT_ONCE = 512
@@ -31,11 +37,11 @@ class _Step(NamedTuple):
     recalled: np.ndarray
 
 
-def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def cut_windows(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``texts`` as an array of position by window, and the number of the text that each window is from."""
-    counts = [-(-len(text) // WINDOW_BYTES) for text in texts]
-    padded = b"".join(text.ljust(count * WINDOW_BYTES, bytes([_PADDING])) for text, count in zip(texts, counts))
-    return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T, np.repeat(np.arange(len(texts)), counts)
+    counts = [-(-len(text) // size) for text in texts]
+    padded = b"".join(text.ljust(count * size, bytes([_PADDING])) for text, count in zip(texts, counts))
+    return np.frombuffer(padded, np.uint8).reshape(-1, size).T, np.repeat(np.arange(len(texts)), counts)
 
 
 def new_network(labels: int, units: int, random: np.random.Generator) -> Network:
@@ -51,9 +57,13 @@ def _symbols(windows: np.ndarray) -> np.ndarray:
     return np.stack([windows, windows[::-1].astype(np.intp) + 256], axis=1)
 
 
-def _steps(network: Network, windows: np.ndarray) -> Iterator[_Step]:
-    state = np.zeros((2, windows.shape[1], network.inputs.shape[-1]), network.inputs.dtype)
-    for symbols in _symbols(windows):
+def zero_states(network: Network, windows: int) -> np.ndarray:
+    """The states at both ends of a text, by direction, window and unit."""
+    return np.zeros((2, windows, network.inputs.shape[-1]), network.inputs.dtype)
+
+
+def _steps(network: Network, positions: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+    for symbols in positions:
         gates, recalled = network.inputs.take(symbols, axis=1), state @ network.recurrent
         switches, proposal = gates[:2], gates[2]
         # The logistic function by way of tanh, in place.
@@ -68,30 +78,58 @@ def _steps(network: Network, windows: np.ndarray) -> Iterator[_Step]:
         yield _Step(state, previous, gates, recalled[2])
 
 
-def _label_positions(network: Network, steps: Iterator[_Step]) -> np.ndarray:
-    """Probabilities by position, label and window."""
-    votes = np.stack([network.outputs @ step.state.mT for step in steps])
+def _label_positions(network: Network, steps: Iterable[_Step]) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities by position, label and window, and the last states."""
+    votes = np.stack([network.outputs @ (state := step.state).mT for step in steps])
     logits = votes[:, 0] + votes[::-1, 1] + network.bias
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    return odds / odds.sum(axis=1, keepdims=True), state
+
+
+def pooled_probabilities(network: Network, texts: list[bytes], is_familiar: np.ndarray) -> np.ndarray:
+    """For each text and label, the mean probability over all of the text's bytes. An empty text has zeros.
+
+    A byte whose value ``is_familiar`` does not mark speaks for no label.
+    """
+    windows, owners = cut_windows(texts, WINDOW_BYTES)
+    counts = is_familiar & (np.arange(256) != _PADDING)
+    entered, left = zero_states(network, len(owners)) + np.inf, zero_states(network, len(owners))
+    sums = np.zeros((len(owners), len(network.bias)))
+    for block in _blocks(np.arange(len(owners))):
+        ends = _symbols(np.vstack([windows[:_GUESS_BYTES, block], windows[-_GUESS_BYTES:, block]]))[_GUESS_BYTES:]
+        left[:, block] = deque(_steps(network, ends, left[:, block]), maxlen=1)[0].state
+    while True:
+        due = _handed_on(left, owners)
+        if not len(wrong := np.flatnonzero(np.abs(due - entered).max(axis=(0, 2)) > _STATE_TOLERANCE)):
+            break
+        for block in _blocks(wrong):
+            some, entered[:, block] = np.ascontiguousarray(windows[:, block]), due[:, block]
+            steps = _steps(network, _symbols(some), due.take(block, axis=1))
+            probabilities, left[:, block] = _label_positions(network, steps)
+            sums[block] = (probabilities * counts[some][:, None]).sum(axis=0).T
+    totals = np.zeros((len(texts), len(network.bias)))
+    np.add.at(totals, owners, sums)
+    return totals / np.maximum(list(map(len, texts)), 1)[:, None]
 
 
-def pooled_probabilities(network: Network, texts: list[bytes]) -> np.ndarray:
-    """For each text and label, the mean probability over all of the text's bytes. An empty text has zeros."""
-    windows, owners = cut_windows(texts)
-    totals = np.zeros((len(texts), len(network.bias)))
-    for start in range(0, len(owners), _WINDOWS_AT_ONCE):
-        block = slice(start, start + _WINDOWS_AT_ONCE)
-        some = np.ascontiguousarray(windows[:, block])
-        probabilities = _label_positions(network, _steps(network, some)) * (some != _PADDING)[:, None]
-        np.add.at(totals, owners[block], probabilities.sum(axis=0).T)
-    return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
-
-
-def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-    """The mean cross-entropy of every position against its window's label, by backpropagation through time."""
-    steps = list(_steps(network, windows))
-    probabilities = _label_positions(network, iter(steps))
+def _blocks(numbers: np.ndarray) -> list[np.ndarray]:
+    return [numbers[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(numbers), _WINDOWS_AT_ONCE)]
+
+
+def _handed_on(left: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The states that each window gets from its neighbours in the same text."""
+    due, goes_on = np.zeros_like(left), (owners[1:] == owners[:-1])[:, None]
+    due[0, 1:], due[1, :-1] = left[0, :-1] * goes_on, left[1, 1:] * goes_on
+    return due
+
+
+def loss_and_gradient(
+    network: Network, windows: np.ndarray, labels: np.ndarray, entered: np.ndarray
+) -> tuple[float, Network, np.ndarray]:
+    """The mean cross-entropy of every position against its window's label, its gradient by backpropagation through
+    time, and the states in which the windows are left."""
+    steps = list(_steps(network, _symbols(windows), entered))
+    probabilities, left = _label_positions(network, steps)
     is_text = windows != _PADDING
     share = (is_text / is_text.sum()).astype(probabilities.dtype)[:, None]
     truth = np.arange(len(network.bias))[:, None] == labels
@@ -116,18 +154,25 @@ def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray)
     cells = np.arange(network.inputs.size).reshape(network.inputs.shape).take(_symbols(windows)[::-1], axis=1)
     d_inputs = np.bincount(cells.swapaxes(0, 1).ravel(), np.array(d_gates).ravel(), network.inputs.size)
     d_bias = d_logits.sum(axis=(0, 2))[:, None]
-    return loss, Network(d_inputs.reshape(network.inputs.shape), d_recurrent, d_outputs, d_bias)
+    return loss, Network(d_inputs.reshape(network.inputs.shape), d_recurrent, d_outputs, d_bias), left
 
 
 def train(texts: list[bytes], labels: np.ndarray, units: int, updates: int, seed: int) -> Network:
-    """Fit a network to texts labelled 0, 1, ... with Adam, on 64 windows per update and at a falling rate."""
+    """Fit a network to texts labelled 0, 1, ... with Adam, on 64 windows per update and at a falling rate.
+
+    Most windows start from a state that the last update left after some other text. So the network learns to notice a
+    change of language, and not to hold on to the first that it has seen.
+    """
     random = np.random.default_rng(seed)
     network = new_network(labels.max() + 1, units, random)
-    windows, owners = cut_windows(texts)
+    windows, owners = cut_windows(texts, EXAMPLE_BYTES)
+    states = zero_states(network, 64)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for update in range(1, updates + 1):
         chosen = random.integers(len(owners), size=64)
-        _, gradient = loss_and_gradient(network, windows[:, chosen], labels[owners[chosen]])
+        states = random.permutation(states, axis=1)
+        states[:, ::4] = 0
+        _, gradient, states = loss_and_gradient(network, windows[:, chosen], labels[owners[chosen]], states)
         rate = 0.04 * (1 - update / (updates + 1)) * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)

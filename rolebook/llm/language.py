@@ -15,7 +15,8 @@ from rolebook.workspace import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-_TEXTS_AT_ONCE = 1024
+_NO_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+_TEXTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -23,40 +24,43 @@ class LanguageModel:
     """Tells the language of a text from nothing but its lower-cased bytes.
 
     Every byte of a text, however long, gets a probability per language. Their mean is the document's probability, and
-    so about the share of the text that is in that language. Of equally likely languages the first by name wins.
+    so about the share of the text that is in that language. The bytes of letters that training never showed are in
+    no language. Of equally likely languages the first by name wins.
     """
 
     languages: tuple[str, ...]
     network: gru.Network | None
+    familiar_bytes: bytes
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
         max_examples: int = 8_000,
-        example_chars: int = 256,
+        excerpts: int = 4,
         units: int = 16,
         updates: int = 300,
         seed: int = 0,
     ) -> "LanguageModel":
         """Learn from the rows of ``labelled`` (text, lang) that have a language and a letter.
 
-        The network is fitted on a seeded sample of at most ``max_examples`` excerpts, each ``example_chars`` long and
-        from anywhere in its text. Languages get equal shares of the sample as far as they have the rows, and repeated
-        texts count once. Without any usable row the model knows no language.
+        The network is fitted on a seeded sample of at most ``max_examples`` texts. Each is divided into as many
+        stretches as ``excerpts`` says, and gives a window from anywhere in each. Languages get equal shares as far as
+        they have the rows, and repeated texts count once. Without any usable row the model knows no language.
         """
-        examples = _sample(labelled, max_examples, example_chars, seed).toArrow()
+        examples = _sample(labelled, max_examples, excerpts, seed).toArrow()
         if not len(examples):
-            return cls((), None)
+            return cls((), None, b"")
         languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
         texts = _lower_bytes(examples["excerpt"]).to_pylist()
-        return cls(tuple(languages), gru.train(texts, labels, units, updates, seed))
+        familiar = bytes(sorted(set(_NO_LETTERS).union(*texts)))
+        return cls(tuple(languages), gru.train(texts, labels, units, updates, seed), familiar)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the likeliest language ``lang_pred`` of each ``text`` and its probability ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language is known. Each
-        row is judged alone, so repeated rows stay repeated. Columns with the two names are replaced.
+        row is judged alone, so repeated rows stay repeated and none give none. Columns with the two names are replaced.
         """
         guess = self._guess()
         return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
@@ -75,10 +79,11 @@ class LanguageModel:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         languages, network = self.languages, self.network
+        is_familiar = np.isin(np.arange(256), list(self.familiar_bytes))
 
         def guess(texts: pa.Array) -> pa.Array:
             pieces = batched((text.as_py() for text in _lower_bytes(texts)), _TEXTS_AT_ONCE)
-            pooled = np.concatenate([gru.pooled_probabilities(network, list(piece)) for piece in pieces])
+            pooled = np.concatenate([gru.pooled_probabilities(network, list(piece), is_familiar) for piece in pieces])
             has_letter = pc.match_substring_regex(texts, _LETTER)
             lang = pc.if_else(has_letter, pa.array(languages).take(pooled.argmax(axis=1)), UNDETERMINED)
             score = pc.if_else(has_letter, pooled.max(axis=1).round(4), 0.0)
@@ -91,14 +96,15 @@ def _lower_bytes(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts).cast(pa.large_binary())
 
 
-def _sample(labelled: DataFrame, max_examples: int, example_chars: int, seed: int) -> DataFrame:
+def _sample(labelled: DataFrame, max_examples: int, excerpts: int, seed: int) -> DataFrame:
     """Rows are thinned out where they are read, so only about twice the sample is shuffled at any input size."""
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     counts = materialize(rows.groupBy("lang").count(), "language_counts")
     quota = 2 * max_examples / max(counts.count(), 1)
     turn = uniform_draw(seed, "text") * F.col("count")
-    start = uniform_draw(seed + 1, "text") * F.greatest(F.length("text") - example_chars + 1, F.lit(1))
-    excerpt = F.substring("text", start.cast("int") + 1, example_chars)
+    stretch = F.greatest(F.length("text") / excerpts, F.lit(gru.EXAMPLE_BYTES))
+    starts = (n * stretch + uniform_draw(seed + 1 + n, "text") * (stretch - gru.EXAMPLE_BYTES) for n in range(excerpts))
+    excerpt = F.concat(*(F.substring("text", start.cast("int") + 1, gru.EXAMPLE_BYTES) for start in starts))
     drawn = rows.join(counts, "lang").where(turn < quota).select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
     usable = drawn.distinct().where(F.col("excerpt").rlike(_LETTER))
     return usable.orderBy("turn", "lang", "excerpt").limit(max_examples)

@@ -18,7 +18,7 @@ def network():
     return gru.Network(*(weights.astype(float) for weights in gru.new_network(3, 4, np.random.default_rng(1))))
 
 
-def byte_by_byte(network, window):
+def byte_by_byte(network, text):
     def states(direction, symbols):
         state = np.zeros(4)
         for symbol in symbols:
@@ -27,25 +27,27 @@ def byte_by_byte(network, window):
             state = keep * state + (1 - keep) * np.tanh(given[2] + recall * (state @ weights[2]))
             yield state
 
-    for forward, backward in zip(states(0, window), reversed(list(states(1, window[::-1])))):
+    for forward, backward in zip(states(0, text), reversed(list(states(1, text[::-1])))):
         odds = np.exp(network.outputs[0] @ forward + network.outputs[1] @ backward + network.bias[:, 0])
         yield odds / odds.sum()
 
 
-def test_pooling_equals_a_plain_network_run_byte_by_byte(network):
-    texts = [b"a", prose(1, 50, "zh").encode(), b"x" * gru.WINDOW_BYTES]
-    for text, pooled in zip(texts, gru.pooled_probabilities(network, texts)):
-        windows = (text[at : at + gru.WINDOW_BYTES] for at in range(0, len(text), gru.WINDOW_BYTES))
-        assert pooled == pytest.approx(np.mean([each for part in windows for each in byte_by_byte(network, part)], 0))
+@pytest.mark.parametrize("memory, error", [(0, 1e-7), (6, 1e-3)])
+def test_pooling_equals_a_plain_network_run_byte_by_byte_over_the_whole_text(network, memory, error):
+    network.inputs[0] += memory
+    texts = [b"a", prose(1, 400, "zh").encode(), b"x" * gru.WINDOW_BYTES, b"y" * (gru.WINDOW_BYTES + 1)]
+    for text, pooled in zip(texts, gru.pooled_probabilities(network, texts, np.ones(256, bool))):
+        assert pooled == pytest.approx(np.mean(list(byte_by_byte(network, text)), 0), abs=error)
 
 
 def test_backpropagation_agrees_with_finite_differences(network):
-    windows, owners = gru.cut_windows([b"short", prose(2, 15).encode(), "ść".encode()])
-    _, gradient = gru.loss_and_gradient(network, windows, owners)
+    windows, owners = gru.cut_windows([b"short", prose(2, 15).encode(), "ść".encode()], gru.EXAMPLE_BYTES)
+    entered = gru.zero_states(network, len(owners)) + 0.3
+    _, gradient, _ = gru.loss_and_gradient(network, windows, owners, entered)
     for name, weights in network._asdict().items():
         nudge = 1e-6 * np.random.default_rng(2).normal(size=weights.shape)
         moved = (network._replace(**{name: weights + sign * nudge}) for sign in (1, -1))
-        above, below = (gru.loss_and_gradient(each, windows, owners)[0] for each in moved)
+        above, below = (gru.loss_and_gradient(each, windows, owners, entered)[0] for each in moved)
         assert (above - below) / 2 == pytest.approx(np.sum(getattr(gradient, name) * nudge), rel=1e-5), name
 
 
@@ -71,6 +73,17 @@ def test_the_whole_text_counts_and_the_score_is_the_share_of_its_language(spark,
     assert values(model.keep_identified(docs, min_score=0.9), "doc_id") == [2]
 
 
+def test_a_text_in_a_script_that_training_never_showed_is_rejected(spark, model):
+    docs = documents(spark, [(1, "渡轮清晨从北码头出发。" * 9), (2, "Паром уходит на рассвете. " * 9), (3, prose(3, 40) + " 码头")])
+    assert set(values(model.identify(docs), "lang_pred")) <= {"ka", "zh"}
+    assert values(model.keep_identified(docs), "doc_id") == [3]
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, network):
+    undecided = LanguageModel(("a", "b", "c"), network._replace(outputs=0 * network.outputs), b"kai")
+    assert values(undecided.identify(documents(spark, [(1, "kaki")])), "lang_pred", "score") == [("a", 0.3333)]
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, [*odd_documents(), (7, "12 + 3 = 15 😀")]))
     identified = model.identify(docs)
