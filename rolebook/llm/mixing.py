@@ -33,11 +33,12 @@ class Mix:
 
     A source is read in full as often as its target allows. The rest of the target is filled with its documents in a
     seeded random order, up to the one that brings the total nearest. So a source misses its target by at most half a
-    document, and no document is taken more often than ``max_epochs``, rounded up.
+    document, with all the rows that repeat it. No row is taken more often than ``max_epochs``, rounded up.
 
     Null is a source like any other, a null text has size 0, and a source without a positive weight or without any
-    size is left out. Each row counts, also with a null id; rows equal in id and text are drawn together. Other columns
-    play no part, and an empty table gives an empty mix. The outcome does not depend on how the rows are partitioned.
+    size is left out. Each row counts, also with a null id; rows equal in id and text are drawn together. A text of any
+    length is taken whole or not at all. Other columns play no part, and an empty table gives an empty mix. The outcome
+    does not depend on how the rows are partitioned.
     """
 
     sizes: DataFrame

@@ -45,7 +45,7 @@ def describe(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id and the ``signals`` of its whole ``text``, stored for the steps that follow.
 
     A null text is an empty one. Nothing but the text enters a signal, so null and repeated ids stay as they are and
-    other columns are ignored.
+    other columns are ignored. A text of any length counts in full, and no rows give no rows.
     """
     signals = in_batches(_signals, "array<float>", F.col("text").cast("binary"))
     return materialize(docs.select("doc_id", signals.alias("signals")), "quality_signals")

@@ -47,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     A group is all that can be reached in steps of at most ``max_distance`` bits, and is named by its least id. Texts
     without a word share the fingerprint 0, and so a group. Repeated rows stay repeated. A row without an id links
-    like any other; a group of only such rows has a null name. Other columns are ignored; no rows give no rows.
+    like any other; a group of only such rows has a null name. Every shingle of a text counts, however long it is. Other
+    columns are ignored; no rows give no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "document.doc_id", _hex("fingerprint").alias("fingerprint"), F.col("first.doc_id").alias("component_id")

@@ -78,7 +78,7 @@ def compare_versions(docs: DataFrame, *versions: str, sketcher: Sketcher = Sketc
     A fingerprint is the sketch in Base64: its size is fixed, and equal texts have equal ones. A difference has the
     sorted digests of the ``removed`` and ``added`` paragraphs, and the ``likeness``: the paragraphs in both texts as a
     share of those in either, or 1 if there are none. Whenever peeling gets stuck, both texts are sketched again at
-    twice the ``width``, so there always is an answer.
+    twice the ``width``, so there always is an answer, for texts of any length.
 
     For a version ``v`` these columns are ``v_fingerprint`` and ``v_difference``; columns of such names are replaced.
     Each row is handled on its own and nothing is shuffled, so repeated rows stay repeated and no rows give no rows.

@@ -96,8 +96,9 @@ def judge_pages(
     host's distrust reaches both ``min_distrust`` and ``min_ratio`` times its trust. ``links`` are those of the pages,
     unless given. Each host is a seed by the shares of its pages that the rules allow and block; ``seeds`` adds more.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A null page has no links. Ids play
-    no part, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A null page has no links, and a
+    long one is read whole. Ids play no part, repeated rows stay repeated, other columns are ignored, and no rows give
+    no rows.
     """
     url = F.col("url")
     ruled = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))

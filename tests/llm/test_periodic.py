@@ -59,7 +59,8 @@ def test_a_run_does_not_reach_into_the_next_text(spark):
 def test_the_strongest_run_is_judged_exactly_and_the_first_wins_a_tie(spark):
     texts = ["a b " * 4 + "c d e " * 4, "a b " * 4 + "c d e " * 4 + "c", "none"]
     found = periodic.collapse_runs(documents(spark, enumerate(texts))).sort("doc_id")
-    assert [row[0] for row in found.select(periodic.strongest(F.col("runs"))).collect()] == [(0, 8, 2), (8, 13, 3), None]
+    strongest = found.select(periodic.strongest(F.col("runs"))).collect()
+    assert [row[0] for row in strongest] == [(0, 8, 2), (8, 13, 3), None]
 
 
 def test_odd_rows_and_very_long_loops(spark):

@@ -86,5 +86,37 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_they_are_trusted(spa
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join([*stored_plans, final_plan(judged)]))
 
 
+def test_of_equally_long_rules_a_blocking_one_decides(spark):
+    pages, rules = table(spark, PAGES, [(1, "http://a.test/b/")]), [Rule(ALLOW, "a.test"), Rule(BLOCK, "test", "/b/")]
+    for given in (rules, rules[::-1]):
+        assert values(urls.judge_pages(pages, given), "rule", "verdict") == [("test/b/", BLOCK)]
+
+
+def test_verdicts_equal_those_of_rules_seeds_and_thresholds_applied_by_hand(spark):
+    draw = random.Random(2)
+    hosts = [f"h{number}.{draw.choice(['com', 'example.com', 'net', 'net', 'org'])}" for number in range(40)]
+    pages = [(host, draw.choice(["/en/", "/es/", "/fr/", ""]), draw.choice(hosts)) for host in hosts for _ in range(2)]
+
+    def by_rule(host, path):
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        return max(fitting, key=lambda rule: len(rule.name)).verdict if fitting else None
+
+    links, seeds = np.zeros((40, 40)), {verdict: np.zeros(40) for verdict in (ALLOW, BLOCK, None)}
+    for host, path, target in pages:
+        links[hosts.index(host), hosts.index(target)] += host != target
+        seeds[by_rule(host, path)][hosts.index(host)] += 0.5
+
+    def spread(seed, edges):
+        step = 0.85 * edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
+        return dict(zip(hosts, sum(seed @ np.linalg.matrix_power(step, hops) for hops in range(21))))
+
+    trust, distrust = spread(seeds[ALLOW], links), spread(seeds[BLOCK], links.T)
+    by_links = {host: BLOCK if distrust[host] >= max(0.5, 3 * trust[host]) else ALLOW for host in hosts}
+    rows = [(number, f"http://{host}{path}", linking(target)) for number, (host, path, target) in enumerate(pages)]
+    judged = sorted(urls.judge_pages(table(spark, PAGES, rows), URL_RULES).collect())
+    assert [row.verdict for row in judged] == [by_rule(host, path) or by_links[host] for host, path, _ in pages]
+    assert {row.verdict for row in judged if row.rule is None} == {ALLOW, BLOCK}
+
+
 def test_no_pages_and_no_rules(spark):
     assert urls.judge_pages(table(spark, PAGES, []), []).collect() == []
