@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and works on all that
 the stage before it kept. Columns other than the ones a stage needs pass through it unchanged, whatever their names.
-No rows in give no rows out.
+Texts are judged whole, however long they are. No rows in give no rows out.
 
 As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
@@ -20,7 +20,8 @@ from rolebook.workspace import discard_scratch, materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not mostly in one of the languages that ``lang`` names.
 
-    A row's own ``lang`` may be null. If all are, only the texts without a letter go. Repeated rows stay repeated.
+    A script that no labelled text has belongs to none of them. A row's own ``lang`` may be null. If all are, only the
+    texts without a letter go. Repeated rows stay repeated.
     """
     return plans.language_model(docs).keep_identified(docs)
 
