@@ -64,7 +64,9 @@ LOOKUP_BY_PREFIX = " UNION ALL ".join(
 )
 
 SUGGEST_POLICIES = f"""
-SELECT request_id, s.policy_id, list_sort(list(DISTINCT role_type)) AS roles, count(*) AS contact_rows
-FROM (FROM {requests_for("policy_id")} ANTI JOIN stored_contacts USING (policy_id)) r
+SELECT request_id, was_found, s.policy_id, list_sort(list(DISTINCT role_type)) AS roles, count(*) AS contact_rows
+FROM (SELECT *, EXISTS (FROM stored_contacts WHERE policy_id = q.policy_id) AS was_found
+      FROM {requests_for("policy_id")} q) r
 JOIN stored_contacts s ON s.policy_id - (s.policy_id % 10 + 10) % 10 = r.policy_id - (r.policy_id % 10 + 10) % 10
+WHERE s.policy_id <> r.policy_id
 GROUP BY ALL"""

@@ -128,13 +128,12 @@ class Index:
     def within(self, spans: DataFrame) -> DataFrame:
         """The rows whose value lies in any of the ``spans``, each once however many hold it."""
         entries = self._around(spans := self._typed(spans))
-        values = _overlapped(pruning.as_spans(entries, self.column).distinct(), spans)
+        values = _overlapped(self._value_spans(entries), spans)
         return self._present(keep_matching(entries, values.selectExpr(f"low AS {self.column}"), [self.column]))
 
     def counts(self, spans: DataFrame) -> DataFrame:
         """The distinct rows of ``spans``, each with the ``contact_rows`` and ``distinct_values`` that it holds."""
-        values = self._per_value(self._around(spans := self._typed(spans)))
-        values = values.selectExpr("*", f"{self.column} AS low", f"{self.column} AS high", "1L AS distinct_values")
+        values = self._value_spans(self._around(spans := self._typed(spans))).withColumn("distinct_values", F.lit(1))
         return overlap_totals(spans, values, ["contact_rows", "distinct_values"])
 
     def _around(self, spans: DataFrame) -> DataFrame:
@@ -150,6 +149,10 @@ class Index:
     def _per_value(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(self.column).agg(F.sum("sign").alias("contact_rows")).where("contact_rows > 0")
 
+    def _value_spans(self, entries: DataFrame) -> DataFrame:
+        values = materialize(self._per_value(entries), "index_values")
+        return values.selectExpr(f"{self.column} AS low", f"{self.column} AS high", "contact_rows")
+
     def _present(self, entries: DataFrame) -> DataFrame:
         if self._has_removals:
             remaining = entries.groupBy(*self.carried).agg(F.sum("sign").alias("copies")).where("copies > 0")

@@ -266,4 +266,5 @@ def test_requests_are_completed_and_near_policies_suggested(spark, rows):
     completed = values(search.complete(requests, target), "request_id", "contact_rows", "distinct_values")
     assert completed == [(0, 3, 2), (1, 5, 4), (2, 0, 0), (3, 0, 0)]
     suggested = search.suggest_policies(requests, target, digits=1)
-    assert values(suggested, "request_id", "policy_id") == [(5, 20), (5, 27), (5, 29), (8, -3)]
+    assert values(suggested.where("was_found"), "request_id", "policy_id") == [(6, 20), (6, 29)]
+    assert values(suggested.where("NOT was_found"), "request_id", "policy_id") == [(5, 20), (5, 27), (5, 29), (8, -3)]
