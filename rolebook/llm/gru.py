@@ -54,7 +54,7 @@ def new_network(labels: int, units: int, random: np.random.Generator) -> Network
 
 
 def _symbols(windows: np.ndarray) -> np.ndarray:
-    return np.stack([windows, windows[::-1].astype(np.intp) + 256], axis=1)
+    return np.stack([windows, windows[::-1].astype(np.uint16) + 256], axis=1)
 
 
 def zero_states(network: Network, windows: int) -> np.ndarray:
@@ -78,12 +78,16 @@ def _steps(network: Network, positions: np.ndarray, state: np.ndarray) -> Iterat
         yield _Step(state, previous, gates, recalled[2])
 
 
-def _label_positions(network: Network, steps: Iterable[_Step]) -> tuple[np.ndarray, np.ndarray]:
+def _label_positions(network: Network, steps: Iterable[_Step], shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities by position, label and window, and the last states."""
-    votes = np.stack([network.outputs @ (state := step.state).mT for step in steps])
-    logits = votes[:, 0] + votes[::-1, 1] + network.bias
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True), state
+    logits = np.tile(network.bias, (shape[0], 1, shape[1]))
+    for place, (state, *_) in enumerate(steps):
+        forward, backward = network.outputs @ state.mT
+        logits[place] += forward
+        logits[-1 - place] += backward
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits, out=logits)
+    return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds), state
 
 
 def pooled_probabilities(network: Network, texts: list[bytes], is_familiar: np.ndarray) -> np.ndarray:
@@ -105,8 +109,9 @@ def pooled_probabilities(network: Network, texts: list[bytes], is_familiar: np.n
         for block in _blocks(wrong):
             some, entered[:, block] = np.ascontiguousarray(windows[:, block]), due[:, block]
             steps = _steps(network, _symbols(some), due.take(block, axis=1))
-            probabilities, left[:, block] = _label_positions(network, steps)
-            sums[block] = (probabilities * counts[some][:, None]).sum(axis=0).T
+            probabilities, left[:, block] = _label_positions(network, steps, some.shape)
+            probabilities *= counts[some][:, None]
+            sums[block] = probabilities.sum(axis=0).T
     totals = np.zeros((len(texts), len(network.bias)))
     np.add.at(totals, owners, sums)
     return totals / np.maximum(list(map(len, texts)), 1)[:, None]
@@ -129,7 +134,7 @@ def loss_and_gradient(
     """The mean cross-entropy of every position against its window's label, its gradient by backpropagation through
     time, and the states in which the windows are left."""
     steps = list(_steps(network, _symbols(windows), entered))
-    probabilities, left = _label_positions(network, steps)
+    probabilities, left = _label_positions(network, steps, windows.shape)
     is_text = windows != _PADDING
     share = (is_text / is_text.sum()).astype(probabilities.dtype)[:, None]
     truth = np.arange(len(network.bias))[:, None] == labels
