@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from operator import itemgetter, not_
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -45,13 +46,15 @@ class SpanRule:
         limit = self.max_sentence_words
         words_of = _WORD.findall if _IDEOGRAPH.search(text) else str.split
         for start, end in pairwise([0, *(mark.end() for mark in _SENTENCE_END.finditer(text)), len(text)]):
-            words = words_of(text[start:end].lower())
+            words = words_of(sentence := text[start:end].lower())
             if len(words) > limit:
-                starts = [word.start() for word in _WORD.finditer(text, start, end)]
-                ranks = [xxhash.xxh32_intdigest(word.encode()) for word in words]
-                cuts = {ranks.index(min(ranks[at : at + limit]), at) for at in range(1, len(words) - limit + 1)}
-                for first, last in pairwise([0, *sorted(cuts), len(words)]):
-                    yield starts[first], words[first:last], first == 0
+                cuts = _cuts(words, limit)
+                pieces = [words[first:last] for first, last in pairwise([*cuts, len(words)])]
+                if len(sentence) == end - start and sentence.startswith(" ".join(words)):
+                    starts = accumulate((len(" ".join(piece)) + 1 for piece in pieces), initial=start)
+                else:
+                    starts = itemgetter(*cuts)([word.start() for word in _WORD.finditer(text, start, end)])
+                yield from zip(starts, pieces, map(not_, cuts))
             elif words:
                 yield start, words, True
 
@@ -124,6 +127,16 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     )
 
 
+def _cuts(words: list[str], limit: int) -> list[int]:
+    """0, and the place of the word with the least hash in each stretch of ``limit`` words after the first."""
+    ranks, cuts, least = list(map(xxhash.xxh32_intdigest, map(str.encode, words))), [0], 0
+    for last in range(limit, len(ranks)):
+        if cuts[-1] <= last - limit or ranks[last] < least:
+            first = last - limit + 1
+            cuts.append(ranks.index(least := min(ranks[first : last + 1]), first))
+    return cuts
+
+
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted ranges, with those that overlap or touch made into one."""
     merged = []
