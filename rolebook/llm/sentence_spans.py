@@ -35,11 +35,15 @@ class SpanRule:
 
     Two copies of a passage are divided alike after at most ``max_sentence_words`` words, and by default a span of pieces
     has at most three times as many. So every repeat of more than 48 words holds a whole span, wherever it is pasted.
+
+    A span of fewer than ``words`` words is *brief*, and repeats in many texts that are no copies: "Yes. No. Thanks."
+    A text whose only repeats are brief keeps them, unless they make up at least ``brief_share`` of its characters.
     """
 
     sentences: int = 3
     words: int = 20
     max_sentence_words: int = 12
+    brief_share: float = 0.5
 
     def split(self, text: str) -> Iterator[tuple[int, list[str], bool]]:
         """Where each piece starts, its words, and whether it begins a sentence."""
@@ -58,25 +62,26 @@ class SpanRule:
             elif words:
                 yield start, words, True
 
-    def spans(self, text: str) -> list[tuple[int | None, int, int]]:
-        """The 64-bit hash, start and end of each span. The white space after its last sentence belongs to it.
+    def spans(self, text: str) -> list[tuple[int | None, int, int, bool]]:
+        """The 64-bit hash, start and end of each span, with the white space after it, and whether it is brief.
 
         Spans that repeat one of the same text need no look at the corpus. They come merged, and without a hash.
         """
         pieces = list(self.split(text))
         starts = [*(start for start, _, _ in pieces), len(text)]
         forms = [" ".join(words).encode() for _, words, _ in pieces]
-        firsts, repeats = {}, []
-        for first, stop in self._runs(pieces):
+        firsts, repeats = {}, {False: [], True: []}
+        for first, stop, is_brief in self._runs(pieces):
             span = xxhash.xxh3_64_intdigest(b" ".join(forms[first:stop])) - 2**63
             if span in firsts:
-                repeats.append((starts[first], starts[stop]))
+                repeats[is_brief].append((starts[first], starts[stop]))
             else:
-                firsts[span] = span, starts[first], starts[stop]
-        return [*firsts.values(), *((None, *covered) for covered in _merged(repeats))]
+                firsts[span] = span, starts[first], starts[stop], is_brief
+        within = ((None, *covered, is_brief) for is_brief, ranges in repeats.items() for covered in _merged(ranges))
+        return [*firsts.values(), *within]
 
-    def _runs(self, pieces: list[tuple[int, list[str], bool]]) -> list[tuple[int, int]]:
-        """The spans as ranges of pieces, in order.
+    def _runs(self, pieces: list[tuple[int, list[str], bool]]) -> list[tuple[int, int, bool]]:
+        """The spans as ranges of pieces, in order, and whether each is brief.
 
         A run of sentences that is made up of spans of pieces is left out, as these repeat wherever it does.
         """
@@ -86,14 +91,19 @@ class SpanRule:
             for first, before in enumerate(words_before[:-1])
         ]
         bounds = [*(number for number, (_, _, begins) in enumerate(pieces) if begins), len(pieces)]
-        of_pieces = ((first, stop) for first, stop in enumerate(stops) if stop <= len(pieces))
-        of_sentences = zip(bounds, bounds[self.sentences :])
-        return sorted([*of_pieces, *((first, stop) for first, stop in of_sentences if stop not in stops[first:stop])])
+        of_pieces = [(first, stop, False) for first, stop in enumerate(stops) if stop <= len(pieces)]
+        of_sentences = [
+            (first, stop, words_before[stop] - words_before[first] < self.words)
+            for first, stop in zip(bounds, bounds[self.sentences :])
+            if stop not in stops[first:stop]
+        ]
+        return sorted(of_pieces + of_sentences)
 
 
 def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """For each ``document`` that has any: the sorted, disjoint ``ranges`` covered by spans that occurred earlier."""
-    found = in_batches(rule.spans, "array<struct<span: long, start: int, end: int>>", whole_text())
+    """For each ``document`` that has any: the sorted, disjoint ``ranges`` covered by spans that occurred earlier, and
+    whether all those spans are ``brief``."""
+    found = in_batches(rule.spans, "array<struct<span: long, start: int, end: int, brief: boolean>>", whole_text())
     spans = docs.select(document_key().alias("document"), found.alias("spans"))
     spans = materialize(spans.select("document.*", F.inline_outer("spans")), "sentence_spans")
     hashed, document = spans.where("span IS NOT NULL"), F.struct("no_id", "doc_id", "text_hash")
@@ -104,8 +114,10 @@ def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     later = split_join(shared, shared.groupBy("span").agg(F.min(document).alias("first")), ["span"])
     later = union_all([later.where(document > F.col("first")), spans.where("span IS NULL AND start IS NOT NULL")])
 
-    covered = later.groupBy(document.alias("document")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
-    return covered.select("document", _joined_up(covered[1]).alias("ranges"))
+    covered = later.groupBy(document.alias("document")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"), F.bool_and("brief").alias("brief")
+    )
+    return covered.withColumn("ranges", _joined_up(F.col("ranges")))
 
 
 def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -118,15 +130,20 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """
     rows = docs.select(document_key().alias("document"), "text")
     rows = rows.join(materialize(repeated_ranges(docs, rule), "repeated_ranges"), "document", "left")
-    removed = F.coalesce("ranges", F.array().cast(_RANGES))
+    is_copy = ~F.col("brief") | (_chars(F.col("ranges")) >= rule.brief_share * F.length("text"))
+    removed = F.when(is_copy, F.col("ranges")).otherwise(F.array().cast(_RANGES))
     return rows.select(
         "document.doc_id",
         replace_ranges(F.col("text"), removed, "").alias("text"),
-        F.aggregate(removed, F.lit(0), lambda total, gap: total + gap["end"] - gap["start"]).alias("removed_chars"),
+        _chars(removed).alias("removed_chars"),
         removed.alias("removed"),
     )
 
 
+def _chars(ranges: Column) -> Column:
+    return F.aggregate(ranges, F.lit(0), lambda total, each: total + each["end"] - each["start"])
+
+
 def _cuts(words: list[str], limit: int) -> list[int]:
     """0, and the place of the word with the least hash in each stretch of ``limit`` words after the first."""
     ranks, cuts, least = list(map(xxhash.xxh32_intdigest, map(str.encode, words))), [0], 0
