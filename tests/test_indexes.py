@@ -158,9 +158,11 @@ def test_a_narrow_range_opens_only_the_buckets_that_it_overlaps(spark, large):
 
 def test_a_batch_of_ranges_skips_the_buckets_between_them(spark, large):
     spans = literal_rows(spark, [(0, 70), (35, 140), (7 * LARGE - 7, 2**63 - 1), (900_000, 5)], "low long, high long")
-    found, counts = large.index("policy_id").within(spans), large.index("policy_id").counts(spans)
-    assert buckets_opened(found) == buckets_opened(counts) == 2
-    assert values(found, "list_id") == [*range(21), LARGE - 1] and values(counts, "contact_rows") == [0, 1, 11, 16]
+    found = large.index("policy_id").within(spans)
+    assert buckets_opened(found) == 2 and values(found, "list_id") == [*range(21), LARGE - 1]
+    with measured_reading(spark) as reading:
+        assert values(large.index("policy_id").counts(spans), "contact_rows") == [0, 1, 11, 16]
+    assert reading.rows < 2 * indexes.PAGE_ROWS + 500
 
 
 def test_a_value_with_a_third_of_the_rows_is_spread_over_buckets_of_even_size(spark, configure, monkeypatch):
