@@ -34,7 +34,7 @@ class SpanRule:
     many pieces that has ``words`` words is a span as well.
 
     Two copies of a passage are divided alike after at most ``max_sentence_words`` words, and by default a span of pieces
-    has at most three times as many. So every repeat of more than 48 words holds a whole span, wherever it is pasted.
+    has at most three times as many. So every repeat of over 48 words holds a whole span, wherever it is pasted.
 
     A span of fewer than ``words`` words is *brief*, and repeats in many texts that are no copies: "Yes. No. Thanks."
     A text whose only repeats are brief keeps them, unless they make up at least ``brief_share`` of its characters.

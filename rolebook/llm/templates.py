@@ -38,7 +38,7 @@ _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
 
 # A character's sort is the number of the group that matches it, or 0.
 _SORTS = re.compile(r"([$€£¥%°\u3040-\u30ff\u3400-\u9fff])|(\d)|([^\W_])|([\n\r\"“”«»:;.!?：；。！？])")
-_ALONE, _DIGIT, _LETTER, _BREAK = 1, 2, 3, 4
+_ALONE, _DIGIT, _BREAK = 1, 2, 4
 _IN_NUMBERS = [ord(separator) for separator in ".,:/"]
 _BASE, _MODULUS = 0x9E3779B5, 2**32
 
