@@ -58,6 +58,16 @@ def total_before(value: Column) -> Measure:
     )
 
 
+def greatest_before(value: Column) -> Measure:
+    """The greatest value before the row, null for the first."""
+    return Measure(
+        value,
+        over=lambda value, window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        per_slice=lambda value, order: F.max(value),
+        combine=F.greatest,
+    )
+
+
 class OrderedGroups:
     """The groups of ``rows`` by ``keys``, each sorted by ``order``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolebook.functions.frames import union_all
-from rolebook.operators.ordered import OrderedGroups, total_before
+from rolebook.operators.ordered import OrderedGroups, greatest_before, total_before
 
 _LEVELS, _BITS_PER_LEVEL = 8, 8
 _SIBLINGS = ["axis", "level", "parent"]
@@ -44,11 +44,27 @@ def range_terms(ranges: DataFrame, tree: DataFrame, key: str, weights: Sequence[
     return siblings.where("cell < own_cell").selectExpr(key, *(f"sign * {name} AS {name}" for name in weights))
 
 
+def overlapped(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``spans`` that any of the ``others`` overlaps.
+
+    Both have the ends ``low`` and ``high``, which are included. With reversed or null ends they overlap nothing. A span
+    is overlapped if one of those that have begun by its high end reaches its low end.
+    """
+    spans, others = spans.where("low <= high"), others.where("low <= high")
+    begins = others.selectExpr("0 AS axis", "low AS value", "high AS reach")
+    asks = spans.selectExpr("0 AS axis", "high AS value", "struct(*) AS span", "xxhash64(*) AS turn")
+    # What begins at a value has no turn, and so comes before the spans that ask there.
+    in_order = OrderedGroups(union_all([begins, asks]), ["axis"], ["value", "turn"])
+    events = union_all([begins.groupBy("axis", "value").agg(F.max("reach").alias("reach")), asks])
+    swept = in_order.scan(events, farthest=greatest_before(F.col("reach")))
+    return swept.where("farthest >= span.low").select("span.*")
+
+
 def overlap_totals(spans: DataFrame, others: DataFrame, weights: Sequence[str]) -> DataFrame:
     """The distinct rows of ``spans``, each with the sums of the ``weights`` of the ``others`` that overlap it.
 
-    Both have the ends ``low`` and ``high``, which are included. With reversed or null ends they overlap nothing. What
-    overlaps a span is all that has begun by its high end, less all that ended before its low end.
+    Ends count as in :func:`overlapped`. What overlaps a span is all that has begun by its high end, less all that ended
+    before its low end.
     """
     marks = (
         others.where("low <= high")

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from rolebook import storage
 from rolebook.operators import pruning
-from rolebook.operators.ranges import overlap_totals
-from rolebook.operators.skew import keep_matching
+from rolebook.operators.ranges import overlap_totals, overlapped
+from rolebook.operators.skew import keep_matching, split_join
 from rolebook.session import index_file_rows
 from rolebook.targets.base import TableError, sql_literal
 from rolebook.workspace import materialize
@@ -123,14 +123,18 @@ class Index:
 
     def matching(self, sought: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """The rows that agree with any row of ``sought`` in the indexed column, and in the columns ``also_by``."""
-        entries = self._around(self._typed(pruning.as_spans(sought, self.column)))
-        return self._present(keep_matching(entries, sought, [self.column, *also_by]))
+        return self._present(keep_matching(self._around_values(sought), sought, [self.column, *also_by]))
+
+    def value_counts(self, sought: DataFrame) -> DataFrame:
+        """The rows of ``sought``, each with the number of ``contact_rows`` that agree with it in the indexed column."""
+        counted = split_join(sought, self._per_value(self._around_values(sought)), [self.column], "left")
+        return counted.fillna(0, ["contact_rows"])
 
     def within(self, spans: DataFrame) -> DataFrame:
         """The rows whose value lies in any of the ``spans``, each once however many hold it."""
         entries = self._around(spans := self._typed(spans))
-        values = _overlapped(self._value_spans(entries), spans)
-        return self._present(keep_matching(entries, values.selectExpr(f"low AS {self.column}"), [self.column]))
+        values = overlapped(self._value_spans(entries), spans).selectExpr(f"low AS {self.column}")
+        return self._present(split_join(entries, values, [self.column], "left_semi"))
 
     def counts(self, spans: DataFrame) -> DataFrame:
         """The distinct rows of ``spans``, each with the ``contact_rows`` and ``distinct_values`` that it holds."""
@@ -139,12 +143,16 @@ class Index:
 
     def _around(self, spans: DataFrame) -> DataFrame:
         """The entries of the buckets and pages that the spans reach into."""
-        return self._opened(_overlapped(self.bounds(), spans)).where(pruning.covering_filter(spans, self.column))
+        return self._opened(overlapped(self.bounds(), spans)).where(pruning.covering_filter(spans, self.column))
+
+    def _around_values(self, sought: DataFrame) -> DataFrame:
+        return self._around(self._typed(pruning.as_spans(sought, self.column)))
 
     def _opened(self, bounds: DataFrame) -> DataFrame:
-        wanted = bounds.groupBy(F.col("bucket").alias("wanted")).agg(F.collect_set("role_type").alias("roles"))
-        is_wanted = F.expr("bucket = wanted AND array_contains(roles, role_type)")
-        # Spark prunes only by a broadcast. This one has at most a row for each partition that the scan lists anyway.
+        wanted = bounds.selectExpr("bucket AS wanted", "role_type AS role")
+        # With a plain equality of the roles, Spark would try to prune the bounds too, and end up pruning neither side.
+        is_wanted = F.expr("bucket = wanted AND role_type <=> role")
+        # Spark prunes only by a broadcast. This one has a row per role for each partition that the scan lists anyway.
         return self._entries.join(F.broadcast(wanted), is_wanted, "left_semi")
 
     def _per_value(self, entries: DataFrame) -> DataFrame:
@@ -163,7 +171,3 @@ class Index:
     def _typed(self, spans: DataFrame) -> DataFrame:
         value_type = self._entries.schema[self.column].dataType
         return spans.withColumns({end: F.col(end).cast(value_type) for end in ("low", "high")})
-
-
-def _overlapped(spans: DataFrame, others: DataFrame) -> DataFrame:
-    return overlap_totals(spans, others.selectExpr("low", "high", "1L AS others"), ["others"]).where("others > 0")

@@ -88,8 +88,11 @@ def test_every_kind_of_search_agrees_with_a_loop_over_the_table(spark, awkward):
         assert bag(index.rows().collect()) == bag(filled)
         assert bag(index.between(*ends[3]).collect()) == bag(held[3])
         assert bag(index.within(spans).collect()) == bag(row for row in filled if any(row in each for each in held))
-        found = index.matching(spans.selectExpr(f"low AS {column}")).collect()
-        assert bag(found) == bag(row for row in filled if row[column] in dict(ends))
+        sought = spans.selectExpr("n", f"low AS {column}")
+        assert bag(index.matching(sought).collect()) == bag(row for row in filled if row[column] in dict(ends))
+        assert values(index.value_counts(sought), "n", "contact_rows") == [
+            (number, sum(row[column] == low for row in filled)) for number, low, _ in numbered
+        ]
         assert values(index.counts(spans), "n", "contact_rows", "distinct_values") == [
             (number, len(each), len({row[column] for row in each})) for number, each in enumerate(held)
         ]

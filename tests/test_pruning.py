@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolebook.functions.frames import literal_rows
 from rolebook.operators import pruning
-from rolebook.operators.ranges import overlap_totals
+from rolebook.operators.ranges import overlap_totals, overlapped
 from rolebook.plans.scratch import target_holding
 from rolebook.session import INDEX_FILE_ROWS, MAX_GROUP_ROWS
 from rolebook.targets.indexes import PAGE_ROWS
@@ -46,7 +46,7 @@ def test_a_filter_passes_every_sought_value_even_broken_texts_and_skipped_hours(
 
 
 @pytest.mark.parametrize("max_group_rows", [20, 100_000])
-def test_overlap_totals_agree_with_comparing_all_pairs(spark, configure, max_group_rows):
+def test_overlaps_and_their_totals_agree_with_comparing_all_pairs(spark, configure, max_group_rows):
     configure({MAX_GROUP_ROWS: max_group_rows})
     draw, ends = random.Random(0), [None, *range(25)]
     spans, others = ([tuple(draw.choices(ends, k=2)) for _ in range(300)] for _ in range(2))
@@ -59,6 +59,9 @@ def test_overlap_totals_agree_with_comparing_all_pairs(spark, configure, max_gro
     assert bag(overlap_totals(literal_rows(spark, spans, SPAN_DDL), weighted, ["weight"]).collect()) == bag(
         (*span, sum(weight for weight, other in enumerate(others) if overlap(span, other))) for span in set(spans)
     )
+    few = [(3, 3), (3, 3), (3, 6), (5, 5), (12, 13), (20, 8), (None, 24), (24, 24)]
+    found = overlapped(*(literal_rows(spark, each, SPAN_DDL) for each in (spans, few)))
+    assert bag(found.collect()) == bag(span for span in spans if any(overlap(span, other) for other in few))
 
 
 def test_an_append_of_three_rows_reads_a_page_of_keys_for_each(spark, configure):
