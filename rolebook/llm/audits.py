@@ -45,6 +45,15 @@ class Route(NamedTuple):
     audit: str
 
 
+class Chain(NamedTuple):
+    """The best way through consecutive parts from one state to another, as the number of its route in each part."""
+
+    entry: str
+    exit: str
+    cost: int
+    choices: list[int]
+
+
 class Prefix:
     """A sequence of numbers, as its last ``symbol`` and the prefix that this extends."""
 
@@ -118,19 +127,21 @@ def routes(turns: str, entry: str, is_last: bool, costs: Costs) -> list[Route]:
     return sorted(found, key=attrgetter("audit"))
 
 
-def chain(parts: Sequence[Sequence[Route]]) -> list[int]:
-    """Which route of each part of a conversation belongs to the best way through all of them.
+def chains(parts: Sequence[Sequence[tuple[str, str, int]]], entry: str) -> list[Chain]:
+    """The best way from ``entry`` to each state that ``parts`` can lead to. A part lists routes: entry, exit and cost.
 
-    The routes from one entry must stand in the order of their audits. Their numbers then compare as these would.
+    The routes from one entry must stand in the order of their audits. Their numbers then compare as these would. The
+    chains come in that order too, so they can stand for routes in a chain of chains.
     """
-    best: Best = {START: (0, Prefix())}
+    best: Best = {entry: (0, Prefix())}
     for choices in parts:
         before, best = best, {}
-        for number, route in enumerate(choices):
-            if route.entry in before:
-                cost, chosen = before[route.entry]
-                _offer(best, route.exit, cost + route.cost, chosen, number)
-    return min(best.values())[1].symbols()
+        for number, (start, end, price) in enumerate(choices):
+            if start in before:
+                cost, chosen = before[start]
+                _offer(best, end, cost + price, chosen, number)
+    found = (Chain(entry, state, cost, chosen.symbols()) for state, (cost, chosen) in best.items())
+    return sorted(found, key=attrgetter("choices"))
 
 
 def replay(turns: str, route: Route) -> Iterator[tuple[int | None, str | None]]:

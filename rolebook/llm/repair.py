@@ -2,9 +2,11 @@
 
 Spark orders the turns, finds their faults and carries out the edits. :mod:`rolebook.llm.audits` chooses the edits, and
 sees two characters per turn. A long conversation is never gathered: it is cut into parts, each part reports the cost
-of every way in and out, and those few numbers settle which route each part takes.
+of every way in and out, and those few numbers, combined in a tree, settle which route each part takes.
 """
 
+from math import ceil
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -28,9 +30,12 @@ _WHITE_SPACE, _SENTENCE_ENDS = " \t\n\v\f\r", (".", "!", "?")
 _ORDER = ("turn", "role", "text")
 _STEPS = "array<struct<was: int, role: string>>"
 _ROUTES = f"array<struct<entry: string, exit: string, cost: long, audit: string, steps: {_STEPS}>>"
+_CHAINS = "array<struct<entry: string, exit: string, cost: long, choices: array<int>>>"
 
 
-def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_turns: int = 1024) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: Costs = Costs(), part_turns: int = 1024, fan_in: int = 1024
+) -> DataFrame:
     """Per conversation of ``turns`` (conv_id, turn, role, text): its faults, and the cheapest repair.
 
     Each turn counts for its first fault: ``blank`` (null or only ASCII white space), ``duplicate`` (role and text came
@@ -39,18 +44,22 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_turns: i
     The repair has a ``cost``, an ``audit`` and the resulting ``turns`` (role, text), of which there may be none.
 
     A conversation of more than ``part_turns`` comes in several rows, ``part`` 0 up to ``parts``. Their numbers add up,
-    and their audits and turns follow each other, to just what one row would hold.
+    and their audits and turns follow each other, to just what one row would hold. No task weighs more than ``fan_in``
+    parts of a conversation at once, however long it is; that never changes the result.
 
     Turns are ordered by number, then role and text, with nulls first, so a repeated row is a duplicate. Rows with a
     null id are one conversation. Texts are kept whole, no rows give none, and other columns are ignored.
     """
+    if part_turns < 1 or fan_in < 2:
+        raise ValueError("a part needs at least one turn, and at least two parts must be weighed at once")
     turns = turns.select(F.struct("conv_id").alias("conversation"), *_ORDER)
     sizes = turns.groupBy("conversation").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
     long = materialize(sizes.where("parts > 1"), "long_conversations")
     if long.isEmpty():
         return _repaired(_whole(turns, costs))
     short = _whole(split_join(turns, long, ["conversation"], "left_anti"), costs)
-    return _repaired(short).union(_repaired(_in_parts(split_join(turns, long, ["conversation"]), costs, part_turns)))
+    parts = _in_parts(split_join(turns, long, ["conversation"]), costs, part_turns)
+    return _repaired(short).union(_repaired(_routed(parts, long.agg(F.max("parts")).first()[0], fan_in)))
 
 
 def _whole(turns: DataFrame, costs: Costs) -> DataFrame:
@@ -64,7 +73,7 @@ def _whole(turns: DataFrame, costs: Costs) -> DataFrame:
 
 
 def _in_parts(turns: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
-    """The parts of long conversations, each with the ``route`` that the best repair of the whole takes through it."""
+    """The parts of long conversations, each with the ``routes`` that a repair of the whole may take through it."""
     turns = materialize(turns, "long_turns").withColumn("copy", file_position())
     placed = OrderedGroups(turns, ["conversation"], [*_ORDER, "copy"]).scan(
         turns, place=total_before(F.lit(1)), before=previous(F.struct("turn", "role"))
@@ -75,17 +84,30 @@ def _in_parts(turns: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
     judged = split_join(placed, firsts, ["conversation", "wording"]).selectExpr(
         "*", "place > first AS is_repeat", f"place DIV {part_turns} AS part"
     )
-    parts = _gathered(judged, "conversation", "parts", "part").withColumn("routes", _routes(costs))
+    return _gathered(judged, "conversation", "parts", "part").withColumn("routes", _routes(costs))
+
+
+def _routed(parts: DataFrame, most_parts: int, fan_in: int) -> DataFrame:
+    """Each part with that ``route`` among its ``routes`` which the best repair of the whole conversation takes.
+
+    Every ``fan_in`` neighbours are chained into a stretch, which is a part of the level above. At the top, each
+    conversation is one part and takes the first of its cheapest routes. That choice is handed down level by level.
+    """
     parts = materialize(parts, "conversation_parts")
+    if most_parts == 1:
+        return parts.withColumn("route", F.expr("routes[int(array_position(routes.cost, array_min(routes.cost))) - 1]"))
 
-    def choose(outlines: list[dict]) -> list[int]:
-        return audits.chain([[audits.Route(**way, audit="") for way in outline["ways"]] for outline in outlines])
+    def chained(outlines: list[dict]) -> list[audits.Chain]:
+        ways = [[tuple(way.values()) for way in outline["ways"]] for outline in outlines]
+        return [chain for entry in sorted({way[0] for way in ways[0]}) for chain in audits.chains(ways, entry)]
 
     outline = F.expr("struct(part, transform(routes, route -> struct(route.entry, route.exit, route.cost)) AS ways)")
-    outlines = parts.groupBy("conversation").agg(F.sort_array(F.collect_list(outline)).alias("outlines"))
-    choices = F.posexplode(in_batches(choose, "array<int>", F.col("outlines"))).alias("part", "choice")
-    chosen = parts.join(outlines.select("conversation", choices), ["conversation", "part"])
-    return chosen.withColumn("route", F.expr("routes[choice]"))
+    neighbours = parts.groupBy("conversation", F.expr(f"part DIV {fan_in} AS stretch"))
+    outlines = neighbours.agg(F.sort_array(F.collect_list(outline))).toDF("conversation", "part", "outlines")
+    stretches = outlines.select("conversation", "part", in_batches(chained, _CHAINS, F.col("outlines")).alias("routes"))
+    handed_down = _routed(stretches, ceil(most_parts / fan_in), fan_in).selectExpr("*", "posexplode(route.choices)")
+    choices = handed_down.selectExpr("conversation", f"part * {fan_in} + pos AS part", "col AS choice")
+    return parts.join(choices, ["conversation", "part"]).withColumn("route", F.expr("routes[choice]")).drop("choice")
 
 
 def _gathered(judged: DataFrame, *keys: str) -> DataFrame:

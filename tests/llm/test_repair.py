@@ -98,12 +98,13 @@ def random_turns(seed, conversations):
 
 
 @pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 0), Costs(3, 7, 1, 2)])
-@pytest.mark.parametrize("part_turns", [1024, 3])
-def test_repairs_are_the_first_of_the_cheapest_whether_whole_or_in_parts(spark, costs, part_turns):
+@pytest.mark.parametrize(("part_turns", "fan_in"), [(1024, 1024), (3, 1024), (1, 3)])
+def test_repairs_are_the_first_of_the_cheapest_whether_whole_or_in_parts(spark, costs, part_turns, fan_in):
     rows = random_turns(seed=part_turns, conversations=300)
     rows += rows[::9]
     turns = with_clashes(table(spark, TURN_DDL, rows)).selectExpr("*", "0 AS part", "0 AS before", "0 AS turns")
-    assert joined(repair.repair_conversations(turns, costs, part_turns)) == repaired_by_brute_force(rows, costs)
+    repaired = repair.repair_conversations(turns, costs, part_turns, fan_in)
+    assert joined(repaired) == repaired_by_brute_force(rows, costs)
 
 
 def test_a_repair_by_hand(spark):
@@ -124,7 +125,7 @@ def test_a_conversation_with_most_of_the_rows_is_never_gathered(spark, configure
     draw = random.Random(2)
     rows = [(0, turn, draw.choice(["user", "assistant"]), f"Line {draw.randrange(5000)}.") for turn in range(2000)]
     turns = table(spark, TURN_DDL, [*rows, *[(0, 700, "user", "Again?")] * 1000, *random_turns(3, 20)])
-    in_parts = repair.repair_conversations(turns, part_turns=100)
+    in_parts = repair.repair_conversations(turns, part_turns=100, fan_in=4)
     assert joined(in_parts) == joined(repair.repair_conversations(turns, part_turns=10_000))
     assert in_parts.where("conv_id = 0").count() == 31
 
@@ -145,6 +146,11 @@ def test_free_insertions_are_refused():
         Costs(insert=0)
 
 
+def test_a_tree_that_would_never_narrow_is_refused(spark):
+    with pytest.raises(ValueError, match="at least two parts"):
+        repair.repair_conversations(table(spark, TURN_DDL, []), fan_in=1)
+
+
 def test_the_sample_conversations(spark, data_dir):
     rows = [tuple(row.values()) for row in read_extract(data_dir / "sf0.01", "conversations")]
     assert joined(plans.repair_chats(spark, str(data_dir / "sf0.01"))) == repaired_by_brute_force(rows)
