@@ -1,7 +1,7 @@
 """Keeping a standing contact table up to date without rebuilding it.
 
 Each job publishes all its changes in one step, so a job that fails leaves the table as it was. Each can be run
-again on the same input without changing anything further.
+again on the same input without changing anything further, and only the reload of a role then writes its rows anew.
 """
 
 from collections.abc import Mapping
@@ -12,16 +12,8 @@ from pyspark.sql import functions as F
 
 from rolebook.functions.frames import union_all
 from rolebook.operators import contacts, feed, merging
-from rolebook.operators.skew import salted_join, split_join
-from rolebook.schemas import (
-    BYTE_LIMITS,
-    CONTACT_COLUMNS,
-    LOG_TABLES,
-    PARTY_TABLES,
-    RECORD_KEY,
-    ROLE_NAMES,
-    TRACED_SCHEMA,
-)
+from rolebook.operators.skew import keep_matching, salted_join, split_join
+from rolebook.schemas import BYTE_LIMITS, CONTACT_COLUMNS, LOG_TABLES, PARTY_TABLES, RECORD_KEY, ROLE_NAMES
 from rolebook.sources.base import Source
 from rolebook.targets.base import TableError
 from rolebook.targets.catalog import ContactTable
@@ -66,9 +58,16 @@ def reload_role(
 
 
 def deduplicate(target: ContactTable) -> DataFrame:
-    """Keep the newest row of each record and move the rest to the quarantine. Returns the kept rows."""
-    written = target.replace(merging.keep_newest(target.traced()), keeps_key=True)
-    if not target.read().groupBy(*RECORD_KEY).count().where("count > 1").isEmpty():
+    """Keep the newest row of each record and move the rest to the quarantine. Returns the kept rows.
+
+    They are written as the new table, unless they are all its rows.
+    """
+    stored = target.traced()
+    newest = materialize(merging.newest_versions(stored), "newest_versions")
+    if newest.isEmpty() and stored.where(merging.has_lost_id()).isEmpty():
+        return stored.selectExpr(*CONTACT_COLUMNS, "0L AS rows_dropped")
+    written = target.replace(merging.keep_newest(stored, newest))
+    if not merging.repeated_records(target.read()).isEmpty():
         raise TableError(f"table {target.name} still has repeated keys; was it written to meanwhile?")
     return contacts.accepted(written).selectExpr(*CONTACT_COLUMNS, "rows_dropped")
 
@@ -76,13 +75,28 @@ def deduplicate(target: ContactTable) -> DataFrame:
 def merge_logs(
     source: Source, target: ContactTable, load_time: datetime, byte_limits: Mapping[str, int] = BYTE_LIMITS
 ) -> DataFrame:
-    """Merge the three change logs by record, leaving one row for each. Returns those rows with their ``action``."""
+    """Merge the three change logs by record, leaving one row for each. Returns those rows with their ``action``.
+
+    Versions are compared only for the records that the logs name or that the table holds more than once.
+    """
     checked = contacts.checked_rows(source.loadable(LOG_TABLES), load_time, byte_limits)
     incoming = materialize(merging.refuse_lost_ids(checked), "log_rows")
-    stored = merging.refuse_lost_ids(target.traced().selectExpr(*TRACED_SCHEMA.names))
-    merged = merging.upsert(contacts.accepted(stored), contacts.accepted(incoming))
-    written = target.replace(union_all([merged, contacts.refused(stored), contacts.refused(incoming)]), keeps_key=True)
-    return contacts.accepted(written).selectExpr(*CONTACT_COLUMNS, "action")
+    offered, standing = contacts.accepted(incoming), target.traced().where(~merging.has_lost_id())
+    contested = offered.select(*RECORD_KEY)
+    if not target.has_primary_key():
+        contested = contested.union(merging.repeated_records(standing))
+    winners = materialize(merging.upsert(keep_matching(standing, contested, RECORD_KEY), offered), "merged_records")
+
+    def displaced(stored: DataFrame) -> DataFrame:
+        kept = winners.selectExpr(*RECORD_KEY, "action", "position AS kept")
+        judged = split_join(_set_aside(merging.refuse_lost_ids(stored)), kept, RECORD_KEY, "left")
+        has_lost = F.expr("action IS NOT NULL AND NOT position <=> kept")
+        return judged.withColumn("deleted", has_lost).drop("action", "kept")
+
+    new_versions = winners.where("action != 'unchanged'").drop("action", "position")
+    target.update(displaced, union_all([new_versions, contacts.refused(incoming)]))
+    merged = split_join(target.read(), winners.select(*RECORD_KEY, "action"), RECORD_KEY, "left")
+    return merged.selectExpr(*CONTACT_COLUMNS, "coalesce(action, 'unchanged') AS action")
 
 
 def apply_feed(
@@ -141,7 +155,11 @@ def refresh_addresses(
 
 def purge_lapsed(policies: DataFrame, target: ContactTable) -> DataFrame:
     """Move the rows of policies that are not in force to the quarantine. Returns counts per role and outcome."""
-    written = target.replace(merging.refuse_lapsed(target.traced(), policies), keeps_key=True)
-    return written.groupBy("role_type", F.expr("coalesce(reason, 'kept') AS outcome")).agg(
-        F.count("*").alias("contact_rows"), F.count_distinct("policy_id").alias("policies")
-    )
+    purged = target.update(lambda stored: _set_aside(merging.refuse_lapsed(stored, policies)))
+    outcomes = union_all([purged, target.read()]).groupBy("role_type", F.expr("coalesce(reason, 'kept') AS outcome"))
+    return outcomes.agg(F.count("*").alias("contact_rows"), F.count_distinct("policy_id").alias("policies"))
+
+
+def _set_aside(judged: DataFrame) -> DataFrame:
+    """Mark the stored rows that were given a reason, so that an update moves them to the quarantine."""
+    return judged.withColumn("changed", F.isnotnull("reason"))

@@ -32,12 +32,17 @@ def refuse_lost_ids(rows: DataFrame) -> DataFrame:
     return contacts.refuse(rows, has_lost_id(), LOST_RECORD_ID)
 
 
-def keep_newest(stored: DataFrame) -> DataFrame:
-    """Refuse all rows but the newest of each record; ``rows_dropped`` counts the others.
+def repeated_records(stored: DataFrame) -> DataFrame:
+    """The keys that stand on more than one row."""
+    return stored.groupBy(*RECORD_KEY).count().where("count > 1").select(*RECORD_KEY)
+
+
+def newest_versions(stored: DataFrame) -> DataFrame:
+    """For each record that has several rows, the ``newest_position``; ``rows_dropped`` counts the others.
 
     ``stored`` must carry a unique ``position``, by which one of several identical rows is picked.
     """
-    newest = (
+    return (
         stored.where(~has_lost_id())
         .groupBy(*RECORD_KEY)
         .agg(
@@ -46,6 +51,10 @@ def keep_newest(stored: DataFrame) -> DataFrame:
         )
         .where("rows_dropped > 0")
     )
+
+
+def keep_newest(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """Refuse the rows without a record id, and those that lose to the :func:`newest_versions`."""
     ranked = refuse_lost_ids(split_join(stored, newest, RECORD_KEY, "left"))
     judged = contacts.refuse(ranked, F.expr("position != newest_position"), SUPERSEDED)
     return judged.selectExpr(*TRACED_SCHEMA.names, "coalesce(rows_dropped, 0) AS rows_dropped")
@@ -54,13 +63,14 @@ def keep_newest(stored: DataFrame) -> DataFrame:
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per record: the version with the greatest change number, a stored one if they tie.
 
-    ``action`` tells what happened to the record. An updated record keeps the time when it was first inserted.
+    ``action`` tells what happened to the record. An updated record keeps the time when it was first inserted, and an
+    unchanged one the ``position`` of its stored row.
     """
     candidates = union_all(
         [stored.withColumn("is_stored", F.lit(True)), incoming.withColumn("is_stored", F.lit(False))]
     )
     merged = candidates.groupBy(*RECORD_KEY).agg(
-        F.max(F.struct(*_ranking("scn", "is_stored"), "load_id", *contacts.ORIGIN)).alias("winner"),
+        F.max(F.struct(*_ranking("scn", "is_stored"), "load_id", *contacts.ORIGIN, "position")).alias("winner"),
         F.bool_or("is_stored").alias("was_stored"),
         F.expr("min(if(is_stored, insert_timestamp, NULL)) AS first_inserted"),
     )
@@ -113,8 +123,7 @@ def refuse_lapsed(stored: DataFrame, policies: DataFrame) -> DataFrame:
                 WHEN in_force IS NULL THEN 'policy_missing'
                 WHEN NOT in_force THEN 'not_in_force' END"""
     )
-    judged = split_join(stored, states, ["policy_id"], "left").withColumn("reason", reason)
-    return judged.selectExpr(*TRACED_SCHEMA.names)
+    return split_join(stored, states, ["policy_id"], "left").withColumn("reason", reason).select(*stored.columns)
 
 
 def reconcile(fresh: DataFrame, stored: DataFrame) -> DataFrame:

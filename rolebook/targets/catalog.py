@@ -107,13 +107,10 @@ class ContactTable(Target):
         with self._key_lock:
             return self._store(keys.refuse_taken_keys(rows, self.taken_keys), quarantine_once=quarantine_once)
 
-    def replace(self, rows: DataFrame, role_type: int | None = None, keeps_key: bool = False) -> DataFrame:
-        """Put ``rows`` in the place of all rows, or of one role's, in one step. The quarantine only grows.
-
-        A caller whose rows cannot break a primary key says so with ``keeps_key``, which saves the check.
-        """
+    def replace(self, rows: DataFrame, role_type: int | None = None) -> DataFrame:
+        """Put ``rows`` in the place of all rows, or of one role's, in one step. The quarantine only grows."""
         rows = self._validated(rows)
-        if not keeps_key and self.has_primary_key():
+        if self.has_primary_key():
             rows = keys.refuse_taken_keys(rows)
 
         def is_replaced(partition: Partition) -> bool:

@@ -55,6 +55,32 @@ def test_a_small_change_writes_as_little_as_it_changes(source):
     assert target.find("email", "a@x").count() == 2998
 
 
+@pytest.mark.parametrize(("job", "gone", "new"), [("merge logs", 2, 2), ("purge", 1, 0)])
+def test_tidying_writes_only_the_rows_concerned_and_nothing_the_second_time(source, job, gone, new):
+    stored = [contact(key, email="a@x", policy_id=2 if key == 9 else 1) for key in (7, *range(1, 3001))]
+    log = [logged(1, list_id=key, scn=scn, email="b@x") for key, scn in [(5, 11), (6, 9), (4000, 1)]]
+    tables = source(stored_contacts=stored, t_policy_holder_log=log, **IN_FORCE, **EFFECTIVE)
+    target = standing_target(tables)
+    target.create_index("email")
+    before = rows_on_disk(target)
+
+    JOBS[job](tables, target, NOON)
+    after_one_run = rows_on_disk(target)
+    JOBS[job](tables, target, NOON)
+    assert before < after_one_run == rows_on_disk(target) < before + 10
+    assert values(target.index("email").rows(), "email") == ["a@x"] * (len(stored) - gone) + ["b@x"] * new
+
+
+def test_a_merge_replaces_and_adds_records_under_a_primary_key(source):
+    log = [logged(1, list_id=key, scn=11, name="logged") for key in (2, 3, 3)]
+    tables = source(stored_contacts=[contact(1), contact(2)], t_policy_holder_log=log, **EFFECTIVE)
+    target = standing_target(tables)
+    assert target.add_primary_key().added
+    merged = values(upkeep.merge_logs(tables, target, NOON), "list_id", "action", "name")
+    assert merged == [(1, "unchanged", None), (2, "updated", "logged"), (3, "inserted", "logged")]
+    assert target.quarantine().isEmpty() and values(target.taken_keys(target.read()), "list_id") == [1, 2, 3]
+
+
 def test_marks_are_per_role_and_advance_with_the_rows(source):
     tables = source(
         stored_contacts=[contact(1, scn=5)],
@@ -80,6 +106,9 @@ def test_deduplication_accounts_for_every_row(source):
         ("new", "superseded"),
         ("old", "superseded"),
     ]
+    after_one_run = rows_on_disk(target)
+    assert values(upkeep.deduplicate(target), "list_id", "rows_dropped") == [(1, 0), (2, 0)]
+    assert rows_on_disk(target) == after_one_run
     assert target.add_primary_key().added
 
 
