@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -64,7 +65,7 @@ class Ownership:
     example_repositories: int = 5
 
 
-def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
+def find_secrets(docs: DataFrame, ownership: Ownership, whole_matches: bool = False) -> DataFrame:
     """Per row of ``docs``: doc_id and its ``secrets``, ordered by start and then as in ``DETECTORS``.
 
     Each has a kind, a start and an end in code points (end exclusive), the numbers of ``owners`` and ``repositories``
@@ -72,11 +73,14 @@ def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     if it does not look real, or is by its context a checksum, a commit or an expression in a program. Base kinds are
     always listed. The others add the live values that no surer kind covers.
 
+    A span holds the value alone. With ``whole_matches``, that of a base kind holds all that its pattern matched, so an
+    assignment starts at the name that the value is given to.
+
     Null and empty texts have an empty list, and long ones are scanned whole. Ids play no part, repeated rows stay
     repeated and add to no count, other columns are ignored, and no rows give no rows. Values are only ever stored and
     shuffled as digests.
     """
-    scanned = materialize(_scanned(docs, ownership).drop("row"), "secret_candidates")
+    scanned = materialize(_scanned(docs, ownership, whole_matches).drop("row"), "secret_candidates")
     rows = split_join(scanned.select("document"), _judged(scanned, ownership), ["document"], "left")
     return rows.select("document.doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
@@ -94,13 +98,14 @@ def mask_live_secrets(docs: DataFrame, ownership: Ownership, mask: str = "<SECRE
     return scanned.where("size(candidates) = 0").select("row.*").union(masked.select("row.*"))
 
 
-def _scanned(docs: DataFrame, ownership: Ownership) -> DataFrame:
+def _scanned(docs: DataFrame, ownership: Ownership, whole_matches: bool = False) -> DataFrame:
+    candidates = partial(_candidates, whole_matches=whole_matches)
     return docs.select(
         F.struct("*").alias("row"),
         document_key().alias("document"),
         F.xxhash64(ownership.owner).alias("owner"),
         F.xxhash64(ownership.repository).alias("repository"),
-        in_batches(_candidates, _CANDIDATES, _unless_clean(whole_text())).alias("candidates"),
+        in_batches(candidates, _CANDIDATES, _unless_clean(whole_text())).alias("candidates"),
     )
 
 
@@ -132,7 +137,7 @@ def _unless_clean(text: Column) -> Column:
     return arrow_function(screened, "string").asNondeterministic()(text)
 
 
-def _candidates(text: str) -> list[tuple]:
+def _candidates(text: str, whole_matches: bool) -> list[tuple]:
     found, covered = [], bytearray(len(text))
     for number, (kind, pattern, min_chars, is_base) in enumerate(DETECTORS if text else ()):
         for match in re.finditer(pattern, text, re.ASCII):
@@ -140,7 +145,8 @@ def _candidates(text: str) -> list[tuple]:
             if len(value) < min_chars or kind == "random" and not _is_random(value):
                 continue
             if is_base or not all(covered[start:end]):
-                found.append((start, number, end, hashlib.sha256(value.encode()).digest()[:16], _looks_live(match)))
+                first = match.start() if whole_matches and is_base else start
+                found.append((first, number, end, hashlib.sha256(value.encode()).digest()[:16], _looks_live(match)))
                 covered[start:end] = b"\1" * len(value)
     return found
 
