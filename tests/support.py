@@ -107,11 +107,16 @@ def files_on_disk(target):
 class Reading:
     rows: int = 0
     bytes: int = 0
+    shuffled_bytes: int = 0
+    task_memory: int = 0
 
 
 @contextmanager
 def measured_reading(spark):
-    """What all tasks read from files and databases within a ``with`` block, by an event log of just that time."""
+    """What all tasks read from files and databases within a ``with`` block, by an event log of just that time.
+
+    It also tells how much they shuffled, and the most memory that one of them took for joins, sorts and aggregates.
+    """
     context, jvm, reading = spark.sparkContext._jsc.sc(), spark._jvm, Reading()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     # Hadoop does not count the bytes of vectored reads.
@@ -132,6 +137,8 @@ def measured_reading(spark):
             if metrics := json.loads(line).get("Task Metrics"):
                 reading.rows += metrics["Input Metrics"]["Records Read"]
                 reading.bytes += metrics["Input Metrics"]["Bytes Read"]
+                reading.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                reading.task_memory = max(reading.task_memory, metrics["Peak Execution Memory"])
 
 
 def numbered_contacts(spark, count, *columns):
