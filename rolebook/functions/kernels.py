@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
@@ -30,6 +31,36 @@ def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
+def compressed_ranges(
+    batches: Iterable[pa.RecordBatch], cuts: pa.Table, carried: list[str], rows_per_block: int
+) -> Iterator[pa.RecordBatch]:
+    """Each block of rows divided at the sorted ``cuts``: per ``range_no``, the ``carried`` columns as Parquet bytes."""
+    for rows in _blocks(batches, rows_per_block):
+        keys, rows = rows.select(cuts.column_names), rows.select(carried).combine_chunks()
+        keys = pa.concat_tables([keys, cuts.cast(keys.schema)]).combine_chunks()
+        order = pc.sort_indices(keys, [(name, "ascending") for name in cuts.column_names]).to_numpy()
+        for range_no, places in enumerate(np.split(order, np.flatnonzero(order >= len(rows)))):
+            if len(places := np.sort(places[places < len(rows)])):
+                yield pa.record_batch({"range_no": np.int32([range_no]), "rows": [_compressed(rows.take(places))]})
+
+
+def _compressed(rows: pa.Table) -> bytes:
+    encodings = {
+        column.name: "BYTE_STREAM_SPLIT" if pa.types.is_primitive(column.type) else "DELTA_LENGTH_BYTE_ARRAY"
+        for column in rows.schema
+    }
+    sink, codec = pa.BufferOutputStream(), {"compression": "zstd", "compression_level": 3}
+    pq.write_table(rows, sink, column_encoding=encodings, use_dictionary=False, write_statistics=False, **codec)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that :func:`compressed_ranges` hold."""
+    for batch in batches:
+        for rows in batch["rows"]:
+            yield from pq.ParquetFile(rows.as_buffer()).iter_batches(10_000, use_threads=False)
+
+
 def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ..., the least node that the edges connect it to."""
     least = np.arange(nodes)

@@ -124,9 +124,12 @@ def apply_feed(
     last = feed.last_events(apart, (*RECORD_KEY, "unusable_event"), judged.columns).drop("unusable_event")
     last = materialize(last, "last_events")
     applied = materialize(merging.newer_than_stored(contacts.accepted(last), target.read()), "applied_events")
-    replaced = applied.selectExpr(*RECORD_KEY, "true AS deleted")
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        return stored.join(applied, list(RECORD_KEY), "left_semi").withColumn("deleted", F.lit(True))
+
     additions = union_all([applied.where(F.col("op_type") != feed.DELETE), contacts.refused(last)])
-    target.update(lambda stored: stored.join(replaced, list(RECORD_KEY), "left"), additions.drop("event_id", "op_type"))
+    target.update(replaced, additions.drop("event_id", "op_type"))
 
 
 def refresh_addresses(

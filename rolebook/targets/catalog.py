@@ -134,6 +134,8 @@ class ContactTable(Target):
         was = F.struct(*(CONTACT_COLUMNS if self.indexed_columns() else RECORD_KEY))
         # Rows that are gone are left out afterwards, from the few that the change marks and not from the whole table.
         marked = _with_marks(change(_located(_part_rows(state, parts)).withColumn("was", was)))
+        # A deleted row has no new state. Saying so keeps a second copy of it out of the change's joins.
+        marked = marked.withColumns({name: F.expr(f"if(deleted, NULL, {name})") for name in TRACED_SCHEMA.names})
         touched = _without_gone(materialize(marked.where("changed OR deleted"), "touched_rows"), state, parts)
         renewed = touched.where("NOT deleted").drop("segment", "position", "deleted", "was")
 

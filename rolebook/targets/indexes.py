@@ -10,6 +10,7 @@ An index only grows. A row that leaves the table is entered a second time, with
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import Any
 
@@ -18,16 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolebook import storage
+from rolebook.functions import kernels
 from rolebook.operators import pruning
 from rolebook.operators.ranges import overlap_totals, overlapped
 from rolebook.operators.skew import keep_matching, split_join
-from rolebook.session import index_file_rows
+from rolebook.session import index_file_rows, max_group_rows
 from rolebook.targets.base import TableError, sql_literal
 from rolebook.workspace import materialize
 
 # A catalog slows down with more partitions than this from one write. Beyond it, a bucket has several files.
 MAX_BUCKETS = 20_000
 PAGE_ROWS = 4_000
+# With more files than this, a block of rows has too few for each file to gain by compressing them together.
+MAX_COMPRESSED_RANGES = 500
+_SAMPLED_PER_FILE = 200
 
 
 @dataclass(frozen=True)
@@ -66,12 +71,12 @@ class IndexTable:
         files, folder = max(ceil(count / index_file_rows(self.spark)), 1), f"{self.folder}/batch={batch}"
         bucket = F.format_string(f"{batch}_%05d", F.floor(F.spark_partition_id() / ceil(files / MAX_BUCKETS)))
         entries = (
-            changes.where(F.isnotnull(self.column))
-            .repartitionByRange(files, self.column, "serial")
+            self._in_ranges(changes.where(F.isnotnull(self.column)), count, files)
             .select(*self.schema.names, "sign", bucket.alias("bucket"))
             .sortWithinPartitions("bucket", self.column)
         )
-        entries.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy("bucket").parquet(folder)
+        writer = entries.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.partitionBy("bucket").parquet(folder, compression="zstd")
 
         buckets = (name.removeprefix("bucket=") for name in storage.matching(self.spark, folder, "bucket=*"))
         if partitions := " ".join(f"PARTITION (batch = '{batch}', bucket = '{name}')" for name in buckets):
@@ -84,6 +89,24 @@ class IndexTable:
         entries = self.spark.table(self.name).where(F.col("batch").isin(*batches))
         return Index(self.column, self.schema.names, entries, bounds, has_removals)
 
+    def _in_ranges(self, entries: DataFrame, count: int, files: int) -> DataFrame:
+        """The ``count`` entries in one partition per file: ascending ranges of values with about equally many rows.
+
+        Every index shuffles all columns of its rows. Compressed by column, they take under half the room that they
+        take row by row, so that is how they travel. A sample only decides where the ranges meet.
+        """
+        order, carried = [self.column, "serial"], entries.select(*self.schema.names, "sign").schema
+        if not 1 < files <= MAX_COMPRESSED_RANGES:
+            return entries.repartitionByRange(files, *order)
+        is_sampled = F.pmod(F.xxhash64("serial"), max(count // (files * _SAMPLED_PER_FILE), 1)) == 0
+        sample = entries.where(is_sampled).select(*order).toArrow().sort_by([(name, "ascending") for name in order])
+        cuts = sample.take([len(sample) * file_no // files for file_no in range(1, files)])
+        compress = partial(
+            kernels.compressed_ranges, cuts=cuts, carried=carried.names, rows_per_block=max_group_rows(self.spark)
+        )
+        ranges = entries.select(*carried.names, "serial").mapInArrow(compress, "range_no int, rows binary")
+        return ranges.repartitionById(files, "range_no").mapInArrow(kernels.decompressed, carried.toNullable())
+
     @property
     def _description(self) -> str:
         return f"rolebook index on {self.column}"

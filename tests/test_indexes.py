@@ -179,6 +179,17 @@ def test_a_value_with_a_third_of_the_rows_is_spread_over_buckets_of_even_size(sp
     assert target.find("policy_id", 0).count() == 4000
 
 
+def test_an_index_shuffles_and_stores_less_than_the_text_of_its_rows(spark, configure):
+    configure({INDEX_FILE_ROWS: 10_000})
+    target = target_holding(numbered_contacts(spark, 40_000, "md5(string(id)) AS email", "sha1(string(id)) AS name"))
+    with measured_reading(spark) as reading:
+        target.create_index("email")
+    text_bytes = 40_000 * (32 + 40)
+    assert reading.shuffled_bytes < 0.75 * text_bytes
+    assert sum(file.stat().st_size for file in index_files(target, "email")) < 0.75 * text_bytes
+    assert bag(target.index("email").rows().collect()) == bag(target.read().collect())
+
+
 @pytest.mark.parametrize("searched", [0, 3, 600])
 def test_a_list_of_any_length_finds_its_rows(spark, rows, searched):
     target = target_holding(rows(*(contact(policy_id=policy) for policy in (2, 2, 599, 600, None))))
