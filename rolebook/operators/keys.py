@@ -32,16 +32,26 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
 
 
 def explain_repeated_keys(checked: DataFrame) -> DataFrame:
-    """The keys that a load of ``checked`` rows would repeat, and which source rows are behind each."""
+    """The keys that a load of ``checked`` rows would repeat, and which source rows are behind each.
+
+    Details differ if their least and greatest do, so no task has to keep a table of the distinct ones. The rows are
+    first dealt out by source row, which spreads a key with many of them over all tasks.
+    """
     from_log = F.col("table_name").isin([table.name for table in LOG_TABLES])
+    rows = contacts.accepted(checked).withColumns({"from_log": from_log, "details": F.struct(*_DETAILS)})
+    source_row = (*RECORD_KEY, "from_log", "row_id")
+    per_source_row = (
+        rows.repartition(*source_row)
+        .groupBy(*source_row)
+        .agg(F.count("*").alias("copies"), F.min("details").alias("low"), F.max("details").alias("high"))
+    )
     return (
-        contacts.accepted(checked)
-        .groupBy(*RECORD_KEY)
+        per_source_row.groupBy(*RECORD_KEY)
         .agg(
-            F.count_if(~from_log).alias("current_rows"),
-            F.count_if(from_log).alias("log_rows"),
-            F.count_distinct(from_log, "row_id").alias("source_rows"),
-            (F.count_distinct(F.struct(*_DETAILS)) > 1).alias("contacts_differ"),
+            F.expr("sum(if(from_log, 0, copies)) AS current_rows"),
+            F.expr("sum(if(from_log, copies, 0)) AS log_rows"),
+            F.count("*").alias("source_rows"),
+            F.expr("min(low) != max(high) AS contacts_differ"),
         )
         .where("current_rows + log_rows > 1")
     )

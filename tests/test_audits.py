@@ -2,8 +2,10 @@
 
 from datetime import timedelta
 
+from rolebook.operators import keys
 from rolebook.plans import audits, maintenance
-from tests.support import EFFECTIVE, IN_FORCE, NOON, contact, event, logged, party
+from rolebook.session import overridden
+from tests.support import EFFECTIVE, IN_FORCE, NOON, contact, event, logged, measured_reading, party
 
 
 def policies(*states):
@@ -47,6 +49,25 @@ def test_key_conflicts_count_loaded_rows_and_compare_them_as_loaded(spark, extra
     ]
 
 
+def test_key_conflicts_are_explained_without_a_task_holding_all_details_that_it_reads(spark):
+    count, width = 200_000, 1000
+    checked = spark.range(count, numPartitions=1).selectExpr(
+        "1 AS role_type",
+        "if(id < 4, id DIV 2, id) AS list_id",
+        "if(id = 0, 't_policy_holder_log', 't_policy_holder') AS table_name",
+        "string(id) AS row_id",
+        "if(id = 2, 'x', NULL) AS name",
+        "if(id = 3, 'x', NULL) AS certi_code",
+        f"repeat('a', {width}) AS address_1",
+        *(f"string(NULL) AS {name}" for name in ("mobile_tel", "email", "reason")),
+    )
+    with overridden(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+        with measured_reading(spark) as reading:
+            conflicts = sorted(keys.explain_repeated_keys(checked).collect())
+    assert conflicts == [(1, 0, 1, 1, 2, False), (1, 1, 2, 0, 2, True)]
+    assert reading.task_memory < count * width / 2
+
+
 def test_the_funnel_gives_each_row_its_first_outcome_and_multiplies_the_selected(spark, extracts):
     current = [party(None, policy_id=9), party(policy_id=None), party(policy_id=9), party(policy_id=2)]
     folder = extracts(
