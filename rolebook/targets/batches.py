@@ -116,7 +116,7 @@ class BatchTable:
         """
         data, batch = self._view().data_folder, {"batch": new_id(), **constant}
         varying, folder = [name for name in self._partition_by if name not in batch], f"{data}/{_path(batch)}"
-        rows.write.partitionBy(*varying).parquet(folder)
+        rows.write.partitionBy(*varying).parquet(folder, compression="zstd")
         written = storage.matching(self.spark, data, _path(batch | dict.fromkeys(varying, "*")))
         return Batch([_parse(path) for path in written], self.spark.read.schema(rows.schema).parquet(folder))
 

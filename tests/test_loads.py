@@ -1,3 +1,4 @@
+import hashlib
 import logging
 from datetime import date, datetime
 
@@ -10,7 +11,19 @@ from rolebook.jobs.load import Load, load_table, rebuild
 from rolebook.operators.chunks import ChunkPlan
 from rolebook.plans import loads
 from rolebook.schemas import CONTACT_SCHEMA, INDEXED_COLUMNS, POLICY_HOLDER
-from tests.support import EFFECTIVE, IN_FORCE, NOON, bag, contact, final_plan, frame, logged, party, values
+from tests.support import (
+    EFFECTIVE,
+    IN_FORCE,
+    NOON,
+    bag,
+    contact,
+    files_on_disk,
+    final_plan,
+    frame,
+    logged,
+    party,
+    values,
+)
 
 
 def test_a_holder_is_cleaned_stamped_and_given_its_address(spark, extracts):
@@ -149,3 +162,11 @@ def test_rebuilding_twice_gives_the_same_keyed_and_indexed_table(spark, source,
     assert values(target.quarantine(), "list_id") == [2]
     assert target.has_primary_key() and target.indexed_columns() == list(INDEXED_COLUMNS)
     assert values(target.find("email", "a@x.example"), "list_id") == [1]
+
+
+def test_a_rebuild_stores_each_copy_of_its_rows_in_less_room_than_their_text(source, target):
+    names = [hashlib.sha512(b"%d" % key).hexdigest() for key in range(5000)]
+    holders = [party(key, name=name) for key, name in enumerate(names)]
+    rebuild(source(t_policy_holder=holders, **IN_FORCE), target, NOON)
+    assert values(target.read(), "name") == values(target.index("policy_id").rows(), "name") == sorted(names)
+    assert max(file.stat().st_size for file in files_on_disk(target)) < 0.75 * sum(map(len, names))
